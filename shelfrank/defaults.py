@@ -13,6 +13,8 @@ LIKE_ABOVE = 3.0
 # The scale that the shop offers. Scores outside it are kept, and reported by the audit.
 LOWEST_SCORE = 0.5
 HIGHEST_SCORE = 5.0
+# The usual length of the saved model's vectors.
+SAVED_RANK = 16
 # Share of the ratings that model tuning trains on.
 TRAIN_SHARE = 0.7
 # Seed of every random choice.

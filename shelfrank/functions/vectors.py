@@ -1,4 +1,4 @@
-"""Arithmetic on dense vectors held as ``array<double>``.
+"""Arithmetic on named columns of ``array<double>``.
 
 Two vectors of different lengths are compared over the shorter length.
 """
@@ -6,13 +6,12 @@ Two vectors of different lengths are compared over the shorter length.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.functions import ColumnOrName
-from shelfrank.functions.numbers import is_finite
 
-
-def is_usable(vector: ColumnOrName) -> Column:
+def is_usable(vector: str) -> Column:
     """True for a vector that is not empty and has only finite elements."""
-    return (F.size(vector) > 0) & F.forall(vector, is_finite)
+    # Searching an array that has a null element gives null, which is not true either.
+    faults = (f"array_contains({vector}, double('{value}'))" for value in ("nan", "inf", "-inf"))
+    return F.expr(f"size({vector}) > 0 AND NOT ({' OR '.join(faults)})")
 
 
 def zeros(width: int) -> Column:
@@ -20,33 +19,39 @@ def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
 
 
-def resized(vector: ColumnOrName, width: int) -> Column:
+def resized(vector: str, width: int) -> Column:
     """The vector cut or zero-padded to ``width`` elements."""
     return F.slice(F.concat(vector, zeros(width)), 1, width)
 
 
-def total(values: ColumnOrName) -> Column:
-    """The sum of an array's elements, added in order."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def total(values: str, term: str = "x") -> Column:
+    """The sum of ``term`` over the elements ``x`` of an array, added in order."""
+    return F.expr(f"aggregate({values}, 0D, (so_far, x) -> so_far + {term})")
 
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+def dot(left: str, right: str) -> Column:
     """The dot product."""
-    return total(F.zip_with(left, right, lambda x, y: F.coalesce(x * y, F.lit(0.0))))
+    return total(f"zip_with({left}, {right}, (a, b) -> coalesce(a * b, 0))")
 
 
-def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The cosine similarity; null if either vector is all zero over the shared length."""
-    left_cut = F.slice(left, 1, F.array_size(right))
-    right_cut = F.slice(right, 1, F.array_size(left))
-    return F.try_divide(dot(left, right), norm(left_cut) * norm(right_cut))
+def norm(vector: str) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(total(vector, "x * x"))
 
 
-def norm(vector: ColumnOrName) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x * x))
+def unit(vector: str) -> Column:
+    """The vector scaled to length 1; null if it is all zero."""
+    lengths = F.array_repeat(norm(vector), F.array_size(vector))
+    return F.when(norm(vector) > 0, F.zip_with(vector, lengths, lambda x, length: x / length))
+
+
+def cosine(left: str, right: str) -> Column:
+    """The cosine similarity; null if either vector is all zero over the shared length."""
+    left_length = norm(f"slice({left}, 1, array_size({right}))")
+    right_length = norm(f"slice({right}, 1, array_size({left}))")
+    return F.try_divide(dot(left, right), left_length * right_length)
 
 
-def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+def distance(left: str, right: str) -> Column:
     """The Euclidean distance between two vectors of equal length."""
-    return norm(F.zip_with(left, right, lambda x, y: x - y))
+    return norm(f"zip_with({left}, {right}, (a, b) -> a - b)")

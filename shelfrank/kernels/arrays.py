@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Elements in the largest temporary matrix that a kernel builds.
-WORKING_ELEMENTS = 1 << 19
+# Elements in the temporary matrices that a kernel works on: few enough to stay in cache.
+WORKING_ELEMENTS = 1 << 17
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,0 +1,38 @@
+"""Many rows as one ``(block, payload)`` row, for data that is shuffled again in every iteration.
+
+Spark then moves one binary value per pair of tasks instead of sorting and converting each row.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+PARCELS = "block int, payload binary"
+
+
+def pack(contents: dict[int, pa.Table]) -> pa.Table:
+    """One parcel for each block's table."""
+    payloads = []
+    for table in contents.values():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write(table)
+        payloads.append(sink.getvalue().to_pybytes())
+    blocks = pa.array(list(contents), pa.int32())
+    return pa.table({"block": blocks, "payload": pa.array(payloads, pa.binary())})
+
+
+def unpack(parcels: pa.Table) -> pa.Table:
+    """All the rows in some parcels."""
+    readers = (pa.ipc.open_stream(payload.as_buffer()) for payload in parcels["payload"])
+    return pa.concat_tables(reader.read_all() for reader in readers)
+
+
+def ship(vectors: pa.Table | pa.RecordBatch) -> pa.Table:
+    """Parcels that take each ``(id, features)`` to all the blocks that it is ``wanted_in``."""
+    blocks = pc.list_flatten(vectors["wanted_in"]).to_numpy()
+    order = np.argsort(blocks, kind="stable")
+    rows = pc.list_parent_indices(vectors["wanted_in"]).to_numpy()[order]
+    addressed, starts = np.unique(blocks[order], return_index=True)
+    cargo = vectors.select(["id", "features"])
+    return pack(dict(zip(addressed.tolist(), map(cargo.take, np.split(rows, starts[1:])))))

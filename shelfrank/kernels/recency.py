@@ -1,5 +1,6 @@
-"""Which of a user's events are worth remembering: the newest few, and the newest trigger."""
+"""Keeps the newest few of each user's events, by ``(ts, event_id)``."""
 
+import heapq
 from collections.abc import Iterable
 
 import numpy as np
@@ -8,25 +9,20 @@ import pyarrow as pa
 
 from shelfrank.kernels.arrays import places_in_runs
 
-# An event as a tuple. The first two fields order a user's events.
-EVENT_FIELDS = ["ts", "event_id", "product_id", "score", "is_trigger"]
-
 
 def thin_out(events: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Drop the events of a batch that newer ones in it make irrelevant."""
-    events = events.sort_by([("user_id", "ascending"), ("ts", "descending"), ("event_id", "descending")])
-    users = events["user_id"].to_numpy()
-    keep = places_in_runs(np.unique(users, return_counts=True)[1]) < size
-    triggers = np.flatnonzero(events["is_trigger"].to_numpy(zero_copy_only=False))
-    keep[triggers[np.unique(users[triggers], return_index=True)[1]]] = True
-    return events.filter(keep)
-
-
-def remember(kept: list[tuple], arrivals: Iterable[pd.DataFrame], size: int) -> list[tuple]:
-    """One user's ``size`` newest events, newest first, and the newest trigger if it is older."""
+    """Each user's ``size`` newest events within one batch."""
+    order = [("user_id", "ascending"), ("ts", "descending"), ("event_id", "descending")]
+    events = events.sort_by(order)
+    per_user = np.unique(events["user_id"].to_numpy(), return_counts=True)[1]
+    return events.filter(places_in_runs(per_user) < size)
+
+
+def remember(
+    kept: Iterable[list], arrivals: Iterable[pd.DataFrame], fields: list[str], size: int
+) -> tuple[list, ...]:
+    """One user's newest events, newest first, as one list per field. The fields give the order."""
+    events = list(zip(*kept))
     for frame in arrivals:
-        events = sorted([*kept, *zip(*(frame[name].tolist() for name in EVENT_FIELDS))], reverse=True)
-        kept = events[:size]
-        if not any(is_trigger for *_, is_trigger in kept):
-            kept += [event for event in events if event[-1]][:1]
-    return kept
+        events = heapq.nlargest(size, [*events, *zip(*(frame[name].tolist() for name in fields))])
+    return tuple(map(list, zip(*events)))

@@ -10,12 +10,40 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import from_matrix, row_chunks, to_lists, to_matrix
+from shelfrank.kernels.arrays import from_matrix, list_lengths, row_chunks, to_lists, to_matrix
+
+# Single precision is used while no squared length is more than this many times ``reg_param``.
+# Its rounding errors then stay far below the penalty.
+SINGLE_PRECISION_RATIO = 1e5
+
+
+def by_owner(pairs: pa.Table) -> pa.Table:
+    """A block's ``(id, partner, n, score, is_split, partner_block)`` as one row per owner.
+
+    ``slots`` are the places of the owner's partners among all of the block's, sorted by id.
+    ``wanted_in`` are the blocks in which those partners are solved.
+    """
+    pairs = pairs.sort_by([("id", "ascending"), ("partner", "ascending")])
+    owners, first, degree = np.unique(pairs["id"].to_numpy(), return_index=True, return_counts=True)
+    slots = np.unique(pairs["partner"].to_numpy(), return_inverse=True)[1]
+    routes = np.unique(
+        np.repeat(np.arange(len(owners)), degree) << 32 | pairs["partner_block"].to_numpy()
+    )
+    return pa.table(
+        {
+            "id": owners,
+            "is_split": pairs["is_split"].take(first),
+            "slots": to_lists(slots.astype(np.int32), degree),
+            "n": to_lists(pairs["n"].to_numpy(), degree),
+            "score": to_lists(pairs["score"].to_numpy(), degree),
+            "wanted_in": to_lists(routes.astype(np.int32), np.bincount(routes >> 32)),
+        }
+    )
 
 
 @dataclass(frozen=True)
 class Ridge:
-    """The regression's settings. ``element`` is the SQL type in which vectors are shuffled."""
+    """The regression's settings. ``element`` is the SQL type in which vectors are kept."""
 
     rank: int
     reg_param: float
@@ -23,99 +51,92 @@ class Ridge:
 
     @property
     def schema(self) -> str:
-        """``wanted_in`` lists the blocks in which the owner's partners are solved."""
         return (
             f"id bigint, n bigint, features array<{self.element}>, wanted_in array<int>, "
             "moments array<double>"
         )
 
-    def solve_block(self, scores: pa.Table, partners: pa.Table) -> pa.Table:
-        """Solve the owners in a block of ``(id, partner, n, score, is_split, partner_block)``.
+    def solve_block(self, owners: pa.Table, partners: pa.Table) -> pa.Table:
+        """Solve the owners of a block, given the ``(id, features)`` of exactly its partners.
 
         An owner that is split over several blocks gets this block's share of its normal
         equations in ``moments``, for :meth:`solve_split` to finish.
         """
-        scores = scores.sort_by([("id", "ascending"), ("partner", "ascending")])
-        ids, partner, n, score, is_split, partner_block = (
-            scores[name].to_numpy()
-            for name in ("id", "partner", "n", "score", "is_split", "partner_block")
+        slots, n, score = (
+            owners[name].combine_chunks().flatten().to_numpy() for name in ("slots", "n", "score")
         )
-        partner_ids = partners["id"].to_numpy()
-        by_id = np.argsort(partner_ids)
-        vector_of = by_id[np.searchsorted(partner_ids, partner, sorter=by_id)]
+        vector_of = np.argsort(partners["id"].to_numpy())[slots]
         vectors = to_matrix(partners["features"], self.rank)
+        if np.einsum("ij,ij->i", vectors, vectors).max() > SINGLE_PRECISION_RATIO * self.reg_param:
+            vectors = vectors.astype(np.float64, copy=False)
 
-        owners, first, degree = np.unique(ids, return_index=True, return_counts=True)
-        total, split, weight = np.add.reduceat(n, first), is_split[first], np.sqrt(n)
-
-        def equations(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scale = weight[rows][..., None]
-            return vectors[vector_of[rows]] * scale, score[rows][..., None] * scale
-
+        degree, split = list_lengths(owners["slots"]), owners["is_split"].to_numpy()
+        first = np.cumsum(degree) - degree
         solved = np.zeros((len(owners), self.rank), self._dtype)
         for size in np.unique(degree[~split]):
             alike = np.flatnonzero((degree == size) & ~split)
-            for chunk in row_chunks(len(alike), size * self.rank):
-                batch = alike[chunk]
-                design, target = equations(first[batch, None] + np.arange(size))
-                solved[batch] = _least_squares(design, target, self.reg_param * total[batch])
+            for chunk in row_chunks(len(alike), int(size) * self.rank):
+                rows = first[alike[chunk], None] + np.arange(size)
+                solved[alike[chunk]] = self._fit(vectors[vector_of[rows]], score[rows], n[rows])
 
         moments = [None] * len(owners)
         for owner in np.flatnonzero(split):
             rows = first[owner] + np.arange(degree[owner])
-            parts = (equations(rows[chunk]) for chunk in row_chunks(len(rows), self.rank))
-            moments[owner] = sum(x.T @ np.hstack([x, y]) for x, y in parts).ravel()
-
-        wanted_in = _distinct_per_run(partner_block, degree)
-        return pa.Table.from_batches([self._rows(owners, total, solved, wanted_in, moments)])
+            moments[owner] = sum(
+                _moments(vectors[vector_of[part]], score[part], n[part])
+                for part in (rows[chunk] for chunk in row_chunks(len(rows), self.rank))
+            ).ravel()
+        total = np.add.reduceat(n, first)
+        return self._table(owners["id"], total, solved, owners["wanted_in"], moments)
 
     def solve_split(self, shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the shares of one split owner and solve for its vector."""
-        moments, n, wanted_in = np.zeros((self.rank, self.rank + 1)), 0, set()
+        moments, n, blocks = np.zeros((self.rank, self.rank + 1)), 0, set()
         for share in shares:
-            owner = share["id"][0].as_py()
+            owner = share["id"][:1]
             moments += to_matrix(share["moments"], moments.size).sum(axis=0).reshape(moments.shape)
             n += int(share["n"].to_numpy().sum())
-            wanted_in.update(share["wanted_in"].flatten().unique().to_pylist())
-        vector = _solve(moments[None, :, :-1], moments[None, :, -1:], np.array([self.reg_param * n]))
-        yield self._rows([owner], [n], vector[..., 0], [sorted(wanted_in)], [None])
+            blocks.update(share["wanted_in"].flatten().unique().to_pylist())
+        vector = _solve(moments[:, :-1], moments[:, -1:], self.reg_param * n)
+        wanted_in = pa.array([sorted(blocks)], pa.list_(pa.int32()))
+        yield from self._table(owner, [n], vector.T, wanted_in, [None]).to_batches()
+
+    def _fit(self, design: np.ndarray, score: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Solve a stack of equally sized regressions in whichever of two forms is smaller.
+
+        Most users have far fewer partners than the model has dimensions. Their system then has
+        one equation per partner instead of one per dimension, and gives the same vector.
+        """
+        penalty, flipped = self.reg_param * n.sum(axis=1, keepdims=True), design.transpose(0, 2, 1)
+        if design.shape[1] < self.rank:
+            mix = _solve(design @ flipped, score[..., None], penalty / n)
+            return (flipped @ mix.astype(design.dtype))[..., 0]
+        weighted = flipped * n[:, None].astype(design.dtype)
+        right_side = weighted @ score[..., None].astype(design.dtype)
+        return _solve(weighted @ design, right_side, penalty)[..., 0]
 
     @property
     def _dtype(self) -> type:
         return {"float": np.float32, "double": np.float64}[self.element]
 
-    def _rows(self, ids, n, vectors, wanted_in, moments) -> pa.RecordBatch:
-        return pa.record_batch(
+    def _table(self, ids, n, vectors, wanted_in, moments) -> pa.Table:
+        return pa.table(
             {
-                "id": pa.array(ids, pa.int64()),
-                "n": pa.array(n, pa.int64()),
+                "id": ids,
+                "n": n,
                 "features": from_matrix(vectors.astype(self._dtype, copy=False)),
-                "wanted_in": pa.array(wanted_in, pa.list_(pa.int32())),
+                "wanted_in": wanted_in,
                 "moments": pa.array(moments, pa.list_(pa.float64())),
             }
         )
 
 
-def _least_squares(design: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Solve a stack of equally sized regressions in whichever of two forms is smaller.
+def _moments(design: np.ndarray, score: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The weighted Gram matrix, with the right-hand side as one more column."""
+    return (design.T * n) @ np.column_stack([design, score])
 
-    Most users have far fewer ratings than the model has dimensions. Their system then has one
-    equation per rating instead of one per dimension, and gives the same vector.
-    """
-    _, n_equations, rank = design.shape
-    flipped = design.transpose(0, 2, 1)
-    if n_equations < rank:
-        return (flipped @ _solve(design @ flipped, target, penalty))[..., 0]
-    return _solve(flipped @ design, flipped @ target, penalty)[..., 0]
 
-
-def _solve(gram: np.ndarray, right_side: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(gram.shape[1])
-    gram[:, diagonal, diagonal] += penalty[:, None]
+def _solve(gram: np.ndarray, right_side: np.ndarray, penalty: np.ndarray | float) -> np.ndarray:
+    gram, diagonal = gram.astype(np.float64), np.arange(gram.shape[-1])
+    gram[..., diagonal, diagonal] += penalty
     return np.linalg.solve(gram, right_side)
-
-
-def _distinct_per_run(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """The distinct non-negative 32-bit values in each of the consecutive runs."""
-    pairs = np.unique(np.repeat(np.arange(len(lengths)), lengths) << 32 | values)
-    return to_lists(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(lengths)))

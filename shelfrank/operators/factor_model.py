@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfrank.defaults import LIKE_ABOVE, LIST_SIZE, SEED
 from shelfrank.functions.vectors import dot, is_usable
 from shelfrank.kernels.tiles import Search
-from shelfrank.operators.joins import lookup
 from shelfrank.operators.ratings import distinct_ids
 from shelfrank.operators.vector_search import approximate_matches, best_matches
 
@@ -54,7 +53,7 @@ class FactorModel:
         how = "left" if keep_unknown else "inner"
         users = self.users.selectExpr("user_id", "features AS user_vector")
         products = self.products.selectExpr("product_id", "features AS product_vector")
-        paired = lookup(lookup(pairs, users, "user_id", how), products, "product_id", how)
+        paired = pairs.join(users, "user_id", how).join(products, "product_id", how)
         return paired.select(*pairs.columns, dot("user_vector", "product_vector").alias("prediction"))
 
     def recommend(

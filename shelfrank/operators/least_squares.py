@@ -1,5 +1,8 @@
 """Alternating least squares as a chain of co-grouped DataFrames.
 
+Spark's own ALS can't start from saved vectors or solve one side alone, takes only 32-bit ids,
+and keeps all ratings of a best seller in one task. So explicit models are fitted here.
+
 Users and products are each hashed into blocks. One step co-groups a block's ratings with the
 vectors of their partners, each shipped once per block, and solves every id in the block. An id
 with too many partners for one block is split over several, and its shares are added up.
@@ -8,15 +11,17 @@ with too many partners for one block is split over several, and its shares are a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import hash_bucket
-from shelfrank.kernels.ridge import Ridge
+from shelfrank.kernels.parcels import PARCELS, pack, ship, unpack
+from shelfrank.kernels.ridge import Ridge, by_owner
 from shelfrank.operators.joins import cogroup_blocks, lookup_sized
-from shelfrank.session import cores, materialize
+from shelfrank.session import cores, materialize, run_together
 
 USER, PRODUCT = "user", "product"
 OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
@@ -27,82 +32,88 @@ MIN_BLOCK_PAIRS = 20_000
 MAX_BLOCK_PAIRS = 1_000_000
 MAX_BLOCK_ELEMENTS = 64_000_000
 # Steps between two checkpoints, and so the most that a lost executor can cost.
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
 class BlockedRatings:
-    """A rating matrix in which every pair knows its user's block and its product's."""
+    """A rating matrix in blocks: its ``pairs`` as rows, and ``packed`` per block for each side."""
 
     pairs: DataFrame
+    packed: dict[str, DataFrame]
     n_blocks: int
     split_sides: frozenset[str]
 
-    def seen_from(self, side: str) -> DataFrame:
-        """The pairs as the ids of ``side`` own them."""
-        other = OTHER_SIDE[side]
-        return self.pairs.selectExpr(
-            f"{side}_block AS block",
-            f"{side}_id AS id",
-            f"{other}_id AS partner",
-            "n",
-            "score",
-            f"{side}_is_split AS is_split",
-            f"{other}_block AS partner_block",
-        )
-
-    def ids(self, side: str) -> DataFrame:
-        """Each ``id`` of a side, its ``mean_score`` and the blocks that its vector is wanted in."""
-        return (
-            self.seen_from(side)
-            .groupBy("id")
-            .agg(
-                F.expr("sum(n * score) / sum(n) AS mean_score"),
-                F.collect_set("partner_block").alias("wanted_in"),
-            )
+    def products(self) -> DataFrame:
+        """Each product's ``id`` and ``mean_score``, and the user blocks that it is ``wanted_in``."""
+        return self.pairs.groupBy(F.expr("product_id AS id")).agg(
+            F.expr("sum(n * score) / sum(n) AS mean_score"),
+            F.expr("collect_set(user_block) AS wanted_in"),
         )
 
 
 def block_ratings(
-    matrix: DataFrame, rank: int, tasks: int | None = None, block_pairs: int | None = None
+    matrix: DataFrame,
+    rank: int,
+    sides: tuple[str, ...] = (USER, PRODUCT),
+    tasks: int | None = None,
 ) -> BlockedRatings:
-    """Assign the pairs of a rating matrix to blocks that one task can solve at ``rank``.
+    """Cut a rating matrix into blocks in which one task can solve the ``sides`` at ``rank``.
 
     There are about ``tasks`` blocks, by default one per core, and more when the data demands it.
     """
-    pairs = materialize(matrix)
+    spark, pairs = matrix.sparkSession, materialize(matrix)
     n_pairs = pairs.count()
-    if block_pairs is None:
-        even_share = math.ceil(n_pairs / (tasks or cores(matrix.sparkSession)))
-        block_pairs = min(max(even_share, MIN_BLOCK_PAIRS), MAX_BLOCK_PAIRS)
-        block_pairs = min(block_pairs, MAX_BLOCK_ELEMENTS // rank)
-    n_blocks = max(1, math.ceil(n_pairs / block_pairs))
+    even_share = max(math.ceil(n_pairs / (tasks or cores(spark))), MIN_BLOCK_PAIRS)
+    block_pairs = min(even_share, MAX_BLOCK_PAIRS, MAX_BLOCK_ELEMENTS // rank)
+    n_blocks = max(math.ceil(n_pairs / block_pairs), 1)
 
-    split_ids, n_split = _split_ids(pairs, n_pairs, max(1, block_pairs // 2))
+    split_ids = _split_ids(pairs, block_pairs)
+    n_split = dict(split_ids.groupBy("side").count().collect()) if n_blocks > 1 else {}
     for side, other in OTHER_SIDE.items():
+        block, is_split = hash_bucket(n_blocks, f"{side}_id"), F.lit(False)
         if side in n_split:
-            sized = split_ids.where(F.col("side") == side).selectExpr(f"id AS {side}_id", "pieces")
-            pairs = lookup_sized(pairs, sized, f"{side}_id", 32 * n_split[side], "left")
-        pieces = F.coalesce("pieces", F.lit(1)) if side in n_split else F.lit(1)
-        block = hash_bucket(n_blocks, f"{side}_id") + hash_bucket(pieces, f"{other}_id")
-        pairs = pairs.withColumns(
-            {f"{side}_block": block % n_blocks, f"{side}_is_split": pieces > 1}
-        ).drop("pieces")
-    return BlockedRatings(pairs, n_blocks, frozenset(n_split))
+            own = materialize(split_ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "pieces"))
+            pairs = lookup_sized(pairs, own, f"{side}_id", 32 * n_split[side], "left")
+            piece = F.zeroifnull(hash_bucket(F.col("pieces"), f"{other}_id"))
+            block, is_split = (block + piece) % n_blocks, F.isnotnull("pieces")
+        pairs = pairs.withColumns({f"{side}_block": block, f"{side}_is_split": is_split}).drop("pieces")
+
+    packed = run_together(spark, *(partial(_pack_side, pairs, side, n_blocks) for side in sides))
+    return BlockedRatings(pairs, dict(zip(sides, packed)), n_blocks, frozenset(n_split))
 
 
-def solve_side(blocked: BlockedRatings, side: str, partners: DataFrame, ridge: Ridge) -> DataFrame:
-    """The best vector of each id on ``side``, given ``(id, features, wanted_in)`` of the other."""
+def solve_users(blocked: BlockedRatings, products: DataFrame, ridge: Ridge) -> DataFrame:
+    """Each user's ``(id, n, features)``, given the products' ``(id, features, wanted_in)``."""
+    return _solve(blocked, USER, _ship(products), ridge)
 
-    def solve_block(scores: pa.Table, vectors: pa.Table) -> pa.Table:
-        return ridge.solve_block(scores, vectors)
+
+def alternate(
+    blocked: BlockedRatings, products: DataFrame, ridge: Ridge, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """From the products' ``(id, features, wanted_in)``, solve users and then products, repeatedly.
+
+    Returns ``(id, n, features)`` of the users and of the products, both materialized.
+    """
+    parcels, solved = _ship(products), {}
+    for step, side in enumerate([USER, PRODUCT] * iterations, start=1):
+        if step % STEPS_PER_CHECKPOINT == 0 or step > 2 * (iterations - 1):
+            solved[side] = materialize(_solve(blocked, side, parcels, ridge))
+            parcels = _ship(solved[side])
+        else:
+            parcels = _solve_and_ship(blocked, side, parcels, ridge)
+    return solved[USER], solved[PRODUCT]
+
+
+def _solve(blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge) -> DataFrame:
+    def solve_block(owners: pa.Table, partners: pa.Table) -> pa.Table:
+        return ridge.solve_block(unpack(owners), unpack(partners))
 
     def solve_split(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return ridge.solve_split(shares)
 
-    shipped = partners.selectExpr("explode(wanted_in) AS block", "id", "features")
-    paired = cogroup_blocks(blocked.seen_from(side), shipped, "block", blocked.n_blocks)
-    solved = paired.applyInArrow(solve_block, ridge.schema)
+    blocks = cogroup_blocks(blocked.packed[side], parcels, "block", blocked.n_blocks)
+    solved = blocks.applyInArrow(solve_block, ridge.schema)
     if side not in blocked.split_sides:
         return solved
     solved = materialize(solved)
@@ -110,33 +121,49 @@ def solve_side(blocked: BlockedRatings, side: str, partners: DataFrame, ridge: R
     return solved.where("moments IS NULL").union(shares.applyInArrow(solve_split, ridge.schema))
 
 
-def alternate(
-    blocked: BlockedRatings, products: DataFrame, ridge: Ridge, iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """From starting product vectors, solve all users and then all products, repeatedly.
+def _ship(vectors: DataFrame) -> DataFrame:
+    def ship_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from ship(batch).to_batches()
 
-    Returns ``(id, n, features)`` of the users and of the products, both materialized.
-    """
-    if iterations < 1:
-        raise ValueError("a fit needs at least one iteration")
-    latest = {PRODUCT: products}
-    for step, side in enumerate([USER, PRODUCT] * iterations, start=1):
-        latest[side] = solve_side(blocked, side, latest[OTHER_SIDE[side]], ridge)
-        if step % STEPS_PER_CHECKPOINT == 0 or step >= 2 * iterations - 1:
-            latest[side] = materialize(latest[side])
-    return latest[USER], latest[PRODUCT]
-
-
-def _split_ids(
-    pairs: DataFrame, n_pairs: int, max_partners: int
-) -> tuple[DataFrame | None, dict[str, int]]:
-    """The ids with over ``max_partners`` as ``(side, id, pieces)``, and their number per side."""
-    if n_pairs <= 2 * max_partners:
-        return None, {}
-    split_ids = materialize(
+    return vectors.select("id", "features", "wanted_in").mapInArrow(ship_batches, PARCELS)
+
+
+def _solve_and_ship(blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge) -> DataFrame:
+    """Both in one task where no id is split, so that the vectors never become rows."""
+    if side in blocked.split_sides:
+        return _ship(_solve(blocked, side, parcels, ridge))
+
+    def step(owners: pa.Table, partners: pa.Table) -> pa.Table:
+        return ship(ridge.solve_block(unpack(owners), unpack(partners)))
+
+    blocks = cogroup_blocks(blocked.packed[side], parcels, "block", blocked.n_blocks)
+    return blocks.applyInArrow(step, PARCELS)
+
+
+def _pack_side(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    def pack_block(rows: pa.Table) -> pa.Table:
+        return pack({rows["block"][0].as_py(): by_owner(rows)})
+
+    other = OTHER_SIDE[side]
+    owned = pairs.selectExpr(
+        f"{side}_block AS block",
+        f"{side}_id AS id",
+        f"{side}_is_split AS is_split",
+        f"{other}_block AS partner_block",
+        f"{other}_id AS partner",
+        "n",
+        "score",
+    )
+    blocks = owned.repartitionById(n_blocks, "block").groupBy("block")
+    return materialize(blocks.applyInArrow(pack_block, PARCELS))
+
+
+def _split_ids(pairs: DataFrame, block_pairs: int) -> DataFrame:
+    """``(side, id, pieces)`` for the ids that would fill more than half of a block."""
+    return (
         pairs.selectExpr(f"stack(2, '{USER}', user_id, '{PRODUCT}', product_id) AS (side, id)")
         .groupBy("side", "id")
-        .agg(F.ceil(F.count("*") / max_partners).alias("pieces"))
+        .agg(F.expr(f"ceil(2 * count(*) / {block_pairs}) AS pieces"))
         .where("pieces > 1")
     )
-    return split_ids, dict(split_ids.groupBy("side").count().collect())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.defaults import SAVED_RANK
 from shelfrank.operators import biases, evaluation, segments, text_vectors, training
 from shelfrank.operators.factor_model import FactorModel, usable
 from shelfrank.operators.ratings import scored
@@ -13,8 +14,6 @@ from shelfrank.sources import tables
 from shelfrank.sources.releases import current_release, publish_release
 from shelfrank.sources.store import Store
 
-# The length of the saved model's vectors.
-SAVED_RANK = 16
 WARM_START_SETTINGS = FitSettings(rank=SAVED_RANK, reg_param=0.1)
 # Small and well regularised, which predicts later scores better than the production settings.
 FORECAST_SETTINGS = FitSettings(rank=16, iterations=4, reg_param=0.1)
@@ -23,7 +22,7 @@ SEGMENTS = 16
 
 def load_model(store: Store) -> FactorModel:
     """The model that is in use: the store's last release, or else its own factor tables."""
-    _, release = current_release(store)
+    release = current_release(store).tables
     return FactorModel(
         usable(release.read(tables.USER_FACTORS)), usable(release.read(tables.PRODUCT_FACTORS))
     )
@@ -54,7 +53,7 @@ def promote_if_better(source: Store, target: Store, settings: FitSettings = FitS
 def fold_in_users(store: Store, events: DataFrame, model: FactorModel, label: str, rank: int = SAVED_RANK) -> DataFrame:
     """Give the users whom ``model`` lacks a vector in the store's current model, and return them."""
     new_users = materialize(training.fold_in(events, model, rank, FitSettings.reg_param))
-    current_release(store)[1].upsert(tables.USER_FACTORS, new_users, label)
+    current_release(store).tables.upsert(tables.USER_FACTORS, new_users, label)
     return new_users
 
 
@@ -79,7 +78,7 @@ def warm_start_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give users whom the saved model lacks a vector from their live ratings, without a refit."""
     source, target = Store(spark, data_dir), Store.scratch(spark)
-    target.replace(tables.USER_FACTORS, current_release(source)[1].read(tables.USER_FACTORS))
+    target.replace(tables.USER_FACTORS, current_release(source).tables.read(tables.USER_FACTORS))
     new_users = fold_in_users(target, source.read(tables.RATING_EVENTS), load_model(source), "live")
     elements = _elements(new_users, "user_id", "n_ratings")
     return elements.selectExpr("user_id", "dim", "factor", "n_ratings AS n_events")

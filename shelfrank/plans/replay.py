@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import history, live_scoring
 from shelfrank.operators.joins import rows_of
-from shelfrank.operators.live_scoring import StoredSimilarity
+from shelfrank.operators.similarity_sources import StoredSimilarity
 from shelfrank.registry import query
 from shelfrank.session import materialize
 from shelfrank.sources import tables

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,20 +15,25 @@ from shelfrank.sources.tables import Table
 RELEASES = "model_releases"
 
 
-def current_release(store: Store) -> tuple[int, Store]:
-    """The number and the tables of the last finished release.
+@dataclass(frozen=True)
+class Release:
+    """The tables of one release of a store's model, which its number identifies."""
 
-    Before the first, the store's own tables are the model, as release 0.
-    """
+    number: int
+    tables: Store = field(compare=False)
+
+
+def current_release(store: Store) -> Release:
+    """The last finished release. Before the first, the store's own tables are release 0."""
     finished = files.finished_children(store.spark, f"{store.location}/{RELEASES}")
     if not finished:
-        return 0, store
-    return int(finished[-1].partition("-")[0]), store.child(f"{RELEASES}/{finished[-1]}")
+        return Release(0, store)
+    return Release(int(finished[-1].partition("-")[0]), store.child(f"{RELEASES}/{finished[-1]}"))
 
 
 def publish_release(store: Store, contents: Mapping[Table, DataFrame]) -> int:
     """Write the tables to a new folder, then make it current in one step. Returns its number."""
-    number = current_release(store)[0] + 1
+    number = current_release(store).number + 1
     release = store.child(f"{RELEASES}/{number:08d}-{uuid.uuid4().hex}")
     run_together(store.spark, *(partial(release.replace, *item) for item in contents.items()))
     files.mark_finished(store.spark, release.location)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfrank.defaults import HISTORY_SIZE
 from shelfrank.kernels.recency import remember, thin_out
+from shelfrank.operators.history import EVENT_FIELDS
 from shelfrank.operators.ratings import scored
 from shelfrank.registry import query
 from shelfrank.sources import tables
@@ -18,8 +19,7 @@ from shelfrank.sources.feeds import table_feed
 from shelfrank.sources.store import Store
 from shelfrank.streaming.runner import StreamRun
 
-EVENT = "ts:bigint,event_id:bigint,product_id:bigint,score:double"
-STATE = f"events array<struct<{EVENT},is_trigger:boolean>>"
+STATE = "ts array<bigint>, event_id array<bigint>, product_id array<bigint>, score array<double>"
 
 RECENT_RATINGS = tables.Table(
     "recent_ratings",
@@ -28,41 +28,30 @@ RECENT_RATINGS = tables.Table(
 )
 
 
-def track_histories(
-    events: DataFrame, trigger_products: DataFrame | None = None, size: int = HISTORY_SIZE
-) -> DataFrame:
-    """For each user with a scored event in a batch: their ``history`` and their ``trigger``.
+def track_histories(events: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
+    """``(user_id, history)``, newest first, for each user with a scored event in a batch.
 
-    The history is the newest events by ``(ts, event_id)``, newest first. The trigger is the newest
-    event on any of the ``trigger_products``, by default on any product. There is no watermark: a
-    late event takes its place however late it is, and state grows with users, not with events.
+    There is no watermark: a late event takes its place however late it is. State grows with
+    users, not with events, and a batch touches only the state of its own users.
     """
-    if trigger_products is None:
-        marked = events.withColumn("is_trigger", F.lit(True))
-    else:
-        marks = trigger_products.withColumn("is_trigger", F.lit(True))
-        marked = events.join(marks, "product_id", "left").fillna(False, ["is_trigger"])
 
     def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A robot's flood of events is cut down in every task, not in the one that has its state.
         return (thin_out(batch, size) for batch in batches)
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState):
-        before = [tuple(event) for event in state.get[0]] if state.exists else []
-        kept = remember(before, arrivals, size)
-        state.update((kept,))
-        yield pd.DataFrame({"user_id": key, "events": [kept]})
+        kept = remember(state.getOption or (), arrivals, EVENT_FIELDS, size)
+        state.update(kept)
+        yield pd.DataFrame([[*key, *kept]], columns=["user_id", *EVENT_FIELDS], dtype=object)
 
     return (
-        scored(marked)
-        .mapInArrow(before_shuffle, marked.schema)
+        scored(events)
+        .mapInArrow(before_shuffle, events.schema)
         .groupBy("user_id")
-        .applyInPandasWithState(update, f"user_id bigint, {STATE}", STATE, "update", GroupStateTimeout.NoTimeout)
-        .selectExpr(
-            "user_id",
-            f"slice(events, 1, {size}) AS history",
-            "get(filter(events, event -> event.is_trigger), 0) AS trigger",
+        .applyInPandasWithState(
+            update, f"user_id bigint, {STATE}", STATE, "update", GroupStateTimeout.NoTimeout
         )
+        .select("user_id", F.arrays_zip(*EVENT_FIELDS).alias("history"))
     )
 
 
