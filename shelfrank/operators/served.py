@@ -6,7 +6,7 @@ A user's list is the last one written for them.
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import MIN_EVIDENCE_SIM
@@ -32,6 +32,23 @@ def compact(served_lists: DataFrame, ratings: DataFrame, products: DataFrame) ->
     return owners.join(kept, "user_id", "left").withColumn("recs", F.coalesce("recs", F.array()))
 
 
+def diversify(served_lists: DataFrame, families: DataFrame) -> DataFrame:
+    """Reorder each list so that every product family in it shows once before any shows twice.
+
+    A product that ``families`` doesn't know is a family of its own. No product is dropped.
+    """
+    entries = lookup(first_places(current_lists(served_lists)), families, "product_id", "left")
+    per_family = Window.partitionBy("user_id", "family_id").orderBy("stored_pos")
+    in_turns = Window.partitionBy("user_id").orderBy("turn", "stored_pos")
+    return (
+        entries.withColumns({"family_id": F.coalesce("family_id", "product_id"), "stored_pos": F.col("pos")})
+        .repartition("user_id")
+        .withColumn("turn", F.row_number().over(per_family))
+        .withColumn("pos", F.row_number().over(in_turns))
+        .select("user_id", "pos", "product_id", "family_id", "stored_pos")
+    )
+
+
 def accuracy(served_lists: DataFrame, events: DataFrame, depths: tuple[int, ...]) -> DataFrame:
     """Hit rate, precision, recall and NDCG of the first ``k`` places, for each of the ``depths``.
 

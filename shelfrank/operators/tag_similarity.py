@@ -44,8 +44,7 @@ def similar_by_tags(
     )
     own = profiles.select("product_id", "squares", "length")
     other = profiles.selectExpr("product_id AS other_id", "map_keys(squares) AS other_tags", "length AS other_length")
-    shared = F.array_intersect(F.map_keys("squares"), "other_tags")
-    overlap = total(F.transform(shared, lambda tag: F.col("squares")[tag]))
+    overlap = total("array_intersect(map_keys(squares), other_tags)", "squares[x]")
     scored = lookup(lookup(candidates, other, "other_id"), own, "product_id").select(
         *EDGE, (overlap / F.expr("length * other_length")).alias("sim")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import history, live_scoring
 from shelfrank.operators.joins import rows_of
+from shelfrank.operators.lists import unnest
 from shelfrank.operators.similarity_sources import StoredSimilarity
 from shelfrank.registry import query
 from shelfrank.session import materialize
@@ -28,13 +29,27 @@ def replay_online_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_bonus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live candidates, scored without and with the bonus for likes and dislikes."""
     events, similarity, ratings = _inputs(Store(spark, data_dir))
-    histories = history.latest_histories(events)
-    triggers = materialize(histories.selectExpr("*", "history[0].product_id AS product_id"))
-    return live_scoring.candidate_scores(triggers, "user_id", similarity, ratings).select(
+    return live_scoring.candidate_scores(_newest(events), "user_id", similarity, ratings).select(
         "user_id", "product_id", "base_score", "likes", "dislikes", "global_score", "gated_score"
     )
 
 
+@query
+def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's live list as it is when likes and dislikes among the evidence reorder it."""
+    events, similarity, ratings = _inputs(Store(spark, data_dir))
+    lists = live_scoring.live_lists(_newest(events), similarity, ratings, bonus="gated")
+    return unnest(lists, "user_id")
+
+
+@query
+def candidate_history_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind each user's live scores: which recent rating supports which candidate."""
+    events, similarity, ratings = _inputs(Store(spark, data_dir))
+    evidence = live_scoring.evidence(_newest(events), "user_id", similarity, ratings)
+    return evidence.select("user_id", "candidate_id", "history_id", "sim", "rating")
+
+
 @query
 def replay_next_rating_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """At three similarity cuts, how often a live list held the product that was rated next."""
@@ -47,3 +62,9 @@ def _inputs(source: Store) -> tuple[DataFrame, StoredSimilarity, DataFrame]:
     events = source.read(tables.RATING_EVENTS)
     similarity = StoredSimilarity(source.read(tables.SIMILARITY_LISTS))
     return events, similarity, rows_of(source.read(tables.RATINGS), events, "user_id")
+
+
+def _newest(events: DataFrame) -> DataFrame:
+    """One trigger per user, from their newest event."""
+    histories = history.latest_histories(events)
+    return materialize(histories.selectExpr("*", "history[0].product_id AS product_id"))

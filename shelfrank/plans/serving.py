@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators import history, served
+from shelfrank.operators import history, neighbours, served
 from shelfrank.operators.joins import rows_of
 from shelfrank.operators.lists import unnest
 from shelfrank.operators.ratings import PAIR
@@ -60,6 +60,14 @@ def compact_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(target.read(tables.SERVED_LISTS), "user_id", keep_empty=True)
 
 
+@query
+def diversified_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served lists reordered so that close substitutes don't crowd the top."""
+    source = Store(spark, data_dir)
+    families = neighbours.families(source.read(tables.SIMILARITY_LISTS))
+    return served.diversify(source.read(tables.SERVED_LISTS), families)
+
+
 @query
 def served_list_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the served lists foresaw what their users liked next."""

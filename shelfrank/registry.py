@@ -4,16 +4,26 @@ A query never changes its folder. If it stands for a job that writes tables, it
 against a scratch store and returns what was written.
 """
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {}
+_QUERIES: dict[str, Query] = {}
 
 
 def query(function: Query) -> Query:
     """Offer ``function`` on the command line under its own name."""
-    QUERIES[function.__name__] = function
+    _QUERIES[function.__name__] = function
     return function
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of the batch and the streaming jobs, by name."""
+    for package in map(importlib.import_module, ["shelfrank.plans", "shelfrank.streaming"]):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(_QUERIES)

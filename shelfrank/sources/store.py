@@ -161,7 +161,7 @@ class Store:
 class ConnectorStore:
     """Tables behind a Spark connector that names them by an option, such as a document store.
 
-    It serves the jobs that read and replace whole tables: statistics and the offline model.
+    It serves the jobs that read and replace whole tables: load, statistics and offline model.
     """
 
     def __init__(
@@ -179,10 +179,17 @@ class ConnectorStore:
         writer = rows.select(*table.columns).write
         writer.save(format=self.format, mode="overwrite", **self._address(table))
 
+    def write_part(self, table: Table, rows: DataFrame, label: str) -> None:
+        """Write the part as a table of its own."""
+        self.replace(Table(f"{table.name}_{label}", table.schema), rows)
+
     def _address(self, table: Table) -> dict[str, str]:
         return {**self.options, self.table_option: table.name}
 
 
+AnyStore = Store | ConnectorStore
+
+
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns, range-sorted across files if the table asks for it."""
     rows = rows.select(*table.columns)

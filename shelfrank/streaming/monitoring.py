@@ -12,10 +12,10 @@ from shelfrank.operators.statistics import summed
 from shelfrank.plans.models import load_model
 from shelfrank.registry import query
 from shelfrank.session import materialize
-from shelfrank.sources import records, tables
+from shelfrank.sources import tables
 from shelfrank.sources.feeds import table_feed
 from shelfrank.sources.store import Store
-from shelfrank.streaming.landing import decode_messages
+from shelfrank.streaming.landing import as_events
 from shelfrank.streaming.runner import StreamRun
 
 HOURLY_ERRORS = tables.Table(
@@ -52,8 +52,7 @@ def start_model_error(messages: DataFrame, source: Store, run: StreamRun) -> Str
         after = before.unionByName(added).groupBy("hour_start")
         target.upsert(HOURLY_ERRORS, after.agg(*summed(*added.columns[1:])), label)
 
-    ratings = records.accepted(decode_messages(messages))
-    hourly = ratings.select("user_id", "product_id", "score", period_start("ts", HOUR).alias("hour_start"))
+    hourly = as_events(messages).withColumn("hour_start", period_start("ts", HOUR))
     return run.start(hourly, write_batch, [HOURLY_ERRORS])
 
 
