@@ -28,6 +28,11 @@ def load_model(store: Store) -> FactorModel:
     )
 
 
+def saved_vectors(store: Store, table: tables.Table = tables.PRODUCT_FACTORS) -> DataFrame:
+    """The usable vectors of one side of the model that is in use."""
+    return usable(current_release(store).tables.read(table))
+
+
 def publish_model(store: Store, model: FactorModel) -> int:
     """Put both of the model's tables into use at once. Returns the release number."""
     contents = {tables.USER_FACTORS: model.users, tables.PRODUCT_FACTORS: model.products}
@@ -70,7 +75,7 @@ def warm_start_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the saved model on the current ratings, starting from its product vectors."""
     source, target = Store(spark, data_dir), Store.scratch(spark)
     ratings = source.read(tables.RATINGS)
-    publish_model(target, training.warm_start(ratings, load_model(source).products, WARM_START_SETTINGS))
+    publish_model(target, training.warm_start(ratings, saved_vectors(source), WARM_START_SETTINGS))
     return _elements(load_model(target).stacked("features"), "kind", "id")
 
 
@@ -122,14 +127,15 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into 16 segments by their saved vectors."""
-    return segments.segment_users(load_model(Store(spark, data_dir)).users, SEGMENTS, SAVED_RANK)
+    users = saved_vectors(Store(spark, data_dir), tables.USER_FACTORS)
+    return segments.segment_users(users, SEGMENTS, SAVED_RANK)
 
 
 @query
 def cold_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's vector from its catalogue text, so new products can be recommended."""
     source = Store(spark, data_dir)
-    known = load_model(source).products
+    known = saved_vectors(source)
     return text_vectors.predict_vectors(source.read(tables.PRODUCTS), known, SAVED_RANK)
 
 

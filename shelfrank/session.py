@@ -76,6 +76,12 @@ def run_together(
     spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None
 ) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # A new thread has no active session, and Spark looks up Python data sources in that.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(at_most or max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), a) for a in actions]
         return [action.result() for action in running]

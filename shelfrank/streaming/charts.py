@@ -71,6 +71,12 @@ def start_product_totals(events: DataFrame, source: Store, run: StreamRun) -> St
     return run.start(events.select("product_id", "score", "ts"), write_batch, [PRODUCT_TOTALS])
 
 
+def product_statistics(store: Store) -> DataFrame:
+    """Each product's counts, average score and last rating time, from the running totals."""
+    running = store.read(PRODUCT_TOTALS)
+    return running.select("product_id", "rating_count", "live_count", avg_score(), "last_ts")
+
+
 def start_trending_charts(events: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep a chart of the most rated products for every sliding day.
 
@@ -152,8 +158,7 @@ def stream_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each product's rating count and average score current as events arrive."""
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_product_totals(table_feed(source, tables.RATING_EVENTS), source, run).awaitTermination()
-    final = run.target.read(PRODUCT_TOTALS)
-    return final.select("product_id", "rating_count", "live_count", avg_score(), "last_ts")
+    return product_statistics(run.target)
 
 
 @query

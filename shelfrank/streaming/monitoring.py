@@ -56,6 +56,17 @@ def start_model_error(messages: DataFrame, source: Store, run: StreamRun) -> Str
     return run.start(hourly, write_batch, [HOURLY_ERRORS])
 
 
+def hourly_errors(store: Store) -> DataFrame:
+    """Each hour's messages, how many the model could score, and its errors on those."""
+    return store.read_or_empty(HOURLY_ERRORS).selectExpr(
+        "hour_start",
+        "n_messages",
+        "n_scored",
+        "sqrt(try_divide(sq_error, n_scored)) AS rmse",
+        "try_divide(abs_error, n_scored) AS mae",
+    )
+
+
 def start_bursts(
     events: DataFrame, run: StreamRun, gap: int = VISIT_GAP, more_than: int = HISTORY_SIZE
 ) -> StreamingQuery:
@@ -121,13 +132,7 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error and coverage on the live messages, hour by hour."""
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_model_error(table_feed(source, tables.RATING_MESSAGES), source, run).awaitTermination()
-    return run.target.read_or_empty(HOURLY_ERRORS).selectExpr(
-        "hour_start",
-        "n_messages",
-        "n_scored",
-        "sqrt(try_divide(sq_error, n_scored)) AS rmse",
-        "try_divide(abs_error, n_scored) AS mae",
-    )
+    return hourly_errors(run.target)
 
 
 @query

@@ -26,12 +26,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
-    """Folders of tables by name: a made-up shop with odd rows, one without rows, two samples."""
+    """Folders of tables by name: a made-up shop with odd rows, an empty one, three samples."""
     return {
         "odd": shop.write(tmp_path_factory.mktemp("odd"), shop.odd_rows()),
         "empty": shop.write(tmp_path_factory.mktemp("empty"), {}),
         "tiny": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
     }
 
 
