@@ -13,6 +13,11 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every entry of the lists."""
+    return np.repeat(np.arange(len(lists)), list_lengths(lists)), pc.list_flatten(lists).to_numpy()
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per list, cut or zero-padded to ``width``."""
     lengths = list_lengths(lists)

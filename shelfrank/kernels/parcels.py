@@ -5,7 +5,8 @@ Spark then moves one binary value per pair of tasks instead of sorting and conve
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from shelfrank.kernels.arrays import list_entries
 
 PARCELS = "block int, payload binary"
 
@@ -30,9 +31,8 @@ def unpack(parcels: pa.Table) -> pa.Table:
 
 def ship(vectors: pa.Table | pa.RecordBatch) -> pa.Table:
     """Parcels that take each ``(id, features)`` to all the blocks that it is ``wanted_in``."""
-    blocks = pc.list_flatten(vectors["wanted_in"]).to_numpy()
+    rows, blocks = list_entries(vectors["wanted_in"])
     order = np.argsort(blocks, kind="stable")
-    rows = pc.list_parent_indices(vectors["wanted_in"]).to_numpy()[order]
     addressed, starts = np.unique(blocks[order], return_index=True)
     cargo = vectors.select(["id", "features"])
-    return pack(dict(zip(addressed.tolist(), map(cargo.take, np.split(rows, starts[1:])))))
+    return pack(dict(zip(addressed.tolist(), map(cargo.take, np.split(rows[order], starts[1:])))))

@@ -1,13 +1,14 @@
 """Scores a block of query vectors against a block of target vectors and keeps the best."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from shelfrank.functions.numbers import RANK_PRECISION
 from shelfrank.kernels.arrays import (
+    list_entries,
     list_lengths,
     places_in_runs,
     row_chunks,
@@ -18,9 +19,13 @@ from shelfrank.kernels.arrays import (
 
 MATCH_LISTS = "id bigint, matches array<struct<id:bigint,score:double>>"
 
-# Sort keys of a pair that isn't a match, and of one that is kept although it has no score.
+# Stand-ins for the score of a pair that isn't a match, and of one that is kept without a score.
 DROPPED = -np.inf
 UNDEFINED = np.finfo(np.float64).min
+# Scores this close to each other can still tie after rounding.
+TIE_MARGIN = 2 / RANK_PRECISION
+# Targets that are scored at once.
+STRIPE_TARGETS = 2_048
 
 
 @dataclass(frozen=True)
@@ -41,70 +46,137 @@ class Search:
     def match_tile(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
         """The matches of each query that has any, best first.
 
-        A query may list target ids to leave out in ``excluded``, and in ``to_beat`` the score
-        below which a match is no longer of interest.
+        Targets have a ``cell``. Queries may name the only ``cells`` to look in, the target ids
+        that are ``excluded``, and a score ``to_beat`` that they have already found elsewhere.
         """
-        targets = targets.sort_by("id")
-        query_ids, target_ids = queries["id"].to_numpy(), targets["id"].to_numpy()
-        counts, found, scores = [np.zeros(0, int)], [target_ids[:0]], [np.zeros(0)]
-        for rows, block in self.score_blocks(queries, targets):
-            keys = self._sort_keys(block, queries[rows], target_ids)
-            row, column = _best_per_row(keys, self.limit)
-            counts.append(np.bincount(row, minlength=len(block)))
-            found.append(target_ids[column])
-            scores.append(block[row, column])
-        counts, found, scores = map(np.concatenate, (counts, found, scores))
-        entries = pa.StructArray.from_arrays(
-            [found, pa.array(scores, mask=np.isnan(scores))], ["id", "score"]
-        )
-        matched = np.flatnonzero(counts)
-        return pa.table({"id": query_ids[matched], "matches": to_lists(entries, counts[matched])})
-
-    def score_blocks(self, queries: pa.Table, targets: pa.Table):
-        """Yield ranges of query rows with their scores against all targets, NaN if undefined."""
+        targets = targets.sort_by([("cell", "ascending"), ("id", "ascending")])
+        row, found, score = self._best(*self._contenders(queries, targets))
+        shown = pa.array(score.clip(-1, 1) if self.cosine else score, mask=score == UNDEFINED)
+        entries = pa.StructArray.from_arrays([found, shown], ["id", "score"])
+        matched, counts = np.unique(row, return_counts=True)
+        return pa.table({"id": queries["id"].take(matched), "matches": to_lists(entries, counts)})
+
+    def _contenders(self, queries: pa.Table, targets: pa.Table) -> tuple[np.ndarray, ...]:
+        """Query rows, target ids and scores that include every match and little else.
+
+        Each query has a bar that a score must reach. It rises as better scores turn up, so nearly
+        all scores are dismissed by one comparison and never sorted.
+        """
+        pool = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
         if not len(queries) or not len(targets):
-            return
-        left_lengths = list_lengths(queries["features"])
-        right_lengths = list_lengths(targets["features"])
-        width = min(left_lengths.max(), right_lengths.max())
-        left, right = to_matrix(queries["features"], width), to_matrix(targets["features"], width)
-        if self.cosine:
-            left, right = unit_rows(left), unit_rows(right)
-        for rows in row_chunks(len(left), len(right)):
-            block = left[rows] @ right.T
-            if self.cosine:
-                _rescale_for_shorter(block, left[rows], right_lengths)
-                _rescale_for_shorter(block.T, right, left_lengths[rows])
-                np.clip(block, -1.0, 1.0, out=block)
-            yield rows, block
-
-    def _sort_keys(self, scores: np.ndarray, queries: pa.Table, target_ids: np.ndarray):
-        keys = np.rint(scores * RANK_PRECISION)
-        if self.floor is None:
-            np.copyto(keys, UNDEFINED if self.keep_undefined else DROPPED, where=np.isnan(scores))
-        else:
-            np.copyto(keys, DROPPED, where=~(scores > self.floor))
+            return pool[0]
+        target_ids = targets["id"].to_numpy()
+        lowest = UNDEFINED if self.floor is None else np.nextafter(self.floor, np.inf)
+        bar = np.full(len(queries), lowest)
         if "to_beat" in queries.column_names:
-            np.copyto(keys, DROPPED, where=scores < queries["to_beat"].to_numpy()[:, None])
-        rows = np.arange(len(queries))
+            bar = np.maximum(bar, queries["to_beat"].to_numpy())
+        best = np.full((len(queries), self.limit or 0), DROPPED)
+
+        for rows, stripe, block in self._blocks(queries, targets):
+            if self.limit:
+                best[rows] = _raised(best[rows], block)
+                bar[rows] = np.maximum(bar[rows], best[rows, 0] - TIE_MARGIN)
+            down, across = np.divmod(np.flatnonzero(block >= bar[rows, None]), block.shape[1])
+            reached = rows[down], target_ids[stripe][across], block[down, across]
+            has_many_ties = self.limit and len(down) > 2 * self.limit * len(rows)
+            pool.append(self._best(*reached) if has_many_ties else reached)
+        row, found, score = map(np.concatenate, zip(*pool))
+        still_in = score >= bar[row]
+        return row[still_in], found[still_in], score[still_in]
+
+    def _blocks(self, queries: pa.Table, targets: pa.Table) -> Iterator[tuple]:
+        """Some query rows, a stripe of targets and their scores, with excluded pairs dropped."""
+        scores = Scorer(queries["features"], targets["features"], self.cosine)
+        barred_rows, barred_columns = self._excluded(queries, targets["id"].to_numpy())
+        for visitors, stripe in _stripes(queries, targets):
+            here = (barred_columns >= stripe.start) & (barred_columns < stripe.stop)
+            down, is_visitor = _find(barred_rows[here], visitors)
+            down, across = down[is_visitor], barred_columns[here][is_visitor] - stripe.start
+            for chunk in row_chunks(len(visitors), stripe.stop - stripe.start):
+                block = scores.between(visitors[chunk], stripe)
+                if self.cosine:
+                    block[np.isnan(block)] = UNDEFINED if self.keep_undefined else DROPPED
+                inside = slice(*np.searchsorted(down, [chunk.start, chunk.stop]))
+                block[down[inside] - chunk.start, across[inside]] = DROPPED
+                yield visitors[chunk], stripe, block
+
+    def _excluded(self, queries: pa.Table, target_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query rows, in order, and the target rows of the pairs that must not match."""
+        pairs = [(np.zeros(0, int), np.zeros(0, np.int64))]
         if self.skip_own_id:
-            _drop_pairs(keys, rows, queries["id"].to_numpy(), target_ids)
+            pairs.append((np.arange(len(queries)), queries["id"].to_numpy()))
         if "excluded" in queries.column_names:
-            rows = np.repeat(rows, list_lengths(queries["excluded"]))
-            _drop_pairs(keys, rows, pc.list_flatten(queries["excluded"]).to_numpy(), target_ids)
-        return keys
+            pairs.append(list_entries(queries["excluded"]))
+        rows, ids = map(np.concatenate, zip(*pairs))
+        by_row, by_id = np.argsort(rows, kind="stable"), np.argsort(target_ids)
+        places, is_target = _find(ids[by_row], target_ids[by_id])
+        return rows[by_row][is_target], by_id[places[is_target]]
+
+    def _best(self, row: np.ndarray, found: np.ndarray, score: np.ndarray) -> tuple:
+        """Each row's best entries, sorted by row and then best first."""
+        with np.errstate(over="ignore"):
+            order = np.lexsort((found, -np.rint(score * RANK_PRECISION), row))
+        if self.limit:
+            order = order[places_in_runs(np.bincount(row)) < self.limit]
+        return row[order], found[order], score[order]
+
+
+class Scorer:
+    """Dot products or cosines between two non-empty columns of vectors."""
+
+    def __init__(self, left: pa.ChunkedArray, right: pa.ChunkedArray, cosine: bool):
+        self._cosine = cosine
+        self._left_lengths, self._right_lengths = list_lengths(left), list_lengths(right)
+        width = min(self._left_lengths.max(), self._right_lengths.max())
+        self._left, self._right = to_matrix(left, width), to_matrix(right, width)
+        if cosine:
+            self._left, self._right = unit_rows(self._left), unit_rows(self._right)
+
+    def between(self, rows: np.ndarray | slice, columns: slice) -> np.ndarray:
+        """The scores of some left vectors with some right ones; NaN where undefined."""
+        left, right = self._left[rows], self._right[columns]
+        block = left @ right.T
+        if self._cosine:
+            _rescale_for_shorter(block, left, self._right_lengths[columns])
+            _rescale_for_shorter(block.T, right, self._left_lengths[rows])
+        return block
 
 
 def count_above(products: pa.Table, cuts: tuple[float, ...]) -> pa.Table:
     """How many ordered pairs a group of products has, and how many have a cosine above each cut."""
+    cosines = Scorer(products["features"], products["features"], cosine=True)
     above = np.zeros(len(cuts), np.int64)
-    for rows, block in Search(cosine=True).score_blocks(products, products):
+    for rows in row_chunks(len(products), len(products)):
+        block = cosines.between(rows, slice(None))
         np.fill_diagonal(block[:, rows], np.nan)
         above += [np.count_nonzero(block > cut) for cut in cuts]
     compared = np.full(len(cuts), len(products) * (len(products) - 1))
     return pa.table({"min_sim": np.array(cuts, float), "compared": compared, "above": above})
 
 
+def _stripes(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
+    """For each run of targets within one cell, the query rows that look in that cell."""
+    is_selective = "cells" in queries.column_names
+    rows, wanted = list_entries(queries["cells"]) if is_selective else (np.arange(len(queries)), 0)
+    cells = np.unique(targets["cell"].to_numpy(), return_index=True, return_counts=True)
+    for cell, first, size in zip(*cells):
+        visitors = rows[wanted == cell] if is_selective else rows
+        for start in range(first, first + size, STRIPE_TARGETS):
+            yield visitors, slice(start, min(start + STRIPE_TARGETS, first + size))
+
+
+def _raised(best: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """As many good scores per row as ``best`` has, the least first, counting in a new block.
+
+    Only the peaks of groups of columns are considered. They are real scores, so the least of the
+    result is never above the true threshold, and there are far fewer of them to select from.
+    """
+    limit, width = best.shape[1], block.shape[1]
+    fold = max(width // (4 * limit), 1)
+    peaks = block[:, : width - width % fold].reshape(len(block), fold, -1).max(axis=1)
+    return np.partition(np.hstack([best, peaks]), -limit, axis=1)[:, -limit:]
+
+
 def _rescale_for_shorter(cosines: np.ndarray, units: np.ndarray, lengths: np.ndarray) -> None:
     """Where a column's vector is shorter, measure each row's vector over that length only."""
     for length in np.unique(lengths[lengths < units.shape[1]]):
@@ -112,24 +184,7 @@ def _rescale_for_shorter(cosines: np.ndarray, units: np.ndarray, lengths: np.nda
             cosines[:, lengths == length] /= np.linalg.norm(units[:, :length], axis=1)[:, None]
 
 
-def _drop_pairs(keys: np.ndarray, rows: np.ndarray, ids: np.ndarray, sorted_ids: np.ndarray):
-    columns = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
-    present = sorted_ids[columns] == ids
-    keys[rows[present], columns[present]] = DROPPED
-
-
-def _best_per_row(keys: np.ndarray, limit: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's greatest keys in descending order, ties to the left."""
-    width = keys.shape[1]
-    cut = UNDEFINED
-    if limit is not None and limit < width:
-        cut = np.maximum(np.partition(keys, width - limit, axis=1)[:, [width - limit]], cut)
-    row, column = np.divmod(np.flatnonzero(keys >= cut), width)
-
-    # The few keys that reach the cut are sorted in a matrix of their own.
-    counts = np.bincount(row, minlength=len(keys))
-    shortlist = np.full((len(keys), counts.max()), np.inf)
-    shortlist[row, places_in_runs(counts)] = -keys[row, column]
-    order = np.argsort(shortlist, axis=1, kind="stable")[:, :limit]
-    chosen = (order + (np.cumsum(counts) - counts)[:, None])[order < counts[:, None]]
-    return row[chosen], column[chosen]
+def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value belongs in a sorted array, and whether it is there."""
+    places = np.searchsorted(ordered, values)
+    return places, places < np.searchsorted(ordered, values, side="right")

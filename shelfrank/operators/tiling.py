@@ -1,7 +1,7 @@
 """Brings query vectors and the target vectors that they visit together in bounded tiles.
 
-Targets lie in numbered cells. A cell with many targets is cut into slices and its visitors into
-blocks, so a tile, one slice with one block, has a bounded size however crowded the cell is.
+Targets lie in numbered shards. A shard with many targets is cut into slices and its visitors
+into blocks, so a tile, one slice with one block, has a bounded size however crowded the shard is.
 """
 
 import math
@@ -17,11 +17,13 @@ from shelfrank.operators.joins import cogroup_blocks, lookup_sized
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import cores
 
-# The most that one tile holds: targets, queries, and matches that it returns.
-SLICE_ROWS = 32_768
-BLOCK_ROWS = 32_768
+# The most that one tile holds: targets, queries, and matches that it returns. Shuffling a match
+# costs as much as a thousand scores, so slices are large: 100 MB of vectors at rank 50.
+SLICE_ROWS = 262_144
+BLOCK_ROWS = 16_384
 TILE_MATCHES = 4_000_000
-# Scores that are worth a task of their own.
+# Queries that are worth a copy of a slice, and scores that are worth a task of their own.
+MIN_BLOCK_ROWS = 200
 MIN_TILE_SCORES = 250_000
 # Beyond this many tiles per core, one task works through several.
 TASKS_PER_CORE = 16
@@ -37,8 +39,8 @@ def match_in_tiles(
 ) -> DataFrame:
     """One list of matches per query and tile.
 
-    ``visits`` and ``targets`` are ``(id, features, cell)``; ``visitors`` and ``residents`` give
-    their row counts per cell. ``excluded`` holds pairs of ``(id, match_id)`` to leave out.
+    ``visits`` and ``targets`` have a ``shard``, and ``visitors`` and ``residents`` give their row
+    counts per shard. ``excluded`` holds pairs of ``(id, match_id)`` to leave out.
     """
     n_cores = cores(visits.sparkSession)
     layout, n_tiles = _layout(visitors, residents, search, n_cores)
@@ -49,19 +51,19 @@ def match_in_tiles(
         "*", "explode(sequence(0, layout.slices - 1)) AS slice"
     )
     if excluded is not None:
-        places = targets.selectExpr("id AS match_id", "cell", "slice")
+        places = targets.selectExpr("id AS match_id", "shard", "slice")
         per_slice = (
             lookup_sized(excluded, places, "match_id", 32 * sum(residents.values()))
-            .groupBy("id", "cell", "slice")
+            .groupBy("id", "shard", "slice")
             .agg(F.collect_set("match_id").alias("excluded"))
         )
-        visits = visits.join(per_slice, ["id", "cell", "slice"], "left")
+        visits = visits.join(per_slice, ["id", "shard", "slice"], "left")
 
     def in_tiles(rows: DataFrame, block: Column) -> DataFrame:
         tiled = rows.withColumn("block", block).withColumn(
             "tile", F.expr("layout.first_tile + slice * layout.blocks + block")
         )
-        return tiled.drop("cell", "layout", "slice", "block")
+        return tiled.drop("shard", "layout", "slice", "block")
 
     def match_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return search.match_tile(queries, candidates)
@@ -72,6 +74,11 @@ def match_in_tiles(
     return cogroup_blocks(blocks, slices, "tile", tasks).applyInArrow(match_tile, MATCH_LISTS)
 
 
+def slice_rows(search: Search) -> int:
+    """The most targets in a tile. Without a limit every pair can match, which allows fewer."""
+    return SLICE_ROWS if search.limit else min(SLICE_ROWS, TILE_MATCHES // MIN_BLOCK_ROWS)
+
+
 def match_pairs(lists: DataFrame) -> DataFrame:
     """``(id, match_id, score)`` for every entry of the match lists."""
     entries = lists.selectExpr("id", "explode(matches) AS entry")
@@ -80,8 +87,9 @@ def match_pairs(lists: DataFrame) -> DataFrame:
 
 def merge_matches(lists: DataFrame, search: Search) -> DataFrame:
     """One list per query, best first, from its lists of several tiles."""
-    pairs = match_pairs(lists).withColumn("badness", F.coalesce(-rank_key("score"), F.lit(math.inf)))
-    if search.limit is not None:
+    badness = F.coalesce(-rank_key("score"), F.lit(math.inf))
+    pairs = match_pairs(lists).withColumn("badness", badness)
+    if search.limit:
         pairs = top_per_group(pairs, ["id"], ["badness", "match_id"], search.limit)
     ranked = F.expr("sort_array(collect_list((badness, (match_id AS id, score) AS entry))).entry")
     return pairs.groupBy("id").agg(ranked.alias("matches"))
@@ -90,17 +98,17 @@ def merge_matches(lists: DataFrame, search: Search) -> DataFrame:
 def _layout(
     visitors: Mapping[int, int], residents: Mapping[int, int], search: Search, n_cores: int
 ) -> tuple[Column, int]:
-    """A column with the ``(slices, blocks, first_tile)`` of a row's cell, and the tile count."""
-    all_scores = sum(visitors.get(cell, 0) * size for cell, size in residents.items())
+    """A column with the ``(slices, blocks, first_tile)`` of a row's shard, and the tile count."""
+    all_scores = sum(visitors.get(shard, 0) * size for shard, size in residents.items())
     tile_scores = max(math.ceil(all_scores / n_cores), MIN_TILE_SCORES)
     entries, n_tiles = [], 0
-    for cell in range(max([0, *visitors, *residents]) + 1):
-        size = max(residents.get(cell, 0), 1)
-        slices = math.ceil(size / SLICE_ROWS)
-        slice_rows = math.ceil(size / slices)
-        matches = min(search.limit or slice_rows, slice_rows)
-        block_rows = min(math.ceil(tile_scores / slice_rows), TILE_MATCHES // matches, BLOCK_ROWS)
-        blocks = max(math.ceil(visitors.get(cell, 0) / block_rows), 1)
+    for shard in range(max([0, *visitors, *residents]) + 1):
+        size = max(residents.get(shard, 0), 1)
+        slices = math.ceil(size / slice_rows(search))
+        width = math.ceil(size / slices)
+        matches = min(search.limit or width, width)
+        height = min(math.ceil(tile_scores / width), TILE_MATCHES // matches, BLOCK_ROWS)
+        blocks = max(math.ceil(visitors.get(shard, 0) / height), 1)
         entries.append(f"({slices} AS slices, {blocks} AS blocks, {n_tiles} AS first_tile)")
         n_tiles += slices * blocks
-    return F.expr(f"array({', '.join(entries)})[cell]"), n_tiles
+    return F.expr(f"array({', '.join(entries)})[shard]"), n_tiles

@@ -1,13 +1,15 @@
 """Finds the best-scoring target vectors for every query vector, exactly or approximately.
 
 Both sides are tables of ``(id, features)`` with usable vectors, and neither is collected or
-broadcast. Targets that fit one tile are scanned. More are grouped into cells of nearby vectors:
-an exact search skips only the cells that provably hold no match, and an approximate search
-visits just the most promising ones.
+broadcast. Targets that fit one tile are scanned. More are grouped into cells of vectors that
+score alike: an exact search skips only the cells that provably hold no match, and an approximate
+search visits just the most promising ones.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +17,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import SEED
-from shelfrank.functions.numbers import RANK_PRECISION, hash_fraction
-from shelfrank.kernels.arrays import from_matrix
+from shelfrank.functions.numbers import hash_fraction
+from shelfrank.kernels.arrays import from_matrix, list_entries
 from shelfrank.kernels.cells import Cells
-from shelfrank.kernels.tiles import Search
+from shelfrank.kernels.tiles import TIE_MARGIN, Search
 from shelfrank.operators import tiling
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import materialize, run_together
 
 # The centres are the only thing that every task receives, so their number is capped.
 MAX_CELLS = 4_096
-# Vectors per cell on which the centres are fitted.
+# Targets per cell on which the centres are fitted.
 SAMPLE_PER_CELL = 32
-# Queries that are answered exactly to learn how many cells an approximate search must visit.
-CALIBRATION_QUERIES = 512
+# Queries that shape the cells, and that show how many an approximate search must visit.
+SAMPLE_QUERIES = 512
+
+
+class Counted(NamedTuple):
+    """A table of vectors and its number of rows."""
+
+    vectors: DataFrame
+    n: int
+
+    def sample(self, size: int, seed: int) -> DataFrame:
+        """At most ``size`` rows, in a random order that the seed and the ids fix."""
+        draw = hash_fraction(seed, "id")
+        return self.vectors.where(draw * self.n < 2 * size).orderBy(draw, "id").limit(size)
 
 
 def best_matches(
@@ -38,14 +52,13 @@ def best_matches(
 
     ``excluded`` holds pairs of ``(id, match_id)`` that are left out before the limit applies.
     """
-    lists, is_one_per_query = _exact_lists(queries, targets, search, excluded)
-    return lists if is_one_per_query else tiling.merge_matches(lists, search)
+    queries, targets = _counted(queries, targets)
+    return _merged(_exact_lists(queries, targets, search, excluded), targets, search)
 
 
 def pairs_above(queries: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """``(id, match_id, score)`` for every pair above the floor of a search that has no limit."""
-    lists, _ = _exact_lists(queries, targets, search, None)
-    return tiling.match_pairs(lists)
+    return tiling.match_pairs(_exact_lists(*_counted(queries, targets), search, None))
 
 
 def approximate_matches(
@@ -55,47 +68,52 @@ def approximate_matches(
 
     Scores are true scores. How many cells a query visits is measured on the data at hand.
     """
-    n_queries, n_targets = run_together(queries.sparkSession, queries.count, targets.count)
-    if not n_queries or not n_targets:
-        return _scan(queries, targets, search, None, n_queries, n_targets)
-    index = CellIndex.build(targets, n_targets, search, seed)
-    probes = index.probes_for_recall(queries, n_queries, recall, seed)
-    visits = index.to_most_promising(queries, probes)
-    return tiling.merge_matches(index.match(materialize(visits)), search)
+    queries, targets = _counted(queries, targets)
+    if not queries.n or not targets.n:
+        return _scan(queries, targets, search, None)
+    sample = materialize(queries.sample(SAMPLE_QUERIES, seed + 1))
+    index = CellIndex.build(sample, targets, search, seed)
+    probes = index.probes_for_recall(sample, recall)
+    lists = index.match(materialize(index.to_most_promising(queries.vectors, probes)))
+    return _merged(lists, targets, search)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Targets placed in cells, with each cell's size, widest angle and greatest length."""
+    """Targets placed in cells, with each cell's size and radius.
+
+    Queries are shuffled to shards of several cells, and look only in their own cells there.
+    """
 
     search: Search
     cells: Cells
-    targets: DataFrame
+    targets: Counted
     sizes: dict[int, int]
-    angles: np.ndarray
-    lengths: np.ndarray
+    radii: np.ndarray
 
     @classmethod
-    def build(cls, targets: DataFrame, n_targets: int, search: Search, seed: int) -> "CellIndex":
-        count = min(math.ceil(math.sqrt(n_targets) / 4), MAX_CELLS)
-        sample = _sample(targets, n_targets, count * SAMPLE_PER_CELL, seed).toArrow()
-        cells = Cells.fit(sample["features"], count, search.cosine)
+    def build(cls, sample: DataFrame, targets: Counted, search: Search, seed: int) -> "CellIndex":
+        """Index ``targets`` for queries like those of a small ``sample``."""
+        count = min(math.ceil(math.sqrt(targets.n) / 2), MAX_CELLS)
+        some_queries, some_targets = run_together(
+            sample.sparkSession, sample.toArrow, targets.sample(count * SAMPLE_PER_CELL, seed).toArrow
+        )
+        cells = Cells.fit(some_queries["features"], some_targets["features"], count, search.cosine)
 
-        @F.arrow_udf("cell int, angle double, length double")
+        @F.arrow_udf("cell int, distance double")
         def place(features: pa.Array) -> pa.Array:
             return cells.place(features)
 
-        placed = targets.withColumn("place", place("features"))
+        placed = targets.vectors.withColumn("place", place("features"))
         placed = materialize(placed.select("id", "features", "place.*"))
-        extents = placed.groupBy("cell").agg(F.count("*"), F.max("angle"), F.max("length"))
-        sizes, (angles, lengths) = {}, np.zeros((2, len(cells.centres) + 1))
-        for cell, size, angle, length in extents.collect():
-            sizes[cell], angles[cell], lengths[cell] = size, angle, length
-        return cls(search, cells, placed.drop("angle", "length"), sizes, angles[:-1], lengths[:-1])
+        sizes, radii = {}, np.zeros(len(cells.centres) + 1)
+        for cell, *extent in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+            sizes[cell], radii[cell] = extent
+        return cls(search, cells, Counted(placed.drop("distance"), targets.n), sizes, radii[:-1])
 
     def to_most_promising(self, queries: DataFrame, probes: int) -> DataFrame:
         """Add ``cells``: the most promising ones, and the cell of irregular targets if any."""
-        cells, irregular = self.cells, len(self.cells.centres)
+        cells, irregular = self.cells, len(self.radii)
 
         @F.arrow_udf("array<int>")
         def promising(features: pa.Array) -> pa.Array:
@@ -108,87 +126,92 @@ class CellIndex:
 
     def to_remaining(self, visited: DataFrame) -> DataFrame:
         """Replace the visited ``cells`` by all others that could hold a score of ``to_beat``."""
-        cells, angles, lengths = self.cells, self.angles, self.lengths
+        cells, radii = self.cells, self.radii
 
         @F.arrow_udf("array<int>")
-        def reachable(features: pa.Array, to_beat: pa.Array) -> pa.Array:
-            return cells.within_reach(features, to_beat.to_numpy(), angles, lengths)
+        def in_reach(features: pa.Array, to_beat: pa.Array) -> pa.Array:
+            return cells.within_reach(features, to_beat.to_numpy(), radii)
 
-        return visited.withColumn("cells", F.array_except(reachable("features", "to_beat"), "cells"))
+        return visited.withColumn("cells", F.array_except(in_reach("features", "to_beat"), "cells"))
 
     def match(self, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Match each query within its ``cells``, giving one list per tile."""
-        visits = queries.withColumn("cell", F.explode("cells")).drop("cells")
-        visitors = dict(visits.groupBy("cell").count().collect())
-        return tiling.match_in_tiles(
-            visits, self.targets, self.search, excluded, visitors, self.sizes
-        )
-
-    def probes_for_recall(self, queries: DataFrame, n_queries: int, recall: float, seed: int) -> int:
+        per_shard, residents = self._cells_per_shard, Counter()
+        for cell, size in self.sizes.items():
+            residents[cell // per_shard] += size
+        shard = f"int(cell div {per_shard})"
+        visits = queries.withColumn(
+            "shard", F.expr(f"explode(array_distinct(transform(cells, cell -> {shard})))")
+        ).withColumn("cells", F.expr(f"filter(cells, cell -> {shard} = shard)"))
+        visitors = dict(visits.groupBy("shard").count().collect())
+        targets = self.targets.vectors.withColumn("shard", F.expr(shard))
+        return tiling.match_in_tiles(visits, targets, self.search, excluded, visitors, residents)
+
+    def probes_for_recall(self, sample: DataFrame, recall: float) -> int:
         """The fewest cells that hold the share ``recall`` of a sample's true matches."""
-        size = min(n_queries, CALIBRATION_QUERIES)
-        sample = materialize(_sample(queries, n_queries, size, seed + 1))
-        lists = _scan(sample, self.targets, self.search, None, size, sum(self.sizes.values()))
+        lists = _scan(Counted(sample, SAMPLE_QUERIES), self.targets, self.search, None)
         truth = (
-            tiling.match_pairs(tiling.merge_matches(lists, self.search))
-            .join(self.targets.selectExpr("id AS match_id", "cell"), "match_id")
+            tiling.match_pairs(_merged(lists, self.targets, self.search))
+            .join(self.targets.vectors.selectExpr("id AS match_id", "cell"), "match_id")
             .groupBy("id")
             .agg(F.collect_list("cell").alias("cells"))
             .join(sample, "id")
             .toArrow()
         )
-        count = len(self.cells.centres)
-        depth_of_cell = np.argsort(self.cells.most_promising(truth["features"], count), axis=1) + 1
-        depths = [
-            depth_of_cell[row, cell] if cell < count else 1
-            for row, cells in enumerate(truth["cells"].to_pylist())
-            for cell in cells
-        ]
-        return int(np.quantile(depths, recall, method="higher")) if depths else count
+        if not len(truth):
+            return len(self.radii)
+        order = self.cells.most_promising(truth["features"], len(self.radii))
+        # The last column is the cell of irregular targets, which the first probe includes.
+        depth = np.pad(np.argsort(order, axis=1), [(0, 0), (0, 1)]) + 1
+        return int(np.quantile(depth[list_entries(truth["cells"])], recall, method="higher"))
+
+    @property
+    def _cells_per_shard(self) -> int:
+        """Shards aim at two thirds of a slice, so that few of them have to be cut in two."""
+        n_cells, room = len(self.radii) + 1, tiling.slice_rows(self.search) / self.targets.n
+        return n_cells if room >= 1 else max(int(n_cells * room * 2 / 3), 1)
+
+
+def _counted(*sides: DataFrame) -> list[Counted]:
+    sizes = run_together(sides[0].sparkSession, *(side.count for side in sides))
+    return [Counted(side, n) for side, n in zip(sides, sizes)]
+
+
+def _merged(lists: DataFrame, targets: Counted, search: Search) -> DataFrame:
+    """One list per query. If all targets were in one tile, that is what there is already."""
+    return lists if targets.n <= tiling.slice_rows(search) else tiling.merge_matches(lists, search)
 
 
 def _exact_lists(
-    queries: DataFrame, targets: DataFrame, search: Search, excluded: DataFrame | None
-) -> tuple[DataFrame, bool]:
-    """Lists that together hold every match, and whether no query has more than one."""
-    n_queries, n_targets = run_together(queries.sparkSession, queries.count, targets.count)
-    fits_one_tile = n_targets <= tiling.SLICE_ROWS
-    if fits_one_tile or (search.limit is None and search.floor is None):
-        return _scan(queries, targets, search, excluded, n_queries, n_targets), fits_one_tile
-
-    if search.limit is not None and excluded is None:
+    queries: Counted, targets: Counted, search: Search, excluded: DataFrame | None
+) -> DataFrame:
+    """Lists that together hold every match."""
+    wants_all = search.limit is None and search.floor is None
+    if wants_all or targets.n <= tiling.slice_rows(search):
+        return _scan(queries, targets, search, excluded)
+
+    if search.limit and excluded is None:
         # Equal vectors tie, so however many there are, only their smallest ids can be chosen.
-        copies = top_per_group(targets, ["features"], ["id"], search.limit + 1)
-        targets = materialize(copies.drop("pos"))
-        n_targets = targets.count()
-    index = CellIndex.build(targets, n_targets, search, SEED)
-    visited = materialize(index.to_most_promising(queries, 1))
+        copies = top_per_group(targets.vectors, ["features"], ["id"], search.limit + 1)
+        (targets,) = _counted(materialize(copies.drop("pos")))
+    index = CellIndex.build(queries.sample(SAMPLE_QUERIES, SEED + 1), targets, search, SEED)
+    visited = materialize(index.to_most_promising(queries.vectors, 1))
     nearby = index.match(visited, excluded)
 
     # Beyond its first cell, a query needs only scores that reach its worst match so far.
     to_beat = F.lit(-math.inf if search.floor is None else float(search.floor))
-    if search.limit is not None:
+    if search.limit:
         nearby = materialize(tiling.merge_matches(nearby, search))
         worst = nearby.select("id", F.get("matches", search.limit - 1)["score"].alias("worst"))
         visited, to_beat = visited.join(worst, "id", "left"), F.coalesce("worst", to_beat)
-    visited = visited.withColumn("to_beat", to_beat - 2 / RANK_PRECISION).drop("worst")
-    return nearby.union(index.match(materialize(index.to_remaining(visited)), excluded)), False
+    visited = visited.withColumn("to_beat", to_beat - TIE_MARGIN).drop("worst")
+    return nearby.union(index.match(materialize(index.to_remaining(visited)), excluded))
 
 
 def _scan(
-    queries: DataFrame,
-    targets: DataFrame,
-    search: Search,
-    excluded: DataFrame | None,
-    n_queries: int,
-    n_targets: int,
+    queries: Counted, targets: Counted, search: Search, excluded: DataFrame | None
 ) -> DataFrame:
-    """Match with all targets as one cell."""
-    visits, targets = (rows.selectExpr("id", "features", "0 AS cell") for rows in (queries, targets))
-    return tiling.match_in_tiles(visits, targets, search, excluded, {0: n_queries}, {0: n_targets})
-
-
-def _sample(vectors: DataFrame, n_vectors: int, size: int, seed: int) -> DataFrame:
-    """About ``size`` rows and no more, in a random order that the seed and the ids fix."""
-    draw = hash_fraction(seed, "id")
-    return vectors.where(draw < 2 * size / n_vectors).orderBy(draw, "id").limit(size)
+    """Match every query with every target, as one cell."""
+    visits = queries.vectors.selectExpr("id", "features", "0 AS shard")
+    residents = targets.vectors.selectExpr("id", "features", "0 AS shard", "0 AS cell")
+    return tiling.match_in_tiles(visits, residents, search, excluded, {0: queries.n}, {0: targets.n})

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from shelfrank.kernels.tiles import Search
 from shelfrank.operators import tiling, vector_search
-from shelfrank.operators.vector_search import CellIndex
+from shelfrank.operators.vector_search import CellIndex, Counted
 from tests.support import score
 
 SEARCHES = {
@@ -59,7 +59,7 @@ def as_lists(matches):
 @pytest.fixture(scope="module")
 def small_tiles():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tiling, "SLICE_ROWS", 50)
+        patch.setattr(tiling, "SLICE_ROWS", 130)
         patch.setattr(tiling, "BLOCK_ROWS", 60)
         yield
 
@@ -80,13 +80,15 @@ def test_exact_search_equals_brute_force(spark, small_tiles, concurrently, name,
 
 def test_bounds_spare_most_cells_when_vectors_cluster(spark):
     vectors = table(spark, clustered(2_000, 3))
-    index = CellIndex.build(vectors, 2_000, SEARCHES["top-cosine"], seed=1)
+    index = CellIndex.build(vectors.limit(100), Counted(vectors, 2_000), SEARCHES["top-cosine"], seed=1)
     first = index.to_most_promising(vectors, 1).selectExpr("*", "0.95D AS to_beat")
     further = index.to_remaining(first).selectExpr("avg(size(cells))").first()[0]
-    assert further < len(index.sizes) / 3
+    assert further < len(index.radii) / 3
 
 
-def test_approximate_search_reaches_its_recall_with_true_scores(spark):
+@pytest.mark.parametrize("slice_rows", [400, 4_000])
+def test_approximate_search_reaches_its_recall_with_true_scores(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(tiling, "SLICE_ROWS", slice_rows)
     draw = np.random.default_rng(4)
     queries, targets = (dict(enumerate(draw.normal(size=(n, 5)).tolist())) for n in (80, 1_500))
     search = SEARCHES["top-dot"]
@@ -104,5 +106,5 @@ small_vectors = st.dictionaries(
 @settings(deadline=None, max_examples=300, database=None)
 @given(small_vectors, small_vectors, st.sampled_from(list(SEARCHES.values())))
 def test_one_tile_equals_brute_force_with_ties_and_ragged_lengths(queries, targets, search):
-    left, right = (pa.table({"id": list(v), "features": list(v.values())}) for v in (queries, targets))
+    left, right = (pa.table({"id": list(v), "features": list(v.values()), "cell": [k % 3 for k in v]}) for v in (queries, targets))
     assert as_lists(search.match_tile(left, right)) == brute_force(queries, targets, search)
