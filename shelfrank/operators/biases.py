@@ -5,13 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import lookup, lookup_sized
+from shelfrank.operators.joins import ROW_BYTES, lookup, lookup_sized
 from shelfrank.operators.ratings import rating_matrix
 from shelfrank.session import materialize
 
-# What one id's bias takes in a broadcast, with room for the error of the estimated id count.
-BYTES_PER_BIAS = 48
-
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -53,7 +50,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     def refit(own: str, other: str, biases: DataFrame | None) -> DataFrame:
         if biases is None:
             return pairs.withColumn("bias", F.lit(0.0)).groupBy(own).agg(*fitted)
-        known = lookup_sized(pairs, biases.select(other, "bias"), other, summary[other] * BYTES_PER_BIAS)
+        known = lookup_sized(pairs, biases.select(other, "bias"), other, summary[other] * ROW_BYTES)
         return known.groupBy(own).agg(*fitted)
 
     users = products = None

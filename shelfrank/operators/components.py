@@ -8,7 +8,7 @@ its shape, so a long chain takes a logarithmic number of steps, and no task hold
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import lookup, lookup_sized
+from shelfrank.operators.joins import ROW_BYTES, lookup, lookup_sized
 from shelfrank.session import materialize
 
 
@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while n_links := links.count():
         leaders = materialize(_leaders(links, salt=len(steps)))
         # A link has two ends, which bounds the number of nodes that have a leader.
-        steps.append((leaders, 2 * n_links * 32))
+        steps.append((leaders, 2 * n_links * ROW_BYTES))
         for end in ("a", "b"):
             links = _follow(links, end, *steps[-1])
         between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

@@ -8,8 +8,9 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shelfrank.session import cores
 
-# The most that is ever broadcast on purpose.
+# The most that is ever broadcast on purpose, and what a row of a few numbers takes of it.
 BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 48
 # The most ids that are turned into a filter for the scan.
 PUSHED_IDS = 512
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import hash_bucket
 from shelfrank.kernels.parcels import PARCELS, pack, ship, unpack
 from shelfrank.kernels.ridge import Ridge, by_owner
-from shelfrank.operators.joins import cogroup_blocks, lookup_sized
+from shelfrank.operators.joins import ROW_BYTES, cogroup_blocks, lookup_sized
 from shelfrank.session import cores, materialize, run_together
 
 USER, PRODUCT = "user", "product"
@@ -74,7 +74,7 @@ def block_ratings(
         block, is_split = hash_bucket(n_blocks, f"{side}_id"), F.lit(False)
         if side in n_split:
             own = materialize(split_ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "pieces"))
-            pairs = lookup_sized(pairs, own, f"{side}_id", 32 * n_split[side], "left")
+            pairs = lookup_sized(pairs, own, f"{side}_id", ROW_BYTES * n_split[side], "left")
             piece = F.zeroifnull(hash_bucket(F.col("pieces"), f"{other}_id"))
             block, is_split = (block + piece) % n_blocks, F.isnotnull("pieces")
         pairs = pairs.withColumns({f"{side}_block": block, f"{side}_is_split": is_split}).drop("pieces")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import hash_bucket, rank_key
 from shelfrank.kernels.tiles import MATCH_LISTS, Search
-from shelfrank.operators.joins import cogroup_blocks, lookup_sized
+from shelfrank.operators.joins import ROW_BYTES, cogroup_blocks, lookup_sized
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import cores
 
@@ -53,7 +53,7 @@ def match_in_tiles(
     if excluded is not None:
         places = targets.selectExpr("id AS match_id", "shard", "slice")
         per_slice = (
-            lookup_sized(excluded, places, "match_id", 32 * sum(residents.values()))
+            lookup_sized(excluded, places, "match_id", ROW_BYTES * sum(residents.values()))
             .groupBy("id", "shard", "slice")
             .agg(F.collect_set("match_id").alias("excluded"))
         )

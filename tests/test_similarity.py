@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfrank.functions.vectors import cosine
-from shelfrank.operators import dense_similarity, sparse_similarity, tag_similarity
+from shelfrank.operators import co_ratings, dense_similarity, sparse_similarity, tag_similarity
 from shelfrank.plain_sql import sql_of
 from shelfrank.plans import recommendations, similarities
 from shelfrank.sources import tables
@@ -27,10 +27,14 @@ def test_sparse_cosine_measures_lengths_over_all_users(spark):
     assert rows(pairs) == [(10, 20, 1, pytest.approx(0.64)), (10, 30, 1, 0.0)]
 
 
-def test_chunking_a_users_products_loses_no_pair(spark, folders):
-    weights = sparse_similarity.unit_weights(Store(spark, folders["odd"]).read(tables.RATINGS))
-    expected = run_sql(folders["odd"], sql_of(similarities.sparse_cosine_products))
-    assert_same_rows(sparse_similarity.cosine_pairs(weights, chunk_products=3), expected)
+@pytest.mark.parametrize(
+    "query", [similarities.sparse_cosine_products, recommendations.co_rating_recommendations]
+)
+def test_splitting_hot_products_and_long_baskets_changes_nothing(spark, folders, monkeypatch, query):
+    monkeypatch.setattr(co_ratings, "MAX_BLOCK_TERMS", 200)
+    monkeypatch.setattr(co_ratings, "BASKET_PRODUCTS", 25)
+    monkeypatch.setattr(sparse_similarity, "HEAVY_USER_PRODUCTS", 7)
+    assert_same_rows(query(spark, folders["odd"]), run_sql(folders["odd"], sql_of(query)))
 
 
 @pytest.mark.parametrize("heavy_products", [0, 7, 20])
