@@ -32,7 +32,7 @@ def rank_key(value: ColumnOrName) -> Column:
     return F.rint(as_column(value) * RANK_PRECISION)
 
 
-def rounds_above(value: ColumnOrName, cut: float) -> Column:
+def is_above(value: ColumnOrName, cut: float) -> Column:
     """Whether the value, rounded to nine decimals, is strictly above ``cut``."""
     return rank_key(value) > float(round(cut * RANK_PRECISION))
 

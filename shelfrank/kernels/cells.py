@@ -65,7 +65,7 @@ class Cells:
     def within_reach(self, queries: pa.Array, to_beat: np.ndarray, radii: np.ndarray) -> pa.Array:
         """For each query, every cell that could hold a score of at least ``to_beat``.
 
-        No target scores more than its cell's centre plus the cell's radius times the query's length.
+        No target scores more than its cell's centre, plus the radius times the query's length.
         """
         points = self._query_points(queries)
         radii = radii + BOUND_SLACK * (radii + np.linalg.norm(self.centres, axis=1))

@@ -139,4 +139,8 @@ def _moments(design: np.ndarray, score: np.ndarray, n: np.ndarray) -> np.ndarray
 def _solve(gram: np.ndarray, right_side: np.ndarray, penalty: np.ndarray | float) -> np.ndarray:
     gram, diagonal = gram.astype(np.float64), np.arange(gram.shape[-1])
     gram[..., diagonal, diagonal] += penalty
-    return np.linalg.solve(gram, right_side)
+    try:
+        return np.linalg.solve(gram, right_side)
+    except np.linalg.LinAlgError:
+        # Beside absurdly large scores the penalty is lost in rounding.
+        return np.linalg.pinv(np.nan_to_num(gram)) @ right_side

@@ -34,12 +34,14 @@ class Search:
 
     A score is the dot product, or with ``cosine`` the cosine, over the shorter length of the two
     vectors. Each query keeps its ``limit`` best scores strictly above ``floor``, ties to the
-    smaller id. With ``skip_own_id``, queries and targets share their ids and none matches itself.
+    smaller id. Scores are compared as they are, or ``rounded`` to nine decimals. With
+    ``skip_own_id``, queries and targets share their ids and none matches itself.
     """
 
     cosine: bool = False
     limit: int | None = None
     floor: float | None = None
+    rounded: bool = False
     keep_undefined: bool = False
     skip_own_id: bool = False
 
@@ -51,7 +53,7 @@ class Search:
         """
         targets = targets.sort_by([("cell", "ascending"), ("id", "ascending")])
         row, found, score = self._best(*self._contenders(queries, targets))
-        shown = pa.array(score.clip(-1, 1) if self.cosine else score, mask=score == UNDEFINED)
+        shown = pa.array(score, mask=score == UNDEFINED)
         entries = pa.StructArray.from_arrays([found, shown], ["id", "score"])
         matched, counts = np.unique(row, return_counts=True)
         return pa.table({"id": queries["id"].take(matched), "matches": to_lists(entries, counts)})
@@ -114,8 +116,11 @@ class Search:
 
     def _best(self, row: np.ndarray, found: np.ndarray, score: np.ndarray) -> tuple:
         """Each row's best entries, sorted by row and then best first."""
+        if self.cosine:
+            score = np.where(score == UNDEFINED, score, score.clip(-1, 1))
         with np.errstate(over="ignore"):
-            order = np.lexsort((found, -np.rint(score * RANK_PRECISION), row))
+            key = np.rint(score * RANK_PRECISION) if self.rounded else score
+        order = np.lexsort((found, -key, row))
         if self.limit:
             order = order[places_in_runs(np.bincount(row)) < self.limit]
         return row[order], found[order], score[order]

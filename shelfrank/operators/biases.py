@@ -45,7 +45,8 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         "approx_count_distinct(product_id) AS product_id",
     ).first()
     residual = F.col("n") * (F.col("score") - summary.mean - F.col("bias"))
-    fitted = [F.sum("n").alias("n_ratings"), (F.sum(residual) / (F.sum("n") + damping)).alias("bias")]
+    bias = F.sum(residual) / (F.sum("n") + damping)
+    fitted = F.sum("n").alias("n_ratings"), bias.alias("bias")
 
     def refit(own: str, other: str, biases: DataFrame | None) -> DataFrame:
         if biases is None:

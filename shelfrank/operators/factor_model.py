@@ -54,20 +54,26 @@ class FactorModel:
         users = self.users.selectExpr("user_id", "features AS user_vector")
         products = self.products.selectExpr("product_id", "features AS product_vector")
         paired = pairs.join(users, "user_id", how).join(products, "product_id", how)
-        return paired.select(*pairs.columns, dot("user_vector", "product_vector").alias("prediction"))
+        prediction = dot("user_vector", "product_vector")
+        return paired.select(*pairs.columns, prediction.alias("prediction"))
 
     def recommend(
-        self, limit: int = LIST_SIZE, floor: float | None = 0.0, excluded: DataFrame | None = None
+        self,
+        limit: int = LIST_SIZE,
+        floor: float | None = 0.0,
+        excluded: DataFrame | None = None,
+        rounded: bool = False,
     ) -> DataFrame:
         """``(user_id, recs)``: each user's highest predictions strictly above ``floor``.
 
         Pairs that occur in ``excluded`` are left out before the limit applies. A user with no
-        prediction above the floor has no list.
+        prediction above the floor has no list. Ties go to the smaller id, and with ``rounded``
+        predictions tie if they agree to nine decimals.
         """
         if excluded is not None:
             excluded = excluded.selectExpr("user_id AS id", "product_id AS match_id")
-        lists = best_matches(*self._vectors(), Search(limit=limit, floor=floor), excluded)
-        return as_recs(lists, "user_id")
+        search = Search(limit=limit, floor=floor, rounded=rounded)
+        return as_recs(best_matches(*self._vectors(), search, excluded), "user_id")
 
     def recommend_approximately(
         self, limit: int = LIST_SIZE, recall: float = 0.95, seed: int = SEED
@@ -80,7 +86,8 @@ class FactorModel:
         """``(product_id, pos, user_id, score)``: each product's users with the best predictions."""
         users, products = self._vectors()
         excluded = excluded.selectExpr("product_id AS id", "user_id AS match_id")
-        lists = best_matches(products, users, Search(limit=size, floor=floor), excluded)
+        search = Search(limit=size, floor=floor, rounded=True)
+        lists = best_matches(products, users, search, excluded)
         return lists.select("id", F.posexplode("matches")).selectExpr(
             "id AS product_id", "pos + 1 AS pos", "col.id AS user_id", "col.score"
         )

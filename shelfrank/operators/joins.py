@@ -19,10 +19,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
     """Join ``rows``, which may be skewed on the key, to a few ``other`` rows per key.
 
     Adaptive execution splits a hot partition only if the join shuffles both of its sides. A side
-    that was just grouped by the key needs no shuffle and so blocks the split. Rebalancing the
-    small side lifts that, and tells Spark its true size when it considers a broadcast.
+    that was just grouped by the key needs no shuffle and so blocks the split. Scattering the
+    small side by another hash lifts that, and shows Spark its true size for a broadcast.
     """
-    return rows.join(other.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(other.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def lookup_sized(

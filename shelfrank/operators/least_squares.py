@@ -45,7 +45,7 @@ class BlockedRatings:
     split_sides: frozenset[str]
 
     def products(self) -> DataFrame:
-        """Each product's ``id`` and ``mean_score``, and the user blocks that it is ``wanted_in``."""
+        """Each product's ``id``, its ``mean_score`` and the user blocks it is ``wanted_in``."""
         return self.pairs.groupBy(F.expr("product_id AS id")).agg(
             F.expr("sum(n * score) / sum(n) AS mean_score"),
             F.expr("collect_set(user_block) AS wanted_in"),
@@ -73,11 +73,13 @@ def block_ratings(
     for side, other in OTHER_SIDE.items():
         block, is_split = hash_bucket(n_blocks, f"{side}_id"), F.lit(False)
         if side in n_split:
-            own = materialize(split_ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "pieces"))
+            own = materialize(split_ids.where(f"side = '{side}'"))
+            own = own.selectExpr(f"id AS {side}_id", "pieces")
             pairs = lookup_sized(pairs, own, f"{side}_id", ROW_BYTES * n_split[side], "left")
             piece = F.zeroifnull(hash_bucket(F.col("pieces"), f"{other}_id"))
             block, is_split = (block + piece) % n_blocks, F.isnotnull("pieces")
-        pairs = pairs.withColumns({f"{side}_block": block, f"{side}_is_split": is_split}).drop("pieces")
+        placed = pairs.withColumns({f"{side}_block": block, f"{side}_is_split": is_split})
+        pairs = placed.drop("pieces")
 
     packed = run_together(spark, *(partial(_pack_side, pairs, side, n_blocks) for side in sides))
     return BlockedRatings(pairs, dict(zip(sides, packed)), n_blocks, frozenset(n_split))
@@ -129,7 +131,9 @@ def _ship(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", "features", "wanted_in").mapInArrow(ship_batches, PARCELS)
 
 
-def _solve_and_ship(blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge) -> DataFrame:
+def _solve_and_ship(
+    blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge
+) -> DataFrame:
     """Both in one task where no id is split, so that the vectors never become rows."""
     if side in blocked.split_sides:
         return _ship(_solve(blocked, side, parcels, ridge))

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from shelfrank.operators.ranking import first_per_group
 
 
-def collect_in_order(*fields: Column | str) -> Column:
-    """Aggregate a group, which must be bounded, into an array of structs in ``pos`` order."""
-    ranked = F.collect_list(F.struct("pos", F.struct(*fields).alias("entry")))
-    return F.sort_array(ranked)["entry"]
+def collect_sorted(entry: str, by: str = "pos") -> Column:
+    """Aggregate a bounded group into an array of ``entry``, sorted ``by`` a key and by itself."""
+    return F.expr(f"sort_array(collect_list(({by} AS sort_key, {entry} AS entry))).entry")
 
 
 def nest(entries: DataFrame, *owner: str) -> DataFrame:
     """One ``recs`` list per owner, from rows of ``(pos, product_id, score)``."""
-    return entries.groupBy(*owner).agg(collect_in_order("product_id", "score").alias("recs"))
+    return entries.groupBy(*owner).agg(collect_sorted("(product_id, score)").alias("recs"))
 
 
 def unnest(lists: DataFrame, *owner: str, keep_empty: bool = False) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import MIN_EVIDENCE_SIM, SUBSTITUTE_SIM
-from shelfrank.functions.numbers import is_finite, rounds_above
+from shelfrank.functions.numbers import is_above, is_finite
 from shelfrank.operators import dense_similarity
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import lookup, spread
-from shelfrank.operators.lists import unnest
+from shelfrank.operators.joins import spread
+from shelfrank.operators.lists import collect_sorted, unnest
+from shelfrank.operators.ratings import distinct_ids
 
 EDGE = ["product_id", "other_id"]
 
@@ -31,14 +32,26 @@ def edges(similarity_lists: DataFrame) -> DataFrame:
 
 def ranked_lists(pairs: DataFrame) -> DataFrame:
     """``(product_id, recs)`` from edges: most similar first, ties to the smaller id."""
-    ranked = "sort_array(collect_list((-sim AS badness, (other_id AS product_id, sim AS score) AS entry)))"
-    return pairs.groupBy("product_id").agg(F.expr(f"{ranked}.entry AS recs"))
+    recs = collect_sorted("(other_id AS product_id, sim AS score)", by="-sim")
+    return pairs.groupBy("product_id").agg(recs.alias("recs"))
 
 
 def ranked_pairs(lists: DataFrame) -> DataFrame:
     """``(product_id, other_id, sim, pos)`` from lists that are already clean and in order."""
     entries = unnest(lists.withColumnRenamed("product_id", "owner"), "owner")
-    return entries.selectExpr("owner AS product_id", "product_id AS other_id", "score AS sim", "pos")
+    return entries.selectExpr(
+        "owner AS product_id", "product_id AS other_id", "score AS sim", "pos"
+    )
+
+
+def mirrored_where(pairs: DataFrame, condition: str, value: str) -> DataFrame:
+    """Every pair with its ``value``, and also its reverse if it meets the condition."""
+    both_ways = pairs.selectExpr(
+        f"stack(2, product_id, other_id, true, other_id, product_id, {condition})"
+        " AS (product_id, other_id, is_wanted)",
+        value,
+    )
+    return both_ways.where("is_wanted").drop("is_wanted")
 
 
 def drift(
@@ -47,7 +60,7 @@ def drift(
     """For each list, how far its similarities are from the cosines of the product ``vectors``."""
     compared = dense_similarity.with_cosine(edges(similarity_lists), vectors, *EDGE, name="new_sim")
     gap = F.expr("abs(sim - new_sim)")
-    crossed = rounds_above("sim", min_sim) != rounds_above("new_sim", min_sim)
+    crossed = is_above("sim", min_sim) != is_above("new_sim", min_sim)
     per_list = compared.groupBy("product_id").agg(
         F.count("*").alias("n_neighbours"),
         F.count("new_sim").alias("n_compared"),
@@ -67,18 +80,13 @@ def pairs_of_new_products(
     new = vectors.join(listed, "product_id", "left_anti")
     outward = dense_similarity.pairs_above(new, vectors, min_sim)
     # A pair of two new products is found from both ends, so only the others are mirrored.
-    marked = lookup(outward, listed.selectExpr("product_id AS other_id", "true AS old"), "other_id", "left")
-    both_ways = marked.selectExpr(
-        "stack(2, product_id, other_id, true, other_id, product_id, old)"
-        " AS (product_id, other_id, is_wanted)",
-        "sim",
-    )
-    return both_ways.where("is_wanted").drop("is_wanted")
+    old = listed.selectExpr("product_id AS other_id", "true AS is_old")
+    return mirrored_where(outward.join(old, "other_id", "left"), "is_old", "sim")
 
 
 def lists_with_pairs(similarity_lists: DataFrame, added: DataFrame) -> DataFrame:
     """The lists that the ``added`` edges change. An added edge replaces a stored one."""
-    changed = similarity_lists.join(added.select("product_id").distinct(), "product_id", "left_semi")
+    changed = similarity_lists.join(distinct_ids(added, "product_id"), "product_id", "left_semi")
     return ranked_lists(edges(changed).join(added, EDGE, "left_anti").unionByName(added))
 
 

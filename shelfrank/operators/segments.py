@@ -1,5 +1,7 @@
 """Groups of users with similar taste."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import SEED
 from shelfrank.functions.vectors import distance, resized
-from shelfrank.operators.joins import spread
 from shelfrank.session import materialize
 
+# Users in one partition of the points that are clustered.
+PARTITION_USERS = 25_000
+
 
 def segment_users(users: DataFrame, segments: int, width: int, seed: int = SEED) -> DataFrame:
     """``(user_id, segment, distance)`` by k-means on the vectors, cut or padded to ``width``.
@@ -18,11 +22,14 @@ def segment_users(users: DataFrame, segments: int, width: int, seed: int = SEED)
     ``distance`` is Euclidean, from the user to the mean of their segment's members.
     """
     points = users.select("user_id", resized("features", width).alias("features"))
-    # K-means samples by partition and row order, so both are fixed to make it repeatable.
-    points = materialize(spread(points, "user_id").sortWithinPartitions("user_id"))
-    if points.isEmpty():
+    n_users = points.count()
+    if not n_users:
         return points.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
+    # K-means samples by partition and row order. Both follow from the data alone here, so any
+    # cluster and any file layout give the same segments.
+    partitions = max(math.ceil(n_users / PARTITION_USERS), 4)
+    points = materialize(points.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
     points = points.withColumn("point", array_to_vector("features"))
     k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
     labelled = materialize(k_means.fit(points).transform(points))

@@ -41,7 +41,8 @@ def diversify(served_lists: DataFrame, families: DataFrame) -> DataFrame:
     per_family = Window.partitionBy("user_id", "family_id").orderBy("stored_pos")
     in_turns = Window.partitionBy("user_id").orderBy("turn", "stored_pos")
     return (
-        entries.withColumns({"family_id": F.coalesce("family_id", "product_id"), "stored_pos": F.col("pos")})
+        entries.withColumn("family_id", F.coalesce("family_id", "product_id"))
+        .withColumnRenamed("pos", "stored_pos")
         .repartition("user_id")
         .withColumn("turn", F.row_number().over(per_family))
         .withColumn("pos", F.row_number().over(in_turns))
@@ -92,11 +93,12 @@ def exposure(served_lists: DataFrame, products: DataFrame, ratings: DataFrame) -
         .groupBy("product_id")
         .agg(F.count("*").alias("n_lists"), F.avg("pos").alias("avg_pos"))
     )
+    rated = ratings.groupBy("product_id").agg(F.count("*").alias("n_ratings"))
     counted = materialize(
         distinct_ids(products, "product_id")
         .withColumn("in_catalog", F.lit(True))
         .join(listed, "product_id", "full")
-        .join(ratings.groupBy("product_id").agg(F.count("*").alias("n_ratings")), "product_id", "full")
+        .join(rated, "product_id", "full")
         .fillna({"in_catalog": False, "n_lists": 0, "n_ratings": 0})
     )
     return counted.where("in_catalog OR n_lists > 0").select(
@@ -127,6 +129,7 @@ def explain(
     # A list is short, so pairing each like with its user's entries stays linear in the ratings.
     reasons = lookup(lookup(liked, entries, "user_id"), similar, ["product_id", "reason_id"])
     best = first_per_group(reasons, ["user_id", "pos"], [F.desc("sim"), "reason_id"])
-    named = lookup(best, catalog.names(products).toDF("reason_id", "reason_name"), "reason_id", "left")
-    explained = entries.join(named.drop("product_id", "score"), ["user_id", "pos"], "left")
+    names = catalog.names(products).toDF("reason_id", "reason_name")
+    named = lookup(best.drop("product_id", "score"), names, "reason_id", "left")
+    explained = entries.join(named, ["user_id", "pos"], "left")
     return explained.select("user_id", "pos", "product_id", "reason_id", "reason_name", "sim")

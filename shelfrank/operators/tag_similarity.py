@@ -16,14 +16,14 @@ from shelfrank.functions.numbers import hash_bucket, rank_key
 from shelfrank.functions.vectors import total
 from shelfrank.operators import catalog
 from shelfrank.operators.joins import lookup, spread
-from shelfrank.operators.neighbours import EDGE
+from shelfrank.operators.neighbours import EDGE, mirrored_where
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import materialize
 
 # A tag is common if more products than this have it.
 RARE_TAG_PRODUCTS = 64
-# A product with more common tags than this has too many combinations. It is compared with all
-# holders of its tags instead.
+# A product with more common tags than this is wide: it has too many combinations, and is
+# compared with all holders of its tags instead.
 MAX_COMBINED_TAGS = 12
 
 
@@ -34,56 +34,74 @@ def similar_by_tags(
     max_combined_tags: int = MAX_COMBINED_TAGS,
 ) -> DataFrame:
     """``(product_id, pos, other_id, sim)`` for each product's best similarities above 0."""
-    profiles = materialize(_profiles(catalog.tags(products), rare_tag_products))
-    is_combined = F.size("common") <= max_combined_tags
-    candidates = (
-        _by_single_tags(profiles.withColumn("is_combined", is_combined), rare_tag_products)
-        .union(_by_combinations(profiles.where(is_combined), limit))
-        .where("product_id != other_id")
-        .distinct()
+    held = _weighted(materialize(catalog.tags(products)), rare_tag_products)
+    # Decimals add up exactly in any order, so equal vectors get exactly equal lengths.
+    vectors = held.groupBy("product_id").agg(
+        F.expr("sqrt(sum(CAST(square AS decimal(38, 28)))) AS length"),
+        F.expr(f"count_if(chunks > 1) > {max_combined_tags} AS is_wide"),
     )
-    own = profiles.select("product_id", "squares", "length")
-    other = profiles.selectExpr("product_id AS other_id", "map_keys(squares) AS other_tags", "length AS other_length")
-    overlap = total("array_intersect(map_keys(squares), other_tags)", "squares[x]")
-    scored = lookup(lookup(candidates, other, "other_id"), own, "product_id").select(
-        *EDGE, (overlap / F.expr("length * other_length")).alias("sim")
+    held = materialize(lookup(held, vectors, "product_id"))
+    combined = "collect_list((tag, square)) FILTER (WHERE chunks > 1 AND NOT is_wide)"
+    profiles = materialize(
+        held.groupBy("product_id", "length").agg(F.expr(f"sort_array({combined}) AS common"))
     )
+
+    candidates = (
+        _by_single_tags(held)
+        .union(_by_combinations(profiles, limit))
+        .groupBy(*EDGE)
+        .agg(F.sum("square").alias("single_tags"))
+    )
+    paired = candidates.where("product_id != other_id").join(profiles, "product_id")
+    paired = paired.join(profiles.toDF("other_id", "other_length", "other_common"), "other_id")
+    overlap = F.col("single_tags") + total("array_intersect(common, other_common).square")
+    scored = paired.select(*EDGE, (overlap / F.expr("length * other_length")).alias("sim"))
     best = top_per_group(scored, ["product_id"], [rank_key("sim").desc(), "other_id"], limit)
     return best.select("product_id", "pos", "other_id", "sim")
 
 
-def _profiles(tags: DataFrame, rare_tag_products: int) -> DataFrame:
-    """Per product: its tags with their ``holders``, their squared weights, the ``common`` ones and
-    its vector's ``length``. A tag that every product has weighs nothing and is left out."""
-    tags = materialize(tags)
+def _weighted(tags: DataFrame, rare_tag_products: int) -> DataFrame:
+    """Add each tag's squared weight, and the ``chunks`` of a rare tag's size that its holders fill.
+
+    A tag that every product has weighs nothing and is left out.
+    """
     n_products = tags.select("product_id").distinct().count()
     weights = (
         tags.groupBy("tag")
-        .agg(F.count("*").alias("holders"))
-        .where(f"holders < {n_products}")
-        .withColumn("square", F.expr(f"pow(ln({n_products} / holders), 2)"))
-    )
-    # Adding the weights in order of size gives equal vectors exactly equal lengths.
-    return (
-        lookup(tags, weights, "tag")
-        .groupBy("product_id")
-        .agg(F.expr("sort_array(collect_list((square, tag, holders))) AS tags"))
-        .select(
-            "product_id",
-            "tags",
-            F.map_from_arrays("tags.tag", "tags.square").alias("squares"),
-            F.expr(f"filter(tags, tag -> tag.holders > {rare_tag_products}).tag AS common"),
-            F.sqrt(total("tags.square")).alias("length"),
+        .count()
+        .where(f"count < {n_products}")
+        .selectExpr(
+            "tag",
+            f"pow(ln({n_products} / count), 2) AS square",
+            f"int(ceil(count / {rare_tag_products})) AS chunks",
         )
     )
+    return lookup(tags, weights, "tag")
+
+
+def _by_single_tags(held: DataFrame) -> DataFrame:
+    """A pair and a ``square`` for each shared tag that is rare or belongs to a wide product."""
+    seekers = held.where("chunks = 1 OR is_wide").selectExpr(
+        "tag", "explode(sequence(0, chunks - 1)) AS chunk", "product_id", "square"
+    )
+    holders = held.select(
+        "tag",
+        hash_bucket(F.col("chunks"), "product_id").alias("chunk"),
+        F.expr("product_id AS other_id"),
+        F.expr("chunks = 1 OR is_wide AS seeks_too"),
+    )
+    keys = ["tag", "chunk"]
+    pairs = spread(seekers, *keys).join(spread(holders, *keys), keys)
+    return mirrored_where(pairs, "NOT seeks_too", "square")
 
 
 def _by_combinations(profiles: DataFrame, limit: int) -> DataFrame:
     """Each product with the shortest vectors that have any combination of its common tags."""
+    chosen_tags = "filter(common.tag, (tag, i) -> bit_get(chosen, i) = 1) AS combination"
     combinations = (
         spread(profiles.where("size(common) > 0"), "product_id")
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(common)) - 1)) AS chosen")
-        .selectExpr("product_id", "length", "filter(common, (tag, i) -> bit_get(chosen, i) = 1) AS combination")
+        .selectExpr("product_id", "length", chosen_tags)
     )
     shortest = (
         top_per_group(combinations, ["combination"], ["length", "product_id"], limit + 1)
@@ -91,23 +109,5 @@ def _by_combinations(profiles: DataFrame, limit: int) -> DataFrame:
         .agg(F.collect_list("product_id").alias("others"))
         .where("size(others) > 1")
     )
-    return lookup(combinations, shortest, "combination").selectExpr("product_id", "explode(others) AS other_id")
-
-
-def _by_single_tags(profiles: DataFrame, rare_tag_products: int) -> DataFrame:
-    """The pairs that share a rare tag, or any tag if either has too many to combine."""
-    held = profiles.select("product_id", "is_combined", F.inline("tags")).withColumn(
-        "chunks", F.expr(f"int(ceil(holders / {rare_tag_products}))")
-    )
-    seekers = held.where("chunks = 1 OR NOT is_combined").selectExpr(
-        "tag", "explode(sequence(0, chunks - 1)) AS chunk", "product_id", "chunks > 1 AS is_one_way"
-    )
-    holders = held.select(
-        "tag", hash_bucket(F.col("chunks"), "product_id").alias("chunk"), F.expr("product_id AS other_id")
-    )
-    pairs = spread(seekers, "tag", "chunk").join(spread(holders, "tag", "chunk"), ["tag", "chunk"])
-    both_ways = pairs.selectExpr(
-        "stack(2, product_id, other_id, true, other_id, product_id, is_one_way)"
-        " AS (product_id, other_id, is_wanted)"
-    )
-    return both_ways.where("is_wanted").select(*EDGE)
+    proposed = lookup(combinations, shortest, "combination")
+    return proposed.selectExpr("product_id", "explode(others) AS other_id", "0D AS square")

@@ -9,7 +9,7 @@ taking a product out of its own terms is a subtraction: no prediction has seen i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import resized
+from shelfrank.functions.vectors import resized, zeros
 from shelfrank.operators import catalog
 from shelfrank.operators.joins import lookup
 from shelfrank.session import materialize
@@ -65,8 +65,10 @@ def predict_vectors(products: DataFrame, known: DataFrame, width: int) -> DataFr
         .groupBy("product_id")
         .agg(F.expr(f"array({blend}) AS features"))
     )
-    return everyone.join(predicted, "product_id", "left").selectExpr(
-        "product_id", "own IS NULL AS is_cold", f"coalesce(features, array_repeat(0D, {width})) AS features"
+    return everyone.join(predicted, "product_id", "left").select(
+        "product_id",
+        F.isnull("own").alias("is_cold"),
+        F.coalesce("features", zeros(width)).alias("features"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import hash_bucket, rank_key
 from shelfrank.kernels.tiles import MATCH_LISTS, Search
 from shelfrank.operators.joins import ROW_BYTES, cogroup_blocks, lookup_sized
+from shelfrank.operators.lists import collect_sorted
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import cores
 
@@ -87,11 +88,11 @@ def match_pairs(lists: DataFrame) -> DataFrame:
 
 def merge_matches(lists: DataFrame, search: Search) -> DataFrame:
     """One list per query, best first, from its lists of several tiles."""
-    badness = F.coalesce(-rank_key("score"), F.lit(math.inf))
-    pairs = match_pairs(lists).withColumn("badness", badness)
+    key = rank_key("score") if search.rounded else F.col("score")
+    pairs = match_pairs(lists).withColumn("badness", F.coalesce(-key, F.lit(math.inf)))
     if search.limit:
         pairs = top_per_group(pairs, ["id"], ["badness", "match_id"], search.limit)
-    ranked = F.expr("sort_array(collect_list((badness, (match_id AS id, score) AS entry))).entry")
+    ranked = collect_sorted("(match_id AS id, score)", by="badness")
     return pairs.groupBy("id").agg(ranked.alias("matches"))
 
 

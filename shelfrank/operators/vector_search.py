@@ -96,7 +96,9 @@ class CellIndex:
         """Index ``targets`` for queries like those of a small ``sample``."""
         count = min(math.ceil(math.sqrt(targets.n) / 2), MAX_CELLS)
         some_queries, some_targets = run_together(
-            sample.sparkSession, sample.toArrow, targets.sample(count * SAMPLE_PER_CELL, seed).toArrow
+            sample.sparkSession,
+            sample.toArrow,
+            targets.sample(count * SAMPLE_PER_CELL, seed).toArrow,
         )
         cells = Cells.fit(some_queries["features"], some_targets["features"], count, search.cosine)
 
@@ -214,4 +216,6 @@ def _scan(
     """Match every query with every target, as one cell."""
     visits = queries.vectors.selectExpr("id", "features", "0 AS shard")
     residents = targets.vectors.selectExpr("id", "features", "0 AS shard", "0 AS cell")
-    return tiling.match_in_tiles(visits, residents, search, excluded, {0: queries.n}, {0: targets.n})
+    return tiling.match_in_tiles(
+        visits, residents, search, excluded, {0: queries.n}, {0: targets.n}
+    )

@@ -39,7 +39,9 @@ def publish_model(store: Store, model: FactorModel) -> int:
     return publish_release(store, contents)
 
 
-def promote_if_better(source: Store, target: Store, settings: FitSettings = FitSettings()) -> DataFrame:
+def promote_if_better(
+    source: Store, target: Store, settings: FitSettings = FitSettings()
+) -> DataFrame:
     """Fit a new model, test it against the saved one on later events, and publish the winner.
 
     Returns ``(model, n_events, rmse, is_published)``. The saved model wins a tie.
@@ -55,8 +57,10 @@ def promote_if_better(source: Store, target: Store, settings: FitSettings = FitS
     return report.selectExpr("model", "n_events", "rmse", f"model = '{winner}' AS is_published")
 
 
-def fold_in_users(store: Store, events: DataFrame, model: FactorModel, label: str, rank: int = SAVED_RANK) -> DataFrame:
-    """Give the users whom ``model`` lacks a vector in the store's current model, and return them."""
+def fold_in_users(
+    store: Store, events: DataFrame, model: FactorModel, label: str, rank: int = SAVED_RANK
+) -> DataFrame:
+    """Give the users whom ``model`` lacks a vector in the store's model, and return them."""
     new_users = materialize(training.fold_in(events, model, rank, FitSettings.reg_param))
     current_release(store).tables.upsert(tables.USER_FACTORS, new_users, label)
     return new_users
@@ -66,8 +70,9 @@ def fold_in_users(store: Store, events: DataFrame, model: FactorModel, label: st
 def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the factor model to all ratings, release it, and return its vectors."""
     model = training.fit_explicit(Store(spark, data_dir).read(tables.RATINGS))
-    publish_model(Store.scratch(spark), model)
-    return model.stacked("n_ratings", "features")
+    target = Store.scratch(spark)
+    publish_model(target, model)
+    return model.stacked("n_ratings").join(load_model(target).stacked("features"), ["kind", "id"])
 
 
 @query
@@ -141,4 +146,5 @@ def cold_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _elements(vectors: DataFrame, *kept: str) -> DataFrame:
     """One row per element of ``features``: its ``dim`` from 1 and its ``factor``."""
-    return vectors.select(*kept, F.posexplode("features")).selectExpr(*kept, "pos + 1 AS dim", "col AS factor")
+    elements = vectors.select(*kept, F.posexplode("features"))
+    return elements.selectExpr(*kept, "pos + 1 AS dim", "col AS factor")

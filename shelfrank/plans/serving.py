@@ -40,7 +40,8 @@ def rated_products_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def decode_history_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of recent ratings as a typed table, as live scoring sees it."""
-    return history.decode_lists(history.user_lists(Store(spark, data_dir).read(tables.HISTORY_LISTS)))
+    cache = Store(spark, data_dir).read(tables.HISTORY_LISTS)
+    return history.decode_lists(history.user_lists(cache))
 
 
 @query

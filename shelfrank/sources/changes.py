@@ -40,7 +40,7 @@ def in_force(changes: list[Change]) -> list[Change]:
     return changes[max(restarts, default=0) :]
 
 
-def latest_per_key(changed_rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def net(changed_rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """For each key, all its rows from the last change that names it."""
     newest_first = Window.partitionBy(*key).orderBy(F.desc("change_no"))
     return changed_rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")

@@ -31,11 +31,9 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the complete folders directly inside ``folder``."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (child.getPath().getName() for child in file_system.listStatus(location))
-    return sorted(name for name in names if is_finished(spark, f"{folder}/{name}"))
+    file_system, pattern = _locate(spark, f"{folder}/*/{SUCCESS}")
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 class OwnFolders:

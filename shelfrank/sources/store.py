@@ -48,8 +48,9 @@ class Store:
         history = self._changes(table)
         if not history:
             return self._read_base(table)
-        changed = self._net_changes(table, history)
-        rows = changed.where("NOT is_removed").select(*table.columns)
+        current = changes.in_force(history)
+        changed = self._read_changes(table, current)
+        rows = _present(table, changed if len(current) == 1 else changes.net(changed, table.key))
         was_rewritten = any(change.kind == changes.WHOLE for change in history)
         if was_rewritten or not files.has_data(self.spark, self.path(table)):
             return rows
@@ -98,7 +99,7 @@ class Store:
                 removals = removed_keys.select(*table.key, F.lit(True).alias("is_removed"))
                 marked = marked.unionByName(removals, allowMissingColumns=True)
             change = self._write_change(table, marked, changes.PARTIAL, label)
-        return self._net_changes(table, [change]).where("NOT is_removed").select(*table.columns)
+        return _present(table, self._read_changes(table, [change]))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Swap in ``rows`` as the whole of a keyed table. They may be derived from it."""
@@ -115,7 +116,8 @@ class Store:
         current = changes.in_force(history)
         if len(current) <= max_changes:
             return
-        self._write_change(table, self._net_changes(table, history), changes.CUMULATIVE)
+        net = changes.net(self._read_changes(table, current), table.key)
+        self._write_change(table, net, changes.CUMULATIVE)
         for change in history[: -len(current)]:
             if change.kind != changes.WHOLE:
                 self._own_folders.remove_if_own(self._change_path(table, change))
@@ -141,10 +143,9 @@ class Store:
         names = files.finished_children(self.spark, f"{self.path(table)}/_changes")
         return [Change.from_folder(name) for name in names]
 
-    def _net_changes(self, table: Table, history: list[Change]) -> DataFrame:
-        folders = [self._change_path(table, change) for change in changes.in_force(history)]
-        rows = self._reader(f"{table.schema}, {changes.CHANGE_COLUMNS}").load(folders)
-        return rows if len(folders) == 1 else changes.latest_per_key(rows, table.key)
+    def _read_changes(self, table: Table, wanted: list[Change]) -> DataFrame:
+        folders = [self._change_path(table, change) for change in wanted]
+        return self._reader(f"{table.schema}, {changes.CHANGE_COLUMNS}").load(folders)
 
     def _write_change(self, table: Table, marked: DataFrame, kind: str, label: str = "") -> Change:
         if not table.key:
@@ -190,6 +191,10 @@ class ConnectorStore:
 AnyStore = Store | ConnectorStore
 
 
+def _present(table: Table, changed_rows: DataFrame) -> DataFrame:
+    return changed_rows.where("NOT is_removed").select(*table.columns)
+
+
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns, range-sorted across files if the table asks for it."""
     rows = rows.select(*table.columns)

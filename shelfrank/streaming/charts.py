@@ -85,17 +85,17 @@ def start_trending_charts(events: DataFrame, run: StreamRun) -> StreamingQuery:
     could ever evict them. A batch reads back only the slots of the windows that it touches.
     """
     target, counts = run.target, summed("rating_count", "likes")
-    reach = CHART_WINDOW - CHART_SLIDE
-    windows = F.expr(f"explode(sequence(slot_start - {reach}, slot_start, {CHART_SLIDE})) AS window_start")
-    slots = F.expr(f"explode(sequence(window_start, window_start + {reach}, {CHART_SLIDE})) AS slot_start")
+    shifts = f"sequence(0, {CHART_WINDOW - CHART_SLIDE}, {CHART_SLIDE})"
+    windows = F.expr(f"explode(transform({shifts}, s -> try_add(slot_start, -s))) AS window_start")
+    slots = F.expr(f"explode(transform({shifts}, s -> try_add(window_start, s))) AS slot_start")
 
     def write_batch(batch: DataFrame, label: str) -> None:
         added = batch.groupBy(*SLOT_COUNTS.key).agg(*totals()).select(*SLOT_COUNTS.columns)
         before = rows_of(target.read_or_empty(SLOT_COUNTS), batch, "slot_start")
         after = before.join(added, list(SLOT_COUNTS.key), "left_semi").unionByName(added)
-        target.upsert(SLOT_COUNTS, after.groupBy(*SLOT_COUNTS.key).agg(*counts), label)
+        changed = target.upsert(SLOT_COUNTS, after.groupBy(*SLOT_COUNTS.key).agg(*counts), label)
 
-        touched = batch.select(windows).distinct()
+        touched = changed.select("slot_start").distinct().select(windows).distinct()
         per_window = (
             rows_of(target.read(SLOT_COUNTS), touched.select(slots), "slot_start")
             .select("*", windows)
@@ -105,7 +105,7 @@ def start_trending_charts(events: DataFrame, run: StreamRun) -> StreamingQuery:
         charts = top_per_group(per_window, ["window_start"], most_rated_first(), LIST_SIZE)
         target.upsert(TRENDING_CHARTS, charts.join(touched, "window_start", "left_semi"), label)
 
-    slotted = events.select(period_start("ts", CHART_SLIDE).alias("slot_start"), "product_id", "score")
+    slotted = events.withColumn("slot_start", period_start("ts", CHART_SLIDE))
     return run.start(slotted, write_batch, [SLOT_COUNTS, TRENDING_CHARTS])
 
 
@@ -148,7 +148,7 @@ def start_heavy_products(
 
 def heavy_products(store: Store, share: float = HEAVY_SHARE) -> DataFrame:
     """``(product_id, count_estimate, n_events)`` for all products that may have the given share."""
-    counters = store.read_or_empty(HEAVY_SUMMARY).select("n_events", "undercount", F.inline("counters"))
+    counters = store.read_or_empty(HEAVY_SUMMARY).select("*", F.inline("counters"))
     heavy = counters.where(F.expr("(count + undercount) / n_events") >= share)
     return heavy.selectExpr("product_id", "count + undercount div 2 AS count_estimate", "n_events")
 

@@ -60,7 +60,8 @@ def start_recent_ratings(events: DataFrame, run: StreamRun) -> StreamingQuery:
 
     def write_batch(histories: DataFrame, label: str) -> None:
         entries = histories.select("user_id", F.posexplode("history"))
-        run.target.upsert(RECENT_RATINGS, entries.selectExpr("user_id", "pos + 1 AS pos", "col.*"), label)
+        numbered = entries.selectExpr("user_id", "pos + 1 AS pos", "col.*")
+        run.target.upsert(RECENT_RATINGS, numbered, label)
 
     return run.start(track_histories(events), write_batch, [RECENT_RATINGS])
 
@@ -68,6 +69,6 @@ def start_recent_ratings(events: DataFrame, run: StreamRun) -> StreamingQuery:
 @query
 def stream_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's 21 latest ratings up to date from the event stream."""
-    run = StreamRun.catch_up(Store.scratch(spark))
-    start_recent_ratings(table_feed(Store(spark, data_dir), tables.RATING_EVENTS), run).awaitTermination()
+    source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
+    start_recent_ratings(table_feed(source, tables.RATING_EVENTS), run).awaitTermination()
     return run.target.read_or_empty(RECENT_RATINGS)

@@ -77,34 +77,34 @@ def start_bursts(
     Events within one slot of ``gap`` seconds always share a visit. They are reduced to that slot
     first, so a user's rows are bounded by elapsed time, however many events there are.
     """
-    target = run.target
+    target, is_burst = run.target, F.col("n_events") > more_than
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        slots = batch.groupBy("user_id", "slot_start").agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_events")
-        )
+        moments = batch.selectExpr("*", "ts AS first_ts", "ts AS last_ts", "1 AS n_events")
         stored = rows_of(target.read_or_empty(VISITS), batch, "user_id")
-        pieces = materialize(_number_visits(stored, slots.drop("slot_start"), gap))
-        changed = (
-            pieces.groupBy("user_id", "visit_no")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *summed("n_events"))
-            .drop("visit_no")
-        )
-        absorbed = pieces.where("NOT is_new")
+        pieces = materialize(_number_visits(stored, _merged(moments, "slot_start"), gap))
+        changed, absorbed = _merged(pieces, "visit_no"), pieces.where("NOT is_new")
 
         # The visits are written last. Until then a replay of the batch starts from the same ones.
         target.upsert(VISITED_PRODUCTS, batch.select(*VISITED_PRODUCTS.key).distinct(), label)
-        bursts = _with_products(changed.where(f"n_events > {more_than}"), target.read(VISITED_PRODUCTS), gap)
-        target.upsert(BURSTS, bursts, label, removed_keys=absorbed.where(f"n_events > {more_than}"))
+        bursts = _with_products(changed.where(is_burst), target.read(VISITED_PRODUCTS), gap)
+        target.upsert(BURSTS, bursts, label, removed_keys=absorbed.where(is_burst))
         target.upsert(VISITS, changed, label, removed_keys=absorbed)
 
-    slotted = events.select("user_id", "product_id", "ts", period_start("ts", gap).alias("slot_start"))
+    slotted = events.withColumn("slot_start", period_start("ts", gap))
     return run.start(slotted, write_batch, [VISITED_PRODUCTS, BURSTS, VISITS])
 
 
+def _merged(intervals: DataFrame, by: str) -> DataFrame:
+    """One interval for each user and value of ``by``."""
+    ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return intervals.groupBy("user_id", by).agg(*ends, *summed("n_events")).drop(by)
+
+
 def _number_visits(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
     """The new intervals and the stored ones that they touch, with the ``visit_no`` they share."""
-    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    pieces = stored.selectExpr("*", "false AS is_new")
+    pieces = pieces.unionByName(new.selectExpr("*", "true AS is_new"))
     in_order = Window.partitionBy("user_id").orderBy("first_ts", "is_new")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(F.try_subtract("first_ts", reached) <= gap, F.lit(False))

@@ -15,6 +15,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC on purpose: no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -118,7 +118,7 @@ def _catalogue(draw):
 
     def product(product_id):
         categories, tags = ("|".join(draw.choices(labels, k=k)) for k in (2, 5))
-        return product_id, f"Item {draw.randint(1, 9)}", "https://example.com/a.jpg", categories, tags
+        return product_id, f"Item {draw.randint(1, 9)}", "item.jpg", categories, tags
 
     def line(product_id, name, image_url, categories, tags):
         return f"{product_id}^{name}^1,2^CODE^{image_url}^{categories}^{tags}"

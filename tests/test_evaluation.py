@@ -19,7 +19,7 @@ from tests.support import rows, run_sql, score, scored_rows, usable_vectors
 @pytest.fixture(scope="module")
 def model(spark):
     users = [(1, [4.0, 1.0]), (2, [3.0, 0.0]), (3, [0.0, 0.0])]
-    products = [(10, [1.0, 0.0]), (20, [0.6, 0.8]), (30, [0.0, 1.0]), (40, [0.8, 0.6]), (50, [-1.0])]
+    products = zip(range(10, 60, 10), [[1.0, 0.0], [0.6, 0.8], [0.0, 1.0], [0.8, 0.6], [-1.0]])
     return FactorModel(
         spark.createDataFrame(users, "user_id bigint, features array<double>"),
         spark.createDataFrame(products, "product_id bigint, features array<double>"),
@@ -89,38 +89,51 @@ def test_backtest_equals_brute_force(spark, folders):
         scores = sorted((-score(users[user], vector), key) for key, vector in products.items())
         return [key for negated, key in scores if negated < 0 and (user, key) not in rated][:20]
 
-    expected = []
-    for method, list_of in [("factor_model", predicted), ("popular", most_rated_unrated(rated).get)]:
+    expected, popular = [], most_rated_unrated(rated)
+    for method, list_of in [("factor_model", predicted), ("popular", popular.get)]:
         shown = {(user, product) for user in dict(targets) for product in list_of(user)}
         hits, variety = len(shown & targets), len({product for _, product in shown})
-        expected.append((method, len(dict(targets)), len(targets), hits, hits / len(targets), variety))
+        expected.append(
+            (method, len(dict(targets)), len(targets), hits, hits / len(targets), variety)
+        )
     ratings, events = source.read(tables.RATINGS), source.read(tables.RATING_EVENTS)
     assert rows(evaluation.ranking_backtest(ratings, events, models.load_model(source))) == expected
 
 
 def test_offline_lists_follow_from_one_fitted_model(spark, folders):
     fitted = training.fit_explicit(Store(spark, folders["odd"]).read(tables.RATINGS))
-    users, products = ({r[0]: r.features for r in side.collect()} for side in (fitted.users, fitted.products))
+    users, products = (
+        {r[0]: r.features for r in side.collect()} for side in (fitted.users, fitted.products)
+    )
     expected = []
     for target, owners in [("product_recs", products), ("user_recs", users)]:
         for owner, vector in sorted(owners.items()):
             scores = {p: score(vector, other, owners is products) for p, other in products.items()}
             kept = [p for p in scores if (p != owner if owners is products else scores[p] > 0)]
-            best = sorted(kept, key=lambda p: (2 if scores[p] is None else -round(scores[p], 9), p))[:20]
+            best = sorted(
+                kept, key=lambda p: (2 if scores[p] is None else -round(scores[p], 9), p)
+            )[:20]
             size = len(kept) if owners is products else len(best)
-            expected += [(target, owner, pos, p, pytest.approx(scores[p]), size) for pos, p in enumerate(best, 1)]
+            expected += [
+                (target, owner, pos, p, pytest.approx(scores[p]), size)
+                for pos, p in enumerate(best, 1)
+            ]
     assert rows(recommendations.offline_recommendations(spark, folders["odd"])) == expected
 
 
 @pytest.mark.parametrize("folder", ["odd", "sample"])
-def test_learned_interest_fills_every_list_and_beats_best_sellers(spark, folders, concurrently, folder):
+def test_learned_interest_fills_every_list_and_beats_best_sellers(
+    spark, folders, concurrently, folder
+):
     def check(folder):
-        rated, later = pairs_of(folders[folder], "ratings"), set(pairs_of(folders[folder], "rating_events"))
+        rated = pairs_of(folders[folder], "ratings")
+        later = set(pairs_of(folders[folder], "rating_events"))
         popular = most_rated_unrated(rated)
         result = rows(recommendations.implicit_feedback_recommendations(spark, folders[folder]))
         listed = {(user, product) for user, _, product, _ in result}
         assert not listed & set(rated)
-        assert Counter(user for user, _ in listed) == +Counter({u: len(ps) for u, ps in popular.items()})
+        full_sizes = Counter({user: len(products) for user, products in popular.items()})
+        assert Counter(user for user, _ in listed) == full_sizes
         # In the odd shop, what users rate next is pure noise.
         baseline = sum((user, product) in later for user in popular for product in popular[user])
         assert folder == "odd" or len(listed & later) > baseline

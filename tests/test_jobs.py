@@ -17,7 +17,8 @@ from shelfrank.sources.store import Store
 from tests.support import rows
 
 PRODUCT_TEXT = "".join(f"{no}^Item {no}^1^C^u^Home^tag\r\n" for no in range(1, 10)) + "broken\n"
-RATING_TEXT = "".join(f"{no % 11},{no % 8 + 1},{no % 5 + 1},{no * 86_400}\n" for no in range(40)) + "1,2\n"
+RATING_LINES = [f"{no % 11},{no % 8 + 1},{no % 5 + 1},{no * 86_400}" for no in range(40)]
+RATING_TEXT = "\n".join([*RATING_LINES, "1,2"])
 QUICK_FIT = ["--rank", 3, "--iterations", 1]
 
 
@@ -43,7 +44,8 @@ def text_file(tmp_path):
 
 @pytest.fixture
 def raw_files(text_file):
-    return ["--products", text_file("p.txt", PRODUCT_TEXT), "--ratings", text_file("r.txt", RATING_TEXT)]
+    products, ratings = text_file("p.txt", PRODUCT_TEXT), text_file("r.txt", RATING_TEXT)
+    return ["--products", products, "--ratings", ratings]
 
 
 def test_loading_twice_leaves_the_same_tables_and_strict_mode_touches_none(run, store, raw_files):
@@ -57,7 +59,9 @@ def test_loading_twice_leaves_the_same_tables_and_strict_mode_touches_none(run,
     assert rows(store.read(tables.PRODUCTS))[0] == (1, "Item 1", "u", "Home", "tag")
 
 
-def test_a_stopped_refresh_resumes_and_its_lists_can_be_served(spark, run, store, raw_files, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_and_its_lists_can_be_served(
+    spark, run, store, raw_files, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(refresh, "publish_offline_lists", lambda *_: 1 / 0)
         run("refresh", *raw_files, "--run-id", "night", *QUICK_FIT)
@@ -80,7 +84,9 @@ def test_a_stopped_refresh_resumes_and_its_lists_can_be_served(spark, run, store
 
 def test_deliveries_can_be_applied_twice(run, store, raw_files, text_file):
     run("load", *raw_files)
-    catalogue = text_file("c.txt", "1^First^^^^^\n1^Last^^^^^\n2^Item 2^^^u^Home^tag\n50^New^^^^^\n")
+    catalogue = text_file(
+        "c.txt", "1^First^^^^^\n1^Last^^^^^\n2^Item 2^^^u^Home^tag\n50^New^^^^^\n"
+    )
     outcomes = run("merge-catalog", "--file", catalogue, "--delivery", "a")
     assert outcomes == {"updated": 1, "unchanged": 1, "inserted": 1}
     assert run("merge-catalog", "--file", catalogue, "--delivery", "b") == {"unchanged": 3}
@@ -130,7 +136,9 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, folders, run, store,
     assert store.read(tables.USER_RECS).count() > 200
 
     split = with_split(ratings)
-    again = training.fit_explicit(split.where("split = 'train'"), training.FitSettings(best["rank"], 2, 0.1))
+    again = training.fit_explicit(
+        split.where("split = 'train'"), training.FitSettings(best["rank"], 2, 0.1)
+    )
     joined, per_row = rows(evaluation.rmse(split.where("split = 'test'"), again))
     assert (best["rmse"], best["n_scored"]) == (pytest.approx(joined[2]), per_row[1])
 

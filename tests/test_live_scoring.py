@@ -11,8 +11,8 @@ from shelfrank.sources import tables
 from shelfrank.sources.store import Store
 from tests.support import assert_same_rows, rows, run_sql
 
-TRIGGERS = "user_id bigint, product_id bigint, history array<struct<product_id:bigint,score:double>>"
 RATED = "user_id bigint, product_id bigint"
+TRIGGERS = f"{RATED}, history array<struct<product_id:bigint,score:double>>"
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,9 @@ def test_scores_are_means_over_the_evidence_plus_the_bonus(spark, similarity, bo
     """Product 50 has no evidence, and product 60's similarity of exactly 0.4 doesn't count."""
     triggers = [(1, 20, [(20, 3.0), (10, 5.0), (10, 4.0)]), (2, 20, []), (3, 20, None)]
     rated = spark.createDataFrame([(1, 10), (1, 20)], RATED)
-    lists = live_scoring.live_lists(spark.createDataFrame(triggers, TRIGGERS), similarity, rated, bonus)
+    lists = live_scoring.live_lists(
+        spark.createDataFrame(triggers, TRIGGERS), similarity, rated, bonus
+    )
     assert rows(lists.select("user_id", "recs.product_id", "recs.score")) == [
         (1, [40, 30], pytest.approx(scores)),
         (2, [], []),
@@ -45,7 +47,9 @@ def test_scores_are_means_over_the_evidence_plus_the_bonus(spark, similarity, bo
 
 def test_rated_products_are_left_out_before_the_limit(spark, similarity):
     rated = spark.createDataFrame([(1, other) for other in range(100, 125)] * 2, RATED)
-    found = live_scoring.candidates(spark.createDataFrame([(1, 70), (1, 99)], RATED), similarity, rated)
+    found = live_scoring.candidates(
+        spark.createDataFrame([(1, 70), (1, 99)], RATED), similarity, rated
+    )
     assert rows(found.select("pos", "candidate_id")) == list(enumerate(range(125, 145), start=1))
 
 
@@ -69,7 +73,9 @@ def test_a_model_with_short_lists_scores_like_its_complete_lists(spark, folders)
     )
 
     def entries(similarity):
-        return unnest(live_scoring.live_lists(triggers, similarity, ratings), "user_id", keep_empty=True)
+        return unnest(
+            live_scoring.live_lists(triggers, similarity, ratings), "user_id", keep_empty=True
+        )
 
     complete = StoredSimilarity(dense_similarity.similarity_lists(vectors))
     short = ModelSimilarity(vectors, dense_similarity.similarity_lists(vectors, 23))

@@ -41,7 +41,9 @@ def test_a_history_reaches_over_the_ends_of_runs(scattered, monkeypatch, run_len
         for no in range(300)
     ]
     unscored = [(1_000, 1, 5, float("nan"), 20)]
-    framed = history.with_history(scattered.createDataFrame(events + unscored, RATING_EVENTS.schema))
+    framed = history.with_history(
+        scattered.createDataFrame(events + unscored, RATING_EVENTS.schema)
+    )
 
     expected = {}
     for user in {event[1] for event in events}:

@@ -30,7 +30,9 @@ def test_sparse_cosine_measures_lengths_over_all_users(spark):
 @pytest.mark.parametrize(
     "query", [similarities.sparse_cosine_products, recommendations.co_rating_recommendations]
 )
-def test_splitting_hot_products_and_long_baskets_changes_nothing(spark, folders, monkeypatch, query):
+def test_splitting_hot_products_and_long_baskets_changes_nothing(
+    spark, folders, monkeypatch, query
+):
     monkeypatch.setattr(co_ratings, "MAX_BLOCK_TERMS", 200)
     monkeypatch.setattr(co_ratings, "BASKET_PRODUCTS", 25)
     monkeypatch.setattr(sparse_similarity, "HEAVY_USER_PRODUCTS", 7)
@@ -38,7 +40,9 @@ def test_splitting_hot_products_and_long_baskets_changes_nothing(spark, folders,
 
 
 @pytest.mark.parametrize("heavy_products", [0, 7, 20])
-def test_setting_heavy_users_aside_loses_no_strong_pair(spark, folders, concurrently, heavy_products):
+def test_setting_heavy_users_aside_loses_no_strong_pair(
+    spark, folders, concurrently, heavy_products
+):
     def check(heavy_products):
         weights = sparse_similarity.unit_weights(Store(spark, folders["odd"]).read(tables.RATINGS))
         strong = sparse_similarity.strong_pairs(weights, 0.2, heavy_products)
@@ -52,8 +56,11 @@ def test_setting_heavy_users_aside_loses_no_strong_pair(spark, folders, concurre
 def tagged_catalogue(tmp_path_factory):
     """Products of which all have one tag, many have a few others, and a third are copies."""
     draw = random.Random(5)
-    tag_sets = [["all", *(f"t{int(draw.paretovariate(0.7))}" for _ in range(6))] for _ in range(200)]
-    tag_sets += [["all", "t1", "t2", "copy"]] * 100 + [["all"], [f"t{no}" for no in range(40)] + ["all"]]
+    tag_sets = [
+        ["all", *(f"t{int(draw.paretovariate(0.7))}" for _ in range(6))] for _ in range(200)
+    ]
+    tag_sets += [["all", "t1", "t2", "copy"]] * 100
+    tag_sets += [["all"], ["all", *(f"t{no}" for no in range(40))]]
     products = [(no * 7 % 302, "", "", "", "|".join(tags)) for no, tags in enumerate(tag_sets)]
     return shop.write(tmp_path_factory.mktemp("tagged"), {tables.PRODUCTS: products})
 
@@ -68,12 +75,18 @@ def test_common_tags_give_exact_neighbours(spark, tagged_catalogue, concurrently
     concurrently(check)
 
 
+APPROXIMATE_QUERIES = {
+    "product_factors": similarities.approx_similar_products,
+    "user_factors": recommendations.approx_user_top_products,
+}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sample"])
-@pytest.mark.parametrize("owners", ["product_factors", "user_factors"])
+@pytest.mark.parametrize("owners", APPROXIMATE_QUERIES)
 def test_approximate_top_20_find_nine_in_ten(spark, folders, concurrently, folder, owners):
     def check(folder, owners):
         is_cosine = owners == "product_factors"
-        query = similarities.approx_similar_products if is_cosine else recommendations.approx_user_top_products
+        query = APPROXIMATE_QUERIES[owners]
         products = usable_vectors(folders[folder], "product_factors")
         found = {}
         for owner, product, value, pos in query(spark, folders[folder]).orderBy("pos").collect():
@@ -83,7 +96,11 @@ def test_approximate_top_20_find_nine_in_ten(spark, folders, concurrently, folde
         good = wanted = 0
         for owner, vector in usable_vectors(folders[folder], owners).items():
             scores = {key: score(vector, other, is_cosine) for key, other in products.items()}
-            eligible = {k: s for k, s in scores.items() if s is not None and (k != owner if is_cosine else s > 0)}
+            eligible = {
+                k: s
+                for k, s in scores.items()
+                if s is not None and (k != owner if is_cosine else s > 0)
+            }
             best, listed = sorted(eligible.values())[-20:], found.get(owner, {})
             assert all(abs(eligible[key] - value) < 1e-9 for key, value in listed.items())
             good += sum(value >= best[0] - 1e-6 for value in listed.values())

@@ -1,5 +1,7 @@
 """The vector search against brute force, with tiles so small that every path is taken."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,13 +13,16 @@ from shelfrank.operators import tiling, vector_search
 from shelfrank.operators.vector_search import CellIndex, Counted
 from tests.support import score
 
+# Scores are rounded, so that brute force, which adds in another order, finds the same ties.
+DOT = Search(rounded=True)
+COSINE = Search(cosine=True, rounded=True, skip_own_id=True)
 SEARCHES = {
-    "top-dot": Search(limit=5, floor=0.0),
-    "top-dot-any-sign": Search(limit=5),
-    "top-cosine": Search(cosine=True, limit=5, skip_own_id=True),
-    "top-cosine-or-null": Search(cosine=True, limit=5, skip_own_id=True, keep_undefined=True),
-    "cosine-above": Search(cosine=True, floor=0.83, skip_own_id=True),
-    "every-cosine": Search(cosine=True, skip_own_id=True, keep_undefined=True),
+    "top-dot": replace(DOT, limit=5, floor=0.0),
+    "top-dot-any-sign": replace(DOT, limit=5, rounded=False),
+    "top-cosine": replace(COSINE, limit=5),
+    "top-cosine-or-null": replace(COSINE, limit=5, keep_undefined=True),
+    "cosine-above": replace(COSINE, floor=0.83),
+    "every-cosine": replace(COSINE, keep_undefined=True),
 }
 
 
@@ -44,11 +49,14 @@ def brute_force(queries, targets, search, excluded=frozenset()):
         kept = []
         for target, right in targets.items():
             value = score(left, right, search.cosine)
-            passes = search.keep_undefined if value is None else search.floor is None or value > search.floor
-            if passes and (query, target) not in excluded and not (search.skip_own_id and query == target):
-                kept.append((np.inf if value is None else -round(value, 9), target, value))
+            if (query, target) in excluded or (search.skip_own_id and query == target):
+                continue
+            if value is None and search.keep_undefined:
+                kept.append((np.inf, target, None))
+            elif value is not None and (search.floor is None or value > search.floor):
+                kept.append((-round(value, 9), target, pytest.approx(value)))
         if kept:
-            lists[query] = [(target, pytest.approx(value)) for _, target, value in sorted(kept)[: search.limit]]
+            lists[query] = [entry[1:] for entry in sorted(kept)[: search.limit]]
     return lists
 
 
@@ -71,16 +79,24 @@ def test_exact_search_equals_brute_force(spark, small_tiles, concurrently, name,
 
     def check(name, excluding):
         pairs = {(q, t) for q in range(60) for t in targets if excluding and (q * t) % 3 == 0}
-        excluded = spark.createDataFrame(list(pairs) * 2, "id bigint, match_id bigint") if pairs else None
-        found = vector_search.best_matches(table(spark, queries), table(spark, targets), SEARCHES[name], excluded)
+        excluded = spark.createDataFrame(list(pairs) * 2, "id bigint, match_id bigint")
+        sides = table(spark, queries), table(spark, targets)
+        found = vector_search.best_matches(*sides, SEARCHES[name], excluded if excluding else None)
         assert as_lists(found.toArrow()) == brute_force(queries, targets, SEARCHES[name], pairs)
 
     concurrently(check)
 
 
+def test_many_targets_and_no_query_give_no_list(spark, small_tiles):
+    targets = table(spark, clustered(400, 2))
+    assert vector_search.best_matches(targets.limit(0), targets, SEARCHES["top-cosine"]).isEmpty()
+
+
 def test_bounds_spare_most_cells_when_vectors_cluster(spark):
     vectors = table(spark, clustered(2_000, 3))
-    index = CellIndex.build(vectors.limit(100), Counted(vectors, 2_000), SEARCHES["top-cosine"], seed=1)
+    index = CellIndex.build(
+        vectors.limit(100), Counted(vectors, 2_000), SEARCHES["top-cosine"], seed=1
+    )
     first = index.to_most_promising(vectors, 1).selectExpr("*", "0.95D AS to_beat")
     further = index.to_remaining(first).selectExpr("avg(size(cells))").first()[0]
     assert further < len(index.radii) / 3
@@ -92,7 +108,8 @@ def test_approximate_search_reaches_its_recall_with_true_scores(spark, monkeypat
     draw = np.random.default_rng(4)
     queries, targets = (dict(enumerate(draw.normal(size=(n, 5)).tolist())) for n in (80, 1_500))
     search = SEARCHES["top-dot"]
-    found = as_lists(vector_search.approximate_matches(table(spark, queries), table(spark, targets), search).toArrow())
+    sides = table(spark, queries), table(spark, targets)
+    found = as_lists(vector_search.approximate_matches(*sides, search).toArrow())
     truth = brute_force(queries, targets, search)
     hits = sum(entry in found[query] for query in truth for entry in truth[query])
     assert 0.9 * 400 <= hits <= 400
@@ -106,5 +123,8 @@ small_vectors = st.dictionaries(
 @settings(deadline=None, max_examples=300, database=None)
 @given(small_vectors, small_vectors, st.sampled_from(list(SEARCHES.values())))
 def test_one_tile_equals_brute_force_with_ties_and_ragged_lengths(queries, targets, search):
-    left, right = (pa.table({"id": list(v), "features": list(v.values()), "cell": [k % 3 for k in v]}) for v in (queries, targets))
+    left, right = (
+        pa.table({"id": list(v), "features": list(v.values()), "cell": [k % 3 for k in v]})
+        for v in (queries, targets)
+    )
     assert as_lists(search.match_tile(left, right)) == brute_force(queries, targets, search)
