@@ -51,6 +51,7 @@ FIT = {
 MODEL = {
     "--rank": dict(type=int, default=FitSettings.rank),
     "--reg-param": dict(type=float, default=FitSettings.reg_param),
+    "--mllib": dict(action="store_true", help="fit with Spark's own ALS"),
     **FIT,
 }
 GRID = {
@@ -91,7 +92,7 @@ class Invocation:
     @property
     def settings(self) -> FitSettings:
         args = self.args
-        return FitSettings(args.rank, args.iterations, args.reg_param, args.seed)
+        return FitSettings(args.rank, args.iterations, args.reg_param, args.seed, args.mllib)
 
     @property
     def run(self) -> StreamRun:

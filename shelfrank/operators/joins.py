@@ -26,11 +26,16 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
     return rows.join(other.repartition(F.xxhash64(*keys)), keys, how)
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether a side of this size may be sent to every executor."""
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def lookup_sized(
     rows: DataFrame, other: DataFrame, on: str | list[str], other_bytes: int, how: str = "inner"
 ) -> DataFrame:
     """:func:`lookup` for a side whose size was measured: if it fits, ``rows`` aren't shuffled."""
-    if other_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(other_bytes):
         return rows.join(F.broadcast(other), on, how)
     return lookup(rows, other, on, how)
 
@@ -39,12 +44,14 @@ def ids_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataF
     """A function that keeps the rows of a table whose id occurs in ``wanted``.
 
     A few ids become a filter on the scan, which then skips most files of a table that is
-    clustered by that id. More ids are joined.
+    clustered by that id. More ids are joined, without shuffling the table while they fit a
+    broadcast. Spark can't know that by itself for a batch of a stream, so they are counted.
     """
     ids = wanted.select(id_column).dropna().distinct()
     few = [str(row[0]) for row in ids.take(PUSHED_IDS + 1)]
     if len(few) > PUSHED_IDS:
-        return lambda table: lookup(table, ids, id_column, "left_semi")
+        at_most = ROW_BYTES * wanted.count()
+        return lambda table: lookup_sized(table, ids, id_column, at_most, "left_semi")
     return lambda table: table.where(f"{id_column} IN ({', '.join(few)})" if few else "false")
 
 

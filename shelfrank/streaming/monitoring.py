@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.defaults import HISTORY_SIZE
 from shelfrank.functions.times import HOUR, period_start
 from shelfrank.operators.evaluation import squared_error
-from shelfrank.operators.joins import lookup, rows_of
+from shelfrank.operators.factor_model import FactorModel
+from shelfrank.operators.joins import ids_filter, lookup, rows_of
+from shelfrank.operators.ratings import distinct_ids
 from shelfrank.operators.statistics import summed
 from shelfrank.plans.models import load_model
 from shelfrank.registry import query
@@ -41,14 +43,18 @@ def start_model_error(messages: DataFrame, source: Store, run: StreamRun) -> Str
     target = run.target
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        predicted = load_model(source).predict(batch, keep_unknown=True)
+        model = load_model(source)
+        users = rows_of(model.users, batch, "user_id")
+        products = rows_of(model.products, batch, "product_id")
+        predicted = FactorModel(users, products).predict(batch, keep_unknown=True)
         added = predicted.groupBy("hour_start").agg(
             F.count("*").alias("n_messages"),
             F.count("prediction").alias("n_scored"),
             F.sum(squared_error()).alias("sq_error"),
             F.expr("sum(abs(score - prediction)) AS abs_error"),
         )
-        before = rows_of(target.read_or_empty(HOURLY_ERRORS), batch, "hour_start")
+        hours = distinct_ids(batch, "hour_start")
+        before = target.read_or_empty(HOURLY_ERRORS).join(hours, "hour_start", "left_semi")
         after = before.unionByName(added).groupBy("hour_start")
         target.upsert(HOURLY_ERRORS, after.agg(*summed(*added.columns[1:])), label)
 
@@ -81,13 +87,15 @@ def start_bursts(
 
     def write_batch(batch: DataFrame, label: str) -> None:
         moments = batch.selectExpr("*", "ts AS first_ts", "ts AS last_ts", "1 AS n_events")
-        stored = rows_of(target.read_or_empty(VISITS), batch, "user_id")
+        of_these_users = ids_filter(batch, "user_id")
+        stored = of_these_users(target.read_or_empty(VISITS))
         pieces = materialize(_number_visits(stored, _merged(moments, "slot_start"), gap))
         changed, absorbed = _merged(pieces, "visit_no"), pieces.where("NOT is_new")
 
         # The visits are written last. Until then a replay of the batch starts from the same ones.
         target.upsert(VISITED_PRODUCTS, batch.select(*VISITED_PRODUCTS.key).distinct(), label)
-        bursts = _with_products(changed.where(is_burst), target.read(VISITED_PRODUCTS), gap)
+        visited = of_these_users(target.read(VISITED_PRODUCTS))
+        bursts = _with_products(changed.where(is_burst), visited, gap)
         target.upsert(BURSTS, bursts, label, removed_keys=absorbed.where(is_burst))
         target.upsert(VISITS, changed, label, removed_keys=absorbed)
 

@@ -61,8 +61,9 @@ def test_scores_are_the_same_when_nothing_may_be_broadcast(spark, folders, monke
     assert_same_rows(replay.replay_online_scores(session, folders["odd"]), expected)
 
 
-def test_a_model_with_short_lists_scores_like_its_complete_lists(spark, folders):
+def test_a_large_model_with_short_lists_scores_like_its_complete_lists(spark, folders, monkeypatch):
     """With 23 neighbours listed, users who rated a few of them need the vectors searched."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     source = Store(spark, folders["odd"])
     ratings = source.read(tables.RATINGS)
     vectors = ratings.select("product_id").distinct().selectExpr(
