@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column that ``value`` is or names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, for a ``select`` of its own, worked out right there and only there.
+
+    The optimizer copies a plain expression into every later filter or projection that uses it,
+    however costly it is. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))

@@ -18,12 +18,14 @@ PUSHED_IDS = 512
 def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be skewed on the key, to a few ``other`` rows per key.
 
-    Adaptive execution splits a hot partition only if the join shuffles both of its sides. A side
-    that was just grouped by the key needs no shuffle and so blocks the split. Scattering the
-    small side by another hash lifts that, and shows Spark its true size for a broadcast.
+    Adaptive execution splits a hot partition only if the join has shuffles of its own, and shares
+    its partitioning with no aggregation before or after it. Joining on the key's hash as well
+    changes no row but makes sure of that, and costs no shuffle if ``other`` is broadcast.
     """
     keys = [on] if isinstance(on, str) else on
-    return rows.join(other.repartition(F.xxhash64(*keys)), keys, how)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    rows, other = (side.withColumn("key_hash", key_hash) for side in (rows, other))
+    return rows.join(other, [*keys, "key_hash"], how).drop("key_hash")
 
 
 def fits_broadcast(measured_bytes: int) -> bool:

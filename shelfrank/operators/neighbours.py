@@ -11,7 +11,7 @@ from shelfrank.defaults import MIN_EVIDENCE_SIM, SUBSTITUTE_SIM
 from shelfrank.functions.numbers import is_above, is_finite
 from shelfrank.operators import dense_similarity
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import spread
+from shelfrank.operators.joins import lookup, spread
 from shelfrank.operators.lists import collect_sorted, unnest
 from shelfrank.operators.ratings import distinct_ids
 
@@ -81,7 +81,7 @@ def pairs_of_new_products(
     outward = dense_similarity.pairs_above(new, vectors, min_sim)
     # A pair of two new products is found from both ends, so only the others are mirrored.
     old = listed.selectExpr("product_id AS other_id", "true AS is_old")
-    return mirrored_where(outward.join(old, "other_id", "left"), "is_old", "sim")
+    return mirrored_where(lookup(outward, old, "other_id", "left"), "is_old", "sim")
 
 
 def lists_with_pairs(similarity_lists: DataFrame, added: DataFrame) -> DataFrame:

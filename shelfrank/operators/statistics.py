@@ -123,7 +123,7 @@ def best_rated(ratings: DataFrame, damping: int = 20) -> DataFrame:
 
 def category_charts(ratings: DataFrame, products: DataFrame, limit: int = LIST_SIZE) -> DataFrame:
     """Each category's most rated products."""
-    rated = catalog.categories(products).join(product_totals(ratings), "product_id")
+    rated = lookup(catalog.categories(products), product_totals(ratings), "product_id")
     charts = top_per_group(rated, ["category"], most_rated_first(), limit)
     return charts.select("category", "pos", "product_id", "rating_count", avg_score())
 

@@ -52,8 +52,8 @@ def similar_by_tags(
         .groupBy(*EDGE)
         .agg(F.sum("square").alias("single_tags"))
     )
-    paired = candidates.where("product_id != other_id").join(profiles, "product_id")
-    paired = paired.join(profiles.toDF("other_id", "other_length", "other_common"), "other_id")
+    paired = lookup(candidates.where("product_id != other_id"), profiles, "product_id")
+    paired = lookup(paired, profiles.toDF("other_id", "other_length", "other_common"), "other_id")
     overlap = F.col("single_tags") + total("array_intersect(common, other_common).square")
     scored = paired.select(*EDGE, (overlap / F.expr("length * other_length")).alias("sim"))
     best = top_per_group(scored, ["product_id"], [rank_key("sim").desc(), "other_id"], limit)

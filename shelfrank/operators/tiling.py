@@ -18,9 +18,10 @@ from shelfrank.operators.lists import collect_sorted
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import cores
 
-# The most that one tile holds: targets, queries, and matches that it returns. Shuffling a match
-# costs as much as a thousand scores, so slices are large: 100 MB of vectors at rank 50.
+# The most that one tile holds: targets, their elements, queries, and matches that it returns.
+# Shuffling a match costs as much as a thousand scores, so slices are as large as is safe.
 SLICE_ROWS = 262_144
+SLICE_ELEMENTS = 12_000_000
 BLOCK_ROWS = 16_384
 TILE_MATCHES = 4_000_000
 # Queries that are worth a copy of a slice, and scores that are worth a task of their own.
@@ -37,14 +38,16 @@ def match_in_tiles(
     excluded: DataFrame | None,
     visitors: Mapping[int, int],
     residents: Mapping[int, int],
+    capacity: int,
 ) -> DataFrame:
     """One list of matches per query and tile.
 
     ``visits`` and ``targets`` have a ``shard``, and ``visitors`` and ``residents`` give their row
-    counts per shard. ``excluded`` holds pairs of ``(id, match_id)`` to leave out.
+    counts per shard. ``excluded`` holds pairs of ``(id, match_id)`` to leave out, and
+    ``capacity`` is the most targets in a tile.
     """
     n_cores = cores(visits.sparkSession)
-    layout, n_tiles = _layout(visitors, residents, search, n_cores)
+    layout, n_tiles = _layout(visitors, residents, capacity, search, n_cores)
     targets = targets.withColumn("layout", layout).withColumn(
         "slice", hash_bucket(F.col("layout.slices"), "id")
     )
@@ -75,9 +78,10 @@ def match_in_tiles(
     return cogroup_blocks(blocks, slices, "tile", tasks).applyInArrow(match_tile, MATCH_LISTS)
 
 
-def slice_rows(search: Search) -> int:
+def tile_capacity(search: Search, rank: int) -> int:
     """The most targets in a tile. Without a limit every pair can match, which allows fewer."""
-    return SLICE_ROWS if search.limit else min(SLICE_ROWS, TILE_MATCHES // MIN_BLOCK_ROWS)
+    rows = min(SLICE_ROWS, math.ceil(SLICE_ELEMENTS / rank))
+    return rows if search.limit else min(rows, TILE_MATCHES // MIN_BLOCK_ROWS)
 
 
 def match_pairs(lists: DataFrame) -> DataFrame:
@@ -97,7 +101,11 @@ def merge_matches(lists: DataFrame, search: Search) -> DataFrame:
 
 
 def _layout(
-    visitors: Mapping[int, int], residents: Mapping[int, int], search: Search, n_cores: int
+    visitors: Mapping[int, int],
+    residents: Mapping[int, int],
+    capacity: int,
+    search: Search,
+    n_cores: int,
 ) -> tuple[Column, int]:
     """A column with the ``(slices, blocks, first_tile)`` of a row's shard, and the tile count."""
     all_scores = sum(visitors.get(shard, 0) * size for shard, size in residents.items())
@@ -105,7 +113,7 @@ def _layout(
     entries, n_tiles = [], 0
     for shard in range(max([0, *visitors, *residents]) + 1):
         size = max(residents.get(shard, 0), 1)
-        slices = math.ceil(size / slice_rows(search))
+        slices = math.ceil(size / capacity)
         width = math.ceil(size / slices)
         matches = min(search.limit or width, width)
         height = min(math.ceil(tile_scores / width), TILE_MATCHES // matches, BLOCK_ROWS)

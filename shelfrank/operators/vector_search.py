@@ -9,6 +9,7 @@ search visits just the most promising ones.
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,10 +35,19 @@ SAMPLE_QUERIES = 512
 
 
 class Counted(NamedTuple):
-    """A table of vectors and its number of rows."""
+    """A table of vectors, its number of rows and its longest vector's length."""
 
     vectors: DataFrame
     n: int
+    rank: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "Counted":
+        return cls(vectors, *vectors.selectExpr("count(*)", "nvl(max(size(features)), 1)").first())
+
+    def per_tile(self, search: Search) -> int:
+        """The most of these vectors that one tile takes as targets."""
+        return tiling.tile_capacity(search, self.rank)
 
     def sample(self, size: int, seed: int) -> DataFrame:
         """At most ``size`` rows, in a random order that the seed and the ids fix."""
@@ -111,7 +121,8 @@ class CellIndex:
         sizes, radii = {}, np.zeros(len(cells.centres) + 1)
         for cell, *extent in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
             sizes[cell], radii[cell] = extent
-        return cls(search, cells, Counted(placed.drop("distance"), targets.n), sizes, radii[:-1])
+        indexed = targets._replace(vectors=placed.drop("distance"))
+        return cls(search, cells, indexed, sizes, radii[:-1])
 
     def to_most_promising(self, queries: DataFrame, probes: int) -> DataFrame:
         """Add ``cells``: the most promising ones, and the cell of irregular targets if any."""
@@ -147,11 +158,15 @@ class CellIndex:
         ).withColumn("cells", F.expr(f"filter(cells, cell -> {shard} = shard)"))
         visitors = dict(visits.groupBy("shard").count().collect())
         targets = self.targets.vectors.withColumn("shard", F.expr(shard))
-        return tiling.match_in_tiles(visits, targets, self.search, excluded, visitors, residents)
+        capacity = self.targets.per_tile(self.search)
+        return tiling.match_in_tiles(
+            visits, targets, self.search, excluded, visitors, residents, capacity
+        )
 
     def probes_for_recall(self, sample: DataFrame, recall: float) -> int:
         """The fewest cells that hold the share ``recall`` of a sample's true matches."""
-        lists = _scan(Counted(sample, SAMPLE_QUERIES), self.targets, self.search, None)
+        queries = Counted(sample, SAMPLE_QUERIES, self.targets.rank)
+        lists = _scan(queries, self.targets, self.search, None)
         truth = (
             tiling.match_pairs(_merged(lists, self.targets, self.search))
             .join(self.targets.vectors.selectExpr("id AS match_id", "cell"), "match_id")
@@ -170,18 +185,17 @@ class CellIndex:
     @property
     def _cells_per_shard(self) -> int:
         """Shards aim at two thirds of a slice, so that few of them have to be cut in two."""
-        n_cells, room = len(self.radii) + 1, tiling.slice_rows(self.search) / self.targets.n
+        n_cells, room = len(self.radii) + 1, self.targets.per_tile(self.search) / self.targets.n
         return n_cells if room >= 1 else max(int(n_cells * room * 2 / 3), 1)
 
 
 def _counted(*sides: DataFrame) -> list[Counted]:
-    sizes = run_together(sides[0].sparkSession, *(side.count for side in sides))
-    return [Counted(side, n) for side, n in zip(sides, sizes)]
+    return run_together(sides[0].sparkSession, *(partial(Counted.of, side) for side in sides))
 
 
 def _merged(lists: DataFrame, targets: Counted, search: Search) -> DataFrame:
     """One list per query. If all targets were in one tile, that is what there is already."""
-    return lists if targets.n <= tiling.slice_rows(search) else tiling.merge_matches(lists, search)
+    return lists if targets.n <= targets.per_tile(search) else tiling.merge_matches(lists, search)
 
 
 def _exact_lists(
@@ -189,13 +203,13 @@ def _exact_lists(
 ) -> DataFrame:
     """Lists that together hold every match."""
     wants_all = search.limit is None and search.floor is None
-    if wants_all or targets.n <= tiling.slice_rows(search):
+    if wants_all or targets.n <= targets.per_tile(search):
         return _scan(queries, targets, search, excluded)
 
     if search.limit and excluded is None:
         # Equal vectors tie, so however many there are, only their smallest ids can be chosen.
         copies = top_per_group(targets.vectors, ["features"], ["id"], search.limit + 1)
-        (targets,) = _counted(materialize(copies.drop("pos")))
+        targets = Counted.of(materialize(copies.drop("pos")))
     index = CellIndex.build(queries.sample(SAMPLE_QUERIES, SEED + 1), targets, search, SEED)
     visited = materialize(index.to_most_promising(queries.vectors, 1))
     nearby = index.match(visited, excluded)
@@ -217,5 +231,11 @@ def _scan(
     visits = queries.vectors.selectExpr("id", "features", "0 AS shard")
     residents = targets.vectors.selectExpr("id", "features", "0 AS shard", "0 AS cell")
     return tiling.match_in_tiles(
-        visits, residents, search, excluded, {0: queries.n}, {0: targets.n}
+        visits,
+        residents,
+        search,
+        excluded,
+        {0: queries.n},
+        {0: targets.n},
+        targets.per_tile(search),
     )

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def has_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds anything that Spark's readers don't skip as hidden."""
     file_system, pattern = _locate(spark, f"{folder}/[^_.]*")

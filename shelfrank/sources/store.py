@@ -138,7 +138,7 @@ class Store:
         return f"{self.path(table)}/_changes/{change.folder}"
 
     def _changes(self, table: Table) -> list[Change]:
-        if not table.key:
+        if not table.key or not files.is_folder(self.spark, self.path(table)):
             return []
         names = files.finished_children(self.spark, f"{self.path(table)}/_changes")
         return [Change.from_folder(name) for name in names]

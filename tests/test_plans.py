@@ -26,16 +26,17 @@ def large(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     return session
 
 
-def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not(large, final_plan):
+def test_between_aggregations_a_lookup_splits_the_hot_key_and_a_join_does_not(large, final_plan):
     ratings = large.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS product_id")
     totals = ratings.groupBy("product_id").count()
-    assert "skew=true" not in final_plan(ratings.join(totals, "product_id"))
-    assert "skew=true" in final_plan(joins.lookup(ratings, totals, "product_id"))
+    assert "skew=true" not in final_plan(ratings.join(totals, "product_id").distinct())
+    assert "skew=true" in final_plan(joins.lookup(ratings, totals, "product_id").distinct())
 
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(1_000, True), (10**9, False)])

@@ -95,7 +95,7 @@ def test_many_targets_and_no_query_give_no_list(spark, small_tiles):
 def test_bounds_spare_most_cells_when_vectors_cluster(spark):
     vectors = table(spark, clustered(2_000, 3))
     index = CellIndex.build(
-        vectors.limit(100), Counted(vectors, 2_000), SEARCHES["top-cosine"], seed=1
+        vectors.limit(100), Counted.of(vectors), SEARCHES["top-cosine"], seed=1
     )
     first = index.to_most_promising(vectors, 1).selectExpr("*", "0.95D AS to_beat")
     further = index.to_remaining(first).selectExpr("avg(size(cells))").first()[0]
