@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -43,7 +44,7 @@ DELIVERY = {
     "--file": dict(required=True, help="the delivered text"),
     "--delivery": dict(required=True, help="its name, the same if it is applied again"),
 }
-RUN_ID = {"--run-id": dict(required=True, help="repeat it to resume a stopped run")}
+RUN_ID = {"--run-id": dict(help="a name for the run; repeat it to resume after a stop")}
 FIT = {
     "--iterations": dict(type=int, default=FitSettings.iterations),
     "--seed": dict(type=int, default=FitSettings.seed),
@@ -67,7 +68,15 @@ STREAM = {
     "--interval": dict(default=BATCH_INTERVAL, help="time between batches"),
     "--once": dict(action="store_true", help="work through what has arrived, then stop"),
 }
-BONUS = {"--bonus": dict(choices=BONUS_SCORES, default="none", help="for likes and dislikes")}
+SERVING = {
+    **STREAM,
+    "--bonus": dict(choices=BONUS_SCORES, default="none", help="for likes and dislikes"),
+    "--publish": dict(
+        nargs="+",
+        metavar=("FORMAT", "KEY=VALUE"),
+        help="also append each batch's lists to this data source, which should upsert by user_id",
+    ),
+}
 SIMILARITY_TABLES = {table.name: table for table in (tables.SIMILARITY_LISTS, tables.PRODUCT_RECS)}
 SIMILARITIES = {
     "--similarities": dict(choices=SIMILARITY_TABLES, default=tables.SIMILARITY_LISTS.name)
@@ -94,10 +103,15 @@ class Invocation:
         args = self.args
         return FitSettings(args.rank, args.iterations, args.reg_param, args.seed, args.mllib)
 
+    @cached_property
+    def run_id(self) -> str:
+        return self.args.run_id or uuid.uuid4().hex
+
     @property
     def run(self) -> StreamRun:
         interval = None if self.args.once else self.args.interval
-        return StreamRun(self.target, self.args.checkpoint, interval)
+        publish = self._publish if getattr(self.args, "publish", None) else None
+        return StreamRun(self.target, self.args.checkpoint, interval, publish)
 
     def delivered_lines(self) -> DataFrame:
         return ingest.numbered_lines(self.spark, self.args.file)
@@ -118,8 +132,12 @@ class Invocation:
     def feed(self) -> AnyStore:
         return self._store(self.args.feed or self.args.store)
 
+    def _publish(self, lists: DataFrame) -> None:
+        format, *options = self.args.publish
+        lists.write.format(format).options(**_as_options(options)).mode("append").save()
+
     def _store(self, location: str) -> AnyStore:
-        options = dict(option.split("=", 1) for option in self.args.option)
+        options = _as_options(self.args.option)
         if not getattr(self.args, "address_by", None):
             return Store(self.spark, location, self.args.format, options)
         location_option, table_option = self.args.address_by
@@ -127,6 +145,10 @@ class Invocation:
         return ConnectorStore(self.spark, self.args.format, table_option, options)
 
 
+def _as_options(assignments: list[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
 Handler = Callable[[Invocation], object]
 COMMANDS: dict[str, tuple[Handler, dict]] = {}
 
@@ -165,7 +187,7 @@ def _offline(job: Invocation) -> dict:
 def _refresh(job: Invocation) -> list[str]:
     """Run load, statistics and offline in order, from the first unfinished one."""
     args = job.args
-    return refresh.refresh_all(job.target, args.products, args.ratings, args.run_id, job.settings)
+    return refresh.refresh_all(job.target, args.products, args.ratings, job.run_id, job.settings)
 
 
 @command("tune", RUN_ID, GRID)
@@ -174,8 +196,8 @@ def _tune(job: Invocation) -> dict:
     args = job.args
     grid = tuning.Grid(tuple(args.ranks), tuple(args.reg_params), args.iterations, args.seed)
     if args.publish:
-        return tuning.publish_best(job.source, job.target, args.run_id, grid).asDict()
-    trials = tuning.search_settings(job.source, job.target, args.run_id, grid)
+        return tuning.publish_best(job.source, job.target, job.run_id, grid).asDict()
+    trials = tuning.search_settings(job.source, job.target, job.run_id, grid)
     return trials.where("is_best").first().asDict()
 
 
@@ -227,7 +249,7 @@ def _compact_lists(job: Invocation) -> None:
     serving.compact_lists(job.source, job.target)
 
 
-@command("serve", STREAM, SIMILARITIES, BONUS)
+@command("serve", SERVING, SIMILARITIES)
 def _serve(job: Invocation) -> None:
     """Refresh users' live lists from rating messages, with their cached histories."""
     recommender.start_with_cached_history(
@@ -235,7 +257,7 @@ def _serve(job: Invocation) -> None:
     ).awaitTermination()
 
 
-@command("serve-stateful", STREAM, SIMILARITIES, BONUS)
+@command("serve-stateful", SERVING, SIMILARITIES)
 def _serve_stateful(job: Invocation) -> None:
     """Refresh users' live lists from events, with histories that the stream keeps itself."""
     recommender.start_with_own_history(
@@ -243,7 +265,7 @@ def _serve_stateful(job: Invocation) -> None:
     ).awaitTermination()
 
 
-@command("train-and-serve", STREAM, MODEL, BONUS)
+@command("train-and-serve", SERVING, MODEL)
 def _train_and_serve(job: Invocation) -> None:
     """Train and publish similarities unless that was done before, then serve events with them."""
     model_serving.train_then_serve(
@@ -251,7 +273,7 @@ def _train_and_serve(job: Invocation) -> None:
     ).awaitTermination()
 
 
-@command("serve-latest", STREAM, BONUS)
+@command("serve-latest", SERVING)
 def _serve_latest(job: Invocation) -> None:
     """Serve events, switching to each set of similarities that `retrain` releases."""
     model_serving.start_following_releases(

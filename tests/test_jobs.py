@@ -77,7 +77,10 @@ def test_a_stopped_refresh_resumes_and_its_lists_can_be_served(
     run("rebuild-history")
     message = "1L AS message_id, '' AS message_key, '3|4|5|0' AS payload, now() AS arrived_at"
     store.replace(tables.RATING_MESSAGES, spark.sql(f"SELECT {message}"))
-    run("serve", "--similarities", "product_recs", "--checkpoint", tmp_path / "progress", "--once")
+    stream = ["--checkpoint", tmp_path / "progress", "--once"]
+    front = ["--publish", "parquet", f"path={tmp_path}/front"]
+    run("serve", "--similarities", "product_recs", *stream, *front)
+    assert rows(spark.read.parquet(f"{tmp_path}/front")) == rows(store.read(tables.LIVE_LISTS))
     ((user, listed),) = rows(store.read(tables.LIVE_LISTS).select("user_id", "recs.product_id"))
     assert user == 3 and listed and not set(listed) & {4, 7, 2, 5}
 
