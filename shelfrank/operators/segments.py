@@ -31,7 +31,10 @@ def segment_users(users: DataFrame, segments: int, width: int, seed: int = SEED)
     partitions = max(math.ceil(n_users / PARTITION_USERS), 4)
     points = materialize(points.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
     points = points.withColumn("point", array_to_vector("features"))
-    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
+    # The block solver fails when there are fewer distinct vectors than segments.
+    k_means = KMeans(
+        featuresCol="point", predictionCol="segment", k=segments, seed=seed, solver="row"
+    )
     labelled = materialize(k_means.fit(points).transform(points))
     centre = vector_to_array(Summarizer.mean(F.col("point")))
     centres = labelled.groupBy("segment").agg(centre.alias("centre"))
