@@ -12,32 +12,48 @@ from pyspark.sql import functions as F
 
 # Columns that a change has besides those of its table.
 CHANGE_COLUMNS = "change_no bigint, is_removed boolean"
-
-# A change holds some keys, or the net effect of all earlier changes, or the whole table.
-PARTIAL, CUMULATIVE, WHOLE = "partial", "cumulative", "whole"
+# The number that stands for the table's own files. Changes are numbered from 1.
+BASE = 0
 
 
 class Change(NamedTuple):
-    """One written change, as its folder name describes it."""
+    """One written change. It stands in for everything numbered from ``since`` to itself."""
 
     number: int
-    kind: str
+    since: int
     label: str
 
     @classmethod
     def from_folder(cls, name: str) -> "Change":
-        number, kind, label = name.split("-", 2)
-        return cls(int(number), kind, label)
+        number, since, label = name.split("-", 2)
+        return cls(int(number), int(since), label)
 
     @property
     def folder(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.label}"
+        return f"{self.number:012d}-{self.since}-{self.label}"
+
+    @property
+    def span(self) -> int:
+        return self.number - self.since + 1
 
 
 def in_force(changes: list[Change]) -> list[Change]:
-    """The changes that no later one has absorbed."""
-    restarts = [index for index, change in enumerate(changes) if change.kind != PARTIAL]
-    return changes[max(restarts, default=0) :]
+    """The changes that no later one stands in for, oldest first."""
+    kept: list[Change] = []
+    for change in reversed(changes):
+        if not kept or change.number < kept[0].since:
+            kept.insert(0, change)
+    return kept
+
+
+def due_for_merging(current: list[Change], count: int) -> list[Change]:
+    """The last ``count`` changes if they are of like size, else none.
+
+    Merging only like with like rewrites a row a logarithmic number of times.
+    """
+    last = current[-count:]
+    is_due = len(last) == count and last[0].since != BASE and last[0].span < count * last[-1].span
+    return last if is_due else []
 
 
 def net(changed_rows: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -38,21 +38,21 @@ class Store:
         return Store(self.spark, f"{self.location}/{name}", self.format, self.options)
 
     def path(self, table: Table) -> str:
+        """Where the table's files are."""
         return f"{self.location}/{table.name}.{self.format}"
 
     def exists(self, table: Table) -> bool:
+        """Whether anything was ever written to the table."""
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with all finished upserts applied."""
-        history = self._changes(table)
-        if not history:
+        current = changes.in_force(self._changes(table))
+        if not current:
             return self._read_base(table)
-        current = changes.in_force(history)
         changed = self._read_changes(table, current)
         rows = _present(table, changed if len(current) == 1 else changes.net(changed, table.key))
-        was_rewritten = any(change.kind == changes.WHOLE for change in history)
-        if was_rewritten or not files.has_data(self.spark, self.path(table)):
+        if current[0].since == changes.BASE or not files.has_data(self.spark, self.path(table)):
             return rows
         untouched = self._read_base(table).join(changed, list(table.key), "left_anti")
         return rows.unionByName(untouched)
@@ -81,6 +81,7 @@ class Store:
         files.mark_finished(self.spark, folder)
 
     def has_part(self, table: Table, label: str) -> bool:
+        """Whether the labelled part was written to its end."""
         return files.is_finished(self.spark, self._part_path(table, label))
 
     def upsert(
@@ -98,28 +99,27 @@ class Store:
             if removed_keys is not None:
                 removals = removed_keys.select(*table.key, F.lit(True).alias("is_removed"))
                 marked = marked.unionByName(removals, allowMissingColumns=True)
-            change = self._write_change(table, marked, changes.PARTIAL, label)
+            change = self._write_change(table, marked, label=label)
         return _present(table, self._read_changes(table, [change]))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Swap in ``rows`` as the whole of a keyed table. They may be derived from it."""
         marked = rows.select(*table.columns, F.lit(False).alias("is_removed"))
-        self._write_change(table, marked, changes.WHOLE)
+        self._write_change(table, marked, since=changes.BASE)
 
-    def consolidate(self, table: Table, max_changes: int = 16) -> None:
-        """Fold the table's changes into one once readers would open more than ``max_changes``.
+    def consolidate(self, table: Table, at_a_time: int = 10) -> None:
+        """Merge the table's changes as they pile up, so that readers open only a few.
 
-        Changes that this run wrote are removed one consolidation after they were absorbed,
-        which leaves running readers time to finish.
+        A change that this run wrote is removed one merge after it was absorbed, which leaves
+        running readers time to finish.
         """
         history = self._changes(table)
         current = changes.in_force(history)
-        if len(current) <= max_changes:
-            return
-        net = changes.net(self._read_changes(table, current), table.key)
-        self._write_change(table, net, changes.CUMULATIVE)
-        for change in history[: -len(current)]:
-            if change.kind != changes.WHOLE:
+        absorbed_earlier = set(history) - set(current)
+        while due := changes.due_for_merging(current, at_a_time):
+            net = changes.net(self._read_changes(table, due), table.key)
+            current[-len(due) :] = [self._write_change(table, net, since=due[0].since)]
+            for change in absorbed_earlier:
                 self._own_folders.remove_if_own(self._change_path(table, change))
 
     def _reader(self, schema: str) -> DataFrameReader:
@@ -147,10 +147,13 @@ class Store:
         folders = [self._change_path(table, change) for change in wanted]
         return self._reader(f"{table.schema}, {changes.CHANGE_COLUMNS}").load(folders)
 
-    def _write_change(self, table: Table, marked: DataFrame, kind: str, label: str = "") -> Change:
+    def _write_change(
+        self, table: Table, marked: DataFrame, since: int | None = None, label: str = ""
+    ) -> Change:
         if not table.key:
             raise ValueError(f"{table.name} has no key, so it can only be replaced or added to")
-        change = Change(max((c.number for c in self._changes(table)), default=0) + 1, kind, label)
+        number = max((change.number for change in self._changes(table)), default=0) + 1
+        change = Change(number, number if since is None else since, label)
         folder = self._change_path(table, change)
         numbered = marked.withColumn("change_no", F.lit(change.number).cast("bigint"))
         self._writer(numbered).mode("overwrite").save(folder)
@@ -174,9 +177,11 @@ class ConnectorStore:
         self.options = dict(options)
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows, under its declared schema."""
         return self.spark.read.load(format=self.format, schema=table.schema, **self._address(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Overwrite the table. Indexes for lookups are the business of the store behind it."""
         writer = rows.select(*table.columns).write
         writer.save(format=self.format, mode="overwrite", **self._address(table))
 

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from shelfrank.sources.changes import Change, due_for_merging, in_force
 from shelfrank.sources.releases import current_release, publish_release
 from shelfrank.sources.store import Store
 from shelfrank.sources.tables import Table
@@ -59,8 +60,9 @@ def test_a_table_can_be_rewritten_from_itself(store, notes):
     store.replace(NOTES, notes((1, "a"), (2, "b")))
     store.rewrite(NOTES, store.read(NOTES).where("id = 2"))
     store.upsert(NOTES, notes((3, "c")), "more")
-    store.consolidate(NOTES, max_changes=1)
-    assert rows(store.read(NOTES)) == [(2, "b"), (3, "c")]
+    store.upsert(NOTES, notes((4, "d")), "yet more")
+    store.consolidate(NOTES, at_a_time=2)
+    assert rows(store.read(NOTES)) == [(2, "b"), (3, "c"), (4, "d")]
 
 
 def test_consolidation_keeps_the_rows_and_removes_only_its_own_folders(spark, store, notes):
@@ -69,12 +71,26 @@ def test_consolidation_keeps_the_rows_and_removes_only_its_own_folders(spark, st
     earlier_run.upsert(NOTES, notes((9, "earlier")), "earlier", removed_keys=notes((0, "")))
     for step in range(7):
         store.upsert(NOTES, notes((1 + step % 2, f"step {step}")), f"step{step}")
-        store.consolidate(NOTES, max_changes=2)
+        store.consolidate(NOTES, at_a_time=3)
 
     assert rows(store.read(NOTES)) == [(1, "step 6"), (2, "step 5"), (8, "kept"), (9, "earlier")]
-    folders = [path.name for path in Path(store.path(NOTES), "_changes").iterdir()]
-    assert len(folders) <= 6
-    assert any(name.endswith("earlier") for name in folders)
+    # The second merge removes what the first one absorbed, except the earlier run's change.
+    folders = sorted(path.name for path in Path(store.path(NOTES), "_changes").iterdir())
+    labels = [Change.from_folder(name).label or "merged" for name in folders]
+    assert labels == ["earlier", "merged", "step2", "step3", "step4", "merged", "step5", "step6"]
+
+
+def test_merging_keeps_both_open_folders_and_rewrites_logarithmic():
+    current, number, rewritten = [], 0, 0
+    for _ in range(10_000):
+        number += 1
+        current.append(Change(number, number, ""))
+        while due := due_for_merging(current, 10):
+            number += 1
+            current = in_force([*current, Change(number, due[0].since, "")])
+            rewritten += current[-1].span
+        assert len(current) <= 4 * 9
+    assert rewritten < 5 * 10_000
 
 
 def test_a_repeated_part_replaces_itself(store, notes):
