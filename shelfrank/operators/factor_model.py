@@ -12,6 +12,8 @@ from shelfrank.operators.joins import lookup
 from shelfrank.operators.ratings import distinct_ids
 from shelfrank.operators.vector_search import approximate_matches, best_matches
 
+AS_DOUBLES = "CAST(features AS array<double>) AS features"
+
 
 def usable(factors: DataFrame) -> DataFrame:
     """The rows whose vector is not empty and has only finite elements."""
@@ -20,7 +22,7 @@ def usable(factors: DataFrame) -> DataFrame:
 
 def as_vectors(factors: DataFrame, id_column: str) -> DataFrame:
     """A factor table in the shape that the vector search takes."""
-    return factors.selectExpr(f"{id_column} AS id", "features")
+    return factors.selectExpr(f"bigint({id_column}) AS id", AS_DOUBLES)
 
 
 def as_recs(match_lists: DataFrame, owner: str) -> DataFrame:

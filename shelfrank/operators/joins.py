@@ -23,9 +23,14 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
     changes no row but makes sure of that, and costs no shuffle if ``other`` is broadcast.
     """
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
-    rows, other = (side.withColumn("key_hash", key_hash) for side in (rows, other))
-    return rows.join(other, [*keys, "key_hash"], how).drop("key_hash")
+
+    def hashed(side: DataFrame) -> DataFrame:
+        # Equal integers of different widths hash differently.
+        narrow = {name for name, kind in side.dtypes if kind in ("tinyint", "smallint", "int")}
+        values = (f"bigint({key})" if key in narrow else key for key in keys)
+        return side.withColumn("key_hash", F.expr(f"xxhash64({', '.join(values)})"))
+
+    return hashed(rows).join(hashed(other), [*keys, "key_hash"], how).drop("key_hash")
 
 
 def fits_broadcast(measured_bytes: int) -> bool:

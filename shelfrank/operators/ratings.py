@@ -34,8 +34,8 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
 
     A least-squares fit to these rows, weighted by ``n``, equals the fit to the ratings.
     """
-    pairs = scored(ratings).groupBy(*PAIR)
-    return pairs.agg(F.count("*").alias("n"), F.avg("score").alias("score"))
+    pairs = scored(ratings).groupBy(*(F.expr(f"bigint({name}) AS {name}") for name in PAIR))
+    return pairs.agg(F.count("*").alias("n"), F.expr("avg(double(score)) AS score"))
 
 
 def with_split(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:

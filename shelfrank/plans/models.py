@@ -68,7 +68,11 @@ def fold_in_users(
 
 @query
 def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the factor model to all ratings, release it, and return its vectors."""
+    """Fit the factor model to all ratings, release it, and return its vectors.
+
+    One row per user and per product that has a finite score: ``kind``, ``id``, ``n_ratings`` and
+    the 50 ``features`` as they were read back.
+    """
     model = training.fit_explicit(Store(spark, data_dir).read(tables.RATINGS))
     target = Store.scratch(spark)
     publish_model(target, model)
@@ -77,7 +81,11 @@ def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def warm_start_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the saved model on the current ratings, starting from its product vectors."""
+    """Refresh the saved model on the current ratings, starting from its product vectors.
+
+    Nothing is random, and the new vectors stay comparable with the old. One row per element of
+    each user's and product's vector.
+    """
     source, target = Store(spark, data_dir), Store.scratch(spark)
     ratings = source.read(tables.RATINGS)
     publish_model(target, training.warm_start(ratings, saved_vectors(source), WARM_START_SETTINGS))
@@ -86,7 +94,11 @@ def warm_start_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give users whom the saved model lacks a vector from their live ratings, without a refit."""
+    """Give users whom the saved model lacks a vector from their live ratings, without a refit.
+
+    Each new vector is the best fit to the user's events with the product vectors held still. It is
+    upserted into a copy of the user vectors, and returned as one row per element.
+    """
     source, target = Store(spark, data_dir), Store.scratch(spark)
     target.replace(tables.USER_FACTORS, current_release(source).tables.read(tables.USER_FACTORS))
     new_users = fold_in_users(target, source.read(tables.RATING_EVENTS), load_model(source), "live")
@@ -96,13 +108,21 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a new model and publish it only if it beats the saved one on later ratings."""
+    """Train a new model and publish it only if it beats the saved one on later ratings.
+
+    Both models are tested on the same events: those that both can predict and neither was trained
+    on. The winner's two tables go into use together.
+    """
     return promote_if_better(Store(spark, data_dir), Store.scratch(spark))
 
 
 @query
 def bias_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average scores of users and products that don't depend on who happened to rate what."""
+    """Average scores of users and products that don't depend on who happened to rate what.
+
+    A product rated by generous users isn't better for it. ``adjusted_score`` is the overall mean
+    plus the id's own bias, after ten alternating fits.
+    """
     return biases.fit_biases(Store(spark, data_dir).read(tables.RATINGS)).adjusted_scores()
 
 
@@ -131,14 +151,22 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users into 16 segments by their saved vectors."""
+    """Group users into 16 segments by their saved vectors.
+
+    Segments serve campaigns and shared fallback lists. ``distance`` says how far a user is from
+    the centre of theirs.
+    """
     users = saved_vectors(Store(spark, data_dir), tables.USER_FACTORS)
     return segments.segment_users(users, SEGMENTS, SAVED_RANK)
 
 
 @query
 def cold_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each product's vector from its catalogue text, so new products can be recommended."""
+    """Predict each product's vector from its catalogue text, so new products can be recommended.
+
+    ``is_cold`` marks the products that the model lacks. The others are predicted without their own
+    vector, so comparing them with it measures the quality.
+    """
     source = Store(spark, data_dir)
     known = saved_vectors(source)
     return text_vectors.predict_vectors(source.read(tables.PRODUCTS), known, SAVED_RANK)

@@ -17,7 +17,11 @@ BACKTEST_CUTS = (0.2, 0.4, 0.6)
 
 @query
 def replay_online_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list that live scoring would have given after each past event."""
+    """The list that live scoring would have given after each past event.
+
+    An event's history is itself and the user's 20 events before it, so later events never change
+    its rows. ``n_terms`` counts a score's evidence.
+    """
     events, similarity, ratings = _inputs(Store(spark, data_dir))
     triggers = materialize(history.with_history(events))
     scores = live_scoring.candidate_scores(triggers, "event_id", similarity, ratings)
@@ -27,7 +31,11 @@ def replay_online_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def feedback_bonus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's live candidates, scored without and with the bonus for likes and dislikes."""
+    """Each user's live candidates, scored without and with the bonus for likes and dislikes.
+
+    ``global_score`` counts likes and dislikes over the whole history, which moves all candidates
+    alike. ``gated_score`` counts them over each candidate's evidence.
+    """
     events, similarity, ratings = _inputs(Store(spark, data_dir))
     return live_scoring.candidate_scores(_newest(events), "user_id", similarity, ratings).select(
         "user_id", "product_id", "base_score", "likes", "dislikes", "global_score", "gated_score"
@@ -52,7 +60,11 @@ def candidate_history_similarity(spark: SparkSession, data_dir: str) -> DataFram
 
 @query
 def replay_next_rating_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At three similarity cuts, how often a live list held the product that was rated next."""
+    """At three similarity cuts, how often a live list held the product that was rated next.
+
+    Use it to choose the cut. A trial is an event followed by one on another product, and ``mrr``
+    is the mean of 1 over that product's place, 0 for a miss.
+    """
     events, similarity, ratings = _inputs(Store(spark, data_dir))
     triggers = history.with_history(events)
     return live_scoring.next_rating_hit_rate(triggers, similarity, ratings, BACKTEST_CUTS)

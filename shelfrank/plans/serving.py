@@ -30,7 +30,11 @@ def rebuild_history_lists(source: Store, target: Store) -> None:
 
 @query
 def rated_products_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ratings by user, then fetch everything that the active users have rated."""
+    """Store the ratings by user, then fetch everything that the active users have rated.
+
+    A user is active if they have a live event. One row per user and product, with its number of
+    ratings and the time of the last.
+    """
     source, target = Store(spark, data_dir), Store.scratch(spark)
     target.replace(tables.RATINGS, source.read(tables.RATINGS))
     found = rows_of(target.read(tables.RATINGS), source.read(tables.RATING_EVENTS), "user_id")
@@ -39,14 +43,20 @@ def rated_products_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def decode_history_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cache of recent ratings as a typed table, as live scoring sees it."""
+    """The cache of recent ratings as a typed table, as live scoring sees it.
+
+    Only the first 21 entries of a user's list count. A malformed one leaves a gap in ``pos``.
+    """
     cache = Store(spark, data_dir).read(tables.HISTORY_LISTS)
     return history.decode_lists(history.user_lists(cache))
 
 
 @query
 def rebuild_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the cache of each user's 21 latest ratings, and return its entries."""
+    """Rebuild the cache of each user's 21 latest ratings, and return its entries.
+
+    Run it when the cache was lost or has drifted. Ratings need a finite score and a time.
+    """
     target = Store.scratch(spark)
     rebuild_history_lists(Store(spark, data_dir), target)
     return decode_history_lists(spark, target.location)
@@ -54,7 +64,11 @@ def rebuild_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def compact_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One served list per user, without repeats and rated or uncatalogued products."""
+    """One served list per user, without repeats and rated or uncatalogued products.
+
+    The user's last written list is kept, in its order. A list that ends up empty shows as one row
+    with ``pos`` 0.
+    """
     source, target = Store(spark, data_dir), Store.scratch(spark)
     target.replace(tables.SERVED_LISTS, source.read(tables.SERVED_LISTS))
     compact_lists(source, target)
@@ -71,7 +85,11 @@ def diversified_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def served_list_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the served lists foresaw what their users liked next."""
+    """How well the served lists foresaw what their users liked next.
+
+    Hit rate, precision, recall and NDCG of the first 5, 10 and 20 places, over the users with a
+    list and a later like.
+    """
     source = Store(spark, data_dir)
     lists, events = source.read(tables.SERVED_LISTS), source.read(tables.RATING_EVENTS)
     return served.accuracy(lists, events, ACCURACY_DEPTHS)
@@ -79,7 +97,11 @@ def served_list_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def served_list_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which products the served lists push or never show, against their share of ratings."""
+    """Which products the served lists push or never show, against their share of ratings.
+
+    A ``list_share`` far from the ``rating_share`` shows a bias. A product counts once per list, at
+    its first place.
+    """
     source = Store(spark, data_dir)
     return served.exposure(
         source.read(tables.SERVED_LISTS), source.read(tables.PRODUCTS), source.read(tables.RATINGS)
@@ -88,7 +110,11 @@ def served_list_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def explain_served_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every served entry with its reason: the most similar product that the user liked."""
+    """Every served entry with its reason: the most similar product that the user liked.
+
+    It backs a caption like "because you liked ...". The similarity must be above 0.4; an entry
+    without such a product keeps its row, with nulls.
+    """
     source = Store(spark, data_dir)
     return served.explain(
         source.read(tables.SERVED_LISTS),

@@ -31,7 +31,10 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", cores(spark))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
     return context.getCheckpointDir()
@@ -85,3 +88,7 @@ def run_together(
     with ThreadPoolExecutor(at_most or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(in_session), a) for a in actions]
         return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

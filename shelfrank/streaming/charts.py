@@ -155,7 +155,10 @@ def heavy_products(store: Store, share: float = HEAVY_SHARE) -> DataFrame:
 
 @query
 def stream_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each product's rating count and average score current as events arrive."""
+    """Keep each product's rating count and average score current as events arrive.
+
+    The totals start from the stored ratings, and ``live_count`` is the events' part of them.
+    """
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_product_totals(table_feed(source, tables.RATING_EVENTS), source, run).awaitTermination()
     return product_statistics(run.target)
@@ -163,7 +166,11 @@ def stream_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_trending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live chart of the 20 most rated products over a sliding day."""
+    """Keep a live chart of the 20 most rated products over a sliding day.
+
+    A window starts every six hours. Every event counts however late it is, and unfinished windows
+    show too.
+    """
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_trending_charts(table_feed(source, tables.RATING_EVENTS), run).awaitTermination()
     return run.target.read_or_empty(TRENDING_CHARTS)
@@ -171,7 +178,11 @@ def stream_trending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_stream_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the products that dominate the event stream, in a summary of fixed size."""
+    """Track the products that dominate the event stream, in a summary of fixed size.
+
+    Every product with 0.5% of the events is listed, and no estimate is off by more than 0.05% of
+    them.
+    """
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_heavy_products(table_feed(source, tables.RATING_EVENTS), run).awaitTermination()
     return heavy_products(run.target)

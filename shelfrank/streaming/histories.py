@@ -68,7 +68,11 @@ def start_recent_ratings(events: DataFrame, run: StreamRun) -> StreamingQuery:
 
 @query
 def stream_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every user's 21 latest ratings up to date from the event stream."""
+    """Keep every user's 21 latest ratings up to date from the event stream.
+
+    The result is the final histories, ``pos`` 1 for the newest. It doesn't depend on the order of
+    arrival.
+    """
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_recent_ratings(table_feed(source, tables.RATING_EVENTS), run).awaitTermination()
     return run.target.read_or_empty(RECENT_RATINGS)

@@ -137,7 +137,11 @@ def _with_products(visits: DataFrame, visited_products: DataFrame, gap: int) ->
 
 @query
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's error and coverage on the live messages, hour by hour."""
+    """The saved model's error and coverage on the live messages, hour by hour.
+
+    A rising ``rmse``, or a falling share of ``n_scored``, means the model is going stale. A late
+    message counts in the hour of its rating.
+    """
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_model_error(table_feed(source, tables.RATING_MESSAGES), source, run).awaitTermination()
     return hourly_errors(run.target)
@@ -145,7 +149,11 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits in which a user rates so much that their whole recent history is flushed."""
+    """Visits in which a user rates so much that their whole recent history is flushed.
+
+    A visit is a run of events at most 30 minutes apart, and a burst is one with more than 21. Such
+    users are often robots.
+    """
     source, run = Store(spark, data_dir), StreamRun.catch_up(Store.scratch(spark))
     start_bursts(table_feed(source, tables.RATING_EVENTS), run).awaitTermination()
     return run.target.read_or_empty(BURSTS)
