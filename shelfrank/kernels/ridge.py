@@ -43,11 +43,16 @@ def by_owner(pairs: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Ridge:
-    """The regression's settings. ``element`` is the SQL type in which vectors are kept."""
+    """The regression's settings. ``element`` is the SQL type in which vectors are kept.
+
+    A ``background`` is added to every owner's Gram matrix. It stands for a score of 0 from every
+    possible partner, which is how a model of interest sees the pairs that nobody rated.
+    """
 
     rank: int
     reg_param: float
     element: str = "double"
+    background: np.ndarray | None = None
 
     @property
     def schema(self) -> str:
@@ -97,7 +102,7 @@ class Ridge:
             moments += to_matrix(share["moments"], moments.size).sum(axis=0).reshape(moments.shape)
             n += int(share["n"].to_numpy().sum())
             blocks.update(share["wanted_in"].flatten().unique().to_pylist())
-        vector = _solve(moments[:, :-1], moments[:, -1:], self.reg_param * n)
+        vector = _solve(self._with_background(moments[:, :-1]), moments[:, -1:], self.reg_param * n)
         wanted_in = pa.array([sorted(blocks)], pa.list_(pa.int32()))
         yield from self._table(owner, [n], vector.T, wanted_in, [None]).to_batches()
 
@@ -108,12 +113,15 @@ class Ridge:
         one equation per partner instead of one per dimension, and gives the same vector.
         """
         penalty, flipped = self.reg_param * n.sum(axis=1, keepdims=True), design.transpose(0, 2, 1)
-        if design.shape[1] < self.rank:
+        if design.shape[1] < self.rank and self.background is None:
             mix = _solve(design @ flipped, score[..., None], penalty / n)
             return (flipped @ mix.astype(design.dtype))[..., 0]
         weighted = flipped * n[:, None].astype(design.dtype)
         right_side = weighted @ score[..., None].astype(design.dtype)
-        return _solve(weighted @ design, right_side, penalty)[..., 0]
+        return _solve(self._with_background(weighted @ design), right_side, penalty)[..., 0]
+
+    def _with_background(self, gram: np.ndarray) -> np.ndarray:
+        return gram if self.background is None else gram + self.background
 
     @property
     def _dtype(self) -> type:
@@ -131,6 +139,15 @@ class Ridge:
         )
 
 
+def gram_entries(vectors: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """The Gram matrix of some ``features``, as one ``(place, value)`` per entry."""
+    gram = np.zeros((rank, rank))
+    for batch in vectors:
+        matrix = to_matrix(batch["features"], rank).astype(np.float64)
+        gram += matrix.T @ matrix
+    yield pa.record_batch({"place": np.arange(gram.size), "value": gram.ravel()})
+
+
 def _moments(design: np.ndarray, score: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The weighted Gram matrix, with the right-hand side as one more column."""
     return (design.T * n) @ np.column_stack([design, score])

@@ -1,7 +1,7 @@
 """Alternating least squares as a chain of co-grouped DataFrames.
 
 Spark's own ALS can't start from saved vectors or solve one side alone, takes only 32-bit ids,
-and keeps all ratings of a best seller in one task. So explicit models are fitted here.
+and keeps all ratings of a best seller in one task. These steps have none of those limits.
 
 Users and products are each hashed into blocks. One step co-groups a block's ratings with the
 vectors of their partners, each shipped once per block, and solves every id in the block. An id
@@ -10,16 +10,17 @@ with too many partners for one block is split over several, and its shares are a
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import hash_bucket
 from shelfrank.kernels.parcels import PARCELS, pack, ship, unpack
-from shelfrank.kernels.ridge import Ridge, by_owner
+from shelfrank.kernels.ridge import Ridge, by_owner, gram_entries
 from shelfrank.operators.joins import ROW_BYTES, cogroup_blocks, lookup_sized
 from shelfrank.session import cores, materialize, run_together
 
@@ -85,6 +86,11 @@ def block_ratings(
     return BlockedRatings(pairs, dict(zip(sides, packed)), n_blocks, frozenset(n_split))
 
 
+def has_hot_id(pairs: DataFrame) -> bool:
+    """Whether some user or product has too many of the distinct ``pairs`` for one task."""
+    return not _split_ids(pairs, MAX_BLOCK_PAIRS).isEmpty()
+
+
 def solve_users(blocked: BlockedRatings, products: DataFrame, ridge: Ridge) -> DataFrame:
     """Each user's ``(id, n, features)``, given the products' ``(id, features, wanted_in)``."""
     return _solve(blocked, USER, _ship(products), ridge)
@@ -107,6 +113,27 @@ def alternate(
     return solved[USER], solved[PRODUCT]
 
 
+def alternate_with_unrated(
+    blocked: BlockedRatings, products: DataFrame, ridge: Ridge, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`alternate` as if every user had also given every product a score of 0.
+
+    Those pairs are never formed: they add the other side's Gram matrix to each id's equations.
+    """
+
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gram_entries(batches, ridge.rank)
+
+    solved = {PRODUCT: materialize(products)}
+    for side in [USER, PRODUCT] * iterations:
+        partners = solved[OTHER_SIDE[side]]
+        entries = partners.select("features").mapInArrow(partial_gram, "place long, value double")
+        gram = [value for _, value in sorted(entries.groupBy("place").sum("value").collect())]
+        step = replace(ridge, background=np.reshape(gram, (ridge.rank, ridge.rank)))
+        solved[side] = materialize(_solve(blocked, side, _ship(partners), step))
+    return solved[USER], solved[PRODUCT]
+
+
 def _solve(blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge) -> DataFrame:
     def solve_block(owners: pa.Table, partners: pa.Table) -> pa.Table:
         return ridge.solve_block(unpack(owners), unpack(partners))

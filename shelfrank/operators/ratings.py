@@ -29,12 +29,17 @@ def liked_pairs(ratings: DataFrame) -> DataFrame:
     return rated_pairs(ratings.where(is_like("score")))
 
 
+def with_long_ids(ratings: DataFrame) -> DataFrame:
+    """The ratings with 64-bit ids, whatever integers they came with."""
+    return ratings.withColumns({name: F.expr(f"bigint({name})") for name in PAIR})
+
+
 def rating_matrix(ratings: DataFrame) -> DataFrame:
     """One row per scored pair: its ``n`` finite scores and their mean ``score``.
 
     A least-squares fit to these rows, weighted by ``n``, equals the fit to the ratings.
     """
-    pairs = scored(ratings).groupBy(*(F.expr(f"bigint({name}) AS {name}") for name in PAIR))
+    pairs = with_long_ids(scored(ratings)).groupBy(*PAIR)
     return pairs.agg(F.count("*").alias("n"), F.expr("avg(double(score)) AS score"))
 
 
