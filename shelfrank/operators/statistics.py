@@ -132,7 +132,7 @@ def tag_summary(ratings: DataFrame, products: DataFrame) -> DataFrame:
     """For each tag: its products, and the ratings, raters, likes and mean score that they have."""
     tags = materialize(catalog.tags(products))
     per_tag = (
-        tags.join(product_totals(ratings), "product_id", "left")
+        lookup(tags, product_totals(ratings), "product_id", "left")
         .groupBy("tag")
         .agg(F.count("*").alias("n_products"), *summed(*TOTALS))
     )

@@ -29,7 +29,7 @@ def predict_vectors(products: DataFrame, known: DataFrame, width: int) -> DataFr
     """
     dims = range(width)
     own = known.select("product_id", resized("features", width).alias("own"))
-    uses = materialize(_terms(products).join(own, "product_id", "left"))
+    uses = materialize(lookup(_terms(products), own, "product_id", "left"))
     square = " + ".join(f"own[{d}] * own[{d}]" for d in dims)
     sums = materialize(
         uses.groupBy("term").agg(
@@ -59,8 +59,7 @@ def predict_vectors(products: DataFrame, known: DataFrame, width: int) -> DataFr
     error = "(1 + coalesce(try_divide(scatter, variance), 0)) / n * (1 + 1 / n)"
     blend = ", ".join(f"try_divide(sum(weight * mean[{d}]), sum(weight))" for d in dims)
     predicted = (
-        without_own(uses)
-        .join(overall, "product_id")
+        lookup(without_own(uses), overall, "product_id")
         .withColumn("weight", F.expr(f"pow(least({error}, 2), -{SHARPNESS})"))
         .groupBy("product_id")
         .agg(F.expr(f"array({blend}) AS features"))

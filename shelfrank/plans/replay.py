@@ -1,5 +1,7 @@
 """Live scoring run in batch over past events, for backfills and experiments."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import history, live_scoring
@@ -7,7 +9,7 @@ from shelfrank.operators.joins import rows_of
 from shelfrank.operators.lists import unnest
 from shelfrank.operators.similarity_sources import StoredSimilarity
 from shelfrank.registry import query
-from shelfrank.session import materialize
+from shelfrank.session import materialize, run_together
 from shelfrank.sources import tables
 from shelfrank.sources.store import Store
 
@@ -22,8 +24,7 @@ def replay_online_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     An event's history is itself and the user's 20 events before it, so later events never change
     its rows. ``n_terms`` counts a score's evidence.
     """
-    events, similarity, ratings = _inputs(Store(spark, data_dir))
-    triggers = materialize(history.with_history(events))
+    triggers, similarity, ratings = _inputs(Store(spark, data_dir), history.with_history)
     scores = live_scoring.candidate_scores(triggers, "event_id", similarity, ratings)
     lists = live_scoring.ranked(scores, "event_id")
     return lists.select("event_id", "user_id", "pos", "product_id", "score", "n_terms")
@@ -36,8 +37,8 @@ def feedback_bonus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``global_score`` counts likes and dislikes over the whole history, which moves all candidates
     alike. ``gated_score`` counts them over each candidate's evidence.
     """
-    events, similarity, ratings = _inputs(Store(spark, data_dir))
-    return live_scoring.candidate_scores(_newest(events), "user_id", similarity, ratings).select(
+    triggers, similarity, ratings = _inputs(Store(spark, data_dir), _newest_per_user)
+    return live_scoring.candidate_scores(triggers, "user_id", similarity, ratings).select(
         "user_id", "product_id", "base_score", "likes", "dislikes", "global_score", "gated_score"
     )
 
@@ -45,16 +46,16 @@ def feedback_bonus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live list as it is when likes and dislikes among the evidence reorder it."""
-    events, similarity, ratings = _inputs(Store(spark, data_dir))
-    lists = live_scoring.live_lists(_newest(events), similarity, ratings, bonus="gated")
+    triggers, similarity, ratings = _inputs(Store(spark, data_dir), _newest_per_user)
+    lists = live_scoring.live_lists(triggers, similarity, ratings, bonus="gated")
     return unnest(lists, "user_id")
 
 
 @query
 def candidate_history_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each user's live scores: which recent rating supports which candidate."""
-    events, similarity, ratings = _inputs(Store(spark, data_dir))
-    evidence = live_scoring.evidence(_newest(events), "user_id", similarity, ratings)
+    triggers, similarity, ratings = _inputs(Store(spark, data_dir), _newest_per_user)
+    evidence = live_scoring.evidence(triggers, "user_id", similarity, ratings)
     return evidence.select("user_id", "candidate_id", "history_id", "sim", "rating")
 
 
@@ -65,18 +66,20 @@ def replay_next_rating_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame
     Use it to choose the cut. A trial is an event followed by one on another product, and ``mrr``
     is the mean of 1 over that product's place, 0 for a miss.
     """
-    events, similarity, ratings = _inputs(Store(spark, data_dir))
-    triggers = history.with_history(events)
+    triggers, similarity, ratings = _inputs(Store(spark, data_dir), history.with_history)
     return live_scoring.next_rating_hit_rate(triggers, similarity, ratings, BACKTEST_CUTS)
 
 
-def _inputs(source: Store) -> tuple[DataFrame, StoredSimilarity, DataFrame]:
+def _inputs(source: Store, as_triggers: Callable[[DataFrame], DataFrame]) -> list:
+    """The triggers that the events make, the stored similarities and those users' ratings."""
     events = source.read(tables.RATING_EVENTS)
-    similarity = StoredSimilarity(source.read(tables.SIMILARITY_LISTS))
-    return events, similarity, rows_of(source.read(tables.RATINGS), events, "user_id")
+    return run_together(
+        source.spark,
+        lambda: materialize(as_triggers(events)),
+        lambda: StoredSimilarity(source.read(tables.SIMILARITY_LISTS)),
+        lambda: rows_of(source.read(tables.RATINGS), events, "user_id"),
+    )
 
 
-def _newest(events: DataFrame) -> DataFrame:
-    """One trigger per user, from their newest event."""
-    histories = history.latest_histories(events)
-    return materialize(histories.selectExpr("*", "history[0].product_id AS product_id"))
+def _newest_per_user(events: DataFrame) -> DataFrame:
+    return history.latest_histories(events).selectExpr("*", "history[0].product_id AS product_id")
