@@ -55,11 +55,13 @@ def ids_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataF
     broadcast. Spark can't know that by itself for a batch of a stream, so they are counted.
     """
     ids = wanted.select(id_column).dropna().distinct()
-    few = [str(row[0]) for row in ids.take(PUSHED_IDS + 1)]
+    few = [row[0] for row in ids.take(PUSHED_IDS + 1)]
     if len(few) > PUSHED_IDS:
         at_most = ROW_BYTES * wanted.count()
         return lambda table: lookup_sized(table, ids, id_column, at_most, "left_semi")
-    return lambda table: table.where(f"{id_column} IN ({', '.join(few)})" if few else "false")
+    # As one SQL text, the list reaches the JVM in one call instead of several per id.
+    is_wanted = f"{id_column} IN ({', '.join(map(repr, few))})" if few else "false"
+    return lambda table: table.where(is_wanted)
 
 
 def rows_of(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shelfrank.operators.joins import rows_of
 from shelfrank.operators.lists import unnest
 from shelfrank.operators.ratings import PAIR
 from shelfrank.registry import query
+from shelfrank.session import materialize
 from shelfrank.sources import tables
 from shelfrank.sources.store import Store
 
@@ -25,7 +26,8 @@ def compact_lists(source: Store, target: Store) -> None:
 
 def rebuild_history_lists(source: Store, target: Store) -> None:
     """Replace the cache of recent ratings by each user's latest stored ratings."""
-    target.replace(tables.HISTORY_LISTS, history.encode_lists(source.read(tables.RATINGS)))
+    lists = materialize(history.encode_lists(source.read(tables.RATINGS)))
+    target.replace(tables.HISTORY_LISTS, lists)
 
 
 @query

@@ -37,7 +37,9 @@ RATING_MESSAGES = Table(
     "rating_messages",
     "message_id bigint, message_key string, payload string, arrived_at timestamp",
 )
-HISTORY_LISTS = Table("history_lists", "list_key string, entries array<string>")
+HISTORY_LISTS = Table(
+    "history_lists", "list_key string, entries array<string>", clustered_by=("list_key",)
+)
 QUARANTINE = Table("quarantine", "source string, record_id bigint, reason string, raw string")
 
 # Catalogue and ratings.
