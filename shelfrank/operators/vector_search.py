@@ -81,6 +81,8 @@ def approximate_matches(
     queries, targets = _counted(queries, targets)
     if not queries.n or not targets.n:
         return _scan(queries, targets, search, None)
+    if targets.n > targets.per_tile(search):
+        targets = _without_hopeless_copies(targets, search.limit)
     sample = materialize(queries.sample(SAMPLE_QUERIES, seed + 1))
     index = CellIndex.build(sample, targets, search, seed)
     probes = index.probes_for_recall(sample, recall)
@@ -207,9 +209,7 @@ def _exact_lists(
         return _scan(queries, targets, search, excluded)
 
     if search.limit and excluded is None:
-        # Equal vectors tie, so however many there are, only their smallest ids can be chosen.
-        copies = top_per_group(targets.vectors, ["features"], ["id"], search.limit + 1)
-        targets = Counted.of(materialize(copies.drop("pos")))
+        targets = _without_hopeless_copies(targets, search.limit)
     index = CellIndex.build(queries.sample(SAMPLE_QUERIES, SEED + 1), targets, search, SEED)
     visited = materialize(index.to_most_promising(queries.vectors, 1))
     nearby = index.match(visited, excluded)
@@ -224,6 +224,12 @@ def _exact_lists(
     return nearby.union(index.match(materialize(index.to_remaining(visited)), excluded))
 
 
+def _without_hopeless_copies(targets: Counted, limit: int) -> Counted:
+    """Equal vectors tie, so only their smallest ids, and one for a query itself, can be chosen."""
+    copies = top_per_group(targets.vectors, ["features"], ["id"], limit + 1)
+    return Counted.of(materialize(copies.drop("pos")))
+
+
 def _scan(
     queries: Counted, targets: Counted, search: Search, excluded: DataFrame | None
 ) -> DataFrame:

@@ -34,9 +34,9 @@ TRENDING_CHARTS = tables.Table(
 )
 HEAVY_SUMMARY = tables.Table(
     "heavy_summary",
-    "capacity int, n_events bigint, undercount bigint, "
+    "summary_of string, n_events bigint, undercount bigint, "
     "counters array<struct<product_id:bigint,count:bigint>>",
-    key=("capacity",),
+    key=("summary_of",),
 )
 
 # A chart covers a day, and a new one starts every six hours.
@@ -133,7 +133,7 @@ def start_heavy_products(
             F.expr(f"if(count(*) > {capacity}, min(count), 0) AS cut"),
             F.expr("collect_list((product_id, count)) AS leaders"),
         ).select(
-            F.lit(capacity).alias("capacity"),
+            F.lit("products").alias("summary_of"),
             (F.zeroifnull(before.select("n_events").scalar()) + batch.count()).alias("n_events"),
             (F.zeroifnull(before.select("undercount").scalar()) + F.col("cut")).alias("undercount"),
             F.expr(

@@ -159,3 +159,23 @@ def test_a_worse_model_does_not_replace_the_saved_one(spark, folders, run, store
 def test_a_named_query_writes_its_result(spark, folders, tmp_path):
     cli.main(["query", "model_rmse", "--store", folders["odd"], "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+STREAM_COMMANDS = [
+    *(f"follow {table}" for table in cli.FOLLOWERS),
+    "serve-stateful --bonus gated",
+    "serve-latest",
+    "train-and-serve --rank 2 --iterations 1",
+]
+
+
+@pytest.mark.parametrize("command", STREAM_COMMANDS)
+def test_every_stream_command_works_through_its_feed(folders, tmp_path, concurrently, command):
+    def check(command):
+        output = tmp_path / str(STREAM_COMMANDS.index(command))
+        places = ["--output", str(output), "--checkpoint", f"{output}/progress"]
+        cli.main([*command.split(), "--store", folders["odd"], *places, "--once"])
+        assert (output / "progress" / "commits" / "0").exists()
+        assert list(output.rglob("part-*.parquet"))
+
+    concurrently(check)

@@ -128,3 +128,11 @@ def test_one_tile_equals_brute_force_with_ties_and_ragged_lengths(queries, targe
         for v in (queries, targets)
     )
     assert as_lists(search.match_tile(left, right)) == brute_force(queries, targets, search)
+
+
+@pytest.mark.parametrize(("rounded", "winner"), [(False, 2), (True, 1)])
+def test_scores_that_agree_to_nine_decimals_tie_only_when_rounded(rounded, winner):
+    query = pa.table({"id": [0], "features": [[1.0]]})
+    targets = pa.table({"id": [1, 2], "features": [[0.5], [0.5 + 1e-11]], "cell": [0, 0]})
+    found = Search(limit=1, rounded=rounded).match_tile(query, targets)
+    assert as_lists(found)[0][0][0] == winner
