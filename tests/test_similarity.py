@@ -28,7 +28,12 @@ def test_sparse_cosine_measures_lengths_over_all_users(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [similarities.sparse_cosine_products, recommendations.co_rating_recommendations]
+    "query",
+    [
+        similarities.sparse_cosine_products,
+        similarities.approx_sparse_cosine,
+        recommendations.co_rating_recommendations,
+    ],
 )
 def test_splitting_hot_products_and_long_baskets_changes_nothing(
     spark, folders, monkeypatch, query
