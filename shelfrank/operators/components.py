@@ -3,6 +3,7 @@
 In each step every node joins the node with the least hash among itself and its neighbours, and
 the links are rewritten between those leaders. The graph shrinks by a constant factor whatever
 its shape, so a long chain takes a logarithmic number of steps, and no task holds a component.
+The first steps go by the ids themselves, which ends a star around its least node at once.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import ROW_BYTES, lookup, lookup_sized
 from shelfrank.session import materialize
 
+STEPS_BY_ID = 2
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``node``, the ``smallest`` node and the ``size`` of its component.
@@ -39,11 +42,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    choice = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b) AS choice"
+    def priority(node: str) -> str:
+        return node if salt < STEPS_BY_ID else f"xxhash64({salt}, {node})"
+
+    choice = f"if({priority('a')} < {priority('b')}, a, b) AS choice"
     offers = links.selectExpr("explode(array(a, b)) AS follower", choice)
-    return offers.groupBy("follower").agg(
-        F.expr(f"min_by(choice, xxhash64({salt}, choice)) AS leader")
-    )
+    return offers.groupBy("follower").agg(F.expr(f"min_by(choice, {priority('choice')}) AS leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, leaders_bytes: int) -> DataFrame:
