@@ -33,9 +33,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Texts without words are nobody's copies. A row without an id can't be the one that stays.
     """
     kept = find_near_duplicates(_inputs(docs, "doc_id", "text")).where("kept")
-    # Hashes stand in for the texts, so that the shuffle carries them only once.
-    hashed = kept.select("carried", "doc_id", F.sha2("text", 256).alias("text_hash"))
-    return restore(first_per_group(hashed, ["doc_id", "text_hash"], [F.md5(F.to_json("carried"))]))
+    # Telling repeats of a row apart takes another shuffle of the texts, which unique ids spare.
+    if not docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        hashed = kept.select("carried", "doc_id", F.sha2("carried.text", 256).alias("text_hash"))
+        kept = first_per_group(hashed, ["doc_id", "text_hash"], [F.md5(F.to_json("carried"))])
+    return restore(kept)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
