@@ -46,7 +46,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     metadata: Sequence[str] = (),
-    max_training_rows: int = 20_000,
+    max_training_rows: int = 10_000,
     rank: int = 8,
     steps: int = 300,
     seed: int = 0,
