@@ -12,9 +12,9 @@ import pyarrow as pa
 
 from shelfrank.kernels.arrays import from_matrix, list_lengths, row_chunks, to_lists, to_matrix
 
-# Single precision is used while no squared length is more than this many times ``reg_param``.
-# Its rounding errors then stay far below the penalty.
-SINGLE_PRECISION_RATIO = 1e5
+SOLVED = "id bigint, n bigint, features array<double>, wanted_in array<int>, moments array<double>"
+# A penalty below this share of a diagonal entry is lost when the two are added.
+NEGLIGIBLE = 1e-13
 
 
 def by_owner(pairs: pa.Table) -> pa.Table:
@@ -31,6 +31,7 @@ def by_owner(pairs: pa.Table) -> pa.Table:
     )
     return pa.table(
         {
+            "block": pairs["block"].take(first),
             "id": owners,
             "is_split": pairs["is_split"].take(first),
             "slots": to_lists(slots.astype(np.int32), degree),
@@ -43,7 +44,7 @@ def by_owner(pairs: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Ridge:
-    """The regression's settings. ``element`` is the SQL type in which vectors are kept.
+    """The regression's settings.
 
     A ``background`` is added to every owner's Gram matrix. It stands for a score of 0 from every
     possible partner, which is how a model of interest sees the pairs that nobody rated.
@@ -51,16 +52,8 @@ class Ridge:
 
     rank: int
     reg_param: float
-    element: str = "double"
     background: np.ndarray | None = None
 
-    @property
-    def schema(self) -> str:
-        return (
-            f"id bigint, n bigint, features array<{self.element}>, wanted_in array<int>, "
-            "moments array<double>"
-        )
-
     def solve_block(self, owners: pa.Table, partners: pa.Table) -> pa.Table:
         """Solve the owners of a block, given the ``(id, features)`` of exactly its partners.
 
@@ -72,12 +65,10 @@ class Ridge:
         )
         vector_of = np.argsort(partners["id"].to_numpy())[slots]
         vectors = to_matrix(partners["features"], self.rank)
-        if np.einsum("ij,ij->i", vectors, vectors).max() > SINGLE_PRECISION_RATIO * self.reg_param:
-            vectors = vectors.astype(np.float64, copy=False)
 
         degree, split = list_lengths(owners["slots"]), owners["is_split"].to_numpy()
         first = np.cumsum(degree) - degree
-        solved = np.zeros((len(owners), self.rank), self._dtype)
+        solved = np.zeros((len(owners), self.rank))
         for size in np.unique(degree[~split]):
             alike = np.flatnonzero((degree == size) & ~split)
             for chunk in row_chunks(len(alike), int(size) * self.rank):
@@ -92,19 +83,34 @@ class Ridge:
                 for part in (rows[chunk] for chunk in row_chunks(len(rows), self.rank))
             ).ravel()
         total = np.add.reduceat(n, first)
-        return self._table(owners["id"], total, solved, owners["wanted_in"], moments)
-
-    def solve_split(self, shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the shares of one split owner and solve for its vector."""
-        moments, n, blocks = np.zeros((self.rank, self.rank + 1)), 0, set()
-        for share in shares:
-            owner = share["id"][:1]
-            moments += to_matrix(share["moments"], moments.size).sum(axis=0).reshape(moments.shape)
-            n += int(share["n"].to_numpy().sum())
-            blocks.update(share["wanted_in"].flatten().unique().to_pylist())
-        vector = _solve(self._with_background(moments[:, :-1]), moments[:, -1:], self.reg_param * n)
-        wanted_in = pa.array([sorted(blocks)], pa.list_(pa.int32()))
-        yield from self._table(owner, [n], vector.T, wanted_in, [None]).to_batches()
+        return _solved(owners["id"], total, solved, owners["wanted_in"], moments)
+
+    def solve_split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of rows in order of id, pass on the solved ones and add up the shares of the others."""
+        owner, moments, n, blocks = None, 0, 0, set()
+
+        def finished() -> list[pa.RecordBatch]:
+            if owner is None:
+                return []
+            gram = self._with_background(moments[None, :, :-1])
+            vector = _solve(gram, moments[None, :, -1:], np.array([[self.reg_param * n]]))[..., 0]
+            wanted_in = pa.array([sorted(blocks)], pa.list_(pa.int32()))
+            return _solved([owner], [n], vector, wanted_in, [None]).to_batches()
+
+        for batch in batches:
+            whole = batch.filter(batch["moments"].is_null())
+            vectors = to_matrix(whole["features"], self.rank)
+            wanted_in = whole["wanted_in"].cast(pa.list_(pa.int32()))
+            passed = _solved(whole["id"], whole["n"], vectors, wanted_in, [None] * len(whole))
+            yield from passed.to_batches()
+            for share in batch.filter(batch["moments"].is_valid()).to_struct_array():
+                if share["id"].as_py() != owner:
+                    yield from finished()
+                    owner, moments, n, blocks = share["id"].as_py(), 0, 0, set()
+                moments = moments + share["moments"].values.to_numpy().reshape(self.rank, -1)
+                n += share["n"].as_py()
+                blocks.update(share["wanted_in"].as_py())
+        yield from finished()
 
     def _fit(self, design: np.ndarray, score: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Solve a stack of equally sized regressions in whichever of two forms is smaller.
@@ -115,49 +121,42 @@ class Ridge:
         penalty, flipped = self.reg_param * n.sum(axis=1, keepdims=True), design.transpose(0, 2, 1)
         if design.shape[1] < self.rank and self.background is None:
             mix = _solve(design @ flipped, score[..., None], penalty / n)
-            return (flipped @ mix.astype(design.dtype))[..., 0]
-        weighted = flipped * n[:, None].astype(design.dtype)
-        right_side = weighted @ score[..., None].astype(design.dtype)
+            return (flipped @ mix)[..., 0]
+        weighted = flipped * n[:, None]
+        right_side = weighted @ score[..., None]
         return _solve(self._with_background(weighted @ design), right_side, penalty)[..., 0]
 
     def _with_background(self, gram: np.ndarray) -> np.ndarray:
         return gram if self.background is None else gram + self.background
 
-    @property
-    def _dtype(self) -> type:
-        return {"float": np.float32, "double": np.float64}[self.element]
-
-    def _table(self, ids, n, vectors, wanted_in, moments) -> pa.Table:
-        return pa.table(
-            {
-                "id": ids,
-                "n": n,
-                "features": from_matrix(vectors.astype(self._dtype, copy=False)),
-                "wanted_in": wanted_in,
-                "moments": pa.array(moments, pa.list_(pa.float64())),
-            }
-        )
-
 
-def gram_entries(vectors: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+def gram_entries(vectors: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The Gram matrix of some ``features``, as one ``(place, value)`` per entry."""
-    gram = np.zeros((rank, rank))
+    gram = np.zeros((width, width))
     for batch in vectors:
-        matrix = to_matrix(batch["features"], rank).astype(np.float64)
+        matrix = to_matrix(batch["features"], width)
         gram += matrix.T @ matrix
     yield pa.record_batch({"place": np.arange(gram.size), "value": gram.ravel()})
 
 
+def _solved(ids, n, vectors: np.ndarray, wanted_in, moments: list) -> pa.Table:
+    if not np.isfinite(vectors).all():
+        raise FloatingPointError("the fit overflowed: some scores are too large for it")
+    columns = [ids, n, from_matrix(vectors), wanted_in, pa.array(moments, pa.list_(pa.float64()))]
+    return pa.table(columns, ["id", "n", "features", "wanted_in", "moments"])
+
+
 def _moments(design: np.ndarray, score: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The weighted Gram matrix, with the right-hand side as one more column."""
     return (design.T * n) @ np.column_stack([design, score])
 
 
-def _solve(gram: np.ndarray, right_side: np.ndarray, penalty: np.ndarray | float) -> np.ndarray:
-    gram, diagonal = gram.astype(np.float64), np.arange(gram.shape[-1])
-    gram[..., diagonal, diagonal] += penalty
-    try:
-        return np.linalg.solve(gram, right_side)
-    except np.linalg.LinAlgError:
-        # Beside absurdly large scores the penalty is lost in rounding.
-        return np.linalg.pinv(np.nan_to_num(gram)) @ right_side
+def _solve(grams: np.ndarray, right_sides: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve a stack of systems, after adding the penalties to their diagonals in place.
+
+    Beside a huge score a penalty would vanish in rounding and leave the system singular. It is
+    then raised to the least that still registers.
+    """
+    diagonals = np.einsum("sii->si", grams)
+    diagonals += np.maximum(penalties, NEGLIGIBLE * diagonals)
+    return np.linalg.solve(grams, right_sides)

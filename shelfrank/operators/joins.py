@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from shelfrank.session import cores
+from shelfrank.session import IDS_PER_LIST, cores
 
 # The most that is ever broadcast on purpose, and what a row of a few numbers takes of it.
 BROADCAST_BYTES = 64 << 20
 ROW_BYTES = 48
-# The most ids that are turned into a filter for the scan.
-PUSHED_IDS = 512
+TASKS_PER_CORE = 16
+# The most ids that become a filter for the scan, and the least that a scan then reads for each.
+PUSHED_IDS = 16_384
+PAGE_BYTES = 1_024
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -50,18 +52,23 @@ def lookup_sized(
 def ids_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a table whose id occurs in ``wanted``.
 
-    A few ids become a filter on the scan, which then skips most files of a table that is
-    clustered by that id. More ids are joined, without shuffling the table while they fit a
-    broadcast. Spark can't know that by itself for a batch of a stream, so they are counted.
+    The ids become a filter on the scan, which then reads about one page per id from a table that
+    is clustered by them, however large. Where that would be all pages anyway, or there are too
+    many ids, they are joined instead, without shuffling the table while they fit a broadcast.
     """
     ids = wanted.select(id_column).dropna().distinct()
-    few = [row[0] for row in ids.take(PUSHED_IDS + 1)]
-    if len(few) > PUSHED_IDS:
-        at_most = ROW_BYTES * wanted.count()
-        return lambda table: lookup_sized(table, ids, id_column, at_most, "left_semi")
-    # As one SQL text, the list reaches the JVM in one call instead of several per id.
-    is_wanted = f"{id_column} IN ({', '.join(map(repr, few))})" if few else "false"
-    return lambda table: table.where(is_wanted)
+    known = sorted(ids.limit(PUSHED_IDS + 1).toArrow()[0].to_pylist())
+    n_ids = len(known) if len(known) <= PUSHED_IDS else wanted.count()
+    # As one SQL text, the lists reach the JVM in one call instead of several per id.
+    lists = (known[start : start + IDS_PER_LIST] for start in range(0, len(known), IDS_PER_LIST))
+    is_wanted = " OR ".join(f"{id_column} IN ({', '.join(map(repr, some))})" for some in lists)
+
+    def keep(table: DataFrame) -> DataFrame:
+        if n_ids <= IDS_PER_LIST or n_ids <= min(PUSHED_IDS, _estimated_bytes(table) / PAGE_BYTES):
+            return table.where(is_wanted or "false")
+        return lookup_sized(table, ids, id_column, ROW_BYTES * n_ids, "left_semi")
+
+    return keep
 
 
 def rows_of(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
@@ -69,11 +76,19 @@ def rows_of(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     return ids_filter(wanted, id_column)(table)
 
 
-def cogroup_blocks(left: DataFrame, right: DataFrame, block: str, tasks: int) -> PandasCogroupedOps:
-    """Co-group two tables by a block number, dealing the blocks evenly over ``tasks``.
+def block_tasks(rows: DataFrame, n_blocks: int) -> int:
+    """One task per block, until there are so many that a task has to work through several."""
+    return min(n_blocks, TASKS_PER_CORE * cores(rows.sparkSession))
+
+
+def cogroup_blocks(
+    left: DataFrame, right: DataFrame, block: str, n_blocks: int
+) -> PandasCogroupedOps:
+    """Co-group two tables by a block number, dealing the blocks evenly over the tasks.
 
     Hashing a few numbers would leave some tasks with several blocks and others with none.
     """
+    tasks = block_tasks(left, n_blocks)
 
     def grouped(rows: DataFrame) -> GroupedData:
         # Naming the columns anew keeps the two sides apart when both come from one table.
@@ -90,3 +105,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, cores(spark)), *keys)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,12 +4,13 @@ Spark's own ALS can't start from saved vectors or solve one side alone, takes on
 and keeps all ratings of a best seller in one task. These steps have none of those limits.
 
 Users and products are each hashed into blocks. One step co-groups a block's ratings with the
-vectors of their partners, each shipped once per block, and solves every id in the block. An id
-with too many partners for one block is split over several, and its shares are added up.
+vectors of their partners, one row per vector and block, and solves every id in the block. An id
+with too many partners for one block is split over several, and its shares are added up. All
+arithmetic is in double precision, so blocks and cores decide the plan and not the model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import hash_bucket
-from shelfrank.kernels.parcels import PARCELS, pack, ship, unpack
-from shelfrank.kernels.ridge import Ridge, by_owner, gram_entries
-from shelfrank.operators.joins import ROW_BYTES, cogroup_blocks, lookup_sized
+from shelfrank.kernels.ridge import SOLVED, Ridge, by_owner, gram_entries
+from shelfrank.operators.joins import ROW_BYTES, block_tasks, cogroup_blocks, lookup_sized
 from shelfrank.session import cores, materialize, run_together
 
 USER, PRODUCT = "user", "product"
 OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
+OWNERS = (
+    "block int, id bigint, is_split boolean, slots array<int>, n array<bigint>, "
+    "score array<double>, wanted_in array<int>"
+)
 
 # A block is worth a task of its own from this many pairs.
 MIN_BLOCK_PAIRS = 20_000
@@ -38,78 +42,70 @@ STEPS_PER_CHECKPOINT = 10
 
 @dataclass(frozen=True)
 class BlockedRatings:
-    """A rating matrix in blocks: its ``pairs`` as rows, and ``packed`` per block for each side."""
+    """A rating matrix in blocks: as ``pairs``, and for each side as one row per id and block."""
 
     pairs: DataFrame
-    packed: dict[str, DataFrame]
+    owners: dict[str, DataFrame]
     n_blocks: int
     split_sides: frozenset[str]
 
-    def products(self) -> DataFrame:
-        """Each product's ``id``, its ``mean_score`` and the user blocks it is ``wanted_in``."""
-        return self.pairs.groupBy(F.expr("product_id AS id")).agg(
+    def ids(self, side: str) -> DataFrame:
+        """Each ``id`` of a side, its ``mean_score`` and the blocks that it is ``wanted_in``."""
+        return self.pairs.groupBy(F.expr(f"{side}_id AS id")).agg(
             F.expr("sum(n * score) / sum(n) AS mean_score"),
-            F.expr("collect_set(user_block) AS wanted_in"),
+            F.expr(f"collect_set({OTHER_SIDE[side]}_block) AS wanted_in"),
         )
 
 
 def block_ratings(
-    matrix: DataFrame,
-    rank: int,
-    sides: tuple[str, ...] = (USER, PRODUCT),
-    tasks: int | None = None,
+    matrix: DataFrame, rank: int, sides: tuple[str, ...] = (USER, PRODUCT)
 ) -> BlockedRatings:
-    """Cut a rating matrix into blocks in which one task can solve the ``sides`` at ``rank``.
+    """Cut a rating matrix into blocks in which one task can solve the ``sides`` at ``rank``."""
+    return block_for_ranks(matrix, [rank], cores(matrix.sparkSession), sides)[rank]
 
-    There are about ``tasks`` blocks, by default one per core, and more when the data demands it.
-    """
-    spark, pairs = matrix.sparkSession, materialize(matrix)
-    n_pairs = pairs.count()
-    even_share = max(math.ceil(n_pairs / (tasks or cores(spark))), MIN_BLOCK_PAIRS)
-    block_pairs = min(even_share, MAX_BLOCK_PAIRS, MAX_BLOCK_ELEMENTS // rank)
-    n_blocks = max(math.ceil(n_pairs / block_pairs), 1)
 
-    split_ids = _split_ids(pairs, block_pairs)
-    n_split = dict(split_ids.groupBy("side").count().collect()) if n_blocks > 1 else {}
-    for side, other in OTHER_SIDE.items():
-        block, is_split = hash_bucket(n_blocks, f"{side}_id"), F.lit(False)
-        if side in n_split:
-            own = materialize(split_ids.where(f"side = '{side}'"))
-            own = own.selectExpr(f"id AS {side}_id", "pieces")
-            pairs = lookup_sized(pairs, own, f"{side}_id", ROW_BYTES * n_split[side], "left")
-            piece = F.zeroifnull(hash_bucket(F.col("pieces"), f"{other}_id"))
-            block, is_split = (block + piece) % n_blocks, F.isnotnull("pieces")
-        placed = pairs.withColumns({f"{side}_block": block, f"{side}_is_split": is_split})
-        pairs = placed.drop("pieces")
+def block_for_ranks(
+    matrix: DataFrame, ranks: Iterable[int], tasks: int, sides: tuple[str, ...] = (USER, PRODUCT)
+) -> dict[int, BlockedRatings]:
+    """For each rank, about ``tasks`` blocks, and more when the data demands it."""
+    pairs = materialize(matrix)
+    n_pairs = pairs.count()
+    even_share = max(math.ceil(n_pairs / tasks), MIN_BLOCK_PAIRS)
+    sizes = {rank: min(even_share, MAX_BLOCK_PAIRS, MAX_BLOCK_ELEMENTS // rank) for rank in ranks}
+    by_size = {size: _in_blocks(pairs, n_pairs, size, sides) for size in set(sizes.values())}
+    return {rank: by_size[size] for rank, size in sizes.items()}
 
-    packed = run_together(spark, *(partial(_pack_side, pairs, side, n_blocks) for side in sides))
-    return BlockedRatings(pairs, dict(zip(sides, packed)), n_blocks, frozenset(n_split))
 
+def solve(blocked: BlockedRatings, side: str, partners: DataFrame, ridge: Ridge) -> DataFrame:
+    """One side's ``(id, n, features, wanted_in)``, given those of the other side."""
 
-def has_hot_id(pairs: DataFrame) -> bool:
-    """Whether some user or product has too many of the distinct ``pairs`` for one task."""
-    return not _split_ids(pairs, MAX_BLOCK_PAIRS).isEmpty()
+    def solve_block(owners: pa.Table, vectors: pa.Table) -> pa.Table:
+        return ridge.solve_block(owners, vectors)
 
+    def add_up_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return ridge.solve_split(batches)
 
-def solve_users(blocked: BlockedRatings, products: DataFrame, ridge: Ridge) -> DataFrame:
-    """Each user's ``(id, n, features)``, given the products' ``(id, features, wanted_in)``."""
-    return _solve(blocked, USER, _ship(products), ridge)
+    shipped = partners.select(F.explode("wanted_in").alias("block"), "id", "features")
+    blocks = cogroup_blocks(blocked.owners[side], shipped, "block", blocked.n_blocks)
+    solved = blocks.applyInArrow(solve_block, SOLVED)
+    if side in blocked.split_sides:
+        by_id = solved.repartition("id").sortWithinPartitions("id")
+        solved = by_id.mapInArrow(add_up_shares, SOLVED)
+    return solved.drop("moments")
 
 
 def alternate(
-    blocked: BlockedRatings, products: DataFrame, ridge: Ridge, iterations: int
+    blocked: BlockedRatings, start: DataFrame, ridge: Ridge, iterations: int, side: str = PRODUCT
 ) -> tuple[DataFrame, DataFrame]:
-    """From the products' ``(id, features, wanted_in)``, solve users and then products, repeatedly.
+    """From one ``side``'s ``(id, features, wanted_in)``, solve the other and then it, repeatedly.
 
     Returns ``(id, n, features)`` of the users and of the products, both materialized.
     """
-    parcels, solved = _ship(products), {}
-    for step, side in enumerate([USER, PRODUCT] * iterations, start=1):
+    solved = {side: start}
+    for step, turn in enumerate([OTHER_SIDE[side], side] * iterations, start=1):
+        solved[turn] = solve(blocked, turn, solved[OTHER_SIDE[turn]], ridge)
         if step % STEPS_PER_CHECKPOINT == 0 or step > 2 * (iterations - 1):
-            solved[side] = materialize(_solve(blocked, side, parcels, ridge))
-            parcels = _ship(solved[side])
-        else:
-            parcels = _solve_and_ship(blocked, side, parcels, ridge)
+            solved[turn] = materialize(solved[turn])
     return solved[USER], solved[PRODUCT]
 
 
@@ -120,62 +116,46 @@ def alternate_with_unrated(
 
     Those pairs are never formed: they add the other side's Gram matrix to each id's equations.
     """
-
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gram_entries(batches, ridge.rank)
-
     solved = {PRODUCT: materialize(products)}
     for side in [USER, PRODUCT] * iterations:
         partners = solved[OTHER_SIDE[side]]
-        entries = partners.select("features").mapInArrow(partial_gram, "place long, value double")
-        gram = [value for _, value in sorted(entries.groupBy("place").sum("value").collect())]
-        step = replace(ridge, background=np.reshape(gram, (ridge.rank, ridge.rank)))
-        solved[side] = materialize(_solve(blocked, side, _ship(partners), step))
+        step = replace(ridge, background=gram_matrix(partners, ridge.rank))
+        solved[side] = materialize(solve(blocked, side, partners, step))
     return solved[USER], solved[PRODUCT]
 
 
-def _solve(blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge) -> DataFrame:
-    def solve_block(owners: pa.Table, partners: pa.Table) -> pa.Table:
-        return ridge.solve_block(unpack(owners), unpack(partners))
-
-    def solve_split(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return ridge.solve_split(shares)
-
-    blocks = cogroup_blocks(blocked.packed[side], parcels, "block", blocked.n_blocks)
-    solved = blocks.applyInArrow(solve_block, ridge.schema)
-    if side not in blocked.split_sides:
-        return solved
-    solved = materialize(solved)
-    shares = solved.where("moments IS NOT NULL").groupBy("id")
-    return solved.where("moments IS NULL").union(shares.applyInArrow(solve_split, ridge.schema))
-
-
-def _ship(vectors: DataFrame) -> DataFrame:
-    def ship_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from ship(batch).to_batches()
-
-    return vectors.select("id", "features", "wanted_in").mapInArrow(ship_batches, PARCELS)
-
-
-def _solve_and_ship(
-    blocked: BlockedRatings, side: str, parcels: DataFrame, ridge: Ridge
-) -> DataFrame:
-    """Both in one task where no id is split, so that the vectors never become rows."""
-    if side in blocked.split_sides:
-        return _ship(_solve(blocked, side, parcels, ridge))
+def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """The sum of the outer products of all ``features``, cut or padded to ``width``."""
+    entries = vectors.select("features").mapInArrow(
+        partial(gram_entries, width=width), "place long, value double"
+    )
+    sums = entries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["place"], sums["value"], width * width).reshape(width, width)
 
-    def step(owners: pa.Table, partners: pa.Table) -> pa.Table:
-        return ship(ridge.solve_block(unpack(owners), unpack(partners)))
 
-    blocks = cogroup_blocks(blocked.packed[side], parcels, "block", blocked.n_blocks)
-    return blocks.applyInArrow(step, PARCELS)
+def _in_blocks(
+    pairs: DataFrame, n_pairs: int, block_pairs: int, sides: tuple[str, ...]
+) -> BlockedRatings:
+    n_blocks = max(math.ceil(n_pairs / block_pairs), 1)
+    split_ids = _split_ids(pairs, block_pairs)
+    n_split = dict(split_ids.groupBy("side").count().collect()) if n_blocks > 1 else {}
+    for side, other in OTHER_SIDE.items():
+        block, is_split = hash_bucket(n_blocks, f"{side}_id"), F.lit(False)
+        if side in n_split:
+            own = materialize(split_ids.where(f"side = '{side}'"))
+            own = own.selectExpr(f"id AS {side}_id", "pieces")
+            pairs = lookup_sized(pairs, own, f"{side}_id", ROW_BYTES * n_split[side], "left")
+            piece = F.zeroifnull(hash_bucket(F.col("pieces"), f"{other}_id"))
+            block, is_split = (block + piece) % n_blocks, F.isnotnull("pieces")
+        placed = pairs.withColumns({f"{side}_block": block, f"{side}_is_split": is_split})
+        pairs = placed.drop("pieces")
 
+    grouping = (partial(_owners, pairs, side, n_blocks) for side in sides)
+    owners = dict(zip(sides, run_together(pairs.sparkSession, *grouping)))
+    return BlockedRatings(pairs, owners, n_blocks, frozenset(n_split))
 
-def _pack_side(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
-    def pack_block(rows: pa.Table) -> pa.Table:
-        return pack({rows["block"][0].as_py(): by_owner(rows)})
 
+def _owners(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
     other = OTHER_SIDE[side]
     owned = pairs.selectExpr(
         f"{side}_block AS block",
@@ -186,8 +166,8 @@ def _pack_side(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
         "n",
         "score",
     )
-    blocks = owned.repartitionById(n_blocks, "block").groupBy("block")
-    return materialize(blocks.applyInArrow(pack_block, PARCELS))
+    blocks = owned.repartitionById(block_tasks(pairs, n_blocks), "block").groupBy("block")
+    return materialize(blocks.applyInArrow(by_owner, OWNERS))
 
 
 def _split_ids(pairs: DataFrame, block_pairs: int) -> DataFrame:

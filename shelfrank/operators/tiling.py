@@ -27,8 +27,6 @@ TILE_MATCHES = 4_000_000
 # Queries that are worth a copy of a slice, and scores that are worth a task of their own.
 MIN_BLOCK_ROWS = 200
 MIN_TILE_SCORES = 250_000
-# Beyond this many tiles per core, one task works through several.
-TASKS_PER_CORE = 16
 
 
 def match_in_tiles(
@@ -74,8 +72,7 @@ def match_in_tiles(
 
     blocks = in_tiles(visits, hash_bucket(F.col("layout.blocks"), "id"))
     slices = in_tiles(targets, F.expr("explode(sequence(0, layout.blocks - 1))"))
-    tasks = min(n_tiles, TASKS_PER_CORE * n_cores)
-    return cogroup_blocks(blocks, slices, "tile", tasks).applyInArrow(match_tile, MATCH_LISTS)
+    return cogroup_blocks(blocks, slices, "tile", n_tiles).applyInArrow(match_tile, MATCH_LISTS)
 
 
 def tile_capacity(search: Search, rank: int) -> int:

@@ -1,6 +1,6 @@
 """Spark sessions, and the few things that jobs ask of the cluster behind one."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The environment variable that stands in for that setting on a single machine.
+LOCAL_FOLDER_VARIABLE = "SHELFRANK_LOCAL_FOLDER"
+# Parquet looks up each id of an IN list up to this long. Of a longer one it sees only the ends.
+IDS_PER_LIST = 256
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(IDS_PER_LIST),
     "spark.ui.enabled": "false",
 }
 
@@ -40,7 +45,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor must be able to reach.
 
-    A cluster has to name it. Only a single-machine session falls back to a temporary folder.
+    A cluster has to name it. A single-machine session that doesn't takes the folder that the
+    environment names, or else its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -48,8 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:

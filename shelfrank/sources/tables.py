@@ -14,7 +14,8 @@ class Table:
     """A table's name and columns, and how it is written.
 
     ``key`` names the columns by which upserts replace rows; it need not be unique.
-    ``clustered_by`` is the sort order across files, which lets lookups skip most of them.
+    ``clustered_by`` is the sort order across files, by default the key. Lookups by its first
+    column read only the pages that hold their ids.
     """
 
     name: str
@@ -26,6 +27,10 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        return self.clustered_by or self.key
+
 
 RECS = "recs array<struct<product_id:bigint,score:double>>"
 RATING = "user_id bigint, product_id bigint, score double, ts bigint"
@@ -67,6 +72,8 @@ PRODUCT_FACTORS = Table("product_factors", "product_id bigint, features array<do
 # Lists that the offline model publishes.
 USER_RECS = Table("user_recs", f"user_id bigint, {RECS}")
 PRODUCT_RECS = Table("product_recs", f"product_id bigint, {RECS}")
+# The vectors behind those similarities, which give the pairs that cut lists leave out.
+PRODUCT_REC_VECTORS = Table("product_rec_vectors", PRODUCT_FACTORS.schema)
 
 # Lists that live scoring reads and writes.
 SIMILARITY_LISTS = Table("similarity_lists", f"product_id bigint, {RECS}", key=("product_id",))

@@ -11,8 +11,9 @@ from tests import shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.

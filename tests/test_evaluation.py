@@ -101,7 +101,8 @@ def test_backtest_equals_brute_force(spark, folders):
 
 
 def test_offline_lists_follow_from_one_fitted_model(spark, folders):
-    fitted = training.fit_explicit(Store(spark, folders["odd"]).read(tables.RATINGS))
+    ratings = Store(spark, folders["odd"]).read(tables.RATINGS)
+    fitted = training.fit_explicit(ratings, training.FOR_SIMILARITIES)
     users, products = (
         {r[0]: r.features for r in side.collect()} for side in (fitted.users, fitted.products)
     )
