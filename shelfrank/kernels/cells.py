@@ -1,102 +1,41 @@
-"""Cells of target vectors that score alike, and which of them a query has to visit."""
+"""Cells of target vectors that score alike, and which of them a query should visit."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import list_lengths, row_chunks, to_lists, to_matrix, unit_rows
-
-# Every bound is loosened by this share of its terms, so that rounding can't make it too tight.
-BOUND_SLACK = 1e-9
+from shelfrank.kernels.arrays import row_chunks, to_matrix, unit_rows
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The centres of the cells, in a space where distance means a difference in score.
+class Space:
+    """A space in which the distance of two targets means a difference in their scores.
 
     Targets are multiplied by ``stretch`` and queries by its inverse, which leaves their dot
     products as they are. It is the root of the queries' second moment (Guo et al., 2016), so
     cells are narrow in the directions that queries care about.
-
-    Targets that this geometry doesn't describe, because of their length, go to one more cell
-    after the last. Every query visits that one.
     """
 
-    centres: np.ndarray
     stretch: np.ndarray
     cosine: bool
 
     @classmethod
-    def fit(
-        cls, queries: pa.ChunkedArray, targets: pa.ChunkedArray, count: int, cosine: bool
-    ) -> "Cells":
-        """Up to ``count`` k-means centres, from samples of both sides in random order."""
-        width = np.bincount(list_lengths(targets)).argmax()
-        asked = _regular(queries, width, cosine)
-        moment = asked.T @ asked
-        stretch = np.linalg.cholesky(moment / (np.trace(moment) or 1) + 1e-4 * np.eye(width))
-
-        points = _regular(targets, width, cosine) @ stretch
-        centres = np.unique(points[:count], axis=0)
-        for _ in range(10):
-            nearest = _nearest(points, centres)
-            sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
-            np.add.at(sums, nearest, points)
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        return cls(centres, stretch, cosine)
+    def for_queries(cls, moment: np.ndarray, cosine: bool) -> "Space":
+        padded = moment / (np.trace(moment) or 1) + 1e-4 * np.eye(len(moment))
+        return cls(np.linalg.cholesky(padded), cosine)
 
-    def place(self, targets: pa.Array) -> pa.StructArray:
-        """Each target's ``cell`` and its ``distance`` from that cell's centre."""
-        points, sizes = self._regular(targets) @ self.stretch, list_lengths(targets)
-        cell = _nearest(points, self.centres)
-        distance = np.linalg.norm(points - self.centres[cell], axis=1)
-        cell[sizes != self._width if self.cosine else sizes > self._width] = len(self.centres)
-        return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell", "distance"])
+    def target_points(self, targets: pa.Array) -> np.ndarray:
+        return self._regular(targets) @ self.stretch
 
-    def most_promising(self, queries: pa.Array, count: int) -> np.ndarray:
+    def most_promising(self, queries: pa.Array, centres: np.ndarray, count: int) -> np.ndarray:
         """For each query, the ``count`` cells whose centres score highest, best first."""
-        points = self._query_points(queries)
-        ranked = np.zeros((len(points), min(count, len(self.centres))), np.int32)
-        for rows in row_chunks(len(points), len(self.centres)):
-            ranked[rows] = np.argsort(-points[rows] @ self.centres.T, axis=1)[:, :count]
+        points = self._regular(queries) @ np.linalg.inv(self.stretch).T
+        ranked = np.zeros((len(points), min(count, len(centres))), np.int32)
+        for rows in row_chunks(len(points), len(centres)):
+            ranked[rows] = np.argsort(-points[rows] @ centres.T, axis=1)[:, :count]
         return ranked
 
-    def within_reach(self, queries: pa.Array, to_beat: np.ndarray, radii: np.ndarray) -> pa.Array:
-        """For each query, every cell that could hold a score of at least ``to_beat``.
-
-        No target scores more than its cell's centre, plus the radius times the query's length.
-        """
-        points = self._query_points(queries)
-        radii = radii + BOUND_SLACK * (radii + np.linalg.norm(self.centres, axis=1))
-        if self.cosine:
-            to_beat = np.where(list_lengths(queries) < self._width, -np.inf, to_beat)
-        counts, cells = [np.zeros(0, int)], [np.zeros(0, int)]
-        for rows in row_chunks(len(points), len(self.centres)):
-            leeway = np.linalg.norm(points[rows], axis=1, keepdims=True) * radii
-            reachable = ~(points[rows] @ self.centres.T + leeway < to_beat[rows, None])
-            counts.append(reachable.sum(axis=1))
-            cells.append(np.nonzero(reachable)[1])
-        return to_lists(np.concatenate(cells).astype(np.int32), np.concatenate(counts))
-
-    @property
-    def _width(self) -> int:
-        return len(self.stretch)
-
     def _regular(self, vectors: pa.Array) -> np.ndarray:
-        return _regular(vectors, self._width, self.cosine)
-
-    def _query_points(self, queries: pa.Array) -> np.ndarray:
-        return self._regular(queries) @ np.linalg.inv(self.stretch).T
-
-
-def _regular(vectors: pa.Array, width: int, cosine: bool) -> np.ndarray:
-    points = to_matrix(vectors, width)
-    return np.nan_to_num(unit_rows(points)) if cosine else points
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest, half_squares = np.zeros(len(points), int), (centres**2).sum(axis=1) / 2
-    for rows in row_chunks(len(points), len(centres)):
-        nearest[rows] = (points[rows] @ centres.T - half_squares).argmax(axis=1)
-    return nearest
+        points = to_matrix(vectors, len(self.stretch))
+        return np.nan_to_num(unit_rows(points)) if self.cosine else points

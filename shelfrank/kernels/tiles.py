@@ -48,8 +48,8 @@ class Search:
     def match_tile(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
         """The matches of each query that has any, best first.
 
-        Targets have a ``cell``. Queries may name the only ``cells`` to look in, the target ids
-        that are ``excluded``, and a score ``to_beat`` that they have already found elsewhere.
+        Targets have a ``cell``. Queries may name the only ``cells`` to look in, and the target
+        ids that are ``excluded``.
         """
         targets = targets.sort_by([("cell", "ascending"), ("id", "ascending")])
         row, found, score = self._best(*self._contenders(queries, targets))
@@ -70,8 +70,6 @@ class Search:
         target_ids = targets["id"].to_numpy()
         lowest = UNDEFINED if self.floor is None else np.nextafter(self.floor, np.inf)
         bar = np.full(len(queries), lowest)
-        if "to_beat" in queries.column_names:
-            bar = np.maximum(bar, queries["to_beat"].to_numpy())
         best = np.full((len(queries), self.limit or 0), DROPPED)
 
         for rows, stripe, block in self._blocks(queries, targets):

@@ -1,7 +1,8 @@
-"""Groups of users with similar taste."""
+"""Clusters of vectors, and with them groups of users with similar taste."""
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -12,8 +13,24 @@ from shelfrank.defaults import SEED
 from shelfrank.functions.vectors import distance, resized
 from shelfrank.session import materialize
 
-# Users in one partition of the points that are clustered.
-PARTITION_USERS = 25_000
+PARTITION_POINTS = 25_000
+
+
+def k_means(
+    rows: DataFrame, id_column: str, k: int, seed: int, iterations: int = 20
+) -> tuple[DataFrame, np.ndarray]:
+    """The rows, of which there must be some, with the ``cluster`` of their array ``point``.
+
+    Also returns the centres. K-means samples by partition and row order. Both follow from the
+    data alone here, so any cluster and any file layout give the same result.
+    """
+    partitions = max(math.ceil(rows.count() / PARTITION_POINTS), 4)
+    rows = materialize(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))
+    rows = rows.withColumn("as_vector", array_to_vector("point"))
+    # The block solver fails when there are fewer distinct points than clusters.
+    settings = {"k": k, "seed": seed, "maxIter": iterations, "solver": "row"}
+    model = KMeans(featuresCol="as_vector", predictionCol="cluster", **settings).fit(rows)
+    return model.transform(rows).drop("as_vector"), np.array(model.clusterCenters())
 
 
 def segment_users(users: DataFrame, segments: int, width: int, seed: int = SEED) -> DataFrame:
@@ -21,24 +38,13 @@ def segment_users(users: DataFrame, segments: int, width: int, seed: int = SEED)
 
     ``distance`` is Euclidean, from the user to the mean of their segment's members.
     """
-    points = users.select("user_id", resized("features", width).alias("features"))
-    n_users = points.count()
-    if not n_users:
+    points = users.select("user_id", resized("features", width).alias("point"))
+    if points.isEmpty():
         return points.selectExpr("user_id", "0 AS segment", "0D AS distance")
-
-    # K-means samples by partition and row order. Both follow from the data alone here, so any
-    # cluster and any file layout give the same segments.
-    partitions = max(math.ceil(n_users / PARTITION_USERS), 4)
-    points = materialize(points.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
-    points = points.withColumn("point", array_to_vector("features"))
-    # The block solver fails when there are fewer distinct vectors than segments.
-    k_means = KMeans(
-        featuresCol="point", predictionCol="segment", k=segments, seed=seed, solver="row"
-    )
-    labelled = materialize(k_means.fit(points).transform(points))
-    centre = vector_to_array(Summarizer.mean(F.col("point")))
-    centres = labelled.groupBy("segment").agg(centre.alias("centre"))
+    labelled = materialize(k_means(points, "user_id", segments, seed)[0])
+    centre = vector_to_array(Summarizer.mean(array_to_vector("point")))
+    centres = labelled.groupBy("cluster").agg(centre.alias("centre"))
     # There is one centre per segment, however many users there are.
-    return labelled.join(F.broadcast(centres), "segment").select(
-        "user_id", "segment", distance("features", "centre").alias("distance")
+    return labelled.join(F.broadcast(centres), "cluster").select(
+        "user_id", F.col("cluster").alias("segment"), distance("point", "centre").alias("distance")
     )

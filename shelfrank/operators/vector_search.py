@@ -1,9 +1,9 @@
 """Finds the best-scoring target vectors for every query vector, exactly or approximately.
 
 Both sides are tables of ``(id, features)`` with usable vectors, and neither is collected or
-broadcast. Targets that fit one tile are scanned. More are grouped into cells of vectors that
-score alike: an exact search skips only the cells that provably hold no match, and an approximate
-search visits just the most promising ones.
+broadcast. An exact search scores every pair, as matrix products in bounded tiles: bounds by
+length, angle or cell rule out too few factor vectors to pay for themselves. The approximate search
+is the one for large catalogues. It groups the targets into cells and visits the most promising.
 """
 
 import math
@@ -19,19 +19,17 @@ from pyspark.sql import functions as F
 
 from shelfrank.defaults import SEED
 from shelfrank.functions.numbers import hash_fraction
+from shelfrank.functions.vectors import unit
 from shelfrank.kernels.arrays import from_matrix, list_entries
-from shelfrank.kernels.cells import Cells
-from shelfrank.kernels.tiles import TIE_MARGIN, Search
+from shelfrank.kernels.cells import Space
+from shelfrank.kernels.tiles import Search
 from shelfrank.operators import tiling
+from shelfrank.operators.least_squares import gram_matrix
 from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.segments import k_means
 from shelfrank.session import materialize, run_together
 
-# The centres are the only thing that every task receives, so their number is capped.
-MAX_CELLS = 4_096
-# Targets per cell on which the centres are fitted.
-SAMPLE_PER_CELL = 32
-# Queries that shape the cells, and that show how many an approximate search must visit.
-SAMPLE_QUERIES = 512
+CELL_ITERATIONS = 10
 
 
 class Counted(NamedTuple):
@@ -49,11 +47,6 @@ class Counted(NamedTuple):
         """The most of these vectors that one tile takes as targets."""
         return tiling.tile_capacity(search, self.rank)
 
-    def sample(self, size: int, seed: int) -> DataFrame:
-        """At most ``size`` rows, in a random order that the seed and the ids fix."""
-        draw = hash_fraction(seed, "id")
-        return self.vectors.where(draw * self.n < 2 * size).orderBy(draw, "id").limit(size)
-
 
 def best_matches(
     queries: DataFrame, targets: DataFrame, search: Search, excluded: DataFrame | None = None
@@ -63,93 +56,88 @@ def best_matches(
     ``excluded`` holds pairs of ``(id, match_id)`` that are left out before the limit applies.
     """
     queries, targets = _counted(queries, targets)
-    return _merged(_exact_lists(queries, targets, search, excluded), targets, search)
+    return _merged(_scan(queries, targets, search, excluded), targets, search)
 
 
 def pairs_above(queries: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """``(id, match_id, score)`` for every pair above the floor of a search that has no limit."""
-    return tiling.match_pairs(_exact_lists(*_counted(queries, targets), search, None))
+    return tiling.match_pairs(_scan(*_counted(queries, targets), search))
 
 
 def approximate_matches(
-    queries: DataFrame, targets: DataFrame, search: Search, recall: float = 0.95, seed: int = SEED
+    queries: DataFrame,
+    targets: DataFrame,
+    search: Search,
+    recall: float = 0.95,
+    seed: int = SEED,
+    recall_error: float = 0.01,
 ) -> DataFrame:
     """Like :func:`best_matches`, but finds only about the share ``recall`` of the true matches.
 
-    Scores are true scores. How many cells a query visits is measured on the data at hand.
+    Scores are true scores. The cells are fitted to all targets and shaped by all queries. How
+    many of them to visit is measured by brute force, on as many random queries as keep the
+    standard error of the recall below ``recall_error``.
     """
-    queries, targets = _counted(queries, targets)
+    queries, targets = _counted(queries, _without_hopeless_copies(targets, search.limit))
     if not queries.n or not targets.n:
-        return _scan(queries, targets, search, None)
-    if targets.n > targets.per_tile(search):
-        targets = _without_hopeless_copies(targets, search.limit)
-    sample = materialize(queries.sample(SAMPLE_QUERIES, seed + 1))
-    index = CellIndex.build(sample, targets, search, seed)
-    probes = index.probes_for_recall(sample, recall)
+        return _scan(queries, targets, search)
+    index = CellIndex.build(queries, targets, search, seed)
+    n_trials = max(math.ceil(recall * (1 - recall) / recall_error**2), 1)
+    trials = queries.vectors.orderBy(hash_fraction(seed, "id"), "id").limit(n_trials)
+    probes = index.probes_for_recall(Counted(materialize(trials), n_trials, queries.rank), recall)
     lists = index.match(materialize(index.to_most_promising(queries.vectors, probes)))
     return _merged(lists, targets, search)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Targets placed in cells, with each cell's size and radius.
+    """Targets placed in cells. Tasks receive only the centres, the root of the targets in number.
 
-    Queries are shuffled to shards of several cells, and look only in their own cells there.
+    Targets that the space doesn't describe, because of their length, are in one more cell after
+    the last, which every query visits. Queries are shuffled to shards of several cells.
     """
 
     search: Search
-    cells: Cells
+    space: Space
+    centres: np.ndarray
     targets: Counted
     sizes: dict[int, int]
-    radii: np.ndarray
 
     @classmethod
-    def build(cls, sample: DataFrame, targets: Counted, search: Search, seed: int) -> "CellIndex":
-        """Index ``targets`` for queries like those of a small ``sample``."""
-        count = min(math.ceil(math.sqrt(targets.n) / 2), MAX_CELLS)
-        some_queries, some_targets = run_together(
-            sample.sparkSession,
-            sample.toArrow,
-            targets.sample(count * SAMPLE_PER_CELL, seed).toArrow,
-        )
-        cells = Cells.fit(some_queries["features"], some_targets["features"], count, search.cosine)
-
-        @F.arrow_udf("cell int, distance double")
-        def place(features: pa.Array) -> pa.Array:
-            return cells.place(features)
-
-        placed = targets.vectors.withColumn("place", place("features"))
-        placed = materialize(placed.select("id", "features", "place.*"))
-        sizes, radii = {}, np.zeros(len(cells.centres) + 1)
-        for cell, *extent in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-            sizes[cell], radii[cell] = extent
-        indexed = targets._replace(vectors=placed.drop("distance"))
-        return cls(search, cells, indexed, sizes, radii[:-1])
+    def build(cls, queries: Counted, targets: Counted, search: Search, seed: int) -> "CellIndex":
+        """Cluster all ``targets`` in the space of all ``queries``."""
+        length = F.size("features")
+        width = targets.vectors.agg(F.mode(length, deterministic=True)).first()[0]
+        moment = gram_matrix(queries.vectors.select(unit("features").alias("features")), width)
+        space = Space.for_queries(moment, search.cosine)
+
+        @F.arrow_udf("array<double>")
+        def stretched(features: pa.Array) -> pa.Array:
+            return from_matrix(space.target_points(features))
+
+        points = targets.vectors.withColumn("point", stretched("features"))
+        n_cells = max(math.ceil(math.sqrt(targets.n) / 2), 2)
+        labelled, centres = k_means(points, "id", n_cells, seed, CELL_ITERATIONS)
+        is_irregular = length != width if search.cosine else length > width
+        cell = F.when(is_irregular, len(centres)).otherwise(F.col("cluster")).alias("cell")
+        placed = materialize(labelled.select("id", "features", cell))
+        sizes = dict(placed.groupBy("cell").count().collect())
+        return cls(search, space, centres, targets._replace(vectors=placed), sizes)
 
     def to_most_promising(self, queries: DataFrame, probes: int) -> DataFrame:
         """Add ``cells``: the most promising ones, and the cell of irregular targets if any."""
-        cells, irregular = self.cells, len(self.radii)
+        space, centres = self.space, self.centres
 
         @F.arrow_udf("array<int>")
         def promising(features: pa.Array) -> pa.Array:
-            return from_matrix(cells.most_promising(features, probes))
+            return from_matrix(space.most_promising(features, centres, probes))
 
         chosen = promising("features")
-        if irregular in self.sizes:
-            chosen = F.array_append(chosen, irregular)
+        if len(centres) in self.sizes:
+            chosen = F.array_append(chosen, len(centres))
         return queries.withColumn("cells", chosen)
 
-    def to_remaining(self, visited: DataFrame) -> DataFrame:
-        """Replace the visited ``cells`` by all others that could hold a score of ``to_beat``."""
-        cells, radii = self.cells, self.radii
-
-        @F.arrow_udf("array<int>")
-        def in_reach(features: pa.Array, to_beat: pa.Array) -> pa.Array:
-            return cells.within_reach(features, to_beat.to_numpy(), radii)
-
-        return visited.withColumn("cells", F.array_except(in_reach("features", "to_beat"), "cells"))
-
-    def match(self, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+    def match(self, queries: DataFrame) -> DataFrame:
         """Match each query within its ``cells``, giving one list per tile."""
         per_shard, residents = self._cells_per_shard, Counter()
         for cell, size in self.sizes.items():
@@ -162,24 +150,23 @@ class CellIndex:
         targets = self.targets.vectors.withColumn("shard", F.expr(shard))
         capacity = self.targets.per_tile(self.search)
         return tiling.match_in_tiles(
-            visits, targets, self.search, excluded, visitors, residents, capacity
+            visits, targets, self.search, None, visitors, residents, capacity
         )
 
-    def probes_for_recall(self, sample: DataFrame, recall: float) -> int:
-        """The fewest cells that hold the share ``recall`` of a sample's true matches."""
-        queries = Counted(sample, SAMPLE_QUERIES, self.targets.rank)
-        lists = _scan(queries, self.targets, self.search, None)
+    def probes_for_recall(self, trials: Counted, recall: float) -> int:
+        """The fewest cells that hold the share ``recall`` of some queries' true matches."""
+        lists = _scan(trials, self.targets, self.search)
         truth = (
             tiling.match_pairs(_merged(lists, self.targets, self.search))
             .join(self.targets.vectors.selectExpr("id AS match_id", "cell"), "match_id")
             .groupBy("id")
             .agg(F.collect_list("cell").alias("cells"))
-            .join(sample, "id")
+            .join(trials.vectors, "id")
             .toArrow()
         )
         if not len(truth):
-            return len(self.radii)
-        order = self.cells.most_promising(truth["features"], len(self.radii))
+            return len(self.centres)
+        order = self.space.most_promising(truth["features"], self.centres, len(self.centres))
         # The last column is the cell of irregular targets, which the first probe includes.
         depth = np.pad(np.argsort(order, axis=1), [(0, 0), (0, 1)]) + 1
         return int(np.quantile(depth[list_entries(truth["cells"])], recall, method="higher"))
@@ -187,7 +174,7 @@ class CellIndex:
     @property
     def _cells_per_shard(self) -> int:
         """Shards aim at two thirds of a slice, so that few of them have to be cut in two."""
-        n_cells, room = len(self.radii) + 1, self.targets.per_tile(self.search) / self.targets.n
+        n_cells, room = len(self.centres) + 1, self.targets.per_tile(self.search) / self.targets.n
         return n_cells if room >= 1 else max(int(n_cells * room * 2 / 3), 1)
 
 
@@ -200,38 +187,13 @@ def _merged(lists: DataFrame, targets: Counted, search: Search) -> DataFrame:
     return lists if targets.n <= targets.per_tile(search) else tiling.merge_matches(lists, search)
 
 
-def _exact_lists(
-    queries: Counted, targets: Counted, search: Search, excluded: DataFrame | None
-) -> DataFrame:
-    """Lists that together hold every match."""
-    wants_all = search.limit is None and search.floor is None
-    if wants_all or targets.n <= targets.per_tile(search):
-        return _scan(queries, targets, search, excluded)
-
-    if search.limit and excluded is None:
-        targets = _without_hopeless_copies(targets, search.limit)
-    index = CellIndex.build(queries.sample(SAMPLE_QUERIES, SEED + 1), targets, search, SEED)
-    visited = materialize(index.to_most_promising(queries.vectors, 1))
-    nearby = index.match(visited, excluded)
-
-    # Beyond its first cell, a query needs only scores that reach its worst match so far.
-    to_beat = F.lit(-math.inf if search.floor is None else float(search.floor))
-    if search.limit:
-        nearby = materialize(tiling.merge_matches(nearby, search))
-        worst = nearby.select("id", F.get("matches", search.limit - 1)["score"].alias("worst"))
-        visited, to_beat = visited.join(worst, "id", "left"), F.coalesce("worst", to_beat)
-    visited = visited.withColumn("to_beat", to_beat - TIE_MARGIN).drop("worst")
-    return nearby.union(index.match(materialize(index.to_remaining(visited)), excluded))
-
-
-def _without_hopeless_copies(targets: Counted, limit: int) -> Counted:
+def _without_hopeless_copies(targets: DataFrame, limit: int) -> DataFrame:
     """Equal vectors tie, so only their smallest ids, and one for a query itself, can be chosen."""
-    copies = top_per_group(targets.vectors, ["features"], ["id"], limit + 1)
-    return Counted.of(materialize(copies.drop("pos")))
+    return materialize(top_per_group(targets, ["features"], ["id"], limit + 1).drop("pos"))
 
 
 def _scan(
-    queries: Counted, targets: Counted, search: Search, excluded: DataFrame | None
+    queries: Counted, targets: Counted, search: Search, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Match every query with every target, as one cell."""
     visits = queries.vectors.selectExpr("id", "features", "0 AS shard")

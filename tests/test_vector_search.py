@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from shelfrank.kernels.tiles import Search
 from shelfrank.operators import tiling, vector_search
 from shelfrank.operators.vector_search import CellIndex, Counted
-from tests.support import score
+from tests.support import score, usable_vectors
 
 # Scores are rounded, so that brute force, which adds in another order, finds the same ties.
 DOT = Search(rounded=True)
@@ -92,14 +92,18 @@ def test_many_targets_and_no_query_give_no_list(spark, small_tiles):
     assert vector_search.best_matches(targets.limit(0), targets, SEARCHES["top-cosine"]).isEmpty()
 
 
-def test_bounds_spare_most_cells_when_vectors_cluster(spark):
-    vectors = table(spark, clustered(2_000, 3))
-    index = CellIndex.build(
-        vectors.limit(100), Counted.of(vectors), SEARCHES["top-cosine"], seed=1
-    )
-    first = index.to_most_promising(vectors, 1).selectExpr("*", "0.95D AS to_beat")
-    further = index.to_remaining(first).selectExpr("avg(size(cells))").first()[0]
-    assert further < len(index.radii) / 3
+@pytest.mark.parametrize(("owners", "search"), [("user", DOT), ("product", COSINE)])
+def test_the_index_scores_a_small_share_of_the_sample_pairs(spark, folders, owners, search):
+    def saved(kind):
+        vectors = list(usable_vectors(folders["large"], f"{kind}_factors").items())[:2_000]
+        return Counted.of(table(spark, {key: vector.tolist() for key, vector in vectors}))
+
+    queries, targets = saved(owners), saved("product")
+    index = CellIndex.build(queries, targets, replace(search, limit=20), seed=1)
+    assert sum(index.sizes.values()) == targets.n
+    visits = index.to_most_promising(queries.vectors, index.probes_for_recall(queries, 0.95))
+    scored = sum(index.sizes.get(cell, 0) for row in visits.collect() for cell in row.cells)
+    assert scored < 0.35 * queries.n * targets.n
 
 
 @pytest.mark.parametrize("slice_rows", [400, 4_000])
