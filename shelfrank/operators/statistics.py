@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import HIGHEST_SCORE, LIST_SIZE, LOWEST_SCORE
-from shelfrank.functions.numbers import finite, is_like, rank_key
+from shelfrank.functions.numbers import finite, hash_bucket, is_like, rank_key
 from shelfrank.functions.times import DAY, year_month
 from shelfrank.operators import catalog
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, spread
 from shelfrank.operators.ranking import (
     first_per_group,
     top_per_group,
@@ -25,6 +25,8 @@ from shelfrank.session import materialize
 TOTALS = ["rating_count", "n_scores", "score_sum", "likes"]
 # A sketch of distinct raters has 2 ** 13 registers, for a standard error near 1%.
 SKETCH_BITS = 13
+# The most pairs of a rater and a tag that one product makes in one task.
+RATER_TAGS_PER_SALT = 100_000
 
 
 def totals() -> list[Column]:
@@ -131,13 +133,24 @@ def category_charts(ratings: DataFrame, products: DataFrame, limit: int = LIST_S
 def tag_summary(ratings: DataFrame, products: DataFrame) -> DataFrame:
     """For each tag: its products, and the ratings, raters, likes and mean score that they have."""
     tags = materialize(catalog.tags(products))
-    per_tag = (
-        lookup(tags, product_totals(ratings), "product_id", "left")
-        .groupBy("tag")
-        .agg(F.count("*").alias("n_products"), *summed(*TOTALS))
+    # A product's raters are multiplied by its tags, so a best seller's are first dealt into salts.
+    salts = F.expr(f"int(ceil(rating_count * count / {RATER_TAGS_PER_SALT}))")
+    rated = materialize(
+        product_totals(ratings)
+        .join(tags.groupBy("product_id").count(), "product_id")
+        .withColumn("salts", salts)
+    )
+    tagged = lookup(tags, rated, "product_id", "left")
+    per_tag = tagged.groupBy("tag").agg(F.count("*").alias("n_products"), *summed(*TOTALS))
+
+    keys = ["product_id", "salt"]
+    salted_tags = tagged.selectExpr("product_id", "tag", "explode(sequence(0, salts - 1)) AS salt")
+    salted_raters = lookup(rated_pairs(ratings), rated, "product_id").select(
+        *PAIR, hash_bucket(F.col("salts"), "user_id").alias("salt")
     )
     raters = (
-        lookup(rated_pairs(ratings), tags, "product_id")
+        spread(salted_raters, *keys)
+        .join(salted_tags, keys)
         .groupBy("tag")
         .agg(F.count_distinct("user_id").alias("n_raters"))
     )

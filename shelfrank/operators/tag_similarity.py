@@ -1,113 +1,129 @@
 """Each product's most similar others by tags, exactly, without pairing all holders of a tag.
 
-A tag weighs the logarithm of how rare it is, and similarity is the cosine of the weights. So
-among all products that share a given set of tags with a product, the shortest vectors are the
-most similar. That gives a small set of candidates which is certain to hold the true best:
+A tag weighs the logarithm of how rare it is, and similarity is the cosine of the weights. Products
+with equal vectors are one *kind*, and are searched once. Walking a vector from its rarest tag, the
+*rest* at a tag is the length from there on. Two vectors are at most as similar as the product of
+their rests at the first tag that they share.
 
-* the other holders of each of its rare tags, and
-* for each combination of its common tags, the few shortest vectors that have them all.
+The holders of each tag are sorted by their rest and cut into chunks. Every kind first visits the
+head of each of its tags, which sets the bar for its list. It then visits only the chunks whose
+bound reaches that bar. A visit returns its few best matches, never all pairs.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_SIZE
 from shelfrank.functions.numbers import hash_bucket, rank_key
-from shelfrank.functions.vectors import total
+from shelfrank.kernels.tags import KIND_PAIRS, best_holders
 from shelfrank.operators import catalog
 from shelfrank.operators.joins import lookup, spread
-from shelfrank.operators.neighbours import EDGE, mirrored_where
-from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.lists import collect_sorted
+from shelfrank.operators.ranking import top_per_group, with_position
 from shelfrank.session import materialize
 
-# A tag is common if more products than this have it.
-RARE_TAG_PRODUCTS = 64
-# A product with more common tags than this is wide: it has too many combinations, and is
-# compared with all holders of its tags instead.
-MAX_COMBINED_TAGS = 12
+# One task compares a chunk of holders with a block of visitors.
+CHUNK_HOLDERS = 1_024
+BLOCK_VISITORS = 4_096
+# Bounds are loosened by this much, so that rounding can't make one too tight.
+BOUND_SLACK = 1e-12
 
 
 def similar_by_tags(
-    products: DataFrame,
-    limit: int = LIST_SIZE,
-    rare_tag_products: int = RARE_TAG_PRODUCTS,
-    max_combined_tags: int = MAX_COMBINED_TAGS,
+    products: DataFrame, limit: int = LIST_SIZE, chunk_holders: int = CHUNK_HOLDERS
 ) -> DataFrame:
     """``(product_id, pos, other_id, sim)`` for each product's best similarities above 0."""
-    held = _weighted(materialize(catalog.tags(products)), rare_tag_products)
-    # Decimals add up exactly in any order, so equal vectors get exactly equal lengths.
-    vectors = held.groupBy("product_id").agg(
-        F.expr("sqrt(sum(CAST(square AS decimal(38, 28)))) AS length"),
-        F.expr(f"count_if(chunks > 1) > {max_combined_tags} AS is_wide"),
-    )
-    held = materialize(lookup(held, vectors, "product_id"))
-    combined = "collect_list((tag, square)) FILTER (WHERE chunks > 1 AND NOT is_wide)"
-    profiles = materialize(
-        held.groupBy("product_id", "length").agg(F.expr(f"sort_array({combined}) AS common"))
+    # A kind's list has one more place, since it may hold the very product that it is for.
+    places = limit + 1
+    vectors = materialize(_unit_vectors(materialize(catalog.tags(products))))
+    kinds = materialize(
+        top_per_group(vectors, ["vector"], ["product_id"], places)
+        .groupBy("vector")
+        .agg(F.expr("bigint(min(product_id)) AS kind"), F.collect_list("product_id").alias("ids"))
     )
-
-    candidates = (
-        _by_single_tags(held)
-        .union(_by_combinations(profiles, limit))
-        .groupBy(*EDGE)
-        .agg(F.sum("square").alias("single_tags"))
+    members = kinds.selectExpr("kind AS other_kind", "explode(ids) AS other_id")
+    others = lookup(_nearest_kinds(kinds, places, chunk_holders), members, "other_kind")
+    lists = (
+        top_per_group(others, ["kind"], [rank_key("sim").desc(), "other_id"], places)
+        .groupBy("kind")
+        .agg(collect_sorted("(other_id, sim)").alias("others"))
+        .join(kinds, "kind")
     )
-    paired = lookup(candidates.where("product_id != other_id"), profiles, "product_id")
-    paired = lookup(paired, profiles.toDF("other_id", "other_length", "other_common"), "other_id")
-    overlap = F.col("single_tags") + total("array_intersect(common, other_common).square")
-    scored = paired.select(*EDGE, (overlap / F.expr("length * other_length")).alias("sim"))
-    best = top_per_group(scored, ["product_id"], [rank_key("sim").desc(), "other_id"], limit)
-    return best.select("product_id", "pos", "other_id", "sim")
+    own_list = f"slice(filter(others, other -> other.other_id != product_id), 1, {limit})"
+    entries = lookup(vectors, lists, "vector").selectExpr("product_id", f"posexplode({own_list})")
+    return entries.selectExpr("product_id", "pos + 1 AS pos", "col.*")
 
 
-def _weighted(tags: DataFrame, rare_tag_products: int) -> DataFrame:
-    """Add each tag's squared weight, and the ``chunks`` of a rare tag's size that its holders fill.
+def _unit_vectors(tags: DataFrame) -> DataFrame:
+    """Each product's ``vector`` of ``(holders, tag, weight)``, rarest first.
 
-    A tag that every product has weighs nothing and is left out.
+    A tag that all products have weighs nothing. One that no other has counts only in the length.
     """
     n_products = tags.select("product_id").distinct().count()
-    weights = (
-        tags.groupBy("tag")
-        .count()
-        .where(f"count < {n_products}")
-        .selectExpr(
-            "tag",
-            f"pow(ln({n_products} / count), 2) AS square",
-            f"int(ceil(count / {rare_tag_products})) AS chunks",
-        )
+    counts = tags.groupBy("tag").agg(F.count("*").alias("holders")).where(f"holders < {n_products}")
+    weighted = lookup(tags, counts, "tag").selectExpr("*", f"ln({n_products} / holders) AS weight")
+    # Decimals add up exactly in any order, so equal vectors get exactly equal lengths.
+    profiles = weighted.groupBy("product_id").agg(
+        F.expr("sqrt(sum(CAST(weight * weight AS decimal(38, 28)))) AS length"),
+        F.expr("collect_list((holders, tag, weight)) FILTER (WHERE holders > 1) AS shared"),
     )
-    return lookup(tags, weights, "tag")
+    scaled = F.transform(
+        F.sort_array("shared"), lambda x: x.withField("weight", x["weight"] / F.col("length"))
+    )
+    return profiles.where("size(shared) > 0").select("product_id", scaled.alias("vector"))
 
 
-def _by_single_tags(held: DataFrame) -> DataFrame:
-    """A pair and a ``square`` for each shared tag that is rare or belongs to a wide product."""
-    seekers = held.where("chunks = 1 OR is_wide").selectExpr(
-        "tag", "explode(sequence(0, chunks - 1)) AS chunk", "product_id", "square"
-    )
-    holders = held.select(
-        "tag",
-        hash_bucket(F.col("chunks"), "product_id").alias("chunk"),
-        F.expr("product_id AS other_id"),
-        F.expr("chunks = 1 OR is_wide AS seeks_too"),
+def _nearest_kinds(kinds: DataFrame, limit: int, chunk_holders: int) -> DataFrame:
+    """``(kind, other_kind, sim)`` for each kind's most similar ones, itself among them."""
+    from_last = Window.partitionBy("kind").orderBy(F.desc("holders"), F.desc("tag"))
+    rests = kinds.select("kind", F.inline("vector")).select(
+        "kind", "tag", F.sqrt(F.sum(F.expr("weight * weight")).over(from_last)).alias("rest")
     )
-    keys = ["tag", "chunk"]
-    pairs = spread(seekers, *keys).join(spread(holders, *keys), keys)
-    return mirrored_where(pairs, "NOT seeks_too", "square")
-
-
-def _by_combinations(profiles: DataFrame, limit: int) -> DataFrame:
-    """Each product with the shortest vectors that have any combination of its common tags."""
-    chosen_tags = "filter(common.tag, (tag, i) -> bit_get(chosen, i) = 1) AS combination"
-    combinations = (
-        spread(profiles.where("size(common) > 0"), "product_id")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(common)) - 1)) AS chosen")
-        .selectExpr("product_id", "length", chosen_tags)
+    postings = with_position(rests, ["tag", F.desc("rest"), "kind"])
+    postings = postings.withColumn("chunk", F.expr(f"pos div {chunk_holders}"))
+    is_head = F.col("first") - F.min("first").over(Window.partitionBy("tag")) < limit
+    stretches = materialize(
+        postings.groupBy("tag", "chunk")
+        .agg(F.max("rest").alias("top"), F.min("kind").alias("least"), F.min("pos").alias("first"))
+        .withColumn("is_head", is_head)
     )
-    shortest = (
-        top_per_group(combinations, ["combination"], ["length", "product_id"], limit + 1)
-        .groupBy("combination")
-        .agg(F.collect_list("product_id").alias("others"))
-        .where("size(others) > 1")
-    )
-    proposed = lookup(combinations, shortest, "combination")
-    return proposed.selectExpr("product_id", "explode(others) AS other_id", "0D AS square")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        distinct = pairs.repartition("kind").distinct()
+        return top_per_group(distinct, ["kind"], [rank_key("sim").desc(), "other_kind"], limit)
+
+    seekers = postings.select("kind", "tag", "rest")
+    first_visits = lookup(seekers, stretches.where("is_head"), "tag")
+    nearby = materialize(best(_visit(first_visits, postings, kinds, limit)))
+    bars = nearby.where(F.col("pos") == limit).drop("pos")
+    bar = F.struct(rank_key("sim"), -F.col("other_kind"))
+    bound = rank_key(F.expr(f"rest * top + {BOUND_SLACK}"))
+
+    tails = stretches.where("NOT is_head")
+    tops = tails.groupBy("tag").agg(F.max("top").alias("top"))
+    hopeful = lookup(seekers.join(bars, "kind"), tops, "tag").where(bound >= rank_key("sim"))
+    can_win = F.struct(bound, -F.col("least")) > bar
+    later_visits = lookup(hopeful.drop("top"), tails, "tag").where(can_win)
+    return best(nearby.drop("pos").union(_visit(later_visits, postings, kinds, limit))).drop("pos")
+
+
+def _visit(visits: DataFrame, postings: DataFrame, kinds: DataFrame, limit: int) -> DataFrame:
+    """The best holders of the ``chunk`` for the ``kind`` of each visit."""
+
+    def compare(visitors: pa.Table, holders: pa.Table) -> pa.Table:
+        return best_holders(visitors, holders, limit)
+
+    visits = materialize(visits.select("kind", "chunk").distinct())
+    sizes = visits.groupBy("chunk").agg(F.expr(f"int(ceil(count(*) / {BLOCK_VISITORS})) AS blocks"))
+
+    def in_blocks(rows: DataFrame, block: Column) -> GroupedData:
+        sized = lookup(rows.join(kinds, "kind"), sizes, "chunk")
+        placed = sized.select("chunk", block.alias("block"), "kind", "vector")
+        # Naming the columns anew keeps the two sides apart, which both come from the kinds.
+        return spread(placed.toDF(*placed.columns), "chunk", "block").groupBy("chunk", "block")
+
+    visitors = in_blocks(visits, hash_bucket(F.col("blocks"), "kind"))
+    every_block = F.expr("explode(sequence(0, blocks - 1))")
+    holders = in_blocks(postings.select("kind", "chunk").distinct(), every_block)
+    return visitors.cogroup(holders).applyInArrow(compare, KIND_PAIRS)

@@ -8,6 +8,7 @@ from shelfrank.functions.vectors import cosine
 from shelfrank.operators import co_ratings, dense_similarity, sparse_similarity, tag_similarity
 from shelfrank.plain_sql import sql_of
 from shelfrank.plans import recommendations, similarities
+from shelfrank.plans.statistics import tag_rating_summary
 from shelfrank.sources import tables
 from shelfrank.sources.store import Store
 from tests import shop
@@ -70,16 +71,54 @@ def tagged_catalogue(tmp_path_factory):
     return shop.write(tmp_path_factory.mktemp("tagged"), {tables.PRODUCTS: products})
 
 
-@pytest.mark.parametrize(("rare", "combined"), [(1, 12), (8, 12), (8, 3), (30, 0)])
-def test_common_tags_give_exact_neighbours(spark, tagged_catalogue, concurrently, rare, combined):
-    def check(rare, combined):
+@pytest.mark.parametrize("chunk_holders", [1, 8, 30, 1_024])
+def test_common_tags_give_exact_neighbours(spark, tagged_catalogue, concurrently, chunk_holders):
+    def check(chunk_holders):
         products = Store(spark, tagged_catalogue).read(tables.PRODUCTS)
         expected = run_sql(tagged_catalogue, sql_of(similarities.tag_similar_products))
-        assert_same_rows(tag_similarity.similar_by_tags(products, 20, rare, combined), expected)
+        assert_same_rows(tag_similarity.similar_by_tags(products, 20, chunk_holders), expected)
 
     concurrently(check)
 
 
+def count_rows_of(monkeypatch, module, name):
+    """A list that gets the number of rows that each call of the module's function returns."""
+    function, counts = getattr(module, name), []
+
+    def counting(*arguments):
+        result = function(*arguments)
+        counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def test_many_common_tags_make_few_rows(spark, tmp_path, monkeypatch):
+    draw, tags = random.Random(1), [f"t{no}" for no in range(40)]
+    products = [(no, "", "", "", "|".join(draw.sample(tags, 9 + no % 5))) for no in range(1_000)]
+    folder = shop.write(tmp_path, {tables.PRODUCTS: products})
+    candidates = count_rows_of(monkeypatch, tag_similarity, "_visit")
+    query = similarities.tag_similar_products
+    assert_same_rows(query(spark, folder), run_sql(folder, sql_of(query)))
+    assert sum(candidates) < 12 * 20 * 1_000
+
+
+def test_a_robots_weak_pairs_never_become_rows(spark, monkeypatch):
+    robot = [(0, product, 3.0) for product in range(600)]
+    people = [(1 + 9 * p + no, p, 3.0) for p in range(600) for no in range(1 if p % 4 == 0 else 9)]
+    ratings = spark.createDataFrame(robot + people, "user_id long, product_id long, score double")
+    made = count_rows_of(monkeypatch, sparse_similarity, "co_rating_sums")
+    strong = sparse_similarity.strong_pairs(sparse_similarity.unit_weights(ratings), 0.3)
+    assert sum(made) == strong.count() == 150 * 149 // 2
+
+
+def test_salting_the_raters_of_best_sellers_changes_no_tag_summary(spark, folders, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.statistics.RATER_TAGS_PER_SALT", 5)
+    expected = run_sql(folders["odd"], sql_of(tag_rating_summary))
+    assert_same_rows(tag_rating_summary(spark, folders["odd"]), expected)
+
+
 APPROXIMATE_QUERIES = {
     "product_factors": similarities.approx_similar_products,
     "user_factors": recommendations.approx_user_top_products,
