@@ -62,7 +62,9 @@ def fold_in_users(
 ) -> DataFrame:
     """Give the users whom ``model`` lacks a vector in the store's model, and return them."""
     new_users = materialize(training.fold_in(events, model, rank, FitSettings.reg_param))
-    current_release(store).tables.upsert(tables.USER_FACTORS, new_users, label)
+    release = current_release(store).tables
+    release.upsert(tables.USER_FACTORS, new_users, label)
+    release.fold(tables.USER_FACTORS)
     return new_users
 
 

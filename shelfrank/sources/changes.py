@@ -1,4 +1,4 @@
-"""Upserts on plain files: each one is a folder of changed rows that readers lay over the table.
+"""Upserts on plain files: each is a folder of changed rows, until it is folded into the table.
 
 Writing costs as much as the change, however large the table. A change counts only once its
 folder is complete, and it carries a label, so a job that is stopped and run again applies it
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 CHANGE_COLUMNS = "change_no bigint, is_removed boolean"
 # The number that stands for the table's own files. Changes are numbered from 1.
 BASE = 0
+# Labels of the entries without rows, which say that the table's own files became current.
+FOLDED, REPLACED = "+folded", "+replaced"
 
 
 class Change(NamedTuple):
@@ -46,6 +48,17 @@ def in_force(changes: list[Change]) -> list[Change]:
     return kept
 
 
+def pending(changes: list[Change]) -> list[Change]:
+    """The changes in force that the table's own files don't hold yet."""
+    return [change for change in in_force(changes) if change.label not in (FOLDED, REPLACED)]
+
+
+def labelled(changes: list[Change], label: str) -> Change | None:
+    """The change with this label, unless the table was replaced since."""
+    last = next((c for c in reversed(changes) if c.label in (label, REPLACED)), None)
+    return last if last and last.label == label else None
+
+
 def due_for_merging(current: list[Change], count: int) -> list[Change]:
     """The last ``count`` changes if they are of like size, else none.
 

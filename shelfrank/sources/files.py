@@ -12,10 +12,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file or folder at ``path``; 0 if there is none."""
     file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:

@@ -11,9 +11,15 @@ from shelfrank.sources import changes, files
 from shelfrank.sources.changes import Change
 from shelfrank.sources.tables import Table
 
+# A lookup reads at least one page per id, so clustered Parquet tables get small ones.
+LOOKUP_PAGES = {"parquet.page.row.count.limit": "512"}
+
 
 class Store:
-    """A folder in which each table is ``<name>.<format>``, a file or a folder of files."""
+    """A folder in which each table is ``<name>.<format>``, a file or a folder of files.
+
+    Upserts wait in the folder ``_changes`` until they are folded into their table's files.
+    """
 
     def __init__(
         self,
@@ -43,11 +49,11 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether anything was ever written to the table."""
-        return files.exists(self.spark, self.path(table))
+        return files.exists(self.spark, self.path(table)) or bool(self._changes(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with all finished upserts applied."""
-        current = changes.in_force(self._changes(table))
+        current = changes.pending(self._changes(table))
         if not current:
             return self._read_base(table)
         changed = self._read_changes(table, current)
@@ -63,21 +69,24 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the table with ``rows``, which must not be derived from it."""
-        self._writer(_laid_out(table, rows)).mode("overwrite").save(self.path(table))
-        files.mark_finished(self.spark, self.path(table))
+        self._write_base(table, rows)
+        if self._changes(table):
+            self._mark_current(table, changes.REPLACED)
 
     def was_written(self, table: Table) -> bool:
-        """Whether a :meth:`replace` of the table has run to its end."""
-        return files.is_finished(self.spark, self.path(table))
+        """Whether the table was written as a whole, and to its end."""
+        pending = changes.pending(self._changes(table))
+        is_being_folded = bool(pending) and pending[0].since == changes.BASE
+        return is_being_folded or files.is_finished(self.spark, self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to a table that :meth:`replace` wrote."""
-        self._writer(_laid_out(table, rows)).mode("append").save(self.path(table))
+        self._writer(table, _laid_out(table, rows)).mode("append").save(self.path(table))
 
     def write_part(self, table: Table, rows: DataFrame, label: str) -> None:
         """Write one labelled part of a table made of parts. A repeated label replaces its part."""
         folder = self._part_path(table, label)
-        self._writer(rows.select(*table.columns)).mode("overwrite").save(folder)
+        self._writer(table, rows.select(*table.columns)).mode("overwrite").save(folder)
         files.mark_finished(self.spark, folder)
 
     def has_part(self, table: Table, label: str) -> bool:
@@ -91,9 +100,10 @@ class Store:
 
         Nothing happens if a change with this label was made before. Either way the result is
         the rows that the labelled change wrote, so later steps of a replayed job see the same.
+        Other programs see the change after :meth:`fold`.
         """
         label = quote(label, safe="")
-        change = next((c for c in self._changes(table) if c.label == label), None)
+        change = changes.labelled(self._changes(table), label)
         if change is None:
             marked = rows.select(*table.columns, F.lit(False).alias("is_removed"))
             if removed_keys is not None:
@@ -103,30 +113,53 @@ class Store:
         return _present(table, self._read_changes(table, [change]))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Swap in ``rows`` as the whole of a keyed table. They may be derived from it."""
+        """Swap in ``rows`` as the whole of a keyed table. They may be derived from it.
+
+        They are first written as a change that stands for the whole table, so a stop during the
+        overwrite loses nothing, and the next :meth:`fold` completes it.
+        """
         marked = rows.select(*table.columns, F.lit(False).alias("is_removed"))
-        self._write_change(table, marked, since=changes.BASE)
+        whole = self._write_change(table, marked, since=changes.BASE)
+        self._write_base(table, self._read_changes(table, [whole]))
+        self._own_folders.add(self._mark_current(table, changes.FOLDED))
+        self._own_folders.remove_if_own(self._change_path(table, whole))
 
-    def consolidate(self, table: Table, at_a_time: int = 10) -> None:
-        """Merge the table's changes as they pile up, so that readers open only a few.
+    def fold(self, table: Table) -> None:
+        """Apply the pending upserts to the table's files, which any program can then read."""
+        if changes.pending(self._changes(table)):
+            self.rewrite(table, self.read(table))
 
-        A change that this run wrote is removed one merge after it was absorbed, which leaves
-        running readers time to finish.
+    def consolidate(self, table: Table, at_a_time: int = 10, fold_share: float = 0.25) -> None:
+        """Merge the table's changes as they pile up, or fold them at ``fold_share`` of its size.
+
+        Either way a changed row is rewritten only a few times. A change that this run wrote is
+        removed one merge after it was absorbed, so the last batch can always be replayed.
         """
         history = self._changes(table)
-        current = changes.in_force(history)
-        absorbed_earlier = set(history) - set(current)
-        while due := changes.due_for_merging(current, at_a_time):
-            net = changes.net(self._read_changes(table, due), table.key)
-            current[-len(due) :] = [self._write_change(table, net, since=due[0].since)]
-            for change in absorbed_earlier:
-                self._own_folders.remove_if_own(self._change_path(table, change))
+        current = changes.pending(history)
+        if not changes.due_for_merging(current, at_a_time):
+            return
+        waiting = sum(files.size(self.spark, self._change_path(table, c)) for c in current)
+        if waiting >= fold_share * files.size(self.spark, self.path(table)):
+            self.fold(table)
+        else:
+            while due := changes.due_for_merging(current, at_a_time):
+                net = changes.net(self._read_changes(table, due), table.key)
+                ranged = net.repartitionByRange(*table.order)
+                current[-len(due) :] = [self._write_change(table, ranged, since=due[0].since)]
+        for change in set(history) - set(changes.in_force(history)):
+            self._own_folders.remove_if_own(self._change_path(table, change))
 
     def _reader(self, schema: str) -> DataFrameReader:
         return self.spark.read.format(self.format).options(**self.options).schema(schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).options(**self.options)
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        layout = LOOKUP_PAGES if table.order and self.format == "parquet" else {}
+        return rows.write.format(self.format).options(**layout | self.options)
+
+    def _write_base(self, table: Table, rows: DataFrame) -> None:
+        self._writer(table, _laid_out(table, rows)).mode("overwrite").save(self.path(table))
+        files.mark_finished(self.spark, self.path(table))
 
     def _read_base(self, table: Table) -> DataFrame:
         return self._reader(table.schema).load(self.path(table)).drop("part")
@@ -135,12 +168,12 @@ class Store:
         return f"{self.path(table)}/part={quote(label, safe='')}"
 
     def _change_path(self, table: Table, change: Change) -> str:
-        return f"{self.path(table)}/_changes/{change.folder}"
+        return f"{self.location}/_changes/{table.name}/{change.folder}"
 
     def _changes(self, table: Table) -> list[Change]:
-        if not table.key or not files.is_folder(self.spark, self.path(table)):
+        if not table.key:
             return []
-        names = files.finished_children(self.spark, f"{self.path(table)}/_changes")
+        names = files.finished_children(self.spark, f"{self.location}/_changes/{table.name}")
         return [Change.from_folder(name) for name in names]
 
     def _read_changes(self, table: Table, wanted: list[Change]) -> DataFrame:
@@ -152,24 +185,34 @@ class Store:
     ) -> Change:
         if not table.key:
             raise ValueError(f"{table.name} has no key, so it can only be replaced or added to")
-        number = max((change.number for change in self._changes(table)), default=0) + 1
+        number = self._next_number(table)
         change = Change(number, number if since is None else since, label)
         folder = self._change_path(table, change)
         numbered = marked.withColumn("change_no", F.lit(change.number).cast("bigint"))
-        self._writer(numbered).mode("overwrite").save(folder)
+        in_order = numbered.sortWithinPartitions(*table.order)
+        self._writer(table, in_order).mode("overwrite").save(folder)
         files.mark_finished(self.spark, folder)
         self._own_folders.add(folder)
         return change
 
+    def _mark_current(self, table: Table, label: str) -> str:
+        folder = self._change_path(table, Change(self._next_number(table), changes.BASE, label))
+        files.mark_finished(self.spark, folder)
+        return folder
+
+    def _next_number(self, table: Table) -> int:
+        return max((change.number for change in self._changes(table)), default=0) + 1
+
 
 class ConnectorStore:
     """Tables behind a Spark connector that names them by an option, such as a document store.
 
-    It serves the jobs that read and replace whole tables: load, statistics and offline model.
+    Any job can read its input from one, and jobs that replace whole tables can write to one.
+    Without a ``table_option``, the options name one table by themselves.
     """
 
     def __init__(
-        self, spark: SparkSession, format: str, table_option: str, options: Mapping[str, str]
+        self, spark: SparkSession, format: str, table_option: str | None, options: Mapping[str, str]
     ):
         self.spark = spark
         self.format = format
@@ -180,6 +223,10 @@ class ConnectorStore:
         """The table's rows, under its declared schema."""
         return self.spark.read.load(format=self.format, schema=table.schema, **self._address(table))
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The same, since such stores read a table that was never written as empty."""
+        return self.read(table)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the table. Indexes for lookups are the business of the store behind it."""
         writer = rows.select(*table.columns).write
@@ -190,7 +237,7 @@ class ConnectorStore:
         self.replace(Table(f"{table.name}_{label}", table.schema), rows)
 
     def _address(self, table: Table) -> dict[str, str]:
-        return {**self.options, self.table_option: table.name}
+        return self.options | ({self.table_option: table.name} if self.table_option else {})
 
 
 AnyStore = Store | ConnectorStore
@@ -203,10 +250,10 @@ def _present(table: Table, changed_rows: DataFrame) -> DataFrame:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns, range-sorted across files if the table asks for it."""
     rows = rows.select(*table.columns)
-    if not table.clustered_by:
+    if not table.order:
         return rows
     # The input partition is the last range key, so that even copies of one row can be split.
     ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(
-        *table.clustered_by, "origin"
+        *table.order, "origin"
     )
-    return ranged.drop("origin").sortWithinPartitions(*table.clustered_by)
+    return ranged.drop("origin").sortWithinPartitions(*table.order)

@@ -88,7 +88,7 @@ def start_bursts(
     def write_batch(batch: DataFrame, label: str) -> None:
         moments = batch.selectExpr("*", "ts AS first_ts", "ts AS last_ts", "1 AS n_events")
         of_these_users = ids_filter(batch, "user_id")
-        stored = of_these_users(target.read_or_empty(VISITS))
+        stored = _near(of_these_users(target.read_or_empty(VISITS)), batch, gap)
         pieces = materialize(_number_visits(stored, _merged(moments, "slot_start"), gap))
         changed, absorbed = _merged(pieces, "visit_no"), pieces.where("NOT is_new")
 
@@ -103,6 +103,14 @@ def start_bursts(
     return run.start(slotted, write_batch, [VISITED_PRODUCTS, BURSTS, VISITS])
 
 
+def _near(visits: DataFrame, events: DataFrame, gap: int) -> DataFrame:
+    """The visits that their user's new events can reach, which leaves out a robot's long past."""
+    spans = events.groupBy("user_id").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
+    distance = F.greatest(F.try_subtract("since", "last_ts"), F.try_subtract("first_ts", "until"))
+    is_near = F.coalesce(distance <= gap, F.lit(True))
+    return lookup(visits, spans, "user_id").where(is_near).select(*visits.columns)
+
+
 def _merged(intervals: DataFrame, by: str) -> DataFrame:
     """One interval for each user and value of ``by``."""
     ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")

@@ -1,5 +1,6 @@
 """Replacing, upserting and releasing tables, also when a writer stops halfway."""
 
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,15 +72,45 @@ def test_consolidation_keeps_the_rows_and_removes_only_its_own_folders(spark, st
     earlier_run.upsert(NOTES, notes((9, "earlier")), "earlier", removed_keys=notes((0, "")))
     for step in range(7):
         store.upsert(NOTES, notes((1 + step % 2, f"step {step}")), f"step{step}")
-        store.consolidate(NOTES, at_a_time=3)
+        store.consolidate(NOTES, at_a_time=3, fold_share=math.inf)
 
     assert rows(store.read(NOTES)) == [(1, "step 6"), (2, "step 5"), (8, "kept"), (9, "earlier")]
     # The second merge removes what the first one absorbed, except the earlier run's change.
-    folders = sorted(path.name for path in Path(store.path(NOTES), "_changes").iterdir())
+    folders = sorted(path.name for path in Path(store.location, "_changes", "notes").iterdir())
     labels = [Change.from_folder(name).label or "merged" for name in folders]
     assert labels == ["earlier", "merged", "step2", "step3", "step4", "merged", "step5", "step6"]
 
 
+def test_folded_changes_leave_plain_clustered_files_and_stay_applied(spark, store, notes):
+    store.replace(NOTES, notes((5, "kept"), (3, "gone"), (1, "old")))
+    for step in range(5):
+        store.upsert(NOTES, notes((1, f"step {step}"), (9 - step, "")), f"s{step}", notes((3, "")))
+        store.consolidate(NOTES, at_a_time=2)
+    store.fold(NOTES)
+    assert rows(store.upsert(NOTES, notes((1, "replayed")), "s4")) == [(1, "step 4"), (5, "")]
+
+    expected = [(1, "step 4"), *((key, "") for key in range(5, 10))]
+    assert rows(spark.read.parquet(store.path(NOTES))) == rows(store.read(NOTES)) == expected
+    assert pq.read_table(store.path(NOTES))["id"].to_pylist() == [key for key, _ in expected]
+    store.replace(NOTES, notes())
+    assert rows(store.upsert(NOTES, notes((2, "anew")), "s4")) == rows(store.read(NOTES))
+
+
+def test_a_fold_that_stops_during_the_overwrite_loses_nothing(
+    spark, store, notes, failing, monkeypatch
+):
+    store.replace(NOTES, notes((1, "a"), (2, "b")))
+    store.upsert(NOTES, notes((2, "c")), "change")
+    with monkeypatch.context() as patch, pytest.raises(WRITE_FAILURES):
+        patch.setattr("shelfrank.sources.store._laid_out", lambda table, content: failing)
+        store.fold(NOTES)
+
+    restarted = Store(spark, store.location)
+    assert restarted.was_written(NOTES) and rows(restarted.read(NOTES)) == [(1, "a"), (2, "c")]
+    restarted.fold(NOTES)
+    assert rows(spark.read.parquet(store.path(NOTES))) == [(1, "a"), (2, "c")]
+
+
 def test_merging_keeps_both_open_folders_and_rewrites_logarithmic():
     current, number, rewritten = [], 0, 0
     for _ in range(10_000):
