@@ -5,18 +5,19 @@ import inspect
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators import training
 from shelfrank.operators.live_scoring import BONUS_SCORES
-from shelfrank.operators.similarity_sources import StoredSimilarity
+from shelfrank.operators.similarity_sources import ModelSimilarity, Similarity, StoredSimilarity
 from shelfrank.operators.training import FitSettings
 from shelfrank.plans import ingest, models, recommendations, refresh, serving, statistics, tuning
 from shelfrank.registry import all_queries
-from shelfrank.session import build_session
+from shelfrank.session import build_session, materialize
 from shelfrank.sources import feeds, tables
 from shelfrank.sources.store import AnyStore, ConnectorStore, Store
 from shelfrank.streaming import charts, histories, landing, model_serving, monitoring, recommender
@@ -64,11 +65,18 @@ GRID = {
 STREAM = {
     "--feed": dict(help="folder whose rating_messages or rating_events grow (default: the store)"),
     "--kafka": dict(nargs=2, metavar=("SERVERS", "TOPIC"), help="read a topic instead"),
+    "--kafka-option": dict(
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="for Spark's Kafka source, such as credentials, starting offsets or a batch bound",
+    ),
     "--checkpoint": dict(required=True, help="folder for this stream's progress"),
     "--interval": dict(default=BATCH_INTERVAL, help="time between batches"),
     "--once": dict(action="store_true", help="work through what has arrived, then stop"),
 }
 SERVING = {
+    **CONNECTOR,
     **STREAM,
     "--bonus": dict(choices=BONUS_SCORES, default="none", help="for likes and dislikes"),
     "--publish": dict(
@@ -77,9 +85,18 @@ SERVING = {
         help="also append each batch's lists to this data source, which should upsert by user_id",
     ),
 }
-SIMILARITY_TABLES = {table.name: table for table in (tables.SIMILARITY_LISTS, tables.PRODUCT_RECS)}
 SIMILARITIES = {
-    "--similarities": dict(choices=SIMILARITY_TABLES, default=tables.SIMILARITY_LISTS.name)
+    "--similarities": dict(
+        choices=[tables.SIMILARITY_LISTS.name, tables.PRODUCT_RECS.name],
+        default=tables.SIMILARITY_LISTS.name,
+    )
+}
+HISTORY = {
+    "--history": dict(
+        nargs="+",
+        metavar=("FORMAT", "KEY=VALUE"),
+        help="the data source of the history cache (default: history_lists of the store)",
+    )
 }
 
 
@@ -98,30 +115,60 @@ class Invocation:
     def target(self) -> AnyStore:
         return self._store(self.args.output or self.args.store)
 
+    @cached_property
+    def state(self) -> Store:
+        """Where a stream or a search keeps its own tables, which have to be files."""
+        if isinstance(self.source, Store):
+            return self.target
+        if not self.args.output:
+            raise SystemExit("with --address-by this job needs a folder as --output")
+        return Store(self.spark, self.args.output)
+
     @property
     def settings(self) -> FitSettings:
         args = self.args
         return FitSettings(args.rank, args.iterations, args.reg_param, args.seed, args.mllib)
 
+    @property
+    def similarity_settings(self) -> FitSettings:
+        return replace(self.settings, from_noise=True)
+
     @cached_property
     def run_id(self) -> str:
         return self.args.run_id or uuid.uuid4().hex
 
-    @property
+    @cached_property
     def run(self) -> StreamRun:
         interval = None if self.args.once else self.args.interval
         publish = self._publish if getattr(self.args, "publish", None) else None
-        return StreamRun(self.target, self.args.checkpoint, interval, publish)
+        return StreamRun(self.state, self.args.checkpoint, interval, publish)
+
+    def target_with(self, *changed: tables.Table) -> Store:
+        """The target of a job that changes tables in place, seeded with any that it lacks."""
+        for table in changed:
+            if self.source.exists(table) and not self.target.exists(table):
+                self.target.replace(table, self.source.read(table))
+        return self.target
 
     def delivered_lines(self) -> DataFrame:
         return ingest.numbered_lines(self.spark, self.args.file)
 
-    def similarity(self) -> StoredSimilarity:
-        return StoredSimilarity(self.source.read(SIMILARITY_TABLES[self.args.similarities]))
+    def similarity(self) -> Similarity:
+        if self.args.similarities == tables.SIMILARITY_LISTS.name:
+            return StoredSimilarity(self.source.read(tables.SIMILARITY_LISTS))
+        published = tables.PRODUCT_REC_VECTORS, tables.PRODUCT_RECS
+        return ModelSimilarity(*(materialize(self.source.read(table)) for table in published))
+
+    def history_cache(self) -> AnyStore:
+        if not self.args.history:
+            return self.source
+        format, *options = self.args.history
+        return ConnectorStore(self.spark, format, None, _as_options(options))
 
     def messages(self) -> DataFrame:
         if self.args.kafka:
-            return feeds.kafka_feed(self.spark, *self.args.kafka)
+            options = _as_options(self.args.kafka_option)
+            return feeds.kafka_feed(self.spark, *self.args.kafka, options)
         return feeds.table_feed(self.feed(), tables.RATING_MESSAGES)
 
     def events(self) -> DataFrame:
@@ -129,8 +176,10 @@ class Invocation:
             return landing.as_events(self.messages())
         return feeds.table_feed(self.feed(), tables.RATING_EVENTS)
 
-    def feed(self) -> AnyStore:
-        return self._store(self.args.feed or self.args.store)
+    def feed(self) -> Store:
+        if isinstance(self.source, Store):
+            return self._store(self.args.feed or self.args.store)
+        return Store(self.spark, self.args.feed) if self.args.feed else self.state
 
     def _publish(self, lists: DataFrame) -> None:
         format, *options = self.args.publish
@@ -154,7 +203,7 @@ COMMANDS: dict[str, tuple[Handler, dict]] = {}
 
 
 def command(name: str, *option_groups: dict) -> Callable[[Handler], Handler]:
-    """Make a function a subcommand. What it returns is printed as JSON."""
+    """Make a function a subcommand. A stream that it returns is awaited, and a report printed."""
 
     def register(handler: Handler) -> Handler:
         COMMANDS[name] = handler, {k: v for group in option_groups for k, v in group.items()}
@@ -179,25 +228,27 @@ def _statistics(job: Invocation) -> None:
 def _offline(job: Invocation) -> dict:
     """Train the model and publish the users' recommendations and the products' similarities."""
     return recommendations.publish_offline_lists(
-        job.source, job.target, job.settings, job.args.neighbours
+        job.source, job.target, job.similarity_settings, job.args.neighbours
     )
 
 
 @command("refresh", RAW_FILES, RUN_ID, MODEL)
 def _refresh(job: Invocation) -> list[str]:
     """Run load, statistics and offline in order, from the first unfinished one."""
-    args = job.args
-    return refresh.refresh_all(job.target, args.products, args.ratings, job.run_id, job.settings)
+    return refresh.refresh_all(
+        job.target, job.args.products, job.args.ratings, job.run_id, job.similarity_settings
+    )
 
 
-@command("tune", RUN_ID, GRID)
+@command("tune", CONNECTOR, RUN_ID, GRID)
 def _tune(job: Invocation) -> dict:
     """Search the model's settings on a held-out split and report the best."""
     args = job.args
     grid = tuning.Grid(tuple(args.ranks), tuple(args.reg_params), args.iterations, args.seed)
     if args.publish:
-        return tuning.publish_best(job.source, job.target, job.run_id, grid).asDict()
-    trials = tuning.search_settings(job.source, job.target, job.run_id, grid)
+        front = job.source if args.address_by else job.state
+        return tuning.publish_best(job.source, job.state, job.run_id, grid, front).asDict()
+    trials = tuning.search_settings(job.source, job.state, job.run_id, grid)
     return trials.where("is_best").first().asDict()
 
 
@@ -218,14 +269,16 @@ def _promote(job: Invocation) -> list[dict]:
 @command("merge-catalog", DELIVERY)
 def _merge_catalog(job: Invocation) -> dict:
     """Upsert a catalogue file into the products."""
-    outcomes = ingest.merge_catalog(job.target, job.delivered_lines(), job.args.delivery)
+    target = job.target_with(tables.PRODUCTS)
+    outcomes = ingest.merge_catalog(target, job.delivered_lines(), job.args.delivery)
     return dict(outcomes.groupBy("outcome").count().collect())
 
 
 @command("append-ratings", DELIVERY)
 def _append_ratings(job: Invocation) -> dict:
     """Add the ratings of a file that aren't stored yet."""
-    added = ingest.append_ratings(job.target, job.delivered_lines(), job.args.delivery)
+    target = job.target_with(tables.RATINGS, tables.RATINGS_BY_PRODUCT)
+    added = ingest.append_ratings(target, job.delivered_lines(), job.args.delivery)
     return {"appended": added.count()}
 
 
@@ -246,45 +299,44 @@ def _rebuild_history(job: Invocation) -> None:
 @command("compact-lists")
 def _compact_lists(job: Invocation) -> None:
     """Cut the served lists to one per user, without entries that can't be shown."""
-    serving.compact_lists(job.source, job.target)
+    serving.compact_lists(job.source, job.target_with(tables.SERVED_LISTS))
 
 
-@command("serve", SERVING, SIMILARITIES)
-def _serve(job: Invocation) -> None:
+@command("serve", SERVING, SIMILARITIES, HISTORY)
+def _serve(job: Invocation) -> StreamingQuery:
     """Refresh users' live lists from rating messages, with their cached histories."""
-    recommender.start_with_cached_history(
-        job.messages(), job.similarity(), job.source, job.run, job.args.bonus
-    ).awaitTermination()
+    return recommender.start_with_cached_history(
+        job.messages(), job.similarity(), job.source, job.run, job.args.bonus, job.history_cache()
+    )
 
 
 @command("serve-stateful", SERVING, SIMILARITIES)
-def _serve_stateful(job: Invocation) -> None:
+def _serve_stateful(job: Invocation) -> StreamingQuery:
     """Refresh users' live lists from events, with histories that the stream keeps itself."""
-    recommender.start_with_own_history(
+    return recommender.start_with_own_history(
         job.events(), job.similarity(), job.source, job.run, job.args.bonus
-    ).awaitTermination()
+    )
 
 
 @command("train-and-serve", SERVING, MODEL)
-def _train_and_serve(job: Invocation) -> None:
+def _train_and_serve(job: Invocation) -> StreamingQuery:
     """Train and publish similarities unless that was done before, then serve events with them."""
-    model_serving.train_then_serve(
-        job.events(), job.source, job.run, job.settings, job.args.bonus
-    ).awaitTermination()
+    return model_serving.train_then_serve(
+        job.events(), job.source, job.run, job.similarity_settings, job.args.bonus
+    )
 
 
 @command("serve-latest", SERVING)
-def _serve_latest(job: Invocation) -> None:
+def _serve_latest(job: Invocation) -> StreamingQuery:
     """Serve events, switching to each set of similarities that `retrain` releases."""
-    model_serving.start_following_releases(
-        job.events(), job.source, job.run, job.args.bonus
-    ).awaitTermination()
+    return model_serving.start_following_releases(job.events(), job.source, job.run, job.args.bonus)
 
 
-@command("retrain", MODEL, {"--feed": STREAM["--feed"]})
+@command("retrain", CONNECTOR, MODEL, {"--feed": STREAM["--feed"]})
 def _retrain(job: Invocation) -> dict:
-    """Release similarities for `serve-latest` from the stored ratings and the events so far."""
-    number = model_serving.retrain_on_live_ratings(job.source, job.feed(), job.target, job.settings)
+    """Release similarities for `serve-latest` from the ratings, events and landed messages."""
+    settings = job.similarity_settings
+    number = model_serving.retrain_on_live_ratings(job.source, job.feed(), job.state, settings)
     return {"release": number}
 
 
@@ -302,9 +354,9 @@ FOLLOWERS = {
 
 
 @command("follow", {"table": dict(choices=FOLLOWERS)}, STREAM)
-def _follow(job: Invocation) -> None:
+def _follow(job: Invocation) -> StreamingQuery:
     """Keep one table up to date from the live ratings."""
-    FOLLOWERS[job.args.table](job).awaitTermination()
+    return FOLLOWERS[job.args.table](job)
 
 
 @command("query", {"name": dict(choices=sorted(all_queries()), metavar="NAME")})
@@ -328,6 +380,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for flag, settings in {**STORE, **options}.items():
             subcommand.add_argument(flag, **settings)
     args = parser.parse_args(argv)
-    report = args.handler(Invocation(build_session(), args))
-    if report is not None:
-        print(json.dumps(report))
+    job = Invocation(build_session(), args)
+    outcome = args.handler(job)
+    if isinstance(outcome, StreamingQuery):
+        job.run.finish(outcome)
+    elif outcome is not None:
+        print(json.dumps(outcome))

@@ -4,6 +4,7 @@ import json
 import sys
 from pathlib import Path
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql.datasource import (
     DataSource,
@@ -13,6 +14,9 @@ from pyspark.sql.datasource import (
 )
 
 from shelfrank import cli
+from shelfrank.sources import tables
+from tests import shop
+from tests.support import rows
 
 
 class Documents(WriterCommitMessage):
@@ -27,11 +31,11 @@ class Collection(DataSourceReader, DataSourceWriter):
         self.path, self.fields = Path(options["database"], options["collection"]), schema.names
 
     def read(self, partition):
-        for document in json.loads(self.path.read_text()):
+        for document in json.loads(self.path.read_text()) if self.path.exists() else []:
             yield tuple(document[field] for field in self.fields)
 
     def write(self, iterator):
-        return Documents([row.asDict() for row in iterator])
+        return Documents([row.asDict(recursive=True) for row in iterator])
 
     def commit(self, messages):
         self.path.write_text(json.dumps([d for message in messages for d in message.documents]))
@@ -45,15 +49,44 @@ class DocumentStore(DataSource):
         return Collection(self.options, schema)
 
 
-def test_load_and_statistics_run_on_a_document_store(spark, tmp_path):
+@pytest.fixture
+def store(spark, tmp_path):
+    """The arguments that name an empty document store."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(DocumentStore)
+    address = ["--format", "DocumentStore", "--address-by", "database", "collection"]
+    return ["--store", str(tmp_path), *address]
+
+
+def test_load_statistics_and_tuning_run_on_a_document_store(store, tmp_path):
     (tmp_path / "p.txt").write_text("1^Kettle^^^u^Home^steel\n")
     (tmp_path / "r.txt").write_text("7,1,4,0\n8,1,5,0\n")
-    address = ["--format", "DocumentStore", "--address-by", "database", "collection"]
-    store = ["--store", str(tmp_path), *address]
 
     cli.main(["load", "--products", f"{tmp_path}/p.txt", "--ratings", f"{tmp_path}/r.txt", *store])
     cli.main(["statistics", *store])
     averages = json.loads((tmp_path / "average_ratings").read_text())
     assert averages == [{"product_id": 1, "avg_score": 4.5}]
+
+    grid = ["--ranks", "2", "--reg-params", "0.1", "--iterations", "1"]
+    cli.main(["tune", *grid, "--publish", "--output", f"{tmp_path}/trials", *store])
+    assert len(json.loads((tmp_path / "user_recs").read_text())) == 2
+
+
+def test_serving_reads_a_document_store_and_a_cache_of_its_own(spark, store, tmp_path):
+    def similar(owner, *others):
+        return {"product_id": owner, "recs": [{"product_id": p, "score": 0.5} for p in others]}
+
+    collections = {
+        "similarity_lists": [similar(1, 2, 3), similar(2, 1), similar(3, 1)],
+        "ratings": [{"user_id": 7, "product_id": 3, "score": 1.0, "ts": 0}],
+        "cache": [{"list_key": "userId:7", "entries": ["1:4"]}],
+    }
+    for name, documents in collections.items():
+        (tmp_path / name).write_text(json.dumps(documents))
+    feed = shop.write(tmp_path, {tables.RATING_MESSAGES: [(1, None, "7|1|5|100", 0)]})
+
+    history = ["--history", "DocumentStore", f"database={tmp_path}", "collection=cache"]
+    places = ["--feed", feed, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/progress"]
+    cli.main(["serve", *history, *places, "--once", *store])
+    served = spark.read.parquet(f"{tmp_path}/out/live_lists.parquet")
+    assert rows(served.select("user_id", "recs")) == [(7, [(2, 2.0)])]

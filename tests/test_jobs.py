@@ -8,13 +8,14 @@ import json
 import pytest
 
 from shelfrank import cli
-from shelfrank.operators import evaluation, training
+from shelfrank.operators import dense_similarity, evaluation, training
+from shelfrank.operators.lists import unnest
 from shelfrank.operators.ratings import with_split
 from shelfrank.plans import models, refresh, serving, statistics, tuning
 from shelfrank.sources import tables
 from shelfrank.sources.records import MalformedRecordError
 from shelfrank.sources.store import Store
-from tests.support import rows
+from tests.support import assert_same_rows, rows
 
 PRODUCT_TEXT = "".join(f"{no}^Item {no}^1^C^u^Home^tag\r\n" for no in range(1, 10)) + "broken\n"
 RATING_LINES = [f"{no % 11},{no % 8 + 1},{no % 5 + 1},{no * 86_400}" for no in range(40)]
@@ -94,6 +95,8 @@ def test_deliveries_can_be_applied_twice(run, store, raw_files, text_file):
     assert outcomes == {"updated": 1, "unchanged": 1, "inserted": 1}
     assert run("merge-catalog", "--file", catalogue, "--delivery", "b") == {"unchanged": 3}
     assert rows(store.read(tables.PRODUCTS))[0][:2] == (1, "Last")
+    plain = store.spark.read.parquet(store.path(tables.PRODUCTS))
+    assert rows(plain) == rows(store.read(tables.PRODUCTS))
 
     delivery = ["--file", text_file("d.txt", "00,1,1.0,0\n9,1,4,5\n9,1,4.0,5\n"), "--delivery", "d"]
     for _ in range(2):
@@ -105,6 +108,49 @@ def test_deliveries_can_be_applied_twice(run, store, raw_files, text_file):
     assert store.read(tables.RATINGS).count() == 41
 
 
+def test_serving_from_cut_lists_equals_serving_from_complete_ones(spark, folders, run, store):
+    for table in (tables.RATINGS, tables.HISTORY_LISTS, tables.RATING_MESSAGES):
+        store.replace(table, Store(spark, folders["tiny"]).read(table))
+    run("offline", *QUICK_FIT, "--neighbours", 3)
+    complete = dense_similarity.similarity_lists(store.read(tables.PRODUCT_REC_VECTORS))
+    store.replace(tables.SIMILARITY_LISTS, complete)
+
+    def served_from(name):
+        output = store.child(name)
+        places = ["--output", output.location, "--checkpoint", f"{output.location}/progress"]
+        run("serve", "--similarities", name, *places, "--once")
+        return unnest(spark.read.parquet(output.path(tables.LIVE_LISTS)), "user_id")
+
+    expected = served_from("similarity_lists").toArrow()
+    assert max(expected["pos"].to_pylist()) > 3
+    assert_same_rows(served_from("product_recs"), expected)
+
+
+def test_jobs_that_work_in_place_start_a_new_output_from_the_store(
+    spark, folders, store, text_file
+):
+    source = Store(spark, folders["odd"])
+    places = ["--store", source.location, "--output", store.location]
+    cli.main(["compact-lists", *places])
+    assert store.read(tables.SERVED_LISTS).count() > 0
+    jobs = {"merge-catalog": tables.PRODUCTS, "append-ratings": tables.RATINGS}
+    delivery = str(text_file("new.txt", "777777^New^^^^^\n777777,1,4,5\n"))
+    for job, table in jobs.items():
+        cli.main([job, "--file", delivery, "--delivery", "a", *places])
+        assert store.read(table).count() == source.read(table).count() + 1
+
+
+def test_kafka_options_reach_the_source(run, tmp_path, monkeypatch):
+    def unreachable(spark, *settings):
+        raise LookupError(*settings)
+
+    monkeypatch.setattr("shelfrank.sources.feeds.kafka_feed", unreachable)
+    kafka = ["--kafka", "broker:9092", "ratings", "--kafka-option", "maxOffsetsPerTrigger=500"]
+    with pytest.raises(LookupError) as raised:
+        run("follow", "messages", *kafka, "--checkpoint", tmp_path / "progress")
+    assert raised.value.args == ("broker:9092", "ratings", {"maxOffsetsPerTrigger": "500"})
+
+
 def test_compacting_twice_changes_nothing(spark, folders, store):
     source = Store(spark, folders["odd"])
     store.replace(tables.SERVED_LISTS, source.read(tables.SERVED_LISTS))
