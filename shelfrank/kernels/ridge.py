@@ -117,14 +117,17 @@ class Ridge:
 
         Most users have far fewer partners than the model has dimensions. Their system then has
         one equation per partner instead of one per dimension, and gives the same vector.
+        ``design`` is used as working space.
         """
         penalty, flipped = self.reg_param * n.sum(axis=1, keepdims=True), design.transpose(0, 2, 1)
         if design.shape[1] < self.rank and self.background is None:
             mix = _solve(design @ flipped, score[..., None], penalty / n)
             return (flipped @ mix)[..., 0]
-        weighted = flipped * n[:, None]
-        right_side = weighted @ score[..., None]
-        return _solve(self._with_background(weighted @ design), right_side, penalty)[..., 0]
+        # A matrix times its own transpose takes half the work of any other product.
+        roots = np.sqrt(n)[..., None]
+        design *= roots
+        right_side = flipped @ (score[..., None] * roots)
+        return _solve(self._with_background(flipped @ design), right_side, penalty)[..., 0]
 
     def _with_background(self, gram: np.ndarray) -> np.ndarray:
         return gram if self.background is None else gram + self.background

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from shelfrank.session import IDS_PER_LIST, cores
+from shelfrank.session import cores
 
 # The most that is ever broadcast on purpose, and what a row of a few numbers takes of it.
 BROADCAST_BYTES = 64 << 20
@@ -15,6 +15,10 @@ TASKS_PER_CORE = 16
 # The most ids that become a filter for the scan, and the least that a scan then reads for each.
 PUSHED_IDS = 16_384
 PAGE_BYTES = 1_024
+# Parquet looks up each id of an IN list up to the length in this setting, which lookups therefore
+# set. Of a longer list it sees only the two ends.
+IN_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+IDS_PER_LIST = 256
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -65,6 +69,7 @@ def ids_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataF
 
     def keep(table: DataFrame) -> DataFrame:
         if n_ids <= IDS_PER_LIST or n_ids <= min(PUSHED_IDS, _estimated_bytes(table) / PAGE_BYTES):
+            table.sparkSession.conf.set(IN_LIST_SETTING, IDS_PER_LIST)
             return table.where(is_wanted or "false")
         return lookup_sized(table, ids, id_column, ROW_BYTES * n_ids, "left_semi")
 

@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The environment variable that stands in for that setting on a single machine.
 LOCAL_FOLDER_VARIABLE = "SHELFRANK_LOCAL_FOLDER"
-# Parquet looks up each id of an IN list up to this long. Of a longer one it sees only the ends.
-IDS_PER_LIST = 256
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,7 +22,6 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(IDS_PER_LIST),
     "spark.ui.enabled": "false",
 }
 
