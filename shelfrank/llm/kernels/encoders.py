@@ -123,7 +123,8 @@ def encode_chunks(batches: Batches, vocabulary: Vocabulary, stride: int, overlap
             is_unique = ~texts.is_tied(texts.opens_run(places))[: len(places)]
             counts.append(len(offsets))
             for found, cut in ((heads, 0), (tails, stride)):
-                is_safe = is_unique & (abs(places - cut - overlap / 2) < overlap / 2 - encoder.margin)
+                first, last = cut + encoder.margin, cut + overlap - encoder.margin
+                is_safe = is_unique & (first < places) & (places < last)
                 found.append(list(zip(start + places[is_safe], token_nos[is_safe])))
         yield pa.record_batch(
             {

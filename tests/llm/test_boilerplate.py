@@ -13,7 +13,8 @@ PAGES = "doc_id bigint, host string, text string"
 
 
 def test_a_line_is_judged_against_its_own_site(spark):
-    shop = [f"menu\nitem {no}\n" + " sale\r\n" * (no < 5) + "echo\n" * 9 * (no < 1) for no in range(10)]
+    shop = [f"menu\nitem {no}\n" + " sale\r\n" * (no < 5) for no in range(10)]
+    shop[0] += "echo\n" * 9
     blog = [f"post {no}" + "\n\nmenu" * (no < 3) for no in range(10)]
     sites = {"shop": shop, "blog": blog, "tiny": ["menu"] * 2, None: ["menu"] * 4}
     pages = [(host, text) for host, texts in sites.items() for text in texts]
@@ -27,8 +28,8 @@ def test_a_line_is_judged_against_its_own_site(spark):
 def test_random_sites_equal_brute_force(spark):
     draw = random.Random(0)
     pages = [
-        (draw.choice("aaabc"), [str(int(draw.paretovariate(0.6))) for _ in range(draw.randint(0, 6))])
-        for _ in range(300)
+        (draw.choice("aaabc"), [str(int(draw.paretovariate(0.6))) for _ in range(no % 7)])
+        for no in range(300)
     ]
     totals = Counter(host for host, _ in pages)
     counts = Counter((host, line) for host, lines in pages for line in set(lines))

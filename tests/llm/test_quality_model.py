@@ -58,8 +58,8 @@ def test_held_out_labels_are_predicted_and_never_used(spark, folders, tmp_path):
 
     for row in held_out:
         row["quality"] ^= 1
-    relabelled = [row | {"lang": "", "source": ""} for row in stored(folders["sample"], "documents")]
-    for name, content in {"labels": labels, "documents": relabelled[::-1]}.items():
+    blanked = [row | {"lang": "", "source": ""} for row in stored(folders["sample"], "documents")]
+    for name, content in {"labels": labels, "documents": blanked[::-1]}.items():
         pq.write_table(pa.Table.from_pylist(content), tmp_path / f"{name}.parquet")
     again = in_order(queries.quality_scores(spark, str(tmp_path)), "score")
     assert again == pytest.approx([scored[key].score for key in sorted(scored)], abs=1e-9)

@@ -35,9 +35,8 @@ def test_the_cover_has_every_difference():
     assert differences == set(range(suffixes.PERIOD))
 
 
-runs_of_bytes = st.lists(
-    st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"aab"]), st.integers(1, 150)), max_size=12
-)
+units = st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"aab"])
+runs_of_bytes = st.lists(st.tuples(units, st.integers(1, 150)), max_size=12)
 
 
 @settings(deadline=None, max_examples=150, database=None)

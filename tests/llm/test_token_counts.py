@@ -11,7 +11,8 @@ from shelfrank.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, in_order, prose, stored, tokenizer_path
 
 # Fragments whose tokens change when a cut falls in or beside them.
-FRAGILE = ["<|endoftext|>", "'ll", "'", " ", "   ", "\n\n", "\t", "😀", "𝔘", "漢字", "é", "123", "."]
+FRAGILE = ["<|endoftext|>", "'ll", "'", " ", "   ", "\n\n", "\t"]
+FRAGILE += ["😀", "𝔘", "漢字", "é", "123", "."]
 
 
 def whole_counts(name, texts):
