@@ -20,6 +20,7 @@ from shelfrank.llm.rows import carry, restore
 from shelfrank.llm.sharding import assign_shards, write_shards
 from shelfrank.operators.ranking import first_per_group
 from shelfrank.session import build_session, scratch_folder
+from shelfrank.sources.files import OwnFolders
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that of the least id, even if it is repeated.
 
-    Texts without words are nobody's copies. A row without an id can't be the one that stays.
+    Texts without words are nobody's copies. A null id counts as the greatest.
     """
     kept = find_near_duplicates(_inputs(docs, "doc_id", "text")).where("kept")
     # Telling repeats of a row apart takes another shuffle of the texts, which unique ids spare.
@@ -67,10 +68,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. No documents give no rows."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    docs, scratch = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    written, previous = OwnFolders(spark), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        folder = f"{scratch}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(folder)
+        written.add(folder)
+        written.remove_if_own(previous)
+        docs, previous = spark.read.parquet(folder), folder
     return docs
 
 
