@@ -35,8 +35,8 @@ class JsonEncoder:
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.margin = LOOKAHEAD + max((len(token.content) for token in special), default=0)
 
-    def count(self, block: list[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(block, add_special_tokens=False)))
+    def count(self, text: str) -> int:
+        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
     def encode(self, text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
         """Each token's character offsets, and whether it starts at a boundary."""
@@ -55,8 +55,8 @@ class PieceEncoder:
         self._splits_words = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
         self.margin = LOOKAHEAD + max(map(len, pieces))
 
-    def count(self, block: list[str]) -> list[int]:
-        return list(map(len, self._processor.encode(block, num_threads=1)))
+    def count(self, text: str) -> int:
+        return len(self._processor.encode(text))
 
     def encode(self, text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
         """Each token's character offsets, and whether it is the first space after a word."""
@@ -87,8 +87,7 @@ def count_whole(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator
     encoder = None
     for batch in batches:
         encoder = encoder or vocabulary.encoder()
-        counts = [n for block in texts.blocks(batch) for n in encoder.count(block.to_pylist())]
-        yield pa.array(counts, pa.int64())
+        yield pa.array([encoder.count(text.as_py()) for text in batch], pa.int64())
 
 
 def cut_chunks(batches: Batches, stride: int, overlap: int) -> Batches:
