@@ -19,9 +19,9 @@ LEAF_SIZE = 128
 # So is every node at this depth, whatever its size.
 MAX_DEPTH = 24
 # The number of a node's children that a pair exactly at the threshold shares on average.
-SHARED_CHILDREN = 1.125
-# The most cells of a text-by-shingle matrix that exist at once.
-MATRIX_CELLS = 1 << 22
+SHARED_CHILDREN = 1.25
+# About the most cells of a comparison that exist at once.
+MATRIX_CELLS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -136,17 +136,24 @@ class Forest:
     def _leaves(
         self, node: int, rows: np.ndarray, depth: int, tokens: np.ndarray, is_inner: np.ndarray
     ) -> Iterator[np.ndarray]:
+        """The members of the nodes below this one that are compared exhaustively.
+
+        Besides the small ones, those are the nodes whose members are so alike that branching
+        wouldn't halve their pairs. So the leaves never have more pairs than the tile itself.
+        """
         n_outer = len(rows) - np.count_nonzero(is_inner[rows])
         if n_outer == 0 or len(rows) == 1:
             return
-        if n_outer <= LEAF_SIZE or depth >= MAX_DEPTH:
-            yield rows
-            return
-        children = self.children(np.full(len(rows), node), tokens[rows])
-        order = np.argsort(children.values)
-        nodes, rows = children.values[order], rows[children.row_numbers()[order]]
-        for start, stop in pairwise([*np.flatnonzero(texts.opens_run(nodes)), len(rows)]):
-            yield from self._leaves(nodes[start], rows[start:stop], depth + 1, tokens, is_inner)
+        if n_outer > LEAF_SIZE and depth < MAX_DEPTH:
+            children = self.children(np.full(len(rows), node), tokens[rows])
+            order = np.argsort(children.values)
+            nodes, sizes = np.unique(children.values, return_counts=True)
+            if 2 * sizes @ sizes <= len(rows) ** 2:
+                members = Ragged(rows[children.row_numbers()[order]], texts.bounds_of(sizes))
+                for child, own in zip(nodes, members.rows()):
+                    yield from self._leaves(child, own, depth + 1, tokens, is_inner)
+                return
+        yield rows
 
     def confirm(self, batches: Batches) -> Batches:
         """Compare each tile's texts on their full sets; return links ``(a, b)`` that span them."""
@@ -174,8 +181,12 @@ def _token_matrix(tokens: pa.Array) -> np.ndarray:
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """On how many tokens each row of ``left`` agrees with each row of ``right``."""
-    equal = np.ascontiguousarray(left.T)[:, :, None] == np.ascontiguousarray(right.T)[:, None, :]
-    return equal.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    ours, theirs = np.ascontiguousarray(left.T)[:, :, None], np.ascontiguousarray(right.T)[:, None]
+    step = max(MATRIX_CELLS // (len(left) * len(right)), 1)
+    return sum(
+        (ours[at : at + step] == theirs[at : at + step]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        for at in range(0, TOKENS, step)
+    )
 
 
 def _jaccard(sets: list[np.ndarray]) -> np.ndarray:

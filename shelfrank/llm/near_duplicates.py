@@ -14,7 +14,7 @@ other, and at the next level only the outsiders count towards a node's size.
 Pairs never become rows: a task names connected candidates, and returns links that span them.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ from shelfrank.operators.ranking import top_per_group, with_position
 from shelfrank.session import empty_table
 
 # A text's load is its number of shingles, but at least this. A tile is two chunks, so it has at
-# most about a thousand texts and two million shingles.
-MIN_LOAD = 2048
+# most about a thousand texts and a million shingles.
+MIN_LOAD = 1024
 CHUNK_LOAD = 512 * MIN_LOAD
 # A node is crowded if the members outside its largest group fill more chunks than this.
 MAX_OUTER_CHUNKS = 2
@@ -50,10 +50,11 @@ def find_near_duplicates(
     shorter text is one shingle. Every link is confirmed on the full sets. One exactly at the
     threshold is found with at least the chance ``recall``, and any other more surely. The results
     are ``n_shingles``, ``component_id`` (the least ``doc_id`` that links reach) and ``kept``
-    (whether that is the row's own).
+    (whether the row is that document).
 
     A null text, or one without words, is linked with nothing. Rows are judged by their text
-    alone, so repeated rows get equal results. A null id links like any other but is never kept.
+    alone, so repeated rows get equal results. A null id counts as the greatest, and if several
+    texts of a component have its least id, only one of them is kept.
     """
     forest = Forest.for_recall(recall, threshold, shingle_words, seed)
     texts = _sketched_texts(docs, forest)
@@ -62,7 +63,10 @@ def find_near_duplicates(
     first_ids = texts.selectExpr("id AS group", "first_id AS component_id")
     components = checkpoint(
         texts.join(lookup(groups, first_ids, "group"), "id", "left").selectExpr(
-            "text_key", "n_shingles", "coalesce(component_id, first_id) AS component_id"
+            "text_key",
+            "n_shingles",
+            "coalesce(component_id, first_id) AS component_id",
+            "coalesce(group, id) = id AS is_first_text",
         )
     )
     keyed = carry(docs, text_key=content_key(or_empty()), own_id=F.col("doc_id"))
@@ -71,7 +75,7 @@ def find_near_duplicates(
         lookup(keyed, components, "text_key", "left"),
         "n_shingles",
         component_id=component_id,
-        kept=F.coalesce(F.col("own_id") == component_id, F.lit(False)),
+        kept=F.col("is_first_text") & component_id.eqNullSafe(F.col("own_id")),
     )
 
 
@@ -95,18 +99,15 @@ def _connected_texts(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataF
     tokens = texts.select("id", "tokens")
     branch = F.arrow_udf(lambda nodes, held: forest.branch(nodes, held), "array<bigint>")
     groups = empty_table(docs.sparkSession, "id bigint, group bigint")
-    members = _without_loners(
-        texts.selectExpr("explode(roots) AS node", "id", f"greatest(n_shingles, {MIN_LOAD}) AS load")
-    )
+    load = f"greatest(n_shingles, {MIN_LOAD}) AS load"
+    members = _without_loners(texts.selectExpr("explode(roots) AS node", "id", load))
+    unconfirmed = []
     for depth in range(chosen_path.MAX_DEPTH + 1):
         grouped = lookup(members, groups, "id", "left")
         members = checkpoint(_in_chunks(grouped.withColumn("group", F.coalesce("group", "id"))))
         is_crowded = F.lit(depth < chosen_path.MAX_DEPTH) & (F.col("n_outer") > MAX_OUTER_CHUNKS)
         crowded = members.where(is_crowded)
-        shortcuts = top_per_group(crowded, ["id"], ["n_outer", "node"], SHORTCUTS).drop("pos")
-        tiles = _in_tiles(members.where(~is_crowded)).unionByName(
-            shortcuts.withColumn("tile", F.array("chunk", "chunk"))
-        )
+        tiles = _in_tiles(members.where(~is_crowded)).unionByName(_shortcuts(crowded))
         candidates = checkpoint(
             _gathered(lookup(tiles, tokens, "id"), "tokens")
             .mapInArrow(
@@ -115,9 +116,14 @@ def _connected_texts(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataF
             )
             .distinct()
         )
-        if not candidates.isEmpty():
-            groups = _merged(groups, _confirmed_links(candidates, docs, texts, forest))
-        if crowded.isEmpty():
+        unconfirmed.append(candidates)
+        # Confirming reads the texts, so it waits for the end unless the next level depends on it.
+        is_last = crowded.isEmpty()
+        if is_last or _has_large_family(candidates):
+            waiting = reduce(DataFrame.union, unconfirmed).distinct()
+            groups = _merged(groups, _confirmed_links(waiting, docs, texts, forest))
+            unconfirmed.clear()
+        if is_last:
             break
         members = checkpoint(
             lookup(crowded, tokens, "id").select(
@@ -170,6 +176,12 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     return paired.withColumn("tile", F.sort_array(F.array("chunk", "other"))).drop("other")
 
 
+def _shortcuts(crowded: DataFrame) -> DataFrame:
+    """Put each text into one random ``tile`` of its smallest, so most telling, crowded nodes."""
+    chosen = top_per_group(crowded, ["id"], ["n_outer", "node"], SHORTCUTS).drop("pos")
+    return chosen.withColumn("tile", F.expr("array(chunk % n_outer)"))
+
+
 def _gathered(tiles: DataFrame, payload: str) -> DataFrame:
     """One row per tile. Outer members come first, so that other trees pick the same leaders."""
     member = F.struct("is_inner", "id", "group", "load", payload)
@@ -178,6 +190,11 @@ def _gathered(tiles: DataFrame, payload: str) -> DataFrame:
     )
 
 
+def _has_large_family(candidates: DataFrame) -> bool:
+    sizes = candidates.groupBy("node").count()
+    return not sizes.where(F.col("count") * MIN_LOAD > CHUNK_LOAD / 2).isEmpty()
+
+
 def _confirmed_links(
     candidates: DataFrame, docs: DataFrame, texts: DataFrame, forest: Forest
 ) -> DataFrame:
@@ -195,4 +212,5 @@ def _confirmed_links(
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     links = links.union(groups.where("group != id").select("group", "id"))
     ends = links.selectExpr("explode(array(a, b)) AS node").distinct()
-    return checkpoint(connected_components(ends, links).selectExpr("node AS id", "smallest AS group"))
+    components = connected_components(ends, links)
+    return checkpoint(components.selectExpr("node AS id", "smallest AS group"))

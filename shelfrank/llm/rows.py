@@ -1,13 +1,16 @@
 """What the corpus operators share: carrying input rows, content keys and checkpoints."""
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.session import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _changing_cleanup = threading.Lock()
 
 
@@ -52,17 +55,24 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffles that led to them.
+    """Write ``rows`` to the shared folder, sparing the executors' disks and memory.
 
-    Otherwise those stay until the next garbage collection, and a job of many steps needs the
-    disk space of all of them at once. Spark reads the setting when a plan is created.
+    Spark is told to free the shuffles that led to them, or a job of many steps would need the
+    space of all at once. It reads that setting when a plan is created. Python gets small batches
+    meanwhile, because its workers never give back the memory of their largest.
     """
-    settings = rows.sparkSession.conf
-    with _changing_cleanup:
-        before = settings.get(SHUFFLE_CLEANUP)
-        settings.set(SHUFFLE_CLEANUP, "true")
-        try:
-            rows = rows.select("*")
-        finally:
-            settings.set(SHUFFLE_CLEANUP, before)
-    return materialize(rows)
+    with _changing_cleanup, _setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+        rows = rows.select("*")
+    with _setting(rows.sparkSession, ARROW_BATCH_BYTES, "4m"):
+        return materialize(rows)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)

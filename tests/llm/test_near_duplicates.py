@@ -47,7 +47,7 @@ def test_thresholds_short_texts_and_chains(spark):
 
 
 @pytest.mark.parametrize(("chunk_texts", "max_depth"), [(512, 24), (12, 2)])
-def test_families_around_the_threshold_equal_brute_force(spark, monkeypatch, chunk_texts, max_depth):
+def test_families_near_the_threshold_equal_brute_force(spark, monkeypatch, chunk_texts, max_depth):
     """With small chunks, nodes are crowded, branch in Spark and end in tiles at the last level."""
     monkeypatch.setattr(near_duplicates, "CHUNK_LOAD", chunk_texts * near_duplicates.MIN_LOAD)
     monkeypatch.setattr(chosen_path, "MAX_DEPTH", max_depth)
@@ -72,6 +72,26 @@ def test_a_large_family_is_joined_without_tiling_all_its_pairs(spark, monkeypatc
     assert max(tile_sizes) < 80 and sum(tile_sizes) < 30 * 1_500
 
 
+@pytest.mark.parametrize(("own_words", "most_pairs"), [(1, 600**2), (150, 600**2 / 10)])
+def test_a_tile_branches_only_where_that_spares_comparisons(monkeypatch, own_words, most_pairs):
+    forest, compare = chosen_path.Forest.for_recall(0.999, 0.75, 5, 0), chosen_path._agreement
+    compared = []
+
+    def counting(left, right):
+        compared.append(len(left) * len(right))
+        assert sum(compared) <= most_pairs
+        return compare(left, right)
+
+    monkeypatch.setattr(chosen_path, "_agreement", counting)
+    texts = pa.array([f"{prose(-1, 100)} {prose(no + 2, own_words)}" for no in range(600)])
+    members = [
+        {"id": no, "group": no, "is_inner": False, "load": 1, "tokens": tokens}
+        for no, tokens in enumerate(forest.sketch(texts).field("tokens").to_pylist())
+    ]
+    (found,) = forest.search([pa.record_batch({"node": [7], "members": [members]})], depth=0)
+    assert len(found) == (600 if own_words == 1 else 0)
+
+
 def test_pairs_at_the_threshold_share_deep_nodes_with_the_promised_recall():
     forest, n_pairs = chosen_path.Forest.for_recall(0.9, 0.75, 5, seed=0), 300
     longer = [prose(no, 44) for no in range(n_pairs)]

@@ -33,6 +33,7 @@ ROWS = [
 # Names of working columns and of results, in other case too, and names that need quoting.
 WORKING = ["carried", "text_key", "key", "id", "pos", "draw", "count", "words", "a.b", "c d"]
 RESULTS = ["KEPT", "score", "shard", "size", "n_words", "n_tokens", "spans", "leaks", "n_lines"]
+NOTHING_KEPT = {"kept_bytes": b""}
 
 
 def classify(docs):
@@ -51,7 +52,7 @@ OPERATORS = {
     "sharding": (lambda docs: assign_shards(docs, 40), {"slot": 0}, {"slot": 0}),
     "quality_rules": (apply_quality_rules, {"n_words": 0, "kept": False}, {"kept": True}),
     "quality_model": (classify, {"score": pytest.approx(0.5, abs=0.5)}, {}),
-    "repeated_spans": (remove_repeated_spans, {"spans": [], "kept_bytes": b""}, {"kept_bytes": b""}),
+    "repeated_spans": (remove_repeated_spans, {"spans": []} | NOTHING_KEPT, NOTHING_KEPT),
     "licenses": (scan_licenses, {"labels": [], "first_word": None, "score": 0}, {"n_words": 60}),
     "near_duplicates": (find_near_duplicates, {"n_shingles": 0, "kept": True}, {"kept": True}),
     "decontamination": (decontaminate, {"contaminated": False}, {"contaminated": True}),
@@ -61,7 +62,7 @@ OPERATORS = {
 # For each stage, how many rows of each id it returns.
 STAGE_IDS = {
     "quality_rules": {4: 3, None: 1, 2**62: 1},
-    "near_dedup": {1: 1, 2: 1, 3: 1, 4: 2, 2**62: 1},
+    "near_dedup": {1: 1, 2: 1, 3: 1, 4: 2, None: 2, 2**62: 1},
     "decontamination": Counter(row[0] for row in ROWS),
     "sharding": Counter(row[0] for row in ROWS),
 }
