@@ -5,10 +5,10 @@ only *seed* the search: the rare ones join passages of the corpus to items, and
 alignment then scores how much of the item the passage holds, whatever was replaced, added or cut.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.llm.bitmaps import broadcast_bitmap
 from shelfrank.llm.kernels import alignment
 from shelfrank.llm.rows import carry, checkpoint, content_key, distinct_texts, or_empty, restore
 from shelfrank.operators.joins import lookup
@@ -18,9 +18,8 @@ RARE_PER_GB = 100
 ALWAYS_RARE = 20
 # Of so many consecutive n-grams of an item, the rarest is a seed however often it occurs.
 SEED_SPAN = 3
-# The bitmap that spots n-grams in tasks has this many bits for each, but at most 32 MB.
+# The bitmap that spots n-grams in tasks has this many bits for each.
 BITS_PER_GRAM = 1024
-MAX_BITMAP_WORDS = 1 << 22
 
 
 def find_contamination(
@@ -100,17 +99,9 @@ def _rare_grams(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
 
 def _hits(grams: DataFrame, n: int) -> Column:
     """The ``gram`` and position ``at`` of a text's n-grams among ``grams``, and of a few others."""
-    n_words = min(1 << (grams.count() * BITS_PER_GRAM // 64).bit_length(), MAX_BITMAP_WORDS)
-    filled = (
-        grams.groupBy(F.expr(f"shiftright(gram, 6) & {n_words - 1} AS word_no"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(n_words, np.int64)
-    bitmap[filled["word_no"].to_numpy()] = filled["bits"].to_numpy()
-    shared = grams.sparkSession.sparkContext.broadcast(bitmap)
+    bitmap = broadcast_bitmap(grams, F.col("gram"), BITS_PER_GRAM)
     return F.arrow_udf(
-        lambda batch: alignment.gram_hits(batch, n, shared.value),
+        lambda batch: alignment.gram_hits(batch, n, bitmap.value),
         "array<struct<gram:bigint,at:bigint>>",
     )("text")
 

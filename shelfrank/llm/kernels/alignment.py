@@ -37,7 +37,7 @@ def gram_hits(batch: pa.Array, n: int, bitmap: np.ndarray) -> pa.Array:
     for block in texts.blocks(batch):
         grams = texts.hashed_grams(folded_words(block), n)
         hashes = grams.values.view(np.int64)
-        places = np.flatnonzero(bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1)
+        places = np.flatnonzero(texts.in_bitmap(hashes, bitmap))
         bounds = np.searchsorted(places, grams.bounds)
         at = places - np.repeat(grams.bounds[:-1], np.diff(bounds))
         hits = pa.StructArray.from_arrays([hashes[places], at], ["gram", "at"])

@@ -72,6 +72,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether each signed hash's bit is set, in a bitmap whose length is a power of two."""
+    return (bitmap[(hashes >> 6) & (len(bitmap) - 1)] >> (hashes & 63) & 1).astype(bool)
+
+
 def eight_bytes(data: bytes, byte_order: str = "<") -> np.ndarray:
     """The eight bytes from every position as one integer, with zeros past the end."""
     return np.ndarray(len(data), f"{byte_order}u8", data + bytes(8), strides=(1,))

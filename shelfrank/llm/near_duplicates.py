@@ -19,6 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.bitmaps import might_be_in
 from shelfrank.llm.kernels import chosen_path
 from shelfrank.llm.kernels.chosen_path import Forest
 from shelfrank.llm.rows import carry, checkpoint, content_key, distinct_texts, or_empty, restore
@@ -31,8 +32,10 @@ from shelfrank.session import empty_table
 # most about a thousand texts and a million shingles.
 MIN_LOAD = 1024
 CHUNK_LOAD = 512 * MIN_LOAD
-# A node is crowded if the members outside its largest group fill more chunks than this.
-MAX_OUTER_CHUNKS = 2
+# A node is crowded if the members outside its largest group fill more chunks than this. A root
+# is allowed fewer, because it may be one family that isn't known yet.
+MAX_OUTER_CHUNKS = 8
+MAX_ROOT_CHUNKS = 2
 # In how many of its crowded nodes a text joins a random chunk. Two chain the chunks together.
 SHORTCUTS = 2
 
@@ -105,7 +108,8 @@ def _connected_texts(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataF
     for depth in range(chosen_path.MAX_DEPTH + 1):
         grouped = lookup(members, groups, "id", "left")
         members = checkpoint(_in_chunks(grouped.withColumn("group", F.coalesce("group", "id"))))
-        is_crowded = F.lit(depth < chosen_path.MAX_DEPTH) & (F.col("n_outer") > MAX_OUTER_CHUNKS)
+        most_chunks = MAX_OUTER_CHUNKS if depth else MAX_ROOT_CHUNKS
+        is_crowded = F.lit(depth < chosen_path.MAX_DEPTH) & (F.col("n_outer") > most_chunks)
         crowded = members.where(is_crowded)
         tiles = _in_tiles(members.where(~is_crowded)).unionByName(_shortcuts(crowded))
         candidates = checkpoint(
@@ -199,18 +203,19 @@ def _confirmed_links(
     candidates: DataFrame, docs: DataFrame, texts: DataFrame, forest: Forest
 ) -> DataFrame:
     """Links ``(a, b)`` between groups, from the full sets of the candidates of each ``node``."""
-    wanted = (
+    wanted = checkpoint(
         _in_tiles(_in_chunks(candidates))
         .groupBy("id")
         .agg(F.collect_list(F.struct("node", "tile", "is_inner", "group", "load")).alias("places"))
         .join(texts.select("id", "text_key"), "id")
     )
-    tiles = wanted.join(distinct_texts(docs), "text_key").select("id", "text", F.inline("places"))
+    needed = distinct_texts(docs.where(might_be_in(content_key(or_empty()), wanted, "text_key")))
+    tiles = wanted.join(needed, "text_key").select("id", "text", F.inline("places"))
     return checkpoint(_gathered(tiles, "text").mapInArrow(forest.confirm, "a bigint, b bigint"))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    links = links.union(groups.where("group != id").select("group", "id"))
+    links = links.union(groups.where("group != id").select("group", "id")).distinct()
     ends = links.selectExpr("explode(array(a, b)) AS node").distinct()
     components = connected_components(ends, links)
     return checkpoint(components.selectExpr("node AS id", "smallest AS group"))

@@ -46,7 +46,7 @@ def test_thresholds_short_texts_and_chains(spark):
     assert found_for(spark, texts) == expected
 
 
-@pytest.mark.parametrize(("chunk_texts", "max_depth"), [(512, 24), (12, 2)])
+@pytest.mark.parametrize(("chunk_texts", "max_depth"), [(512, 24), (12, 2), (4, 2)])
 def test_families_near_the_threshold_equal_brute_force(spark, monkeypatch, chunk_texts, max_depth):
     """With small chunks, nodes are crowded, branch in Spark and end in tiles at the last level."""
     monkeypatch.setattr(near_duplicates, "CHUNK_LOAD", chunk_texts * near_duplicates.MIN_LOAD)
