@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.rows import carry, checkpoint, group_key, restore
-from shelfrank.operators.joins import lookup, lookup_sized
+from shelfrank.operators.joins import lookup_sized
 from shelfrank.operators.ranking import with_position
 
 # The search for a source's last draw fixes this many of the 64 bits at a time.

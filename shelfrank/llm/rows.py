@@ -43,7 +43,7 @@ def group_key(*values: Column | str) -> Column:
 
 def or_empty(column: str = "text") -> Column:
     """The text, with null read as the empty text."""
-    return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
