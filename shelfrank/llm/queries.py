@@ -116,7 +116,8 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     grouped = find_near_duplicates(read_table(spark, sf_dir, "documents"))
-    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+    is_least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return grouped.select("doc_id", "n_shingles", "component_id", is_least.alias("kept"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
