@@ -4,7 +4,10 @@ import os
 import random
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.llm import queries
 
@@ -28,9 +31,16 @@ def edited(text, places):
     return " ".join(words)
 
 
+def table(spark, rows, schema=DOCUMENTS):
+    """The rows as a table that lives in the JVM, so that reading it starts no Python tasks."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).coalesce(2)
+
+
 def documents(spark, texts):
     """A table of the texts, with ids from 0."""
-    return spark.createDataFrame([(*row, "en", "web") for row in enumerate(texts)], DOCUMENTS)
+    return table(spark, [(*row, "en", "web") for row in enumerate(texts)])
 
 
 def in_order(result, *columns):
@@ -39,9 +49,9 @@ def in_order(result, *columns):
     return [row[1] if len(columns) == 1 else tuple(row[1:]) for row in found]
 
 
-def stored(folder, table):
+def stored(folder, name):
     """The rows of a sample table as dictionaries, by their first column."""
-    rows = pq.read_table(f"{folder}/{table}.parquet")
+    rows = pq.read_table(f"{folder}/{name}.parquet")
     return rows.sort_by(rows.column_names[0]).to_pylist()
 
 

@@ -7,22 +7,22 @@ from hypothesis import strategies as st
 from shelfrank.llm import decontamination, queries
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.kernels.alignment import smith_waterman
-from tests.llm.corpus import documents, edited, in_order, prose, stored
+from tests.llm.corpus import documents, edited, in_order, prose, stored, table
 
 few_words = st.lists(st.integers(0, 3), max_size=14)
 
 
 def textbook_points(item, passage):
-    table = np.zeros((len(item) + 1, len(passage) + 1), int)
+    cells = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, word in enumerate(item):
         for j, other in enumerate(passage):
-            diagonal = table[i, j] + (2 if word == other else -1)
-            table[i + 1, j + 1] = max(0, diagonal, table[i, j + 1] - 1, table[i + 1, j] - 1)
-    return table.max()
+            diagonal = cells[i, j] + (2 if word == other else -1)
+            cells[i + 1, j + 1] = max(0, diagonal, cells[i, j + 1] - 1, cells[i + 1, j] - 1)
+    return cells.max()
 
 
 def benchmark(spark, texts):
-    return spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    return table(spark, list(enumerate(texts)), "item_id bigint, text string")
 
 
 def inside(passage, seed=0):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
 from shelfrank.llm.mixing import cyclic_weights, mix_sources, repeat_rows
-from tests.llm.corpus import stored
+from tests.llm.corpus import stored, table
 from tests.support import rows
 
 WEIGHTS = "source string, weight double"
@@ -52,15 +52,15 @@ def test_excess_is_reshared_until_no_source_overflows(spark, docs, concurrently,
     weights = {"big": 1.0, "0": 30.0, "1": 0.9, "2": 0.0, "3": 5.0, None: 0.3, "absent": 9.0}
 
     def check(budget):
-        table = spark.createDataFrame(list(weights.items()), WEIGHTS)
-        mixed = mix_sources(docs, table, F.col("n"), budget, max_epochs=3)
+        given = table(spark, list(weights.items()), WEIGHTS)
+        mixed = mix_sources(docs, given, F.col("n"), budget, max_epochs=3)
         assert_on_target(mixed.collect(), weights, budget, 3)
 
     concurrently(check)
 
 
 def test_a_mix_follows_from_the_seed_and_becomes_rows(spark, docs):
-    weights = spark.createDataFrame([("big", 1.0)], WEIGHTS)
+    weights = table(spark, [("big", 1.0)], WEIGHTS)
     mixed = mix_sources(docs, weights, F.col("n"))
     assert rows(mix_sources(docs.repartition(3), weights, F.col("n"))) == rows(mixed)
     assert rows(mix_sources(docs, weights, F.col("n"), seed=1)) != rows(mixed)
@@ -70,8 +70,8 @@ def test_a_mix_follows_from_the_seed_and_becomes_rows(spark, docs):
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "～", "😀", None]
-    table = spark.createDataFrame([(source,) for source in sources[::-1] * 2], "source string")
-    assert dict(cyclic_weights(table, [3, 1, 2]).collect()) == dict(zip(sources, [3, 1, 2] * 2))
+    given = table(spark, [(source,) for source in sources[::-1] * 2], "source string")
+    assert dict(cyclic_weights(given, [3, 1, 2]).collect()) == dict(zip(sources, [3, 1, 2] * 2))
 
 
 def test_the_sample_is_mixed_by_words(spark, folders):

@@ -16,7 +16,7 @@ from shelfrank.llm.queries import training_mix
 from shelfrank.llm.repeated_spans import remove_repeated_spans
 from shelfrank.llm.sharding import assign_shards
 from shelfrank.llm.token_counts import count_tokens
-from tests.llm.corpus import DOCUMENTS, prose, tokenizer_path
+from tests.llm.corpus import prose, table, tokenizer_path
 
 TWICE, LONG = prose(1, 60), prose(2, 40_000)
 ROWS = [
@@ -71,7 +71,7 @@ STAGE_IDS = {
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     extra = (F.lit(name).alias(name) for name in WORKING + RESULTS)
-    docs = spark.createDataFrame(ROWS, DOCUMENTS).coalesce(2)
+    docs = table(spark, ROWS)
     return docs.select("*", F.col("source").alias("host"), *extra)
 
 

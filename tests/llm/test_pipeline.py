@@ -3,7 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, edited, prose
+from tests.llm.corpus import edited, prose, table
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
@@ -15,8 +15,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     # Of these two near copies the first is junk, so the second is the one that stays.
     texts[7] = f"{texts[8]} {'#' * 99}"
     docs = [(no, text, "en", "abc"[no % 3]) for no, text in enumerate(texts)]
-    spark.createDataFrame(docs, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    items = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    table(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    items = table(spark, [(0, item)], "item_id bigint, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -11,7 +11,7 @@ import pytest
 from shelfrank.llm import queries
 from shelfrank.llm.kernels import factorisation, features
 from shelfrank.llm.quality_model import fit_quality_model
-from tests.llm.corpus import DOCUMENTS, documents, in_order, prose, stored
+from tests.llm.corpus import documents, in_order, prose, stored, table
 
 
 def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
@@ -29,7 +29,7 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
 
 def test_it_learns_an_interaction_of_word_and_metadata_that_no_linear_model_can(spark):
     rows = [(no, ["sun", "fog"][no % 2], ["en", "de"][no // 2 % 2], None) for no in range(4_000)]
-    docs = spark.createDataFrame(rows, DOCUMENTS)
+    docs = table(spark, rows)
     labels = docs.selectExpr("doc_id", "int(doc_id % 4 IN (0, 3)) AS label")
     scores = in_order(fit_quality_model(docs, labels, ["lang"]).score(docs), "score")
     assert scores[:4] == pytest.approx([1, 0, 0, 1], abs=0.2)
