@@ -1,12 +1,17 @@
 """A batch reads what its users need, however large the tables behind it are."""
 
+from functools import partial
+from itertools import product
+
 import pytest
 
 from shelfrank.operators.joins import rows_of
+from shelfrank.session import run_together
 from shelfrank.sources import tables
 from shelfrank.sources.store import Store
 
 SMALL, LARGE = 400_000, 4_000_000
+TABLES = [tables.RATINGS, tables.LIVE_LISTS]
 
 
 def rows_scanned(result):
@@ -30,7 +35,8 @@ def rows_scanned(result):
 def shops(spark, tmp_path_factory):
     """By number of users, a store with a rating and a list for each, some lists upserted."""
     stores = {size: Store(spark, tmp_path_factory.mktemp("shop")) for size in (SMALL, LARGE)}
-    for size, store in stores.items():
+
+    def fill(size, table):
         users = spark.range(size).selectExpr(
             "id AS user_id",
             "id % 97 AS product_id",
@@ -39,13 +45,16 @@ def shops(spark, tmp_path_factory):
             "0L AS event_id",
             "CAST(NULL AS array<struct<product_id:bigint,score:double>>) AS recs",
         )
-        store.replace(tables.RATINGS, users)
-        store.replace(tables.LIVE_LISTS, users)
-        store.upsert(tables.LIVE_LISTS, users.where("user_id % 5 > 0").repartition(1), "most")
+        stores[size].replace(table, users)
+        if table.key:
+            stores[size].upsert(table, users.where("user_id % 5 > 0"), "most")
+
+    cases = product(stores, TABLES)
+    run_together(spark, *(partial(fill, *case) for case in cases))
     return stores
 
 
-@pytest.mark.parametrize("table", [tables.RATINGS, tables.LIVE_LISTS], ids=lambda t: t.name)
+@pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 @pytest.mark.parametrize("n_users", [200, 600])
 def test_rows_read_stay_flat_when_a_table_grows_tenfold(spark, shops, table, n_users):
     scanned = {}
