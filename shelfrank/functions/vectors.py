@@ -29,9 +29,24 @@ def total(values: str, term: str = "x") -> Column:
     return F.expr(f"aggregate({values}, 0D, (so_far, x) -> so_far + {term})")
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product."""
-    return total(f"zip_with({left}, {right}, (a, b) -> coalesce(a * b, 0))")
+def dot(left: str, right: str, usual_length: int | None = None) -> Column:
+    """The dot product.
+
+    For vectors of the ``usual_length`` the sum is written out. Spark compiles that, whereas it
+    interprets an array function element by element.
+    """
+    general = total(f"zip_with({left}, {right}, (a, b) -> coalesce(a * b, 0))")
+    if not usual_length:
+        return general
+
+    def written_out(places: range) -> str:
+        if len(places) == 1:
+            return f"get({left}, {places[0]}) * get({right}, {places[0]})"
+        half = len(places) // 2
+        return f"({written_out(places[:half])} + {written_out(places[half:])})"
+
+    is_usual = (F.size(left) == usual_length) & (F.size(right) == usual_length)
+    return F.when(is_usual, F.expr(written_out(range(usual_length)))).otherwise(general)
 
 
 def norm(vector: str) -> Column:

@@ -35,11 +35,13 @@ def as_recs(match_lists: DataFrame, owner: str) -> DataFrame:
 class FactorModel:
     """``(user_id, features)`` and ``(product_id, features)``, usable vectors only.
 
-    A prediction is the unclamped dot product of two vectors over the shorter length.
+    A prediction is the unclamped dot product of two vectors over the shorter length. Knowing
+    their usual length, the ``rank``, only makes predictions faster.
     """
 
     users: DataFrame
     products: DataFrame
+    rank: int | None = None
 
     def for_users_in(self, rows: DataFrame) -> "FactorModel":
         """The model without the users that ``rows`` don't mention."""
@@ -57,7 +59,7 @@ class FactorModel:
         users = self.users.selectExpr("user_id", "features AS user_vector")
         products = self.products.selectExpr("product_id", "features AS product_vector")
         paired = lookup(lookup(pairs, users, "user_id", how), products, "product_id", how)
-        prediction = dot("user_vector", "product_vector")
+        prediction = dot("user_vector", "product_vector", self.rank)
         return paired.select(*pairs.columns, prediction.alias("prediction"))
 
     def recommend(
