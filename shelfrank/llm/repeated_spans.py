@@ -22,7 +22,7 @@ from shelfrank.llm.kernels.suffixes import MIN_DEPTH
 from shelfrank.llm.rows import carry, checkpoint, content_key, distinct_texts, or_empty, restore
 from shelfrank.operators.joins import lookup
 
-# An anchor with more runs than this is crowded. The value changes the plan, never the result.
+# An anchor with more distinct pieces than this is crowded. That changes only the plan.
 CROWD = 512
 
 
@@ -42,11 +42,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
     keyed = carry(docs, key=content_key(or_empty()))
     bodies = distinct_texts(docs).selectExpr("text_key AS key", "binary(text) AS body", "copies")
     anchor_lengths = [min_length // 4, 3 * min_length // 4, min_length]
-    found = checkpoint(
-        _repeated_windows(bodies, min_length, anchor_lengths)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("windows"))
-    )
+    found = _repeated_windows(bodies, min_length, anchor_lengths)
     remove = F.arrow_udf(
         lambda body, windows: repeats.remove_windows(body, windows, min_length),
         "spans array<struct<start:bigint,stop:bigint>>, kept binary",
@@ -58,7 +54,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
 
 def _repeated_windows(bodies: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
-    """``(key, start, stop)``: where repeated windows start in distinct ``(key, body, copies)``."""
+    """For distinct ``(key, body, copies)``, the ranges in which repeated ``windows`` start."""
     anchor_length, *longer = anchor_lengths
     runs = _shared_runs(bodies, window, anchor_length)
     pieces = checkpoint(
@@ -69,23 +65,29 @@ def _repeated_windows(bodies: DataFrame, window: int, anchor_lengths: list[int])
         )
         .withColumn("piece_key", content_key(F.col("body")))
     )
-    sizes = pieces.groupBy("anchor").count()
-    crowded_anchors = checkpoint(sizes.where(F.lit(bool(longer)) & (F.col("count") > CROWD)))
-    distinct = pieces.groupBy("anchor", F.col("piece_key").alias("key"), "body").agg(
-        F.sum("copies").alias("copies")
+    distinct = checkpoint(
+        pieces.groupBy("anchor", F.col("piece_key").alias("key"), "body").agg(
+            F.sum("copies").alias("copies")
+        )
     )
-    if crowded_anchors.isEmpty():
+    crowded = checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > CROWD))
+    if not longer or crowded.isEmpty():
         found = _sort_blocks(distinct, window)
     else:
-        marked = checkpoint(lookup(distinct, crowded_anchors, "anchor", "left"))
-        crowded = marked.where("count IS NOT NULL").select("key", "body", "copies")
-        found = _sort_blocks(marked.where("count IS NULL"), window).unionByName(
-            _repeated_windows(crowded, window, longer)
+        dealt_anew = checkpoint(lookup(distinct, crowded, "anchor", "left_semi").drop("anchor"))
+        found = _sort_blocks(lookup(distinct, crowded, "anchor", "left_anti"), window).unionByName(
+            _repeated_windows(dealt_anew, window, longer).select("key", F.inline("windows"))
         )
+
     places = pieces.selectExpr("key", "piece_key", "start AS shift")
-    return lookup(places, found.withColumnRenamed("key", "piece_key"), "piece_key").selectExpr(
-        "key", "shift + start AS start", "shift + stop AS stop"
+    starts, stops = (F.collect_list(F.col("shift") + F.col(end)) for end in ("start", "stop"))
+    # Ranges never overlap, and those that touch merge by losing the bound that they share.
+    merged = F.arrays_zip(
+        F.sort_array(F.array_except(starts, stops)).alias("start"),
+        F.sort_array(F.array_except(stops, starts)).alias("stop"),
     )
+    placed = lookup(places, found.withColumnRenamed("key", "piece_key"), "piece_key")
+    return checkpoint(placed.groupBy("key").agg(merged.alias("windows")))
 
 
 def _shared_runs(bodies: DataFrame, window: int, anchor_length: int) -> DataFrame:
