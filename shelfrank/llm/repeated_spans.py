@@ -39,24 +39,24 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
     """
     if min_length < MIN_DEPTH:
         raise ValueError(f"min_length must be at least {MIN_DEPTH}")
-    keyed = carry(docs, key=content_key(or_empty()))
+    keyed, body = carry(docs, key=content_key(or_empty())), or_empty("carried.text").cast("binary")
     bodies = distinct_texts(docs).selectExpr("text_key AS key", "binary(text) AS body", "copies")
-    anchor_lengths = [min_length // 4, 3 * min_length // 4, min_length]
-    found = _repeated_windows(bodies, min_length, anchor_lengths)
+    # Anchoring every row where it is read costs less than shuffling the texts to skip their copies.
+    as_read = keyed.select("key", body.alias("body"), F.lit(1).alias("copies"))
+    runs = _shared_runs(as_read, min_length, min_length // 4)
+    found = _repeated_windows(bodies, runs, min_length, [3 * min_length // 4, min_length])
     remove = F.arrow_udf(
-        lambda body, windows: repeats.remove_windows(body, windows, min_length),
+        lambda batch, windows: repeats.remove_windows(batch, windows, min_length),
         "spans array<struct<start:bigint,stop:bigint>>, kept binary",
     )
-    cleaned = lookup(keyed, found, "key", "left").withColumn(
-        "cleaned", remove(or_empty("carried.text").cast("binary"), "windows")
-    )
+    cleaned = lookup(keyed, found, "key", "left").withColumn("cleaned", remove(body, "windows"))
     return restore(cleaned, spans=F.col("cleaned.spans"), kept_bytes=F.col("cleaned.kept"))
 
 
-def _repeated_windows(bodies: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
+def _repeated_windows(
+    bodies: DataFrame, runs: DataFrame, window: int, longer_anchors: list[int]
+) -> DataFrame:
     """For distinct ``(key, body, copies)``, the ranges in which repeated ``windows`` start."""
-    anchor_length, *longer = anchor_lengths
-    runs = _shared_runs(bodies, window, anchor_length)
     pieces = checkpoint(
         bodies.join(runs, "key")
         .mapInArrow(
@@ -71,13 +71,14 @@ def _repeated_windows(bodies: DataFrame, window: int, anchor_lengths: list[int])
         )
     )
     crowded = checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > CROWD))
-    if not longer or crowded.isEmpty():
+    if not longer_anchors or crowded.isEmpty():
         found = _sort_blocks(distinct, window)
     else:
         dealt_anew = checkpoint(lookup(distinct, crowded, "anchor", "left_semi").drop("anchor"))
-        found = _sort_blocks(lookup(distinct, crowded, "anchor", "left_anti"), window).unionByName(
-            _repeated_windows(dealt_anew, window, longer).select("key", F.inline("windows"))
-        )
+        new_runs = _shared_runs(dealt_anew, window, longer_anchors[0])
+        in_crowds = _repeated_windows(dealt_anew, new_runs, window, longer_anchors[1:])
+        others = lookup(distinct, crowded, "anchor", "left_anti")
+        found = _sort_blocks(others, window).union(in_crowds.select("key", F.inline("windows")))
 
     places = pieces.selectExpr("key", "piece_key", "start AS shift")
     starts, stops = (F.collect_list(F.col("shift") + F.col(end)) for end in ("start", "stop"))
@@ -102,7 +103,7 @@ def _shared_runs(bodies: DataFrame, window: int, anchor_length: int) -> DataFram
     return checkpoint(
         lookup(runs, shared.select("anchor"), "anchor", "left_semi")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("runs"))
+        .agg(F.collect_set(F.struct("anchor", "start", "stop")).alias("runs"))
     )
 
 
