@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.llm.expressions import let
+
 # Comments and elements that show nothing. An unclosed one runs to the end, as in a browser.
 HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|template)\b.*?(?:</\1\s*>|\z))"
 # Elements that begin or end a line.
@@ -12,18 +14,19 @@ BLOCK_ELEMENTS = (
 ).split()
 BLOCK_TAG = rf"(?i)</?(?:{'|'.join(BLOCK_ELEMENTS)})\b[^<>]*+>"
 ANY_TAG = r"<[/!?]?[A-Za-z][^<>]*+>"
-# The character references that are decoded. The ampersand is last, so nothing is decoded twice.
+# The named character references that are decoded, besides all numbered ones.
 REFERENCES = {
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&nbsp;": " ",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
+    "amp": "&",
+    "lt": "<",
+    "gt": ">",
+    "quot": '"',
+    "apos": "'",
+    "nbsp": " ",
+    "copy": "©",
+    "middot": "·",
+    "ndash": "–",
+    "mdash": "—",
+    "hellip": "…",
 }
 
 
@@ -37,6 +40,21 @@ def visible_text(html: Column) -> Column:
     """A page's text without markup, with a line break wherever a block begins or ends."""
     text = F.regexp_replace(html, HIDDEN, "")
     text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), ANY_TAG, "")
-    for reference, character in REFERENCES.items():
-        text = F.replace(text, F.lit(reference), F.lit(character))
-    return text
+
+    def decoded(part: Column, place: Column) -> Column:
+        as_reference = let(F.split(part, ";", 2), _reference_and_rest)
+        return F.when(place == 0, part).otherwise(F.nvl(as_reference, F.concat(F.lit("&"), part)))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
+
+
+def _reference_and_rest(halves: Column) -> Column:
+    """The character that a name before a semicolon stands for, with what follows; else null."""
+    name = halves[0]
+    named = F.map_from_arrays(F.lit(list(REFERENCES)), F.lit(list(REFERENCES.values())))[name]
+    decimal = F.when(name.rlike(r"^#\d{1,7}\z"), F.substring(name, 2, 7))
+    hexadecimal = F.when(name.rlike(r"^#[xX]\p{XDigit}{1,6}\z"), F.conv(name.substr(3, 6), 16, 10))
+    code = F.nvl(decimal, hexadecimal).cast("int")
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    return F.concat(F.nvl(named, numbered), F.get(halves, 1))

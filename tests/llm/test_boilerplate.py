@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import queries, web_pages
 from shelfrank.llm.boilerplate import drop_site_boilerplate
-from tests.llm.corpus import in_order, stored
+from tests.llm.corpus import in_order, stored, table
 
 PAGES = "doc_id bigint, host string, text string"
 
@@ -18,8 +18,8 @@ def test_a_line_is_judged_against_its_own_site(spark):
     blog = [f"post {no}" + "\n\nmenu" * (no < 3) for no in range(10)]
     sites = {"shop": shop, "blog": blog, "tiny": ["menu"] * 2, None: ["menu"] * 4}
     pages = [(host, text) for host, texts in sites.items() for text in texts]
-    table = spark.createDataFrame([(no, *page) for no, page in enumerate(pages)], PAGES)
-    found = in_order(drop_site_boilerplate(table, 0.5), "clean_text", "n_lines", "n_dropped")
+    given = table(spark, [(no, *page) for no, page in enumerate(pages)], PAGES)
+    found = in_order(drop_site_boilerplate(given, 0.5), "clean_text", "n_lines", "n_dropped")
     assert found[0] == ("item 0\nsale" + "\necho" * 9, 12, 1)
     assert found[9:11] == [("item 9", 2, 1), ("post 0\nmenu", 2, 0)]
     assert found[20:] == [("menu", 1, 0)] * 6
@@ -36,7 +36,7 @@ def test_random_sites_equal_brute_force(spark):
     dropped = {key for key, n in counts.items() if n >= 3 and n / totals[key[0]] > 0.05}
     expected = ["\n".join(x for x in lines if (host, x) not in dropped) for host, lines in pages]
     rows = [(no, host, "\n".join(lines)) for no, (host, lines) in enumerate(pages)]
-    result = drop_site_boilerplate(spark.createDataFrame(rows, PAGES))
+    result = drop_site_boilerplate(table(spark, rows, PAGES))
     assert in_order(result, "clean_text") == expected
 
 
@@ -54,6 +54,12 @@ def test_hosts_and_visible_text(spark):
     assert list(found) == [*hosts.values(), "\nab &lt; 1 < 2\nc"]
 
 
+def test_character_references_are_decoded_once_and_broken_ones_stay(spark):
+    broken = " R&D; &amp &#0; &#xD800; &#99999999; &&"
+    text = web_pages.visible_text(F.lit(f"&copy;&#233;&#x1F600;&amp;#38;{broken}"))
+    assert spark.range(1).select(text).first()[0] == f"©é😀&#38;{broken}"
+
+
 def test_sample_pages_lose_some_lines_but_not_most(spark, folders):
     pages = queries.pages_without_boilerplate(spark, folders["large"]).collect()
     assert len(pages) == len(stored(folders["large"], "pages"))
