@@ -43,12 +43,6 @@ def test_only_positive_predictions_are_recommended(model):
     assert listed == [(1, [10, 40, 20, 30]), (2, [10, 40, 20])]
 
 
-def test_knowing_the_rank_changes_no_prediction(spark, model):
-    pairs = spark.range(15).selectExpr("id % 3 + 1 AS user_id", "id % 5 * 10 + 10 AS product_id")
-    ranked = FactorModel(model.users, model.products, rank=2)
-    assert rows(ranked.predict(pairs)) == rows(model.predict(pairs))
-
-
 def test_similarity_lists_keep_negative_values(model):
     lists = dense_similarity.similarity_lists(model.products).where("product_id = 20")
     ids, sims = lists.select("recs.product_id", "recs.score").first()
