@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.rows import carry, checkpoint, group_key, restore
+from shelfrank.llm.rows import carry, checkpoint, group_key, rank_within, restore, row_key
 from shelfrank.operators.joins import lookup_sized
 from shelfrank.operators.ranking import with_position
 
@@ -47,9 +47,10 @@ def mix_sources(
 
     A null source is a source, and a null size is 0. A source without a positive weight or without
     size gets nothing; repeated weights add up. Rows that agree in source, size and id (null too)
-    draw the same lot, and so count as one larger document.
+    draw the same lot. If the fraction ends among them, as many are taken as fill it.
 
-    Only sizes and draws are shuffled, unless there are too many sources to broadcast their plans.
+    Besides the rows of such a lot, only sizes and draws are shuffled, unless there are too many
+    sources to broadcast their plans.
     """
     size = F.coalesce(size.cast("bigint"), F.lit(0))
     sized = carry(docs, source_key=group_key("source"), size=size)
@@ -72,9 +73,9 @@ def mix_sources(
     last_draws = _last_draws(draws, targets, plans_bytes)
     plans = checkpoint(targets.join(last_draws, "source_key", "left"))
 
-    is_drawn = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
-    repeats = F.col("epochs") + is_drawn.cast("int")
-    planned = lookup_sized(drawn, plans, "source_key", plans_bytes, "left")
+    planned = _with_turns(lookup_sized(drawn, plans, "source_key", plans_bytes, "left"), plans)
+    is_drawn = F.expr("draw < last_draw OR (draw = last_draw AND turn < last_taken)")
+    repeats = F.col("epochs") + F.zeroifnull(is_drawn.cast("int"))
     return restore(
         planned, "size", "source_size", "target", repeats=repeats, taken=repeats * F.col("size")
     )
@@ -105,7 +106,9 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame
 
 
 def _last_draws(draws: DataFrame, rests: DataFrame, rests_bytes: int) -> DataFrame:
-    """Per source, the ``last_draw`` that fills its ``rest`` best; no row if that is 0.
+    """Per source, the ``last_draw`` that its ``rest`` reaches; no row if that is 0.
+
+    ``last_rows`` rows have that draw, and taking ``last_taken`` of them fills the rest best.
 
     No source is sorted. Sums over 256 ranges of draws show in which one the rest runs out, and
     the search goes on inside it, down to the one draw that straddles the end.
@@ -124,4 +127,23 @@ def _last_draws(draws: DataFrame, rests: DataFrame, rests_bytes: int) -> DataFra
             .where("rest > 0 AND rest <= size")
         )
         draws = lookup_sized(draws, rests, ["source_key", "range_no"], rests_bytes, "left_semi")
-    return rests.selectExpr("source_key", "range_no - if(2 * rest >= size, 0, 1) AS last_draw")
+    return rests.selectExpr(
+        "source_key",
+        "range_no AS last_draw",
+        "n_docs AS last_rows",
+        "floor(n_docs * rest / size + 0.5) AS last_taken",
+    )
+
+
+def _with_turns(planned: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add ``turn``: from 0 among the rows that share a source's last draw, and 0 for all others."""
+    in_one_turn = planned.withColumn("turn", F.lit(0))
+    is_divided = F.expr("last_taken BETWEEN 1 AND last_rows - 1")
+    if plans.where(is_divided).isEmpty():
+        return in_one_turn
+    waits = F.coalesce(is_divided & (F.col("draw") == F.col("last_draw")), F.lit(False))
+    # Equal rows are interchangeable; their input partition only lets the sort split them.
+    order = {"row_key": row_key(), "origin": F.spark_partition_id()}
+    tied = checkpoint(planned.where(waits).withColumns(order))
+    ranked = rank_within(tied, "source_key", list(order))
+    return in_one_turn.where(~waits).union(ranked.select(*planned.columns, "rank"))

@@ -1,4 +1,4 @@
-"""What the corpus operators share: carrying input rows, content keys and checkpoints."""
+"""What the corpus operators share: carrying input rows, content keys, ranks and checkpoints."""
 
 import threading
 from collections.abc import Iterator
@@ -7,10 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.ranking import with_position
 from shelfrank.session import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# By default JSON drops microseconds, which would make different rows look alike.
+FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _changing_cleanup = threading.Lock()
 
 
@@ -41,6 +48,11 @@ def group_key(*values: Column | str) -> Column:
     return content_key(F.to_json(F.array(*(label.cast("string") for label in labels))))
 
 
+def row_key() -> Column:
+    """The content key of the whole carried row."""
+    return content_key(F.to_json("carried", FULL_PRECISION))
+
+
 def or_empty(column: str = "text") -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -54,6 +66,16 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def rank_within(rows: DataFrame, group: str, order: list[Column | str]) -> DataFrame:
+    """Add ``rank`` from 0 and ``group_size``, from positions in one global sort."""
+    numbered = with_position(rows, [group, *order])
+    groups = numbered.groupBy(group).agg(
+        F.min("pos").alias("first_pos"), F.count("*").alias("group_size")
+    )
+    ranked = lookup(numbered, groups, group).withColumn("rank", F.col("pos") - F.col("first_pos"))
+    return ranked.drop("pos", "first_pos")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, sparing the executors' disks and memory.
 

@@ -5,20 +5,15 @@ Sorted by that, every source is spread evenly over the whole order, so any stret
 hence every shard and every part of a shard, has the mixture of the corpus.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.rows import carry, checkpoint, content_key, group_key, restore
+from shelfrank.llm.rows import carry, checkpoint, group_key, rank_within, restore, row_key
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import with_position
 
 # Up to this many repeats of one row are restored by a single task.
 REPEATS_PER_TASK = 256
-# By default JSON drops microseconds, which would make different rows look alike.
-FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -36,13 +31,11 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    keyed = carry(docs, source_key=group_key("source")).withColumn(
-        "row_key", content_key(F.to_json("carried", FULL_PRECISION))
-    )
+    keyed = carry(docs, source_key=group_key("source")).withColumn("row_key", row_key())
     # Repeats are interchangeable; their input partition only lets the sort split them.
     tickets = checkpoint(keyed.drop("carried").withColumn("origin", F.spark_partition_id()))
     drawn = checkpoint(
-        _rank_within(tickets, "row_key", ["origin"]).select(
+        rank_within(tickets, "row_key", ["origin"]).select(
             "source_key",
             "row_key",
             F.col("rank").alias("repeat_no"),
@@ -53,7 +46,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     shuffled = ["draw", "row_key", "repeat_no"]
     fraction = (F.col("rank") + 0.5) / F.col("group_size")
-    ordered = with_position(_rank_within(drawn, "source_key", shuffled), [fraction, *shuffled])
+    ordered = with_position(rank_within(drawn, "source_key", shuffled), [fraction, *shuffled])
     placed = ordered.selectExpr(
         "row_key", "repeat_no", "pos", f"(pos - 1) * {n_shards} div {max(n_rows, 1)} AS shard"
     )
@@ -70,13 +63,3 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder per shard, whose files in name order are by slot."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
-def _rank_within(rows: DataFrame, group: str, order: list[Column | str]) -> DataFrame:
-    """Add ``rank`` from 0 and ``group_size``, from positions in one global sort."""
-    numbered = with_position(rows, [group, *order])
-    groups = numbered.groupBy(group).agg(
-        F.min("pos").alias("first_pos"), F.count("*").alias("group_size")
-    )
-    ranked = lookup(numbered, groups, group).withColumn("rank", F.col("pos") - F.col("first_pos"))
-    return ranked.drop("pos", "first_pos")

@@ -68,6 +68,26 @@ def test_a_mix_follows_from_the_seed_and_becomes_rows(spark, docs):
     assert rows(repeat_rows(mixed).select("doc_id", "epoch")) == sorted(expected)
 
 
+@pytest.mark.parametrize("doc_id", ["7", "NULL"])
+def test_a_source_of_one_repeated_id_still_meets_its_target(spark, concurrently, doc_id):
+    weights = {"copies": 1.0, "others": 2.0}
+
+    def check(doc_id):
+        repeated = spark.range(900).selectExpr(
+            f"if(id < 300, {doc_id}, id) AS doc_id",
+            "if(id < 300, 'copies', 'others') AS source",
+            "id % 4 AS edition",
+        )
+        given = table(spark, list(weights.items()), WEIGHTS)
+        mixed = mix_sources(repeated, given, F.lit(10), 1.4).collect()
+        assert len(mixed) == 900
+        assert_on_target(mixed, weights, 1.4, 4)
+        again = mix_sources(repeated.repartition(3), given, F.lit(10), 1.4).collect()
+        assert Counter(again) == Counter(mixed)
+
+    concurrently(check)
+
+
 def test_weights_go_round_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "～", "😀", None]
     given = table(spark, [(source,) for source in sources[::-1] * 2], "source string")
