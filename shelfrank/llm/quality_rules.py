@@ -5,6 +5,7 @@ cutoff is wrong for most groups. Each signal is sketched per language and source
 document fails if it lies far outside the quartiles of its own group.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ SYMBOLS = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # An upper bound for one group's thresholds with their key.
 THRESHOLD_BYTES = 256
+# The place of a word in its text fits this many bits.
+START_BITS = 31
 
 
 class Signal(NamedTuple):
@@ -147,25 +150,42 @@ def _with_counts(texts: DataFrame) -> DataFrame:
 
 
 def _repeated_words(text_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts that have one are sorted."""
+    """How many words lie in a window that occurs twice.
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda x, at: F.struct(x.alias("window"), at.alias("at")))
-        covered = let(let(F.sort_array(placed), _repeated_starts), _covered_words)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    Hashes clear most texts, and most windows of the others. Only windows whose hash occurs twice
+    are built and compared word for word, so a collision costs time and changes no count.
+    """
+
+    def window_words(at: Column) -> list[Column]:
+        return [text_words[at + step if step else at] for step in range(WINDOW_WORDS)]
+
+    def spelled_out(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window_words(at)).alias("window"), at.alias("at"))
+
+    def count(hashes: Column) -> Column:
+        # With the start in its low bits, a hash sorts as a plain number and not as a struct.
+        placed = F.transform(hashes, lambda value, at: F.shiftleft(value, START_BITS) + at)
+        suspects = _with_twins(placed, lambda entry: F.shiftright(entry, START_BITS))
+        starts = F.transform(suspects, lambda x: x.bitwiseAND((1 << START_BITS) - 1).cast("int"))
+        repeated = _with_twins(F.transform(starts, spelled_out), lambda entry: entry["window"])
+        covered = let(F.sort_array(repeated["at"]), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
+
+    all_starts = indices(F.size(text_words) - (WINDOW_WORDS - 1))
+    return let(F.transform(all_starts, lambda at: F.xxhash64(*window_words(at))), count)
 
-    def window(at: Column) -> Column:
-        return F.concat_ws(" ", F.slice(text_words, at + 1, WINDOW_WORDS))
 
-    return let(F.transform(indices(F.size(text_words) - (WINDOW_WORDS - 1)), window), count)
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, by which they must sort, with another."""
 
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
 
-def _repeated_starts(ordered: Column) -> Column:
-    def has_twin(entry: Column, place: Column) -> Column:
-        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-        return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return let(F.sort_array(entries), among)
 
 
 def _covered_words(starts: Column) -> Column:
