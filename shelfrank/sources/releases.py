@@ -23,12 +23,16 @@ class Release:
     tables: Store = field(compare=False)
 
 
+def all_releases(store: Store) -> list[Release]:
+    """The finished releases, oldest first. The store's own tables are release 0."""
+    names = files.finished_children(store.spark, f"{store.location}/{RELEASES}")
+    later = (Release(int(n.partition("-")[0]), store.child(f"{RELEASES}/{n}")) for n in names)
+    return [Release(0, store), *later]
+
+
 def current_release(store: Store) -> Release:
-    """The last finished release. Before the first, the store's own tables are release 0."""
-    finished = files.finished_children(store.spark, f"{store.location}/{RELEASES}")
-    if not finished:
-        return Release(0, store)
-    return Release(int(finished[-1].partition("-")[0]), store.child(f"{RELEASES}/{finished[-1]}"))
+    """The last finished release."""
+    return all_releases(store)[-1]
 
 
 def publish_release(store: Store, contents: Mapping[Table, DataFrame]) -> int:
