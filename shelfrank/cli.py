@@ -15,12 +15,25 @@ from shelfrank.operators import training
 from shelfrank.operators.live_scoring import BONUS_SCORES
 from shelfrank.operators.similarity_sources import ModelSimilarity, Similarity, StoredSimilarity
 from shelfrank.operators.training import FitSettings
-from shelfrank.plans import ingest, models, recommendations, refresh, serving, statistics, tuning
+from shelfrank.plans import (
+    documents,
+    ingest,
+    likes,
+    models,
+    recommendations,
+    refresh,
+    serving,
+    statistics,
+    tuning,
+    user_data,
+)
 from shelfrank.registry import all_queries
 from shelfrank.session import build_session, materialize
 from shelfrank.sources import feeds, tables
+from shelfrank.sources.documents import ShopDocuments
 from shelfrank.sources.store import AnyStore, ConnectorStore, Store
 from shelfrank.streaming import charts, histories, landing, model_serving, monitoring, recommender
+from shelfrank.streaming.feed_health import start_feed_health
 from shelfrank.streaming.runner import BATCH_INTERVAL, StreamRun
 
 # Groups of options, each as its flag and its arguments to argparse.
@@ -37,6 +50,11 @@ CONNECTOR = {
         help="for a connector without paths: the options that take the location and the table",
     ),
 }
+LAYOUT = {
+    "--shop-layout": dict(
+        action="store_true", help="read the collections that `publish-documents` writes"
+    ),
+}
 RAW_FILES = {
     "--products": dict(required=True, help="caret-separated catalogue text"),
     "--ratings": dict(required=True, help="comma-separated rating text"),
@@ -77,6 +95,7 @@ STREAM = {
 }
 SERVING = {
     **CONNECTOR,
+    **LAYOUT,
     **STREAM,
     "--bonus": dict(choices=BONUS_SCORES, default="none", help="for likes and dislikes"),
     "--publish": dict(
@@ -108,8 +127,9 @@ class Invocation:
     args: argparse.Namespace
 
     @cached_property
-    def source(self) -> AnyStore:
-        return self._store(self.args.store)
+    def source(self) -> AnyStore | ShopDocuments:
+        store = self._store(self.args.store)
+        return ShopDocuments(store) if getattr(self.args, "shop_layout", False) else store
 
     @cached_property
     def target(self) -> AnyStore:
@@ -121,7 +141,7 @@ class Invocation:
         if isinstance(self.source, Store):
             return self.target
         if not self.args.output:
-            raise SystemExit("with --address-by this job needs a folder as --output")
+            raise SystemExit("on a document store this job needs a folder as --output")
         return Store(self.spark, self.args.output)
 
     @property
@@ -240,7 +260,7 @@ def _refresh(job: Invocation) -> list[str]:
     )
 
 
-@command("tune", CONNECTOR, RUN_ID, GRID)
+@command("tune", CONNECTOR, LAYOUT, RUN_ID, GRID)
 def _tune(job: Invocation) -> dict:
     """Search the model's settings on a held-out split and report the best."""
     args = job.args
@@ -302,6 +322,34 @@ def _compact_lists(job: Invocation) -> None:
     serving.compact_lists(job.source, job.target_with(tables.SERVED_LISTS))
 
 
+@command("reconcile-history", HISTORY)
+def _reconcile_history(job: Invocation) -> dict:
+    """Write the table of ratings on which the cache and the records disagree."""
+    faults = user_data.cache_faults(job.source, job.history_cache())
+    job.target.replace(user_data.CACHE_FAULTS, faults)
+    return dict(job.target.read(user_data.CACHE_FAULTS).groupBy("fault").count().collect())
+
+
+@command("erase-users", RUN_ID, {"--before": dict(type=int, required=True, help="epoch seconds")})
+def _erase_users(job: Invocation) -> dict:
+    """Erase the users last seen before a time from ratings, cache, served lists and model."""
+    target = job.target_with(*user_data.ERASABLE.values())
+    erased = user_data.erase_users(job.source, target, job.args.before, job.run_id)
+    return {"erased": erased.count(), "run_id": job.run_id}
+
+
+@command("learn-ranking", CONNECTOR)
+def _learn_ranking(job: Invocation) -> dict:
+    """Learn which candidates users go on to like, and rank each user's current ones by that."""
+    return likes.publish_learned_lists(job.source, job.target)
+
+
+@command("publish-documents", CONNECTOR)
+def _publish_documents(job: Invocation) -> None:
+    """Copy ratings and lists from Parquet to the shop's collections. --format is the output's."""
+    documents.publish_documents(Store(job.spark, job.args.store), ShopDocuments(job.target))
+
+
 @command("serve", SERVING, SIMILARITIES, HISTORY)
 def _serve(job: Invocation) -> StreamingQuery:
     """Refresh users' live lists from rating messages, with their cached histories."""
@@ -349,6 +397,7 @@ FOLLOWERS = {
     "trending": lambda job: charts.start_trending_charts(job.events(), job.run),
     "heavy-products": lambda job: charts.start_heavy_products(job.events(), job.run),
     "model-error": lambda job: monitoring.start_model_error(job.messages(), job.source, job.run),
+    "feed-health": lambda job: start_feed_health(job.messages(), job.run),
     "bursts": lambda job: monitoring.start_bursts(job.events(), job.run),
 }
 

@@ -90,3 +90,32 @@ def test_serving_reads_a_document_store_and_a_cache_of_its_own(spark, store, tmp
     cli.main(["serve", *history, *places, "--once", *store])
     served = spark.read.parquet(f"{tmp_path}/out/live_lists.parquet")
     assert rows(served.select("user_id", "recs")) == [(7, [(2, 2.0)])]
+
+
+def test_serving_and_tuning_read_collections_in_the_shops_layout(spark, store, tmp_path):
+    contents = {
+        tables.RATINGS: [(7, 3, 1.0, 0), (7, 1, 4.0, 0), (8, 1, 5.0, 0)],
+        tables.SIMILARITY_LISTS: [(1, [(2, 0.5), (3, 0.5)]), (2, [(1, 0.5)])],
+        tables.SERVED_LISTS: [(2, 7, [(3, 1.5)]), (1, 7, [])],
+        tables.HISTORY_LISTS: [("userId:7", ["1:4"])],
+        tables.RATING_MESSAGES: [(1, None, "7|1|5|100", 0)],
+    }
+    folder = shop.write(tmp_path, contents)
+    cli.main(["publish-documents", *store])
+
+    def stored(name):
+        return json.loads((tmp_path / name).read_text())
+
+    assert {"userId": 8, "productId": 1, "score": 5.0, "timestamp": 0} in stored("Rating")
+    assert {"productId": 2, "recs": [{"product": 1, "score": 0.5}]} in stored("ProductRecs")
+    assert stored("StreamRecs") == [{"userId": 7, "recs": [{"productId": 3, "score": 1.5}]}]
+
+    shared = ["--shop-layout", "--output", f"{folder}/out", *store]
+    history = ["--history", "parquet", f"path={folder}/history_lists.parquet"]
+    stream = ["--feed", folder, "--checkpoint", f"{folder}/progress", "--once"]
+    cli.main(["serve", *history, *stream, *shared])
+    served = spark.read.parquet(f"{folder}/out/live_lists.parquet")
+    assert rows(served.select("user_id", "recs")) == [(7, [(2, 2.0)])]
+    grid = ["--ranks", "2", "--reg-params", "0.1", "--iterations", "1"]
+    cli.main(["tune", *grid, "--publish", *shared])
+    assert len(stored("user_recs")) == 2
