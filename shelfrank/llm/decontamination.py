@@ -18,6 +18,8 @@ RARE_PER_GB = 100
 ALWAYS_RARE = 20
 # Of so many consecutive n-grams of an item, the rarest is a seed however often it occurs.
 SEED_SPAN = 3
+# An n-gram that isn't rare and that more items than this share is part of a stock phrase.
+STOCK_ITEMS = 20
 # The bitmap that spots n-grams in tasks has this many bits for each.
 BITS_PER_GRAM = 1024
 
@@ -39,7 +41,9 @@ def find_contamination(
     the ``item_id``, ``score``, and word ``start`` and ``stop`` of its best alignment, best first.
 
     Rarity is counted over the whole corpus. An item that leaked so often that none of its n-grams
-    is rare is still seeded by any ``seed_words + 2`` of its words in a row.
+    is rare is still seeded by any ``seed_words + 2`` of its words in a row. The exception is a
+    stock phrase of many items and many documents, which would pair each with each. It seeds only
+    the items of which such phrases alone are enough for a leak.
 
     Null texts are empty, and an item shorter than a seed matches nothing. Items of equal text are
     one, under their least id. Equal scores are ordered by item; repeated rows get equal results.
@@ -50,11 +54,14 @@ def find_contamination(
         lambda batch: alignment.item_hashes(batch, seed_words),
         "words array<bigint>, grams array<bigint>",
     )
+    full = F.least(F.size("words"), F.lit(full_words))
+    needed = F.greatest(min_score * full, F.least(F.size("words"), F.lit(min_words)))
     items = checkpoint(
         items.groupBy(or_empty().alias("text"))
         .agg(F.min("item_id").alias("item_id"))
         .select("item_id", content_key(F.col("text")).alias("item_key"), hashes("text").alias("h"))
         .select("item_id", "item_key", "h.*")
+        .withColumn("needed_words", needed)
     )
     texts = docs.select(or_empty().alias("text"))
     seeds = checkpoint(_rare_grams(texts, items, seed_words))
@@ -79,7 +86,8 @@ def find_contamination(
 
 def _rare_grams(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """The seeds: ``item_key``, ``item_at`` and ``gram`` of the items' rare n-grams."""
-    grams = items.select("item_key", F.posexplode("grams").alias("item_at", "gram"))
+    grams = items.select("item_key", "needed_words", F.posexplode("grams").alias("item_at", "gram"))
+    sharers = grams.groupBy("gram").agg(F.count_distinct("item_key").alias("n_items"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = texts.select(F.inline(_hits(grams, n))).groupBy("gram").count()
 
@@ -87,13 +95,18 @@ def _rare_grams(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
     ahead, behind = in_order.rowsBetween(0, SEED_SPAN - 1), in_order.rowsBetween(1 - SEED_SPAN, 0)
     starts_span = (F.count("*").over(ahead) == SEED_SPAN) | (F.col("item_at") == 0)
     limit = F.lit(max(ALWAYS_RARE, RARE_PER_GB * corpus_bytes // 10**9))
+    # A run of k n-grams covers k + n - 1 words.
+    added_words = F.when(F.lead("is_stock").over(in_order), 1).otherwise(n)
     return (
-        lookup(grams, counts, "gram", "left")
+        lookup(grams, sharers.join(counts, "gram", "left"), "gram")
         .fillna({"count": 0})
         .withColumn("span_least", F.when(starts_span, F.min("count").over(ahead)))
         .withColumn("limit", F.greatest(limit, F.max("span_least").over(behind)))
-        .where("count <= limit")
-        .select(*grams.columns)
+        .withColumn("is_stock", (F.col("count") > limit) & (F.col("n_items") > STOCK_ITEMS))
+        .withColumn("added_words", F.when(F.col("is_stock"), added_words))
+        .withColumn("stock_words", F.sum("added_words").over(Window.partitionBy("item_key")))
+        .where("count <= limit AND (NOT is_stock OR stock_words >= needed_words)")
+        .select("item_key", "item_at", "gram")
     )
 
 

@@ -1,6 +1,7 @@
 """Alignment against the textbook table, and the search against made-up leaks."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,14 +57,32 @@ def test_edited_copies_are_leaks_and_shared_phrases_are_not(spark):
     assert found[2][0].score == (2 * 30 - 9) / 80
 
 
-def test_common_phrases_seed_nothing_but_an_item_in_most_documents_is_found(spark, monkeypatch):
-    aligned, seeded = decontamination._aligned, []
+@pytest.fixture
+def seeded(monkeypatch):
+    """For each search, the number of pairs of a text and an item that it aligned."""
+    aligned, counts = decontamination._aligned, []
 
     def counting(texts, aligner):
-        seeded.append(texts.count())
+        counts.append(texts.selectExpr("sum(size(seeded))").first()[0])
         return aligned(texts, aligner)
 
     monkeypatch.setattr(decontamination, "_aligned", counting)
+    return counts
+
+
+def test_a_stock_phrase_pairs_nothing_but_a_passage_of_many_items_leaks_them_all(spark, seeded):
+    phrase, passage = "which of the following is the best answer", prose("passage", 40)
+    questions = [f"{phrase} {prose(no, 30)}" for no in range(100)]
+    readings = [f"{passage} {prose(f'question {no}', 8)}" for no in range(25)]
+    held = [questions[7]] + [passage] * 30 + [phrase] * 100
+    docs = documents(spark, [inside(text, no) for no, text in enumerate(held)])
+    found = in_order(find_contamination(docs, benchmark(spark, questions + readings)), "leaks")
+    leaked = [[leak.item_id for leak in own] for own in found]
+    assert leaked == [[7]] + [list(range(100, 125))] * 30 + [[]] * 100
+    assert seeded == [1 + 30 * 25]
+
+
+def test_common_phrases_seed_nothing_but_an_item_in_most_documents_is_found(spark, seeded):
     phrase, popular = "which of the following", prose(1, 30)
     texts = [inside(f"{phrase} {popular if no < 60 else ''}", no) for no in range(100)]
     items = benchmark(spark, [popular, f"{phrase} {prose(2, 20)}"])
