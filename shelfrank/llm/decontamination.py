@@ -1,8 +1,11 @@
 """Benchmark decontamination by seeding and local alignment.
 
 Exact matching of long n-grams misses a test item once a few words are edited. Here short n-grams
-only *seed* the search: the rare ones join passages of the corpus to items, and Smith-Waterman
-alignment then scores how much of the item the passage holds, whatever was replaced, added or cut.
+only *seed* the search: they join passages of the corpus to items, and Smith-Waterman alignment
+then scores how much of the item the passage holds, whatever was replaced, added or cut.
+
+A rare n-gram seeds by itself. A common one would join many passages in vain, so it is *guarded*:
+it seeds only near a *witness*, one of so many of the item's words that no leak can lack them all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +19,6 @@ from shelfrank.operators.joins import lookup
 # An n-gram is rare up to this many occurrences per gigabyte of text, or this many in all.
 RARE_PER_GB = 100
 ALWAYS_RARE = 20
-# Of so many consecutive n-grams of an item, the rarest is a seed however often it occurs.
-SEED_SPAN = 3
 # An n-gram that isn't rare and that more items than this share is part of a stock phrase.
 STOCK_ITEMS = 20
 # The bitmap that spots n-grams in tasks has this many bits for each.
@@ -40,15 +41,14 @@ def find_contamination(
     ``min_words`` words or the whole item. The results are ``contaminated`` and ``leaks``: per item
     the ``item_id``, ``score``, and word ``start`` and ``stop`` of its best alignment, best first.
 
-    Rarity is counted over the whole corpus. An item that leaked so often that none of its n-grams
-    is rare is still seeded by any ``seed_words + 2`` of its words in a row. The exception is a
-    stock phrase of many items and many documents, which would pair each with each. It seeds only
-    the items of which such phrases alone are enough for a leak.
+    A leak is found if it keeps ``seed_words`` of the item's words in a row, however often the
+    corpus holds them. The exception is a stock phrase of many items and many documents. It seeds
+    only the items of which such phrases alone are enough for a leak.
 
     Null texts are empty, and an item shorter than a seed matches nothing. Items of equal text are
     one, under their least id. Equal scores are ordered by item; repeated rows get equal results.
 
-    Only a bitmap of bounded size is broadcast, so the benchmark may be of any size.
+    Only bitmaps of bounded size are broadcast, so the benchmark may be of any size.
     """
     hashes = F.arrow_udf(
         lambda batch: alignment.item_hashes(batch, seed_words),
@@ -64,12 +64,12 @@ def find_contamination(
         .withColumn("needed_words", needed)
     )
     texts = docs.select(or_empty().alias("text"))
-    seeds = checkpoint(_rare_grams(texts, items, seed_words))
+    seeds = checkpoint(_seeds(texts, items, seed_words))
 
     hits = texts.select(content_key(F.col("text")).alias("text_key"), "text").select(
-        "text_key", F.inline(_hits(seeds, seed_words))
+        "text_key", F.inline(_seed_hits(seeds, seed_words))
     )
-    starts = lookup(hits, seeds, "gram").groupBy("text_key", "item_key").agg(
+    starts = lookup(hits, seeds, "key").groupBy("text_key", "item_key").agg(
         F.sort_array(F.collect_set(F.col("at") - F.col("item_at"))).alias("starts")
     )
     seeded = lookup(starts, items, "item_key").groupBy("text_key").agg(
@@ -84,38 +84,88 @@ def find_contamination(
     )
 
 
-def _rare_grams(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """The seeds: ``item_key``, ``item_at`` and ``gram`` of the items' rare n-grams."""
-    grams = items.select("item_key", "needed_words", F.posexplode("grams").alias("item_at", "gram"))
-    sharers = grams.groupBy("gram").agg(F.count_distinct("item_key").alias("n_items"))
+def _seeds(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """The ``key`` of the ``gram`` at each ``item_key`` and ``item_at``.
+
+    A guarded n-gram has one key per ``witness``, which a leak holds within ``reach`` words of it.
+    """
+    places = checkpoint(_with_roles(_counted_places(texts, items, n), n))
+    witnesses = places.where("is_witness").groupBy("item_key").agg(
+        F.collect_set("word").alias("witnesses")
+    )
+    guarded = lookup(places.where("is_guarded"), witnesses, "item_key")
+    added = alignment.most_added_words(F.col("n_words"), F.col("needed_words"))
+    return (
+        guarded.withColumn("witness", F.explode("witnesses"))
+        .unionByName(places.where("NOT is_guarded AND gram IS NOT NULL"), allowMissingColumns=True)
+        .where("NOT is_stock OR stock_words >= needed_words")
+        .withColumn("key", F.expr("gram ^ coalesce(witness, 0)"))
+        .withColumn("reach", F.col("n_words") + F.ceil(added))
+        .select("item_key", "item_at", "gram", "witness", "key", "reach")
+    )
+
+
+def _counted_places(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Each ``word`` of each item and the ``gram`` that starts there, if any, with their rarity."""
+    zipped = F.arrays_zip(F.col("words").alias("word"), F.col("grams").alias("gram"))
+    places = items.select(
+        "item_key",
+        "needed_words",
+        F.size("words").alias("n_words"),
+        F.posexplode(zipped).alias("item_at", "place"),
+    ).select("item_key", "needed_words", "n_words", "item_at", "place.*")
+    grams = places.where("gram IS NOT NULL")
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = texts.select(F.inline(_hits(grams, n))).groupBy("gram").count()
-
-    in_order = Window.partitionBy("item_key").orderBy("item_at")
-    ahead, behind = in_order.rowsBetween(0, SEED_SPAN - 1), in_order.rowsBetween(1 - SEED_SPAN, 0)
-    starts_span = (F.count("*").over(ahead) == SEED_SPAN) | (F.col("item_at") == 0)
-    limit = F.lit(max(ALWAYS_RARE, RARE_PER_GB * corpus_bytes // 10**9))
-    # A run of k n-grams covers k + n - 1 words.
-    added_words = F.when(F.lead("is_stock").over(in_order), 1).otherwise(n)
+    limit = max(ALWAYS_RARE, RARE_PER_GB * corpus_bytes // 10**9)
+    keys = items.select(F.explode(F.concat("words", "grams")).alias("key"))
+    counts = checkpoint(_corpus_counts(texts, keys, n))
+    sharers = grams.groupBy("gram").agg(F.count_distinct("item_key").alias("n_items"))
+    by_gram = sharers.join(counts.toDF("gram", "count"), "gram")
+    by_word = counts.toDF("word", "word_count")
     return (
-        lookup(grams, sharers.join(counts, "gram", "left"), "gram")
-        .fillna({"count": 0})
-        .withColumn("span_least", F.when(starts_span, F.min("count").over(ahead)))
-        .withColumn("limit", F.greatest(limit, F.max("span_least").over(behind)))
-        .withColumn("is_stock", (F.col("count") > limit) & (F.col("n_items") > STOCK_ITEMS))
-        .withColumn("added_words", F.when(F.col("is_stock"), added_words))
-        .withColumn("stock_words", F.sum("added_words").over(Window.partitionBy("item_key")))
-        .where("count <= limit AND (NOT is_stock OR stock_words >= needed_words)")
-        .select("item_key", "item_at", "gram")
+        lookup(lookup(places, by_word, "word", "left"), by_gram, "gram", "left")
+        .fillna({"count": 0, "word_count": 0})
+        .withColumn("is_common", F.col("count") > limit)
+        .withColumn("is_stock", F.col("is_common") & (F.col("n_items") > STOCK_ITEMS))
+    )
+
+
+def _with_roles(places: DataFrame, n: int) -> DataFrame:
+    """Add whether the n-gram at a place ``is_guarded``, and whether its word ``is_witness``.
+
+    A leak matches ``needed_words`` at least, so it has a witness as long as fewer words than that
+    are exempt. Those are the commonest. Phrases that are enough for a leak can't be guarded.
+    """
+    item = Window.partitionBy("item_key")
+    covering = item.orderBy("item_at").rowsBetween(1 - n, 0)
+    commonest_first = item.orderBy(F.desc("in_common"), F.desc("word_count"), "item_at")
+    for kind in ("common", "stock"):
+        places = places.withColumn(f"in_{kind}", F.max(f"is_{kind}").over(covering))
+        places = places.withColumn(f"{kind}_words", F.count_if(f"in_{kind}").over(item))
+    is_guarded = F.expr("is_common AND common_words < needed_words")
+    is_witness = F.row_number().over(commonest_first) >= F.col("needed_words")
+    return places.withColumns({"is_guarded": is_guarded, "is_witness": is_witness})
+
+
+def _corpus_counts(texts: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+    """The ``key`` and ``count`` of the words and n-grams among ``keys``, and of a few others."""
+    bitmap = broadcast_bitmap(keys, F.col("key"), BITS_PER_GRAM)
+    counts = texts.mapInArrow(
+        lambda batches: (alignment.key_counts(batch["text"], n, bitmap.value) for batch in batches),
+        "key bigint, count bigint",
     )
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _hits(grams: DataFrame, n: int) -> Column:
-    """The ``gram`` and position ``at`` of a text's n-grams among ``grams``, and of a few others."""
-    bitmap = broadcast_bitmap(grams, F.col("gram"), BITS_PER_GRAM)
+def _seed_hits(seeds: DataFrame, n: int) -> Column:
+    """The ``key`` and position ``at`` of the ``seeds`` that a text holds, and of a few others."""
+    guarded = seeds.where("witness IS NOT NULL")
+    reach = guarded.agg(F.max("reach")).first()[0] or 0
+    keys = broadcast_bitmap(seeds, F.col("key"), BITS_PER_GRAM)
+    grams = broadcast_bitmap(guarded.select("gram").distinct(), F.col("gram"), BITS_PER_GRAM)
     return F.arrow_udf(
-        lambda batch: alignment.gram_hits(batch, n, bitmap.value),
-        "array<struct<gram:bigint,at:bigint>>",
+        lambda batch: alignment.seed_hits(batch, n, keys.value, grams.value, reach),
+        "array<struct<key:bigint,at:bigint>>",
     )("text")
 
 

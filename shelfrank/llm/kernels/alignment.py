@@ -1,5 +1,6 @@
 """The per-task steps of finding test items in texts: spot their n-grams, then align."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from shelfrank.llm.kernels.texts import Ragged
 MATCH, MISMATCH, GAP = 2, -1, -1
 # A cell of the alignment keeps its points above this many bits, and its start below.
 START_BITS = 32
+# About this many keys of an n-gram and a word are formed in one step.
+KEYS_AT_A_TIME = 1 << 16
 
 
 def folded_words(block: pa.Array) -> Ragged:
@@ -31,20 +34,43 @@ def item_hashes(batch: pa.Array, n: int) -> pa.Array:
     return pa.StructArray.from_arrays(list(signed), ["words", "grams"])
 
 
-def gram_hits(batch: pa.Array, n: int, bitmap: np.ndarray) -> pa.Array:
-    """Each text's n-grams whose bit is set, as a list of ``gram`` and word position ``at``."""
+def key_counts(batch: pa.Array, n: int, bitmap: np.ndarray) -> pa.RecordBatch:
+    """The ``key`` and ``count`` of the texts' words and n-grams whose bit is set."""
+    found = [np.empty(0, np.int64)]
+    for block in texts.blocks(batch):
+        words = folded_words(block)
+        found += [_spotted(hashes, bitmap)[0] for hashes in (words, texts.hashed_grams(words, n))]
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    return pa.record_batch({"key": keys, "count": counts})
+
+
+def seed_hits(
+    batch: pa.Array, n: int, bitmap: np.ndarray, guarded: np.ndarray, reach: int
+) -> pa.Array:
+    """Each text's keys whose bit is set, as a list of ``key`` and word position ``at``.
+
+    Every n-gram is a key. One in ``guarded`` also gives ``gram ^ word`` for each word in ``reach``.
+    """
     found = []
     for block in texts.blocks(batch):
-        grams = texts.hashed_grams(folded_words(block), n)
-        hashes = grams.values.view(np.int64)
-        places = np.flatnonzero(texts.in_bitmap(hashes, bitmap))
-        bounds = np.searchsorted(places, grams.bounds)
-        at = places - np.repeat(grams.bounds[:-1], np.diff(bounds))
-        hits = pa.StructArray.from_arrays([hashes[places], at], ["gram", "at"])
-        found.append(pa.ListArray.from_arrays(bounds.astype(np.int32), hits))
+        words = folded_words(block)
+        grams = texts.hashed_grams(words, n)
+        hits = [_spotted(grams, bitmap)]
+        for keys, places in _with_nearby_words(words, grams, guarded, reach):
+            is_set = texts.in_bitmap(keys, bitmap)
+            hits.append((keys[is_set], places[is_set]))
+        keys, places = map(np.concatenate, zip(*hits))
+        order = np.lexsort((keys, places))
+        distinct = order[texts.opens_run(keys[order]) | texts.opens_run(places[order])]
+        found.append(_by_text(grams, keys[distinct], places[distinct]))
     return pa.concat_arrays(found)
 
 
+def most_added_words(length, needed_words):
+    """How many words a leak can add to an item of this length. Takes numbers or columns."""
+    return MATCH * (length - needed_words) / -GAP
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The points of the best local alignment, and where it starts and stops in the passage.
 
@@ -77,7 +103,8 @@ class Aligner:
         full = min(len(item), self.full_words)
         needed = MATCH * max(self.min_score * full, min(self.min_words, len(item)))
         best, listed = (0, 0, 0), item.tolist()
-        for first, last in _passages(starts, len(item)):
+        slack = math.ceil(most_added_words(len(item), needed / MATCH))
+        for first, last in _passages(starts, len(item), slack):
             passage = words[first:last]
             # No alignment matches more of the item's words than the passage has at all.
             if MATCH * sum(map(set(passage.tolist()).__contains__, listed)) >= needed:
@@ -103,9 +130,37 @@ class Aligner:
         return pa.array(matches, pa.list_(match))
 
 
-def _passages(starts: list[int], length: int) -> Iterator[tuple[int, int]]:
+def _spotted(hashed: Ragged, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signed hashes whose bit is set, and their places among all."""
+    hashes = hashed.values.view(np.int64)
+    places = np.flatnonzero(texts.in_bitmap(hashes, bitmap))
+    return hashes[places], places
+
+
+def _with_nearby_words(
+    words: Ragged, grams: Ragged, bitmap: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded parts, ``gram ^ word`` around each spotted n-gram, and that n-gram's place."""
+    hashes, places = _spotted(grams, bitmap)
+    rows = np.searchsorted(grams.bounds, places, "right") - 1
+    at = places - grams.bounds[rows] + words.bounds[rows]
+    firsts = np.maximum(at - reach, words.bounds[rows])
+    sizes = np.minimum(at + reach, words.bounds[rows + 1]) - firsts
+    for part in texts.slices(sizes, KEYS_AT_A_TIME):
+        nearby = words.values.view(np.int64)[texts.ranges(firsts[part], sizes[part])]
+        yield np.repeat(hashes[part], sizes[part]) ^ nearby, np.repeat(places[part], sizes[part])
+
+
+def _by_text(grams: Ragged, keys: np.ndarray, places: np.ndarray) -> pa.Array:
+    """Each text's list of ``key`` and word position ``at``, from sorted places of n-grams."""
+    bounds = np.searchsorted(places, grams.bounds)
+    at = places - np.repeat(grams.bounds[:-1], np.diff(bounds))
+    hits = pa.StructArray.from_arrays([keys, at], ["key", "at"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), hits)
+
+
+def _passages(starts: list[int], length: int, slack: int) -> Iterator[tuple[int, int]]:
     """The merged stretches that hold an item from any of these starts, with slack for edits."""
-    slack = length // 2
     first = last = starts[0] - slack
     for start in starts:
         if start - slack > last:

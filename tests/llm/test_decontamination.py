@@ -57,6 +57,28 @@ def test_edited_copies_are_leaks_and_shared_phrases_are_not(spark):
     assert found[2][0].score == (2 * 30 - 9) / 80
 
 
+def test_an_edited_copy_is_found_however_often_its_item_leaked(spark):
+    # Made-up leaks: a passage of 100 texts, 100 equal texts, and one beside 100 verbatim copies.
+    items = [prose(no, 40) for no in range(3)]
+    shared, copied, single = (edited(item, range(3, 40, 4)) for item in items)
+    texts = [inside(shared, no) for no in range(100)] + [inside(copied)] * 100 + [inside(single)]
+    texts += [inside(items[2], no) for no in range(100)]
+    found = in_order(find_contamination(documents(spark, texts), benchmark(spark, items)), "leaks")
+    expected = [[(no, (2 * 30 - 9) / 80, 100, 139)] for no in [0] * 100 + [1] * 100 + [2]]
+    assert found == expected + [[(2, 1.0, 100, 140)]] * 100
+
+
+def test_one_common_seed_finds_a_leak_of_the_fewest_words_or_of_many_added_ones(spark):
+    item = prose(1, 40)
+    words = item.split()
+    # Made-up leaks: just enough of the item, and all of it with only three words in a row.
+    padded = " ".join(words[:3] + [f"also {word}" for word in words[3:]])
+    held = [" ".join(words[:20]), padded] + [" ".join(words[:19])] * 30
+    docs = documents(spark, [inside(text, no) for no, text in enumerate(held)])
+    found = in_order(find_contamination(docs, benchmark(spark, [item])), "leaks")
+    assert found == [[(0, 0.5, 100, 120)], [(0, (2 * 40 - 37) / 80, 100, 177)]] + [[]] * 30
+
+
 @pytest.fixture
 def seeded(monkeypatch):
     """For each search, the number of pairs of a text and an item that it aligned."""
