@@ -5,7 +5,7 @@ only *seed* the search: they join passages of the corpus to items, and Smith-Wat
 then scores how much of the item the passage holds, whatever was replaced, added or cut.
 
 A rare n-gram seeds by itself. A common one would join many passages in vain, so it is *guarded*:
-it seeds only near a *witness*, one of so many of the item's words that no leak can lack them all.
+it seeds only near a few *witnesses*, out of so many of the item's words that every leak has those.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,8 @@ RARE_PER_GB = 100
 ALWAYS_RARE = 20
 # An n-gram that isn't rare and that more items than this share is part of a stock phrase.
 STOCK_ITEMS = 20
+# A guarded n-gram needs up to this many witnesses, since one may be near it by chance.
+QUORUM = 3
 # The bitmap that spots n-grams in tasks has this many bits for each.
 BITS_PER_GRAM = 1024
 
@@ -42,8 +44,7 @@ def find_contamination(
     the ``item_id``, ``score``, and word ``start`` and ``stop`` of its best alignment, best first.
 
     A leak is found if it keeps ``seed_words`` of the item's words in a row, however often the
-    corpus holds them. The exception is a stock phrase of many items and many documents. It seeds
-    only the items of which such phrases alone are enough for a leak.
+    corpus holds them and however many items share them.
 
     Null texts are empty, and an item shorter than a seed matches nothing. Items of equal text are
     one, under their least id. Equal scores are ordered by item; repeated rows get equal results.
@@ -70,9 +71,10 @@ def find_contamination(
         "text_key", F.inline(_seed_hits(seeds, seed_words))
     )
     starts = lookup(hits, seeds, "key").groupBy("text_key", "item_key").agg(
-        F.sort_array(F.collect_set(F.col("at") - F.col("item_at"))).alias("starts")
+        F.sort_array(F.collect_set(F.col("at") - F.col("item_at"))).alias("starts"),
+        (F.size(F.collect_set("witness_at")) >= F.min("quorum")).alias("has_quorum"),
     )
-    seeded = lookup(starts, items, "item_key").groupBy("text_key").agg(
+    seeded = lookup(starts.where("has_quorum"), items, "item_key").groupBy("text_key").agg(
         F.collect_list(F.struct("item_id", "words", "starts")).alias("seeded")
     )
     aligner = alignment.Aligner(min_score, min_words, full_words)
@@ -87,21 +89,21 @@ def find_contamination(
 def _seeds(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """The ``key`` of the ``gram`` at each ``item_key`` and ``item_at``.
 
-    A guarded n-gram has one key per ``witness``, which a leak holds within ``reach`` words of it.
+    A guarded n-gram has one key per ``witness``. A leak has ``quorum`` of them within ``reach``.
     """
     places = checkpoint(_with_roles(_counted_places(texts, items, n), n))
     witnesses = places.where("is_witness").groupBy("item_key").agg(
-        F.collect_set("word").alias("witnesses")
+        F.expr("collect_list(struct(word AS witness, item_at AS witness_at)) AS witnesses")
     )
     guarded = lookup(places.where("is_guarded"), witnesses, "item_key")
     added = alignment.most_added_words(F.col("n_words"), F.col("needed_words"))
     return (
-        guarded.withColumn("witness", F.explode("witnesses"))
+        guarded.select("*", F.inline("witnesses"))
         .unionByName(places.where("NOT is_guarded AND gram IS NOT NULL"), allowMissingColumns=True)
-        .where("NOT is_stock OR stock_words >= needed_words")
         .withColumn("key", F.expr("gram ^ coalesce(witness, 0)"))
         .withColumn("reach", F.col("n_words") + F.ceil(added))
-        .select("item_key", "item_at", "gram", "witness", "key", "reach")
+        .withColumn("quorum", F.expr("if(is_guarded, quorum, 0)"))
+        .select("item_key", "item_at", "gram", "key", "witness", "witness_at", "quorum", "reach")
     )
 
 
@@ -133,8 +135,9 @@ def _counted_places(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
 def _with_roles(places: DataFrame, n: int) -> DataFrame:
     """Add whether the n-gram at a place ``is_guarded``, and whether its word ``is_witness``.
 
-    A leak matches ``needed_words`` at least, so it has a witness as long as fewer words than that
-    are exempt. Those are the commonest. Phrases that are enough for a leak can't be guarded.
+    A leak matches ``needed_words`` at least, so it has a ``quorum`` of witnesses if that many
+    fewer words, the commonest, are exempt. Phrases that are enough for a leak can't be guarded.
+    Stock phrases are judged apart, so they stay guarded in an item that leaked often.
     """
     item = Window.partitionBy("item_key")
     covering = item.orderBy("item_at").rowsBetween(1 - n, 0)
@@ -142,9 +145,16 @@ def _with_roles(places: DataFrame, n: int) -> DataFrame:
     for kind in ("common", "stock"):
         places = places.withColumn(f"in_{kind}", F.max(f"is_{kind}").over(covering))
         places = places.withColumn(f"{kind}_words", F.count_if(f"in_{kind}").over(item))
-    is_guarded = F.expr("is_common AND common_words < needed_words")
-    is_witness = F.row_number().over(commonest_first) >= F.col("needed_words")
-    return places.withColumns({"is_guarded": is_guarded, "is_witness": is_witness})
+    is_guarded = F.expr(
+        "is_common AND common_words < needed_words OR is_stock AND stock_words < needed_words"
+    )
+    needed = F.ceil("needed_words")
+    phrase_words = F.expr("if(common_words < needed_words, common_words, stock_words)")
+    quorum = F.least(needed - phrase_words, F.lit(QUORUM))
+    is_witness = F.row_number().over(commonest_first) > needed - quorum
+    return places.withColumns(
+        {"is_guarded": is_guarded, "is_witness": is_witness, "quorum": quorum}
+    )
 
 
 def _corpus_counts(texts: DataFrame, keys: DataFrame, n: int) -> DataFrame:

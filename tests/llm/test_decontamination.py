@@ -104,6 +104,18 @@ def test_a_stock_phrase_pairs_nothing_but_a_passage_of_many_items_leaks_them_all
     assert seeded == [1 + 30 * 25]
 
 
+def test_a_stock_phrase_and_scattered_words_make_a_leak_together(spark, seeded):
+    # A made-up instruction, and a copy of one item that keeps no other three words in a row.
+    instruction = prose("instruction", 15)
+    items = [f"{instruction} {prose(no, 25, (5, 8))}" for no in range(25)]
+    held = [edited(items[7], range(15, 40, 3))] + [items[8]] * 30 + [instruction] * 30
+    docs = documents(spark, [inside(text, no) for no, text in enumerate(held)])
+    found = in_order(find_contamination(docs, benchmark(spark, items)), "leaks")
+    assert found[0] == [(7, (2 * 31 - 8) / 80, 100, 139)]
+    assert found[1:] == [[(8, 1.0, 100, 140)]] * 30 + [[]] * 30
+    assert seeded == [1 + 30]
+
+
 def test_common_phrases_seed_nothing_but_an_item_in_most_documents_is_found(spark, seeded):
     phrase, popular = "which of the following", prose(1, 30)
     texts = [inside(f"{phrase} {popular if no < 60 else ''}", no) for no in range(100)]
