@@ -66,23 +66,38 @@ def fit_thresholds(sketches: DataFrame, reach: float = 4.0, min_docs: int = 50)
     Bounds lie ``reach`` interquartile ranges beyond the quartiles, so junk can't move them until
     it is a quarter of a group. A group with fewer than ``min_docs`` documents takes the merged
     sketch of its language, and if that is as small, that of the corpus.
+
+    Quartiles of zero tell nothing of the spread. The upper bound then comes from the quartiles of
+    the non-zero values, if there are ``min_docs`` of them. As those may all be junk, values beyond
+    ``reach`` times the ``least_spread`` are left out and stay out of bounds.
     """
-    sketches = checkpoint(sketches)
-    groups = sketches.select("lang", "source", "signal").distinct()
+    sketches = checkpoint(sketches).withColumn("nonzero", F.explode(F.lit([False, True])))
+    groups = sketches.select("lang", "source", "signal", "nonzero").distinct()
+    least_spread = F.coalesce(
+        *(F.when(F.col("signal") == name, signal.least_spread) for name, signal in SIGNALS.items())
+    )
+    value = quantiles.bucket_value()
+    sketches = sketches.where(~F.col("nonzero") | ((value > 0) & (value <= reach * least_spread)))
     levels = {"own": ["lang", "source"], "language": ["lang"], "corpus": []}
     for level, labels in levels.items():
-        scope = group_key(*labels, "signal")
+        scope = group_key(*labels, "signal", "nonzero")
         found = quantiles.quantiles(
-            sketches.withColumn("scope", scope), ["scope"], {"q1": 0.25, "q3": 0.75}
-        ).where(F.col("n") >= (min_docs if labels else 0))
+            sketches.withColumn("scope", scope), ["scope", "nonzero"], {"q1": 0.25, "q3": 0.75}
+        ).where(F.col("n") >= F.when(F.col("nonzero") | bool(labels), min_docs).otherwise(0))
         quartiles = found.select("scope", F.struct("q1", "q3").alias(level))
         groups = lookup(groups.withColumn("scope", scope), quartiles, "scope", "left")
 
     def bounds(name: str, signal: Signal) -> Column:
-        chosen = F.max(F.when(F.col("signal") == name, F.coalesce(*levels)))
+        chosen, nonzero = (
+            F.max(F.when((F.col("signal") == name) & part, F.coalesce(*levels)))
+            for part in (~F.col("nonzero"), F.col("nonzero"))
+        )
         margin = reach * F.greatest(chosen["q3"] - chosen["q1"], F.lit(signal.least_spread))
         low = chosen["q1"] - margin if signal.can_be_too_low else F.lit(0.0)
-        return F.struct(low.alias("low"), (chosen["q3"] + margin).alias("high")).alias(name)
+        # The step up from zero keeps very uniform non-zero values from being too strict.
+        fence = nonzero["q3"] + reach * F.greatest(nonzero["q3"] - nonzero["q1"], nonzero["q1"])
+        high = F.least(chosen["q3"] + margin, F.when(chosen["q3"] == 0, fence))
+        return F.struct(low.alias("low"), high.alias("high")).alias(name)
 
     return groups.groupBy("lang", "source").agg(*(bounds(*item) for item in SIGNALS.items()))
 

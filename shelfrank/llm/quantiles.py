@@ -8,7 +8,7 @@ depend on the order of their input; this one doesn't, so verdicts drawn from it
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -21,6 +21,11 @@ def sketch(values: DataFrame, group: list[str]) -> DataFrame:
     return values.groupBy(*group, bucket).agg(F.count("value").alias("n"))
 
 
+def bucket_value() -> Column:
+    """The value that stands for all in a row's ``bucket``."""
+    return F.coalesce(2 * F.pow(F.lit(GROWTH), "bucket") / (1 + GROWTH), F.lit(0.0))
+
+
 def merge(sketches: DataFrame, group: list[str]) -> DataFrame:
     """One sketch per ``group``, equal to the sketch of all values behind the merged ones."""
     return sketches.groupBy(*group, "bucket").agg(F.sum("n").alias("n"))
@@ -32,11 +37,10 @@ def quantiles(sketches: DataFrame, group: list[str], ranks: Mapping[str, float])
     counted = merge(sketches, group).withColumns(
         {"up_to": F.sum("n").over(whole.orderBy("bucket")), "total": F.sum("n").over(whole)}
     )
-    value = F.coalesce(2 * F.pow(F.lit(GROWTH), "bucket") / (1 + GROWTH), F.lit(0.0))
     return counted.groupBy(*group).agg(
         F.sum("n").alias("n"),
         *(
-            F.min(F.when(F.col("up_to") >= rank * F.col("total"), value)).alias(name)
+            F.min(F.when(F.col("up_to") >= rank * F.col("total"), bucket_value())).alias(name)
             for name, rank in ranks.items()
         ),
     )
