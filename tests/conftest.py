@@ -2,12 +2,14 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from shelfrank.session import build_session
 from shelfrank.sources.store import Store
 from tests import shop
+from tests.support import file_sizes
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,32 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def unbroadcast(spark):
+    """A session that, as with large tables, broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def shuffle_left(spark):
+    """Gives the bytes of this test's shuffle files that are still on disk."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = list(disks.localDirsString())
+    before = file_sizes(folders, "shuffle_*.data")
+    return lambda: sum(
+        size for path, size in file_sizes(folders, "shuffle_*.data").items() if path not in before
+    )
+
+
+@pytest.fixture
+def shuffled(shuffle_left, monkeypatch):
+    """Gives the bytes that this test has shuffled, whose files are not freed early for that."""
+    monkeypatch.setattr("shelfrank.session.setting", lambda *_: nullcontext(), raising=False)
+    return shuffle_left
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     with ThreadPoolExecutor(6) as pool:

@@ -1,5 +1,9 @@
 """Comparing Spark's results with DuckDB's and with brute force."""
 
+import glob
+import os
+from contextlib import suppress
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -74,3 +78,13 @@ def best_vectors(triples, partners, reg_param):
         penalty = reg_param * len(observed) * np.eye(design.shape[1])
         solved[owner] = np.linalg.solve(design.T @ design + penalty, design.T @ target)
     return solved
+
+
+def file_sizes(folders, pattern):
+    """The size of each matching file below the folders, from which Spark may be removing some."""
+    sizes = {}
+    for folder in folders:
+        for path in glob.glob(f"{folder}/**/{pattern}", recursive=True):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
