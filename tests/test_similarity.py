@@ -163,3 +163,14 @@ def test_similarity_distribution_from_small_groups_is_close(spark, folders, monk
         assert n_pairs == exact[0][0].as_py()
         true_share = exact[1][0].as_py() / n_pairs
         assert abs(share - true_share) <= 0.001 + 0.02 * true_share
+
+
+def test_weak_pairs_within_the_reach_of_heavy_users_never_become_rows(spark, monkeypatch):
+    ratings = spark.range(4_000).selectExpr(
+        "id div 20 AS user_id", "bigint(pmod(hash(id), 400)) AS product_id", "3D AS score"
+    )
+    weights = sparse_similarity.unit_weights(ratings)
+    expected = sparse_similarity.cosine_pairs(weights).where("sim >= 0.31").drop("n_shared")
+    made = count_rows_of(monkeypatch, sparse_similarity, "co_rating_sums")
+    assert_same_rows(sparse_similarity.strong_pairs(weights, 0.31, 19), expected.toArrow())
+    assert sum(made) == expected.count() > 0
