@@ -24,10 +24,10 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     values = pc.list_flatten(lists).to_numpy()
     if (lengths == width).all():
         return values.reshape(len(lengths), width)
-    rows, places = np.repeat(np.arange(len(lengths)), lengths), places_in_runs(lengths)
-    inside = places < width
+    if lengths.max() > width:
+        values = values[places_in_runs(lengths) < width]
     matrix = np.zeros((len(lengths), width), values.dtype)
-    matrix[rows[inside], places[inside]] = values[inside]
+    matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
 
 

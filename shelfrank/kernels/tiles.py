@@ -26,6 +26,10 @@ UNDEFINED = np.finfo(np.float64).min
 TIE_MARGIN = 2 / RANK_PRECISION
 # Targets that are scored at once.
 STRIPE_TARGETS = 2_048
+# Queries are worked through in bands. These are the matches that a band may keep under a limit,
+# and the pairs that it may have without one.
+BAND_MATCHES = 1 << 18
+BAND_PAIRS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -51,49 +55,72 @@ class Search:
         Targets have a ``cell``. Queries may name the only ``cells`` to look in, and the target
         ids that are ``excluded``.
         """
-        targets = targets.sort_by([("cell", "ascending"), ("id", "ascending")])
-        row, found, score = self._best(*self._contenders(queries, targets))
-        shown = pa.array(score, mask=score == UNDEFINED)
-        entries = pa.StructArray.from_arrays([found, shown], ["id", "score"])
-        matched, counts = np.unique(row, return_counts=True)
-        return pa.table({"id": queries["id"].take(matched), "matches": to_lists(entries, counts)})
-
-    def _contenders(self, queries: pa.Table, targets: pa.Table) -> tuple[np.ndarray, ...]:
+        return pa.concat_tables(self.match_bands(queries, targets))
+
+    def match_bands(self, queries: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
+        """:meth:`match_tile` for one band of queries after another, in bounded working memory."""
+        if not len(queries) or not len(targets):
+            yield _as_lists(queries, *_no_matches())
+            return
+        order = np.lexsort((targets["id"].to_numpy(), targets["cell"].to_numpy()))
+        scores = Scorer(queries["features"], targets["features"], self.cosine, order)
+        targets = targets.select(["id", "cell"]).take(order)
+        height = max(BAND_MATCHES // self.limit if self.limit else BAND_PAIRS // len(targets), 1)
+        for first in range(0, len(queries), height):
+            band = queries.slice(first, height)
+            blocks = self._blocks(band, targets, scores, first)
+            contenders = self._contenders(blocks, len(band), targets["id"].to_numpy())
+            yield _as_lists(band, *self._best(*contenders))
+
+    def _contenders(self, blocks: Iterator[tuple], height: int, target_ids: np.ndarray) -> tuple:
         """Query rows, target ids and scores that include every match and little else.
 
         Each query has a bar that a score must reach. It rises as better scores turn up, so nearly
         all scores are dismissed by one comparison and never sorted.
         """
-        pool = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
-        if not len(queries) or not len(targets):
-            return pool[0]
-        target_ids = targets["id"].to_numpy()
         lowest = UNDEFINED if self.floor is None else np.nextafter(self.floor, np.inf)
-        bar = np.full(len(queries), lowest)
-        best = np.full((len(queries), self.limit or 0), DROPPED)
+        bar = np.full(height, lowest)
+        best = np.full((height, self.limit or 0), DROPPED)
+        pool, pooled = [_no_matches()], 0
 
-        for rows, stripe, block in self._blocks(queries, targets):
+        def still_in() -> tuple:
+            row, found, score = map(np.concatenate, zip(*pool))
+            reaches_bar = score >= bar[row]
+            return row[reaches_bar], found[reaches_bar], score[reaches_bar]
+
+        for rows, stripe, block in blocks:
             if self.limit:
+                hopeful = np.flatnonzero(~(block.max(axis=1) < bar[rows]))
+                if not len(hopeful):
+                    continue
+                if 2 * len(hopeful) < len(rows):
+                    rows, block = rows[hopeful], block[hopeful]
                 best[rows] = _raised(best[rows], block)
                 bar[rows] = np.maximum(bar[rows], best[rows, 0] - TIE_MARGIN)
             down, across = np.divmod(np.flatnonzero(block >= bar[rows, None]), block.shape[1])
-            reached = rows[down], target_ids[stripe][across], block[down, across]
-            has_many_ties = self.limit and len(down) > 2 * self.limit * len(rows)
-            pool.append(self._best(*reached) if has_many_ties else reached)
-        row, found, score = map(np.concatenate, zip(*pool))
-        still_in = score >= bar[row]
-        return row[still_in], found[still_in], score[still_in]
-
-    def _blocks(self, queries: pa.Table, targets: pa.Table) -> Iterator[tuple]:
-        """Some query rows, a stripe of targets and their scores, with excluded pairs dropped."""
-        scores = Scorer(queries["features"], targets["features"], self.cosine)
-        barred_rows, barred_columns = self._excluded(queries, targets["id"].to_numpy())
-        for visitors, stripe in _stripes(queries, targets):
+            pool.append((rows[down], target_ids[stripe][across], block[down, across]))
+            pooled += len(down)
+            if self.limit and pooled > 3 * best.size:
+                left = still_in()
+                has_many_ties = len(left[0]) > 2 * best.size
+                pool = [self._best(*left) if has_many_ties else left]
+                pooled = len(pool[0][0])
+        return still_in()
+
+    def _blocks(
+        self, band: pa.Table, targets: pa.Table, scores: "Scorer", first: int
+    ) -> Iterator[tuple]:
+        """Some rows of a band, a stripe of targets and their scores, with excluded pairs dropped.
+
+        The band starts at row ``first`` of the queries that ``scores`` has.
+        """
+        barred_rows, barred_columns = self._excluded(band, targets["id"].to_numpy())
+        for visitors, stripe in _stripes(band, targets):
             here = (barred_columns >= stripe.start) & (barred_columns < stripe.stop)
             down, is_visitor = _find(barred_rows[here], visitors)
             down, across = down[is_visitor], barred_columns[here][is_visitor] - stripe.start
             for chunk in row_chunks(len(visitors), stripe.stop - stripe.start):
-                block = scores.between(visitors[chunk], stripe)
+                block = scores.between(first + visitors[chunk], stripe)
                 if self.cosine:
                     block[np.isnan(block)] = UNDEFINED if self.keep_undefined else DROPPED
                 inside = slice(*np.searchsorted(down, [chunk.start, chunk.stop]))
@@ -125,15 +152,32 @@ class Search:
 
 
 class Scorer:
-    """Dot products or cosines between two non-empty columns of vectors."""
+    """Dot products or cosines between two non-empty columns of vectors.
+
+    The right vectors are taken in the given ``order``, by default as they come.
+    """
 
-    def __init__(self, left: pa.ChunkedArray, right: pa.ChunkedArray, cosine: bool):
+    def __init__(
+        self,
+        left: pa.ChunkedArray,
+        right: pa.ChunkedArray,
+        cosine: bool,
+        order: np.ndarray | None = None,
+    ):
+        order = np.arange(len(right)) if order is None else order
         self._cosine = cosine
-        self._left_lengths, self._right_lengths = list_lengths(left), list_lengths(right)
+        self._left_lengths, self._right_lengths = list_lengths(left), list_lengths(right)[order]
         width = min(self._left_lengths.max(), self._right_lengths.max())
-        self._left, self._right = to_matrix(left, width), to_matrix(right, width)
-        if cosine:
-            self._left, self._right = unit_rows(self._left), unit_rows(self._right)
+        self._left = self._matrix(left, width, np.arange(len(left)))
+        self._right = self._matrix(right, width, np.argsort(order))
+
+    def _matrix(self, vectors: pa.ChunkedArray, width: int, places: np.ndarray) -> np.ndarray:
+        """The vectors at their places, converted a few at a time so that there is one copy."""
+        matrix = np.empty((len(vectors), width))
+        for chunk in row_chunks(len(vectors), int(width)):
+            part = to_matrix(vectors[chunk], width)
+            matrix[places[chunk]] = unit_rows(part) if self._cosine else part
+        return matrix
 
     def between(self, rows: np.ndarray | slice, columns: slice) -> np.ndarray:
         """The scores of some left vectors with some right ones; NaN where undefined."""
@@ -157,6 +201,17 @@ def count_above(products: pa.Table, cuts: tuple[float, ...]) -> pa.Table:
     return pa.table({"min_sim": np.array(cuts, float), "compared": compared, "above": above})
 
 
+def _no_matches() -> tuple[np.ndarray, ...]:
+    return np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
+
+
+def _as_lists(queries: pa.Table, row: np.ndarray, found: np.ndarray, score: np.ndarray) -> pa.Table:
+    shown = pa.array(score, mask=score == UNDEFINED)
+    entries = pa.StructArray.from_arrays([found, shown], ["id", "score"])
+    matched, counts = np.unique(row, return_counts=True)
+    return pa.table({"id": queries["id"].take(matched), "matches": to_lists(entries, counts)})
+
+
 def _stripes(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
     """For each run of targets within one cell, the query rows that look in that cell."""
     is_selective = "cells" in queries.column_names

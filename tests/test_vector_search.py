@@ -1,5 +1,6 @@
 """The vector search against brute force, with tiles so small that every path is taken."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.kernels.arrays import from_matrix
 from shelfrank.kernels.tiles import Search
 from shelfrank.operators import tiling, vector_search
 from shelfrank.operators.vector_search import CellIndex, Counted
@@ -140,3 +142,35 @@ def test_scores_that_agree_to_nine_decimals_tie_only_when_rounded(rounded, winne
     targets = pa.table({"id": [1, 2], "features": [[0.5], [0.5 + 1e-11]], "cell": [0, 0]})
     found = Search(limit=1, rounded=rounded).match_tile(query, targets)
     assert as_lists(found)[0][0][0] == winner
+
+
+def test_the_memory_for_tied_scores_does_not_grow_with_the_targets(monkeypatch):
+    monkeypatch.setattr("shelfrank.kernels.tiles.STRIPE_TARGETS", 32)
+
+    def equal_vectors(count):
+        features = from_matrix(np.ones((count, 2)))
+        return pa.table({"id": np.arange(count), "features": features, "cell": [0] * count})
+
+    def peak_bytes(n_targets):
+        tracemalloc.start()
+        found = Search(limit=20).match_tile(equal_vectors(500), equal_vectors(n_targets))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert as_lists(found)[499] == [(target, 2.0) for target in range(20)]
+        return peak
+
+    assert peak_bytes(3_200) < 2 * peak_bytes(320)
+
+
+@pytest.mark.parametrize("name", SEARCHES)
+def test_bands_of_queries_change_no_match(monkeypatch, name):
+    monkeypatch.setattr("shelfrank.kernels.tiles.BAND_MATCHES", 35)
+    monkeypatch.setattr("shelfrank.kernels.tiles.BAND_PAIRS", 1_000)
+    monkeypatch.setattr("shelfrank.kernels.tiles.STRIPE_TARGETS", 16)
+    queries, targets = with_odd_ones(clustered(20, 1)), with_odd_ones(clustered(100, 2))
+    left, right = (
+        pa.table({"id": list(v), "features": list(v.values()), "cell": [k % 3 for k in v]})
+        for v in (queries, targets)
+    )
+    found = SEARCHES[name].match_tile(left, right)
+    assert as_lists(found) == brute_force(queries, targets, SEARCHES[name])
