@@ -6,18 +6,24 @@ holdings of a user with one prefix make a holding of the next size.
 
 That is quadratic in a user's likes, so the heaviest users propose nothing. They are too few to
 make a set frequent by themselves, and are only asked about sets that enough others hold.
+The others' proposals travel as one array per holding, to the task of the rarer of the two sets.
+They are counted there, so neither the many rare pairs nor those of a best seller are shuffled.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup, spread
+from shelfrank.operators.lists import collect_sorted
 from shelfrank.operators.ratings import distinct_ids, liked_pairs
-from shelfrank.session import materialize
+from shelfrank.session import cores, materialize
 
 SET = ["prefix", "product_id"]
+# The proposals that one task counts in memory.
+TASK_PROPOSALS = 2_000_000
 
 
 def association_rules(ratings: DataFrame, min_users: int, min_confidence: float) -> DataFrame:
@@ -69,22 +75,44 @@ def frequent_sets(likes: DataFrame, min_users: int) -> DataFrame:
         if frequent.isEmpty():
             found = reduce(DataFrame.union, levels)
             return found.selectExpr("array_append(prefix, product_id) AS products", "n_users")
-        holdings = _extended(lookup(holdings, frequent, SET, "left_semi"), min_users - n_heavy)
+        holdings = _extended(lookup(holdings, frequent, SET), min_users - n_heavy)
 
 
 def _extended(holdings: DataFrame, min_light_users: int) -> DataFrame:
     """The holdings of the next size, for the sets that enough users besides the heavy ones hold."""
     family = ["user_id", "prefix"]
     light, heavy = spread(holdings.where("NOT is_heavy"), *family), holdings.where("is_heavy")
+    rarest_first = collect_sorted("product_id", by="n_users").alias("held")
+    families = light.where("user_id IS NOT NULL").groupBy(*family).agg(rarest_first)
+    families = materialize(families.where("size(held) > 1"))
+    n_proposals = families.selectExpr("sum(size(held) * (size(held) - 1L) div 2)").first()[0] or 0
+    tasks = max(math.ceil(n_proposals / TASK_PROPOSALS), cores(holdings.sparkSession))
+    proposals = (
+        families.selectExpr("*", "posexplode(held) AS (place, product_id)")
+        .where("place + 1 < size(held)")
+        .selectExpr(*family, "product_id", "slice(held, place + 2, size(held)) AS others")
+    )
+    hopeful = materialize(
+        proposals.repartition(tasks, *SET)
+        .selectExpr(*SET, "explode(others) AS other_id")
+        .groupBy(*SET, "other_id")
+        .count()
+        .where(F.col("count") >= min_light_users)
+    )
 
-    def as_next(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*family, "product_id AS next_id")
-
-    proposed = light.join(as_next(light), family).where("product_id < next_id")
-    counted = proposed.groupBy(*SET, "next_id").count()
-    hopeful = materialize(counted.where(F.col("count") >= min_light_users).drop("count"))
-    of_light = lookup(proposed, hopeful, hopeful.columns, "left_semi")
-    of_heavy = lookup(hopeful, heavy, SET).join(as_next(heavy), [*family, "next_id"], "left_semi")
+    ends = "product_id, other_id"
+    in_order = f"least({ends}) AS product_id", f"greatest({ends}) AS next_id"
+    partners = hopeful.groupBy(*SET).agg(F.collect_list("other_id").alias("partners"))
+    of_light = (
+        lookup(proposals, partners, SET)
+        .selectExpr(*family, "product_id", "explode(array_intersect(partners, others)) AS other_id")
+        .selectExpr(*family, "false AS is_heavy", *in_order)
+    )
+    of_heavy = (
+        lookup(hopeful.selectExpr("prefix", *in_order), heavy.drop("n_users"), SET)
+        .join(heavy.selectExpr(*family, "product_id AS next_id"), [*family, "next_id"], "left_semi")
+        .select(*of_light.columns)
+    )
     return of_light.unionByName(of_heavy).selectExpr(
         "user_id", "is_heavy", "array_append(prefix, product_id) AS prefix", "next_id AS product_id"
     )
