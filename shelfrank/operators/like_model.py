@@ -5,17 +5,20 @@ similarities and the user's events up to that one. Only its ``label`` looks ahea
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import is_like
+from shelfrank.defaults import LIST_SIZE
+from shelfrank.functions.numbers import hash_bucket, is_like
 from shelfrank.operators import live_scoring
-from shelfrank.operators.joins import lookup, rows_of
+from shelfrank.operators.joins import ROW_BYTES, lookup, lookup_sized, rows_of
+from shelfrank.operators.lists import piece_counter
 from shelfrank.operators.similarity_sources import Similarity
+from shelfrank.session import materialize
 
 # Each feature over the columns of a candidate. All are bounded or grow only slowly.
 FEATURES = {
@@ -34,10 +37,14 @@ INTERCEPT = "intercept"
 WEIGHT_DECIMALS = 6
 
 
-def examples(events: DataFrame, similarity: Similarity, ratings: DataFrame) -> DataFrame:
+def examples(
+    events: DataFrame, similarity: Similarity, ratings: DataFrame, kept: Sequence[str] = ()
+) -> DataFrame:
     """``user_id``, ``event_id``, candidate ``product_id``, features and ``label`` of each example.
 
     ``events`` have finite scores. The label is 1 if a later event of the user likes the candidate.
+    Their ``kept`` columns are passed on. An event is joined to its user's other events while its
+    candidates are still one array, so that the examples themselves aren't shuffled.
     """
     moment = F.struct("ts", "event_id")
     events = events.withColumns({"moment": moment, "is_liked": is_like("score")})
@@ -50,9 +57,31 @@ def examples(events: DataFrame, similarity: Similarity, ratings: DataFrame) -> D
         F.expr("min(moment) FILTER (WHERE is_liked) AS first_liked"),
         F.expr("max(moment) FILTER (WHERE is_liked) AS last_liked"),
     )
-    found = live_scoring.candidates(events, similarity, rows_of(ratings, events, "user_id"))
-    known = lookup(found, products, "candidate_id", "left").fillna(0, ["n_ratings", "n_likes"])
-    return lookup(known, meetings, ["user_id", "candidate_id"], "left").selectExpr(
+    products, meetings = materialize(products), materialize(meetings)
+    with_pieces = piece_counter(meetings, "user_id")
+
+    def piece_of(product_id: Column) -> Column:
+        return hash_bucket(F.col("pieces"), product_id.cast("bigint"))
+
+    meeting = "(candidate_id, (first_met, first_liked, last_liked))"
+    diaries = (
+        with_pieces(meetings.where("candidate_id IS NOT NULL"))
+        .groupBy("user_id", piece_of(F.col("candidate_id")).alias("piece"))
+        .agg(F.expr(f"map_from_entries(collect_list({meeting})) AS diary"))
+    )
+    listed = similarity.with_candidates(events, rows_of(ratings, events, "user_id"), LIST_SIZE)
+    pieces = F.array_distinct(F.transform("candidates.product_id", piece_of))
+    asking = with_pieces(listed).withColumn("piece", F.explode(pieces))
+    found = (
+        live_scoring.per_candidate(lookup(asking, diaries, ["user_id", "piece"], "left"))
+        .where(piece_of(F.col("candidate_id")) == F.col("piece"))
+        .withColumn("met", F.try_element_at("diary", "candidate_id"))
+        .select("*", "met.*")
+        .drop("diary", "met")
+    )
+    known = lookup_sized(found, products, "candidate_id", ROW_BYTES * products.count(), "left")
+    return known.fillna(0, ["n_ratings", "n_likes"]).selectExpr(
+        *kept,
         "user_id",
         "event_id",
         "candidate_id AS product_id",

@@ -9,7 +9,7 @@ from shelfrank.operators.association_rules import association_rules
 from shelfrank.operators.history import newest_first
 from shelfrank.operators.lists import nest, unnest
 from shelfrank.operators.ranking import first_per_group, top_per_group
-from shelfrank.operators.ratings import scored
+from shelfrank.operators.ratings import distinct_ids, scored
 from shelfrank.operators.similarity_sources import StoredSimilarity
 from shelfrank.registry import query
 from shelfrank.session import materialize
@@ -26,15 +26,16 @@ def publish_learned_lists(source: AnyStore, target: AnyStore) -> dict[str, float
     The lists are scored with the weights as they read back, which are also the result.
     """
     events = materialize(scored(source.read(tables.RATING_EVENTS)))
+    last = distinct_ids(first_per_group(events, ["user_id"], newest_first()), "event_id")
+    events = materialize(events.join(last.withColumn("is_last", F.lit(True)), "event_id", "left"))
     similarity = StoredSimilarity(source.read(tables.SIMILARITY_LISTS))
-    examples = materialize(like_model.examples(events, similarity, source.read(tables.RATINGS)))
+    ratings = source.read(tables.RATINGS)
+    examples = materialize(like_model.examples(events, similarity, ratings, ["is_last"]))
     fitted = list(like_model.fit(examples).items())
     target.replace(LIKE_WEIGHTS, source.spark.createDataFrame(fitted, LIKE_WEIGHTS.schema))
 
     weights = dict(target.read(LIKE_WEIGHTS).collect())
-    last_events = first_per_group(events, ["user_id"], newest_first())
-    current = examples.join(last_events, "event_id", "left_semi")
-    chances = current.withColumn("score", like_model.probability(weights))
+    chances = examples.where("is_last").withColumn("score", like_model.probability(weights))
     ranked = top_per_group(chances, ["user_id"], [F.desc("score"), "product_id"], LIST_SIZE)
     target.replace(LEARNED_LISTS, nest(ranked, "user_id", "event_id"))
     return weights
