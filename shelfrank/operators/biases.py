@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import hash_bucket
 from shelfrank.operators.joins import ROW_BYTES, lookup, lookup_sized
+from shelfrank.operators.lists import piece_counter
 from shelfrank.operators.ratings import rating_matrix
 from shelfrank.session import materialize
 
@@ -36,7 +38,8 @@ class BiasModel:
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> BiasModel:
     """Fit the product biases and then the user biases to the finite scores, repeatedly.
 
-    A bias is the id's summed residual over its number of ratings plus ``damping``.
+    A bias is the id's summed residual over its number of ratings plus ``damping``. Ratings are
+    gathered by user once, so that a round joins and shuffles a row per user and not per rating.
     """
     pairs = materialize(rating_matrix(ratings))
     summary = pairs.selectExpr(
@@ -48,14 +51,23 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     bias = F.sum(residual) / (F.sum("n") + damping)
     fitted = F.sum("n").alias("n_ratings"), bias.alias("bias")
 
-    def refit(own: str, other: str, biases: DataFrame | None) -> DataFrame:
+    baskets = materialize(
+        piece_counter(pairs, "user_id")(pairs)
+        .groupBy("user_id", hash_bucket(F.col("pieces"), "product_id"))
+        .agg(F.expr("sort_array(collect_list((n, score, product_id))) AS rated"))
+        .select("user_id", "rated.product_id", "rated.n", "rated.score")
+    )
+
+    def with_bias(rows: DataFrame, key: str, biases: DataFrame | None) -> DataFrame:
         if biases is None:
-            return pairs.withColumn("bias", F.lit(0.0)).groupBy(own).agg(*fitted)
-        known = lookup_sized(pairs, biases.select(other, "bias"), other, summary[other] * ROW_BYTES)
-        return known.groupBy(own).agg(*fitted)
+            return rows.withColumn("bias", F.lit(0.0))
+        return lookup_sized(rows, biases.select(key, "bias"), key, summary[key] * ROW_BYTES)
 
+    rated = F.inline(F.arrays_zip("product_id", "n", "score"))
     users = products = None
     for _ in range(iterations):
-        products = refit("product_id", "user_id", users)
-        users = materialize(refit("user_id", "product_id", products))
+        by_raters = with_bias(baskets, "user_id", users).select("bias", rated)
+        products = by_raters.groupBy("product_id").agg(*fitted)
+        of_products = with_bias(baskets.select("user_id", rated), "product_id", products)
+        users = materialize(of_products.groupBy("user_id").agg(*fitted))
     return BiasModel(summary.mean, users, products)
