@@ -16,6 +16,7 @@ from shelfrank.kernels.arrays import (
     to_matrix,
     unit_rows,
 )
+from shelfrank.kernels.shortlists import OPENING_TARGETS, Screen
 
 MATCH_LISTS = "id bigint, matches array<struct<id:bigint,score:double>>"
 
@@ -30,6 +31,8 @@ STRIPE_TARGETS = 2_048
 # and the pairs that it may have without one.
 BAND_MATCHES = 1 << 18
 BAND_PAIRS = 4_000_000
+# The cells of a search that looks everywhere: targets that can be shortlisted, and the others.
+PLAIN, ODD = 0, 1
 
 
 @dataclass(frozen=True)
@@ -62,25 +65,62 @@ class Search:
         if not len(queries) or not len(targets):
             yield _as_lists(queries, *_no_matches())
             return
-        order = np.lexsort((targets["id"].to_numpy(), targets["cell"].to_numpy()))
+        is_plain = self._to_screen(queries, targets)
+        cells = np.where(is_plain, PLAIN, ODD) if is_plain.any() else targets["cell"].to_numpy()
+        order = np.lexsort((targets["id"].to_numpy(), cells))
         scores = Scorer(queries["features"], targets["features"], self.cosine, order)
-        targets = targets.select(["id", "cell"]).take(order)
+        screen = scores.screen(is_plain.sum(), self.limit) if is_plain.any() else None
+        targets = pa.table({"id": targets["id"], "cell": cells}).take(order)
         height = max(BAND_MATCHES // self.limit if self.limit else BAND_PAIRS // len(targets), 1)
         for first in range(0, len(queries), height):
             band = queries.slice(first, height)
-            blocks = self._blocks(band, targets, scores, first)
-            contenders = self._contenders(blocks, len(band), targets["id"].to_numpy())
+            if screen:
+                contenders = self._screened(band, targets, scores, first, screen)
+            else:
+                blocks = self._blocks(band, targets, scores, first)
+                bar = np.full(len(band), self._lowest)
+                contenders = self._contenders(blocks, bar, targets["id"].to_numpy())
             yield _as_lists(band, *self._best(*contenders))
 
-    def _contenders(self, blocks: Iterator[tuple], height: int, target_ids: np.ndarray) -> tuple:
+    @property
+    def _lowest(self) -> float:
+        return UNDEFINED if self.floor is None else np.nextafter(self.floor, np.inf)
+
+    def _to_screen(self, queries: pa.Table, targets: pa.Table) -> np.ndarray:
+        """Which targets to make shortlists from: none, unless a few of very many are wanted."""
+        is_plain = np.full(len(targets), bool(self.limit) and "cells" not in queries.column_names)
+        if self.cosine and is_plain.any():
+            lengths = list_lengths(targets["features"])
+            width = int(min(lengths.max(), list_lengths(queries["features"]).max()))
+            is_plain = lengths >= width
+            for chunk in row_chunks(len(targets), width):
+                is_plain[chunk] &= to_matrix(targets["features"][chunk], width).any(axis=1)
+        return is_plain & (is_plain.sum() >= OPENING_TARGETS * (self.limit or 0))
+
+    def _screened(
+        self, band: pa.Table, targets: pa.Table, scores: "Scorer", first: int, screen: Screen
+    ) -> tuple:
+        """The contenders of a band: its shortlists, and those among the pairs that have none."""
+        ids, vectors = targets["id"].to_numpy(), scores.plain_left(slice(first, first + len(band)))
+        row, column, bar = screen.shortlists(vectors, self._lowest, *self._excluded(band, ids))
+        score = scores.of_plain_pairs(first + row, column)
+        passes = score >= self._lowest
+        listed = row[passes], ids[column[passes]], score[passes]
+
+        visits = np.ones((len(band), 2), bool)
+        visits[:, PLAIN] = np.isnan(bar)
+        visitors = band.append_column("cells", to_lists(np.nonzero(visits)[1], visits.sum(axis=1)))
+        blocks = self._blocks(visitors, targets, scores, first)
+        others = self._contenders(blocks, np.fmax(bar, self._lowest), ids)
+        return tuple(map(np.concatenate, zip(listed, others)))
+
+    def _contenders(self, blocks: Iterator[tuple], bar: np.ndarray, ids: np.ndarray) -> tuple:
         """Query rows, target ids and scores that include every match and little else.
 
         Each query has a bar that a score must reach. It rises as better scores turn up, so nearly
         all scores are dismissed by one comparison and never sorted.
         """
-        lowest = UNDEFINED if self.floor is None else np.nextafter(self.floor, np.inf)
-        bar = np.full(height, lowest)
-        best = np.full((height, self.limit or 0), DROPPED)
+        best = np.full((len(bar), self.limit or 0), DROPPED)
         pool, pooled = [_no_matches()], 0
 
         def still_in() -> tuple:
@@ -98,7 +138,7 @@ class Search:
                 best[rows] = _raised(best[rows], block)
                 bar[rows] = np.maximum(bar[rows], best[rows, 0] - TIE_MARGIN)
             down, across = np.divmod(np.flatnonzero(block >= bar[rows, None]), block.shape[1])
-            pool.append((rows[down], target_ids[stripe][across], block[down, across]))
+            pool.append((rows[down], ids[stripe][across], block[down, across]))
             pooled += len(down)
             if self.limit and pooled > 3 * best.size:
                 left = still_in()
@@ -188,6 +228,22 @@ class Scorer:
             _rescale_for_shorter(block.T, right, self._left_lengths[rows])
         return block
 
+    def screen(self, columns: int, limit: int) -> Screen:
+        """A screen of the first right vectors, whose scores must be plain dot products."""
+        return Screen(self._left, self._right[:columns], limit, TIE_MARGIN)
+
+    def plain_left(self, rows: slice) -> np.ndarray:
+        """Some left vectors; NaN for one whose scores aren't plain dot products."""
+        is_rescaled = self._cosine & (self._left_lengths[rows] < self._left.shape[1])
+        return np.where(is_rescaled[:, None], np.nan, self._left[rows])
+
+    def of_plain_pairs(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The scores of single pairs, which must be plain dot products."""
+        scores = np.empty(len(rows))
+        for chunk in row_chunks(len(rows), self._left.shape[1]):
+            scores[chunk] = (self._left[rows[chunk]] * self._right[columns[chunk]]).sum(axis=1)
+        return scores
+
 
 def count_above(products: pa.Table, cuts: tuple[float, ...]) -> pa.Table:
     """How many ordered pairs a group of products has, and how many have a cosine above each cut."""

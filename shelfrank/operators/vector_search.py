@@ -1,9 +1,9 @@
 """Finds the best-scoring target vectors for every query vector, exactly or approximately.
 
 Both sides are tables of ``(id, features)`` with usable vectors, and neither is collected or
-broadcast. An exact search scores every pair, as matrix products in bounded tiles: bounds by
-length, angle or cell rule out too few factor vectors to pay for themselves. The approximate search
-is the one for large catalogues. It groups the targets into cells and visits the most promising.
+broadcast. An exact search brings every pair together in bounded tiles, and under a limit scores
+only those that no bound rules out. The approximate search is the one for large catalogues. It
+groups the targets into cells and visits the most promising.
 """
 
 import math
