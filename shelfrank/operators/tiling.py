@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import hash_bucket, rank_key
 from shelfrank.kernels.tiles import BAND_PAIRS, MATCH_LISTS, Search
 from shelfrank.operators.joins import ROW_BYTES, block_tasks, lookup_sized
-from shelfrank.operators.lists import collect_sorted
-from shelfrank.operators.ranking import top_per_group
 from shelfrank.session import cores
 
 # The most that one tile holds: targets, the elements of either side, and queries. Shuffling a match
@@ -97,13 +95,16 @@ def match_pairs(lists: DataFrame) -> DataFrame:
 
 
 def merge_matches(lists: DataFrame, search: Search) -> DataFrame:
-    """One list per query, best first, from its lists of several tiles."""
-    key = rank_key("score") if search.rounded else F.col("score")
-    pairs = match_pairs(lists).withColumn("badness", F.coalesce(-key, F.lit(math.inf)))
-    if search.limit:
-        pairs = top_per_group(pairs, ["id"], ["badness", "match_id"], search.limit)
-    ranked = collect_sorted("(match_id AS id, score)", by="badness")
-    return pairs.groupBy("id").agg(ranked.alias("matches"))
+    """One list per query, best first, from its lists of several tiles, which move as they are."""
+
+    def with_badness(match: Column) -> Column:
+        key = rank_key(match.score) if search.rounded else match.score
+        return F.struct(F.coalesce(-key, F.lit(math.inf)).alias("badness"), match.alias("entry"))
+
+    ranked = F.sort_array(F.transform(F.flatten(F.collect_list("matches")), with_badness))
+    best = F.slice(ranked, 1, search.limit) if search.limit else ranked
+    # A query has one list per tile, so gathering before the shuffle would only sort them in vain.
+    return lists.repartition("id").groupBy("id").agg(best["entry"].alias("matches"))
 
 
 def _layout(
