@@ -68,7 +68,7 @@ def ids_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataF
     """
     ids = wanted.select(id_column).dropna().distinct()
     known = sorted(ids.limit(PUSHED_IDS + 1).toArrow()[0].to_pylist())
-    n_ids = len(known) if len(known) <= PUSHED_IDS else wanted.count()
+    n_ids = len(known) if len(known) <= PUSHED_IDS else ids.count()
     # As one SQL text, the lists reach the JVM in one call instead of several per id.
     lists = (known[start : start + IDS_PER_LIST] for start in range(0, len(known), IDS_PER_LIST))
     is_wanted = " OR ".join(f"{id_column} IN ({', '.join(map(repr, some))})" for some in lists)
