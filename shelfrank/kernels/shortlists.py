@@ -132,10 +132,15 @@ class _Lists:
         self._raise(rows, np.partition(block, -self._limit, axis=1)[:, -self._limit])
 
     def add(self, rows: np.ndarray, places: range, block: np.ndarray) -> None:
-        """Note the scores that reach their bar."""
+        """Note the scores that reach their bar. If they are very many, thin them out first."""
         hopeful = np.flatnonzero(block.max(axis=1) >= self.bars[rows])
         rows, block = rows[hopeful], block[hopeful]
-        hits = np.flatnonzero(block >= self.bars[rows, None].astype(np.float32))
+        reached = self._reached(rows, block)
+        if np.count_nonzero(reached) > PLACES * self._limit * len(rows):
+            self.open_with(rows, places, block)
+            self.bars[rows[self._reached(rows, block).sum(axis=1) > PLACES * self._limit]] = np.nan
+            reached = self._reached(rows, block)
+        hits = np.flatnonzero(reached)
         down, across = np.divmod(hits, len(places))
         self._new.append(((places.start + across) * len(self.bars) + rows[down], block.take(hits)))
         self._n_new += len(hits)
@@ -159,6 +164,9 @@ class _Lists:
         kept = scores >= self.bars[rows]
         self.pairs, self._scores, self._new, self._n_new = pairs[kept], scores[kept], [], 0
 
+    def _reached(self, rows: np.ndarray, block: np.ndarray) -> np.ndarray:
+        return block >= self.bars[rows, None].astype(np.float32)
+
     def _raise(self, rows: np.ndarray, last_wanted: np.ndarray) -> None:
         self.bars[rows] = np.maximum(self.bars[rows], last_wanted - self._slack[rows])
 
