@@ -3,10 +3,12 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from urllib.parse import urlparse
 
 import pytest
 
-from shelfrank.session import build_session
+from shelfrank.operators import training
+from shelfrank.session import build_session, shared_folder
 from shelfrank.sources.store import Store
 from tests import shop
 from tests.support import file_sizes
@@ -73,6 +75,22 @@ def shuffled(shuffle_left, monkeypatch):
     return shuffle_left
 
 
+@pytest.fixture
+def checkpoints_left(spark, monkeypatch):
+    """Gives the bytes of this test's checkpoints that are still on disk."""
+    fit, fitted = training.fit_explicit, []
+
+    def remembered(*arguments):
+        # A model that is still referred to can't be freed by the garbage collector instead.
+        fitted.append(fit(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(training, "fit_explicit", remembered)
+    shared = [urlparse(shared_folder(spark)).path]
+    before = file_sizes(shared, "part-*")
+    return lambda: sum(n for path, n in file_sizes(shared, "part-*").items() if path not in before)
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     with ThreadPoolExecutor(6) as pool:
