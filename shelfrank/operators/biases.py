@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import hash_bucket
 from shelfrank.operators.joins import ROW_BYTES, lookup, lookup_sized
 from shelfrank.operators.lists import piece_counter
-from shelfrank.operators.ratings import rating_matrix
+from shelfrank.operators.ratings import PAIR, rating_matrix, scored, with_long_ids
 from shelfrank.session import materialize
 
 
@@ -41,7 +41,17 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     A bias is the id's summed residual over its number of ratings plus ``damping``. Ratings are
     gathered by user once, so that a round joins and shuffles a row per user and not per rating.
     """
-    pairs = materialize(rating_matrix(ratings))
+    known = scored(ratings).select(*PAIR, "score")
+    piece = hash_bucket(F.col("pieces"), "product_id").alias("piece")
+    dealt = with_long_ids(piece_counter(known, "user_id")(known)).select(*known.columns, piece)
+    baskets = materialize(
+        rating_matrix(dealt.repartition("user_id", "piece"), "piece")
+        .groupBy("user_id", "piece")
+        .agg(F.expr("sort_array(collect_list((n, score, product_id))) AS rated"))
+        .select("user_id", "rated.product_id", "rated.n", "rated.score")
+    )
+    rated = F.inline(F.arrays_zip("product_id", "n", "score"))
+    pairs = baskets.select("user_id", rated)
     summary = pairs.selectExpr(
         "coalesce(sum(n * score) / sum(n), 0) AS mean",
         "approx_count_distinct(user_id) AS user_id",
@@ -51,23 +61,15 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     bias = F.sum(residual) / (F.sum("n") + damping)
     fitted = F.sum("n").alias("n_ratings"), bias.alias("bias")
 
-    baskets = materialize(
-        piece_counter(pairs, "user_id")(pairs)
-        .groupBy("user_id", hash_bucket(F.col("pieces"), "product_id"))
-        .agg(F.expr("sort_array(collect_list((n, score, product_id))) AS rated"))
-        .select("user_id", "rated.product_id", "rated.n", "rated.score")
-    )
-
     def with_bias(rows: DataFrame, key: str, biases: DataFrame | None) -> DataFrame:
         if biases is None:
             return rows.withColumn("bias", F.lit(0.0))
         return lookup_sized(rows, biases.select(key, "bias"), key, summary[key] * ROW_BYTES)
 
-    rated = F.inline(F.arrays_zip("product_id", "n", "score"))
     users = products = None
     for _ in range(iterations):
         by_raters = with_bias(baskets, "user_id", users).select("bias", rated)
         products = by_raters.groupBy("product_id").agg(*fitted)
-        of_products = with_bias(baskets.select("user_id", rated), "product_id", products)
+        of_products = with_bias(pairs, "product_id", products)
         users = materialize(of_products.groupBy("user_id").agg(*fitted))
     return BiasModel(summary.mean, users, products)

@@ -34,12 +34,13 @@ def with_long_ids(ratings: DataFrame) -> DataFrame:
     return ratings.withColumns({name: F.expr(f"bigint({name})") for name in PAIR})
 
 
-def rating_matrix(ratings: DataFrame) -> DataFrame:
+def rating_matrix(ratings: DataFrame, *kept: str) -> DataFrame:
     """One row per scored pair: its ``n`` finite scores and their mean ``score``.
 
     A least-squares fit to these rows, weighted by ``n``, equals the fit to the ratings.
+    ``kept`` names more columns, each of which has one value per pair.
     """
-    pairs = with_long_ids(scored(ratings)).groupBy(*PAIR)
+    pairs = with_long_ids(scored(ratings)).groupBy(*PAIR, *kept)
     return pairs.agg(F.count("*").alias("n"), F.expr("avg(double(score)) AS score"))
 
 

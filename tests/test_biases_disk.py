@@ -14,3 +14,12 @@ def test_a_round_does_not_shuffle_every_rating(unbroadcast, monkeypatch, shuffle
     before = shuffled()
     assert sum(row.n_ratings for row in products.collect()) == 100_000
     assert shuffled() - before < 9 * 100_000
+
+
+def test_a_fit_shuffles_the_ratings_once(unbroadcast, shuffled):
+    ratings = unbroadcast.range(100_000).selectExpr(
+        "id div 40 AS user_id", "pmod(hash(id), 600) AS product_id", "1D + id % 5 AS score"
+    )
+    users = biases.fit_biases(ratings, iterations=1).users
+    assert sum(row.n_ratings for row in users.collect()) == 100_000
+    assert shuffled() < 16 * 100_000
