@@ -16,7 +16,11 @@ def test_a_round_does_not_shuffle_every_rating(unbroadcast, monkeypatch, shuffle
     assert shuffled() - before < 9 * 100_000
 
 
-def test_a_fit_shuffles_the_ratings_once(unbroadcast, shuffled):
+def test_a_fit_shuffles_the_ratings_once(unbroadcast, monkeypatch, shuffled):
+    # The garbage collector can't free the shuffles of a plan that is still referred to.
+    frame, plans = type(unbroadcast.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(rows) or checkpoint(rows))
     ratings = unbroadcast.range(100_000).selectExpr(
         "id div 40 AS user_id", "pmod(hash(id), 600) AS product_id", "1D + id % 5 AS score"
     )
